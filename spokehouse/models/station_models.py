@@ -1,0 +1,170 @@
+"""Models of whole stations: next month's demand, and types of use."""
+
+from __future__ import annotations
+
+import calendar
+import logging
+from datetime import date, timedelta
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spokehouse.operators.branches import in_parallel
+from spokehouse.operators.checkpoints import checkpointed, measure
+from spokehouse.operators.history import read_current_trips
+from spokehouse.sinks.warehouse import Warehouse
+
+FORECAST_MONTH = date(2024, 11, 1)
+
+_HISTORY_DAYS = 112
+_HALF_LIFE_DAYS = 28
+# A station's weekend habit counts as much as the network's once it has this many weighted departures.
+_WEEKEND_PRIOR = 20
+_RESTARTS = 3
+
+logger = logging.getLogger(__name__)
+
+
+def forecast_departures(trips: DataFrame, month: date) -> DataFrame:
+    """Daily ``forecast``, ``baseline`` and ``actual`` departures in ``month`` of the stations used the month before.
+
+    Single stations are too noisy to carry a trend. The network's day is forecast instead, from last month's
+    weekdays and weekends and from how the same two months compared a year earlier. Each station gets its recent
+    share of that. The baseline repeats the last week before the month.
+    """
+    first = month.replace(day=1)
+    month_days = calendar.monthrange(first.year, first.month)[1]
+    prior_days = (first - timedelta(days=1)).day
+    daily = checkpointed(
+        trips.where(
+            f"""start_station_id IS NOT NULL AND start_time >= TIMESTAMP_NTZ '{first}' - INTERVAL 13 MONTHS
+                AND start_time < TIMESTAMP_NTZ '{first}' + INTERVAL 1 MONTH"""
+        )
+        .groupBy("source_id", F.expr("start_station_id AS station_id"), F.expr("date(start_time) AS day"))
+        .count()
+        .selectExpr("*", f"datediff(DATE '{first}', day) AS age")
+    )
+    past = daily.where("age > 0")
+    network, season = in_parallel(
+        trips.sparkSession,
+        lambda: dict(past.where(f"age <= {_HISTORY_DAYS}").groupBy("age").sum("count").collect()),
+        lambda: _seasonal_change(past, first) * prior_days / month_days,
+    )
+
+    def network_day(weekend: bool) -> float:
+        counts = [network.get(age, 0) for age in range(1, prior_days + 1) if _is_weekend(first, age) == weekend]
+        return season * sum(counts) / len(counts)
+
+    def exposure(weekend: bool) -> str:
+        """SQL for the network's weighted departures on such days since the station's first recent departure."""
+        totals = [0.0]
+        for age in range(1, _HISTORY_DAYS + 1):
+            weight = 0.5 ** (age / _HALF_LIFE_DAYS) if _is_weekend(first, age) == weekend else 0
+            totals.append(totals[-1] + weight * network.get(age, 0))
+        return f"array({', '.join(f'{total!r}d' for total in totals)})[greatest(oldest, 14)]"
+
+    stations = (
+        daily.where(f"age <= {_HISTORY_DAYS}")
+        .groupBy("station_id", "day", "age")
+        .agg(F.expr("sum(count) AS departures"))
+        .selectExpr("*", f"IF(age > 0, departures * pow(0.5, age / {_HALF_LIFE_DAYS}), 0) AS weighted")
+        .groupBy("station_id")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(age, departures))) AS by_age"),
+            F.expr("sum(weighted) AS weighted"),
+            F.expr("sum(IF(weekday(day) >= 5, weighted, 0)) AS on_weekends"),
+            F.expr("max(age) AS oldest"),
+            F.expr(f"bool_or(age BETWEEN 1 AND {prior_days}) AS is_in_use"),
+        )
+        .where("is_in_use")
+        .selectExpr("*", f"{exposure(True)} AS weekend_exposure", f"{exposure(False)} AS weekday_exposure")
+    )
+    return stations.selectExpr("*", f"explode(sequence(0, {month_days - 1})) AS ahead").selectExpr(
+        "station_id",
+        f"date_add(DATE '{first}', ahead) AS day",
+        "coalesce(by_age[-ahead], 0) AS actual",
+        "coalesce(by_age[7 - ahead % 7], 0) AS baseline",
+        f"""IF(weekday(day) >= 5,
+               {network_day(True)!r}d * {_share("on_weekends", "weekend_exposure")},
+               {network_day(False)!r}d * {_share("weighted - on_weekends", "weekday_exposure")}) AS forecast""",
+    )
+
+
+def _is_weekend(first: date, age: int) -> bool:
+    return (first - timedelta(days=age)).weekday() >= 5
+
+
+def _share(departures: str, exposure: str) -> str:
+    """SQL for a station's share of the network on one kind of day, drawn towards its share on all days."""
+    overall = "weighted / (weekend_exposure + weekday_exposure)"
+    own = f"coalesce(try_divide(greatest({departures}, 0), {exposure}), 0)"
+    return f"(weighted * {own} + {_WEEKEND_PRIOR} * {overall}) / (weighted + {_WEEKEND_PRIOR})"
+
+
+def _seasonal_change(past: DataFrame, first: date) -> float:
+    """Departures in the same month a year ago over those in the month before it; 1 without such data.
+
+    A source whose two months differ more than threefold has a gap in its deliveries and is left out.
+    """
+    months_back = f"months_between(DATE '{first}', trunc(day, 'month'))"
+    sources = past.groupBy("source_id").agg(
+        F.expr(f"sum(IF({months_back} = 12, count, NULL)) AS same"),
+        F.expr(f"sum(IF({months_back} = 13, count, NULL)) AS before"),
+    )
+    return sources.where("same < 3 * before AND before < 3 * same").selectExpr("sum(same) / sum(before)").first()[0] or 1.0
+
+
+def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
+    """The stations' root mean squared errors, averaged, for the ``forecast`` and for the ``baseline``."""
+    methods = ("forecast", "baseline")
+    errors = forecasts.groupBy("station_id").agg(*(F.expr(f"sqrt(avg(pow({m} - actual, 2))) AS {m}") for m in methods))
+    return errors.selectExpr(*(f"avg({method}) AS {method}" for method in methods)).first().asDict()
+
+
+def cluster_stations(trips: DataFrame, warehouse: Warehouse, clusters: int = 3, min_departures: int = 50) -> DataFrame:
+    """Group stations by the share of their departures in each hour, with k-means run until nothing moves.
+
+    The best of a few starts is kept, and its centres are stored as ``station_cluster_centres``.
+    """
+    hourly = ", ".join(f"count_if(hour = {hour})" for hour in range(24))
+    profiles = measure(
+        trips.selectExpr("start_station_id AS station_id", "hour(start_time) AS hour")
+        .dropna()
+        .groupBy("station_id")
+        .agg(F.expr("count(*) AS departures"), F.expr(f"array({hourly}) AS by_hour"))
+        .where(f"departures >= {min_departures}")
+        .select(
+            "station_id",
+            "departures",
+            F.expr("int(array_position(by_hour, array_max(by_hour))) - 1 AS peak_hour"),
+            array_to_vector(F.expr("transform(by_hour, count -> count / departures)")).alias("features"),
+        )
+    )
+    if profiles.count == 0:
+        return profiles.rows.drop("features").withColumn("cluster", F.lit(0))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, tol=0, maxIter=300, seed=seed, predictionCol="cluster").fit(profiles.rows)
+
+    models = in_parallel(warehouse.spark, *(partial(fit, seed) for seed in range(_RESTARTS)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = ", ".join(f"array({', '.join(f'{share!r}d' for share in c.tolist())})" for c in best.clusterCenters())
+    warehouse.publish(
+        "station_cluster_centres", warehouse.spark.sql(f"SELECT posexplode(array({centres})) AS (cluster, hour_shares)")
+    )
+    return best.transform(profiles.rows).drop("features")
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bike station's forecast daily departures for November 2024, beside the baseline and what happened."""
+    forecasts = checkpointed(forecast_departures(read_current_trips(spark, data_dir), FORECAST_MONTH))
+    logger.info("mean station error: %s", forecast_errors(forecasts))
+    return forecasts
+
+
+def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busier bike stations in three usage types, by the hours at which their trips start."""
+    return cluster_stations(read_current_trips(spark, data_dir), Warehouse.scratch(spark))
