@@ -43,7 +43,7 @@ def check_archives(archives: DataFrame) -> DataFrame:
     named = name_trip_archives(archives).selectExpr(
         "archive_id", "yyyymm", "IF(yyyymm IS NULL, NULL, file_bytes) AS file_bytes"
     )
-    blocks = parse_headers(spread_blocks(read_blocks(named, TRIP_MEMBERS), "archive_id"))
+    blocks = parse_headers(spread_blocks(read_blocks(named, TRIP_MEMBERS)))
     members = (
         split_records(explode_records(blocks, keep_empty=True))
         .groupBy("archive_id", "yyyymm", "intact", "member_no")
@@ -63,6 +63,33 @@ def check_archives(archives: DataFrame) -> DataFrame:
     )
 
 
+def find_redundant(archives: DataFrame) -> DataFrame:
+    """Every landed file with its size, checksum and ``role``: ``chosen`` for its month, ``superseded`` or ``stray``.
+
+    ``copy_of`` is the first file that landed with the same bytes, under any name or source. A chosen archive that
+    is a copy of another month's was published under the wrong name.
+    """
+    files = checkpointed(
+        name_trip_archives(archives).selectExpr(
+            "archive_id",
+            *SOURCE_MONTH,
+            "landed_at",
+            "bigint(length(file_bytes)) AS size_bytes",
+            "sha2(file_bytes, 256) AS sha256",
+        )
+    )
+    originals = files.groupBy("sha256").agg(F.expr("min_by(archive_id, struct(landed_at, archive_id)) AS original_id"))
+    chosen = choose_trip_archives(archives).selectExpr("archive_id", "true AS is_chosen")
+    return lookup_join(files.join(chosen, "archive_id", "left"), originals, ["sha256"]).selectExpr(
+        "archive_id",
+        *SOURCE_MONTH,
+        "size_bytes",
+        "sha256",
+        "CASE WHEN yyyymm IS NULL THEN 'stray' WHEN is_chosen THEN 'chosen' ELSE 'superseded' END AS role",
+        "nullif(original_id, archive_id) AS copy_of",
+    )
+
+
 def diff_reissues(archives: DataFrame) -> DataFrame:
     """Compare the clean trips of each readable archive with those of its month's previous one, as multisets.
 
@@ -101,7 +128,7 @@ def diff_reissues(archives: DataFrame) -> DataFrame:
         F.expr("sum(removed) AS rows_removed"),
         F.expr("count_if(ride_id IS NOT NULL AND added > 0 AND removed > 0) AS rides_changed"),
     )
-    pairs = issues.rows.where("previous_archive_id IS NOT NULL").select("archive_id", "previous_archive_id", *SOURCE_MONTH)
+    pairs = issues.rows.select("archive_id", "previous_archive_id", *SOURCE_MONTH).dropna()
     return pairs.join(changes, "archive_id", "left").fillna(0, changes.columns[1:])
 
 
@@ -138,6 +165,11 @@ def archive_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_archives(read_table(spark, data_dir, "trip_archives"))
 
 
+def archive_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed trip archives a load still needs, and which are superseded, stray or exact copies."""
+    return find_redundant(read_table(spark, data_dir, "trip_archives"))
+
+
 def archive_reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a month's trips changed each time its archive was issued again."""
     return diff_reissues(read_table(spark, data_dir, "trip_archives"))

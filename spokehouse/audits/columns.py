@@ -1,47 +1,65 @@
-"""Profiles of the source columns of unpacked trip files, taken from all their values."""
+"""Profiles of the source columns of unpacked trip files, taken from all their values.
+
+Records are parsed where they lie and reduced to what the profile needs. Only then are repeated deliveries
+removed, so the record text is never shuffled.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.casts import NUMBER_FORM, strict_cast
-from spokehouse.ingest.trip_files import read_deliveries
+from spokehouse.functions.casts import NUMBER_FORM, strict_cast_sql
+from spokehouse.ingest.trip_files import RECORD_KEY, read_deliveries
 from spokehouse.operators.checkpoints import Measured, checkpointed, measure
 from spokehouse.operators.harmonize import bind_fields, parse_headers, split_records
 from spokehouse.operators.joins import lookup_join
 from spokehouse.schemas import TRIP_FIELDS
 
-
-def bound_headers(files: DataFrame) -> Measured:
+# The types that a value fits, as bits. A column fits the types that are common to all its values.
+_BOOLEAN, _BIGINT, _DOUBLE, _DATE, _TIMESTAMP = (1 << bit for bit in range(5))
+# The bits of a trimmed `value`, or null if it is empty. Cheap tests come first and keep most values from the patterns.
+_FITTING_TYPES = rf"""
+    CASE WHEN value = '' THEN NULL
+         WHEN value >= 'A' THEN IF(octet_length(value) <= 5 AND lower(value) IN ('true', 'false'), {_BOOLEAN}, 0)
+         WHEN substr(value, 5, 1) = '-' AND substr(value, 8, 1) = '-' THEN
+             CASE WHEN {strict_cast_sql("value", "timestamp_ntz")} IS NOT NULL THEN {_TIMESTAMP}
+                  WHEN {strict_cast_sql("value", "date")} IS NOT NULL THEN {_DATE}
+                  ELSE 0 END
+         WHEN NOT contains(value, '.') AND value RLIKE r'\A[+-]?(?:0|[1-9]\d{{0,17}})\z' THEN {_BIGINT | _DOUBLE}
+         WHEN value RLIKE r'\A(?![+-]?0\d){NUMBER_FORM}\z' THEN {_DOUBLE}
+         ELSE 0 END"""
+
+
+def bound_headers(files: DataFrame) -> DataFrame:
     """The files that have a header, parsed and bound to the trip fields."""
     headers = bind_fields(parse_headers(files), TRIP_FIELDS).where("names IS NOT NULL")
-    return measure(headers.select("file_id", "yyyymm", "separator", "width", "names", "positions"))
+    return headers.select("file_id", "yyyymm", "separator", "width", "names", "positions")
 
 
-def column_values(headers: Measured, records: DataFrame) -> DataFrame:
-    """One row per field of every distinct well-formed record: its ``position`` and ``value``, with its header."""
-    delivered = lookup_join(records.where("record_text <> ''").distinct(), headers, ["file_id"])
-    cells = split_records(delivered).where("defect IS NULL").selectExpr("*", "posexplode(cells) AS (offset, value)")
-    return cells.selectExpr(*headers.rows.columns, "offset + 1 AS position", "value")
+def well_formed(records: DataFrame, headers: Measured) -> DataFrame:
+    """The well-formed records of those files, with their ``cells`` and their header."""
+    delivered = lookup_join(records.where("record_text <> ''"), headers, ["file_id"])
+    return split_records(delivered).where("defect IS NULL")
 
 
 def profile_unmapped(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per normalised name, the columns that feed no trip field: where they occur and how much they hold."""
-    headers = bound_headers(files)
+    lossy = bound_headers(files).selectExpr("*", "array_except(sequence(1, width), positions) AS unmapped")
+    headers = measure(lossy.where("size(unmapped) > 0"))
     occurrences = (
-        headers.rows.selectExpr(
-            "yyyymm",
-            """explode(array_distinct(filter(names, (name, offset) -> array_position(positions, offset + 1) = 0)))
-               AS normal_name""",
-        )
+        headers.rows.selectExpr("*", "transform(unmapped, position -> names[position - 1]) AS unmapped_names")
+        .selectExpr("yyyymm", "explode(array_distinct(unmapped_names)) AS normal_name")
         .groupBy("normal_name")
         .agg(F.expr("count(*) AS files"), F.expr("min(yyyymm) AS first_yyyymm"), F.expr("max(yyyymm) AS last_yyyymm"))
     )
     contents = (
-        column_values(headers, records)
-        .where("value <> '' AND array_position(positions, position) = 0")
-        .groupBy(F.expr("names[position - 1] AS normal_name"))
+        well_formed(records, headers)
+        .selectExpr("*", "explode(unmapped) AS position")
+        .selectExpr(*RECORD_KEY, "position", "names[position - 1] AS normal_name", "cells[position - 1] AS value")
+        .where("value <> ''")
+        .distinct()
+        .groupBy("normal_name")
         .agg(
             F.expr("count(*) AS filled_values"),
             F.expr("count(DISTINCT value) AS distinct_values"),
@@ -56,38 +74,38 @@ def detect_types(files: DataFrame, records: DataFrame) -> DataFrame:
 
     Numbers with a leading zero count as text, so that ids keep their zeros.
     """
-    headers = bound_headers(files)
-    # Each value gets the set of types that it fits as bits; a column fits the types common to all its values.
-    boolean, bigint, double, date, timestamp = (1 << bit for bit in range(5))
-    fitting = (
-        F.when(F.expr(r"value RLIKE r'\A[+-]?(?:0|[1-9]\d{0,17})\z'"), bigint | double)
-        .when(F.expr(rf"value RLIKE r'\A(?![+-]?0\d){NUMBER_FORM}\z'"), double)
-        .when(strict_cast("value", "timestamp_ntz").isNotNull(), timestamp)
-        .when(strict_cast("value", "date").isNotNull(), date)
-        .when(F.expr(r"value RLIKE r'\A(?i:true|false)\z'"), boolean)
-        .otherwise(0)
-    )
+    headers = measure(bound_headers(files))
+    signature = f"transform(transform(cells, cell -> trim(cell)), value -> tinyint({_FITTING_TYPES}))"
     profiles = (
-        column_values(headers, records)
-        .withColumn("value", F.trim("value"))
-        .where("value <> ''")
-        .groupBy("file_id", "position")
-        .agg(F.expr("count(*) AS value_count"), F.bit_and(fitting).alias("fits"))
-    )
-    named = headers.rows.selectExpr("file_id", "posexplode(names)").selectExpr(
-        "file_id", "pos + 1 AS position", "col AS normal_name"
+        well_formed(records, headers)
+        .selectExpr(*RECORD_KEY, f"{signature} AS signature")
+        .distinct()
+        .groupBy("file_id", "signature")
+        .count()
+        .selectExpr("file_id", "count", "posexplode(signature) AS (offset, fits)")
+        .where("fits IS NOT NULL")
+        .groupBy("file_id", "offset")
+        .agg(F.expr("sum(count) AS value_count"), F.expr("bit_and(fits) AS fits"))
     )
+    named = headers.rows.selectExpr("file_id", "posexplode(names) AS (offset, normal_name)")
     columns = checkpointed(
-        named.join(profiles, ["file_id", "position"], "left").selectExpr(
-            *named.columns,
+        named.join(profiles, ["file_id", "offset"], "left").selectExpr(
+            "file_id",
+            "offset + 1 AS position",
+            "normal_name",
             "coalesce(value_count, 0) AS value_count",
-            f"""CASE fits WHEN {boolean} THEN 'boolean' WHEN {bigint | double} THEN 'bigint' WHEN {double} THEN 'double'
-                          WHEN {date} THEN 'date' WHEN {timestamp} THEN 'timestamp' WHEN 0 THEN 'string'
+            f"""CASE fits WHEN {_BOOLEAN} THEN 'boolean'
+                          WHEN {_BIGINT | _DOUBLE} THEN 'bigint'
+                          WHEN {_DOUBLE} THEN 'double'
+                          WHEN {_DATE} THEN 'date'
+                          WHEN {_TIMESTAMP} THEN 'timestamp'
+                          WHEN 0 THEN 'string'
                           ELSE 'empty' END AS detected_type""",
         )
     )
-    drift = columns.groupBy("normal_name").agg(F.expr("size(collect_set(nullif(detected_type, 'empty'))) > 1 AS drifts"))
-    return lookup_join(columns, drift, ["normal_name"]).select(*columns.columns, "drifts")
+    drifts = F.expr("size(collect_set(nullif(detected_type, 'empty'))) > 1 AS drifts")
+    names = columns.groupBy("normal_name").agg(drifts)
+    return lookup_join(columns, names, ["normal_name"]).select(*columns.columns, "drifts")
 
 
 def unmapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:

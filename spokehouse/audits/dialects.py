@@ -1,7 +1,8 @@
 """Detecting the dialect of CSV members from all their lines, with no format given.
 
-Each member is tokenised once per candidate separator and reduced to a small histogram of line widths, quotes
-and cell shapes. Every decision is then made on that histogram.
+Each line is reduced to a few traits: how often each candidate separator occurs outside quotes, how many cells
+are quoted, whether it holds a number, and the shape of its first date. A member's lines collapse into a small
+histogram of these traits before the shuffle, and every decision is made on that histogram.
 """
 
 from __future__ import annotations
@@ -9,18 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions.literals import sql_string, sql_strings
 from spokehouse.operators.checkpoints import checkpointed
 from spokehouse.operators.harmonize import with_computed
 from spokehouse.sources.archives import members_ending_in, read_lines, spread_blocks
 from spokehouse.sources.tables import read_table
 
-# Candidate separators as SQL literals, in the order that breaks ties.
-SEPARATORS = r"',', ';', '\t', '|'"
+# Candidate separators, in the order that breaks ties.
+SEPARATORS = ",;\t|"
+# From this share of quoted cells on, a member counts as quoting all of them.
+_ALL_QUOTED = 0.8
 
-# A cell's shape has every digit written as 9. Groups: year-first mark, year-last mark, joiner, hour, seconds, fraction.
-_DATE_SHAPE = r"\A(?:9999([-/.])99\1{1}99|99?([-/.])99?\2{1}9999)(?:([ T])(99?):99(:99)?(\.9+)?)?\z"
-_COMPACT_DATE = r"\A(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])\z"
-_NO_SEPARATOR = r"'\n'"
+_CELL_START, _CELL_END = f"(?<![^{SEPARATORS}])", f"(?![^{SEPARATORS}])"
+_QUOTED_CELL = rf"""{_CELL_START}(?=(["']))(?:(?:"[^"]*+")++|(?:'[^']*+')++){_CELL_END}"""
+_NUMERIC_CELL = rf"""{_CELL_START}["' ]?[-+]?\d[-\d .:/T]*+["']?{_CELL_END}"""
+_DATE = (
+    r"(?<![\w.])(?:\d{4}([-/.])\d\d\1\d\d|\d\d?([-/.])\d\d?\2\d{4}|(?:19|20)\d\d(?:0[1-9]|1[0-2])[0-3]\d)"
+    r"(?:[ T]\d\d?:\d\d(?::\d\d)?(?:\.\d+)?)?(?![\w.])"
+)
+# A date's shape has every digit written as 9. Its groups are the parts named below.
+_DATE_SHAPE = r"\A(?:9{4}([-/.])99.99|99?([-/.])99?.9{4}|9{8})(?:([ T])(99?):99(:99)?(\.9+)?)?"
+_DATE_PARTS = ("year_first_mark", "year_last_mark", "joiner", "hour", "seconds", "fraction")
 
 
 def detect_dialects(archives: DataFrame) -> DataFrame:
@@ -28,104 +38,98 @@ def detect_dialects(archives: DataFrame) -> DataFrame:
 
     ``separator`` (null for a single column) is the candidate under which most lines have the same
     ``column_count``, and ``consistency`` is that share. ``quoting`` is ``none``, ``minimal`` or ``all``.
-    ``has_header`` holds if the first line is all text while the others have numbers or dates, or never repeat it.
+    ``has_header`` holds if the first line is all text while the others have numbers or share no cell with it.
     ``date_format`` is the Spark pattern of the most common kind of date, or null.
     """
     member = [*(column for column in archives.columns if column != "file_bytes"), "member_no", "member_name"]
-    reading = [*member, "separator"]
-    cells = checkpointed(_cell_histogram(archives, member))
-    widths = cells.groupBy(*reading, "width").agg(
-        F.expr("sum(lines) AS lines"),
-        F.expr("sum(IF(shape = '' AND quote IS NULL, 0, cells)) AS filled"),
-        F.expr("""sum(IF(quote = '"', cells, 0)) AS double_quoted"""),
-        F.expr("""sum(IF(quote = "'", cells, 0)) AS single_quoted"""),
-        F.expr("bool_or(is_first AND shape NOT IN ('', 'text')) AS first_is_typed"),
-        F.expr("bool_or(NOT is_first AND shape NOT IN ('', 'text')) AS rest_is_typed"),
-        F.expr("bool_or(NOT is_first AND repeats_first) AS first_recurs"),
-    )
-    readings = widths.groupBy(*reading).agg(
+    histogram = checkpointed(_line_histogram(archives, member))
+    totals = histogram.groupBy(*member).agg(
         F.expr("sum(lines) AS line_count"),
-        F.expr("max_by(width, struct(lines, width)) AS column_count"),
-        F.expr("max(lines) / sum(lines) AS consistency"),
-        F.expr(
-            """CASE WHEN sum(single_quoted) > sum(double_quoted) THEN "'" WHEN sum(double_quoted) > 0 THEN '"' END
-               AS quote_char"""
-        ),
-        F.expr(
-            """CASE WHEN sum(single_quoted + double_quoted) = 0 THEN 'none'
-                    WHEN sum(single_quoted + double_quoted) >= 0.9 * sum(filled) THEN 'all'
-                    ELSE 'minimal' END AS quoting"""
-        ),
-        F.expr("NOT bool_or(first_is_typed) AND (bool_or(rest_is_typed) OR NOT bool_or(first_recurs)) AS has_header"),
+        F.expr("sum(double_quoted) AS double_quoted"),
+        F.expr("sum(single_quoted) AS single_quoted"),
+        F.expr("NOT bool_or(is_first AND has_number) AND (bool_or(has_number) OR NOT bool_or(echoes)) AS has_header"),
     )
-    findings = "separator, quote_char, quoting, has_header, date_format, column_count, line_count, consistency"
-    merit = f"column_count > 1, consistency, column_count, -array_position(array({SEPARATORS}), separator)"
-    return (
-        readings.join(_date_formats(cells, reading), reading, "left")
-        .groupBy(*member)
-        .agg(F.expr(f"max_by(struct({findings}), struct({merit})) AS best"))
-        .select(*member, "best.*")
-        .withColumn("separator", F.expr("IF(column_count > 1, separator, NULL)"))
+    described = totals.join(_separators(histogram, member), member, "left")
+    return described.join(_date_formats(histogram, member), member, "left").selectExpr(
+        *member,
+        "separator",
+        """CASE WHEN single_quoted > double_quoted THEN "'" WHEN double_quoted > 0 THEN '"' END AS quote_char""",
+        f"""CASE WHEN quote_char IS NULL THEN 'none'
+                 WHEN single_quoted + double_quoted >= {_ALL_QUOTED} * line_count * coalesce(width, 1) THEN 'all'
+                 ELSE 'minimal' END AS quoting""",
+        "has_header",
+        "date_format",
+        "coalesce(width, 1) AS column_count",
+        "line_count",
+        "coalesce(agreeing_lines / line_count, 1) AS consistency",
     )
 
 
-def _tokens(line: str) -> str:
-    """SQL for a line's cells under ``separator``. A cell counts as quoted only if its quote closes at its end."""
-    return f"regexp_extract_all(concat(make_valid_utf8({line}), separator), cell_pattern, 1)"
-
-
-def _cell_histogram(archives: DataFrame, member: list[str]) -> DataFrame:
+def _line_histogram(archives: DataFrame, member: list[str]) -> DataFrame:
     blocks = read_lines(archives, members_ending_in(".csv", ".tsv", ".txt")).where("header_line IS NOT NULL")
-    quoted = "|".join(f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}" for quote in (r"\x22", r"\x27"))
-    candidates = (
-        spread_blocks(blocks, *member)
-        .selectExpr("*", f"explode_outer(filter(array({SEPARATORS}), mark -> contains(header_line, mark))) AS mark")
-        .selectExpr(
-            "*",
-            f"coalesce(mark, {_NO_SEPARATOR}) AS separator",
-            f"replace(r'({quoted}|[^SEP]*+)[SEP]', 'SEP', separator) AS cell_pattern",
-        )
+    lines = (
+        spread_blocks(blocks)
+        .selectExpr("*", "posexplode(IF(block_no = 0, array_prepend(records, binary(header_line)), records))")
+        .selectExpr(*member, "header_line", "block_no + pos = 0 AS is_first", "make_valid_utf8(string(col)) AS line")
     )
-    lines = with_computed(candidates, first_cells=F.expr(_tokens("header_line"))).selectExpr(
-        "*", "posexplode(IF(block_no = 0, array_prepend(records, binary(header_line)), records)) AS (line_offset, line)"
+    # A quoted cell shrinks to a line break and its quote, which hides its separators and cannot occur otherwise.
+    without_quoted = rf"regexp_replace(line, {sql_string(_QUOTED_CELL)}, '\n$1')"
+    traits = with_computed(
+        lines,
+        bare=F.expr(f"""IF(contains(line, '"') OR contains(line, "'"), {without_quoted}, line)"""),
+        has_number=F.col("line").rlike(_NUMERIC_CELL),
+        first_date=F.regexp_extract("line", _DATE, 0),
     )
-    cells = (
-        with_computed(lines, cells=F.expr(_tokens("string(line)")))
-        .selectExpr("*", "size(cells) AS width", "block_no = 0 AND line_offset = 0 AS is_first")
-        .selectExpr("*", "posexplode(cells) AS (offset, cell)")
-        .selectExpr(
-            "*",
-            """IF(left(cell, 1) IN ('"', "'") AND endswith(substr(cell, 2), left(cell, 1)), left(cell, 1), NULL) AS quote""",
-            "trim(nvl2(quote, substr(cell, 2, length(cell) - 2), cell)) AS value",
-            rf"""CASE WHEN value = '' THEN ''
-                      WHEN NOT value RLIKE r'\A[-+]?\d[-\d .,:/T]{{0,40}}\z' THEN 'text'
-                      WHEN value RLIKE r'{_COMPACT_DATE}' THEN 'yyyyMMdd'
-                      WHEN value RLIKE r'\A\d++[-/.]\d++[-/.]' THEN translate(value, '012345678', '999999999')
-                      ELSE 'number' END AS shape""",
-            r"IF(startswith(shape, '99'), try_cast(left(value, 2) AS int), NULL) AS leading_number",
-        )
-    )
-    return cells.groupBy(*member, "separator", "width", "is_first", "quote", "shape").agg(
-        F.expr("count(*) AS cells"),
-        F.expr("count_if(offset = 0) AS lines"),
-        F.expr("bool_or(value <> '' AND cell <=> get(first_cells, offset)) AS repeats_first"),
-        F.expr("max(leading_number) AS leading_number"),
+    shares_a_cell = F.arrays_overlap(*(F.split(line, f"[{SEPARATORS}]") for line in ("line", "header_line")))
+    return traits.groupBy(
+        *member,
+        "is_first",
+        "has_number",
+        F.expr(f"array({', '.join(_occurrences_sql(mark) for mark in SEPARATORS)}) AS marks"),
+        F.translate("first_date", "012345678", "9" * 9).alias("date_shape"),
+    ).agg(
+        F.expr("count(*) AS lines"),
+        F.sum(F.expr(_occurrences_sql('\n"'))).alias("double_quoted"),
+        F.sum(F.expr(_occurrences_sql("\n'"))).alias("single_quoted"),
+        F.bool_or(F.expr("NOT is_first AND NOT has_number") & shares_a_cell).alias("echoes"),
+        F.expr(r"bool_or(first_date RLIKE r'\A(?:1[3-9]|[23]\d)\D') AS starts_above_12"),
     )
 
 
-def _date_formats(cells: DataFrame, reading: list[str]) -> DataFrame:
-    """The pattern of each reading's most common kind of date. Day comes first if it is dotted or ever above 12."""
-    parts = ("year_first", "year_last", "joiner", "hour", "seconds", "fraction")
-    dates = cells.where(f"shape = 'yyyyMMdd' OR shape RLIKE r'{_DATE_SHAPE}'").selectExpr(
-        "*", *(f"regexp_extract(shape, r'{_DATE_SHAPE}', {group}) AS {part}" for group, part in enumerate(parts, 1))
+def _occurrences_sql(text: str) -> str:
+    return f"(octet_length(bare) - octet_length(replace(bare, {sql_string(text)}))) div {len(text)}"
+
+
+def _separators(histogram: DataFrame, member: list[str]) -> DataFrame:
+    """Of the candidates that occur in the first line, the one that gives most lines the same width."""
+    widths = (
+        histogram.selectExpr("*", "posexplode(marks) AS (candidate, occurrences)")
+        .where("occurrences > 0")
+        .groupBy(*member, "candidate", F.expr("int(occurrences) + 1 AS width"))
+        .agg(F.expr("sum(lines) AS agreeing_lines"), F.expr("bool_or(is_first) AS in_first_line"))
+    )
+    candidates = widths.groupBy(*member, "candidate").agg(
+        F.expr("max(struct(agreeing_lines, width)) AS usual"), F.expr("bool_or(in_first_line) AS in_first_line")
+    )
+    return (
+        candidates.where("in_first_line")
+        .groupBy(*member)
+        .agg(F.expr("max(usual) AS usual"), F.expr("max_by(candidate, struct(usual, -candidate)) AS candidate"))
+        .selectExpr(*member, f"{sql_strings(SEPARATORS)}[candidate] AS separator", "usual.*")
     )
-    kinds = dates.groupBy(*reading, "year_first", "year_last", "joiner").agg(
-        F.expr("sum(cells) AS cells"),
+
+
+def _date_formats(histogram: DataFrame, member: list[str]) -> DataFrame:
+    """The pattern of each member's most common kind of date. The day comes first if it is dotted or ever above 12."""
+    parts = {part: F.regexp_extract("date_shape", _DATE_SHAPE, group) for group, part in enumerate(_DATE_PARTS, 1)}
+    dates = histogram.where("date_shape <> ''").withColumns(parts)
+    kinds = dates.groupBy(*member, "year_first_mark", "year_last_mark", "joiner").agg(
+        F.expr("sum(lines) AS lines"),
         F.expr(
-            """CASE WHEN year_first <> '' THEN concat_ws(year_first, 'yyyy', 'MM', 'dd')
-                    WHEN year_last = '' THEN 'yyyyMMdd'
-                    WHEN year_last = '.' OR max(leading_number) > 12 THEN concat_ws(year_last, 'd', 'M', 'yyyy')
-                    ELSE concat_ws(year_last, 'M', 'd', 'yyyy') END AS day_pattern"""
+            """CASE WHEN year_first_mark <> '' THEN concat_ws(year_first_mark, 'yyyy', 'MM', 'dd')
+                    WHEN year_last_mark = '' THEN 'yyyyMMdd'
+                    WHEN year_last_mark = '.' OR any(starts_above_12) THEN concat_ws(year_last_mark, 'd', 'M', 'yyyy')
+                    ELSE concat_ws(year_last_mark, 'M', 'd', 'yyyy') END AS day_pattern"""
         ),
         F.expr(
             """concat(IF(joiner = 'T', "'T'", ' '), IF(min(hour) = '9', 'H', 'HH'), ':mm',
@@ -134,7 +138,7 @@ def _date_formats(cells: DataFrame, reading: list[str]) -> DataFrame:
         ),
     )
     patterns = kinds.selectExpr("*", "concat(day_pattern, IF(joiner = '', '', time_pattern)) AS pattern")
-    return patterns.groupBy(*reading).agg(F.expr("max_by(pattern, struct(cells, pattern)) AS date_format"))
+    return patterns.groupBy(*member).agg(F.expr("max_by(pattern, struct(lines, pattern)) AS date_format"))
 
 
 def csv_dialect_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.headers import name_array, unbound_fields
+from spokehouse.functions.headers import unbound_fields
+from spokehouse.functions.literals import sql_strings
+from spokehouse.ingest.trip_archives import chosen_contents
 from spokehouse.operators.harmonize import bind_fields, parse_headers, with_computed
 from spokehouse.operators.joins import lookup_join
-from spokehouse.plans.archives import name_trip_archives
+from spokehouse.plans.archives import choose_trip_archives, name_trip_archives
 from spokehouse.schemas import SOURCE_MONTH, TRIP_FIELDS
 from spokehouse.sources.archives import TRIP_MEMBERS, read_headers
 from spokehouse.sources.tables import read_table
@@ -29,7 +31,8 @@ def list_columns(files: DataFrame) -> DataFrame:
 def explain_binding(files: DataFrame) -> DataFrame:
     """Per file and trip field: the column that feeds it, the rank of its name, and the columns it ``shadowed``."""
     fields = ", ".join(
-        f"'{field.name}', {name_array(field.header_names)}, positions[{index}]" for index, field in enumerate(TRIP_FIELDS)
+        f"'{field.name}', {sql_strings(field.header_names)}, positions[{index}]"
+        for index, field in enumerate(TRIP_FIELDS)
     )
     bound = bind_fields(parse_headers(files), TRIP_FIELDS).selectExpr(
         "file_id", "raw_names", "names", f"stack({len(TRIP_FIELDS)}, {fields}) AS (field, accepted, position)"
@@ -61,6 +64,29 @@ def inventory_layouts(archives: DataFrame) -> DataFrame:
     return layouts.withColumn("missing_fields", unbound_fields("split(layout, ',')", TRIP_FIELDS))
 
 
+def find_header_changes(archives: DataFrame) -> DataFrame:
+    """The months in which a source's chosen archive has other columns than its previous readable one.
+
+    ``lost_fields`` are the trip fields that the earlier columns could fill and the new ones cannot.
+    """
+    headers = parse_headers(read_headers(chosen_contents(archives, choose_trip_archives(archives)), TRIP_MEMBERS))
+    in_order = Window.partitionBy("source_id").orderBy("yyyymm")
+    months = (
+        headers.selectExpr(*SOURCE_MONTH, "explode(names) AS name")
+        .groupBy(*SOURCE_MONTH)
+        .agg(F.expr("sort_array(collect_set(name)) AS names"))
+        .withColumn("unfilled", unbound_fields("names", TRIP_FIELDS))
+        .withColumn("previous", F.lag(F.struct("yyyymm", "names", "unfilled")).over(in_order))
+    )
+    return months.where("names <> previous.names").selectExpr(
+        *SOURCE_MONTH,
+        "previous.yyyymm AS previous_yyyymm",
+        "array_except(names, previous.names) AS added_columns",
+        "array_except(previous.names, names) AS removed_columns",
+        "array_except(unfilled, previous.unfilled) AS lost_fields",
+    )
+
+
 def find_order_conflicts(files: DataFrame) -> DataFrame:
     """Files that a union by position would get wrong, compared with the first file of their source and month.
 
@@ -99,6 +125,11 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory_layouts(read_table(spark, data_dir, "trip_archives"))
 
 
+def source_header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each source changed its columns, and which trip fields went empty as a result."""
+    return find_header_changes(read_table(spark, data_dir, "trip_archives"))
+
+
 def header_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files of one month whose columns a union by position would swap, mix or reject."""
     return find_order_conflicts(read_table(spark, data_dir, "trip_files"))

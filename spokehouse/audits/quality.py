@@ -1,15 +1,18 @@
-"""Quality of the loaded tables: what the coarse ingest rules let through."""
+"""Quality of the loaded trips: what the coarse ingest rules let through."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import is_usable
 from spokehouse.functions.trips import has_both_positions, rider_class
+from spokehouse.operators.checkpoints import checkpointed
 from spokehouse.operators.history import read_current_trips
-from spokehouse.schemas import FEED_SNAPSHOT, SOURCE_MONTH, TRIP_COLUMNS
-from spokehouse.sources.tables import read_table
+from spokehouse.operators.joins import lookup_join
+from spokehouse.schemas import SOURCE_MONTH, TRIP_COLUMNS
+
+# A month may have this many times more, or fewer, trips than expected.
+VOLUME_TOLERANCE = 1.7
 
 
 def count_trip_defects(trips: DataFrame) -> DataFrame:
@@ -29,9 +32,33 @@ def count_trip_defects(trips: DataFrame) -> DataFrame:
     )
 
 
+def check_volumes(trips: DataFrame, tolerance: float = VOLUME_TOLERANCE) -> DataFrame:
+    """Each source's month beside the number of trips ``expected``, with a ``finding`` of ``low``, ``high`` or ``usual``.
+
+    A cut-off or doubled delivery passes every check on single rows and shows only here. The expectation is the
+    source's median month, scaled by how busy that month was for the average source.
+    """
+    counted = trips.groupBy(*SOURCE_MONTH).agg(F.expr("count(*) AS trips"))
+    months = checkpointed(counted.withColumn("typical", F.median("trips").over(Window.partitionBy("source_id"))))
+    seasons = months.groupBy("yyyymm").agg(F.expr("avg(trips / typical) AS season"))
+    return lookup_join(months, seasons, ["yyyymm"]).selectExpr(
+        *SOURCE_MONTH,
+        "trips",
+        "typical * season AS expected",
+        f"""CASE WHEN trips * {tolerance}d < expected THEN 'low'
+                 WHEN trips > expected * {tolerance}d THEN 'high'
+                 ELSE 'usual' END AS finding""",
+    )
+
+
 def find_ride_conflicts(trips: DataFrame) -> DataFrame:
-    """Ride ids on several rows of a source: a plain ``repeat``, a ``cross_month`` repeat, or a ``conflict``."""
-    versions = trips.where("ride_id IS NOT NULL").groupBy("source_id", *TRIP_COLUMNS)
+    """Ride ids on several rows of a source: a plain ``repeat``, a ``cross_month`` repeat, or a ``conflict``.
+
+    Most ids occur once. Counting hashes of the ids finds the rest, so only their rows are shuffled in full.
+    """
+    identified = trips.where("ride_id IS NOT NULL").withColumn("ride_hash", F.xxhash64("source_id", "ride_id"))
+    repeated = identified.groupBy("ride_hash").count().where("count > 1").drop("count")
+    versions = lookup_join(identified, repeated, ["ride_hash"], "semi").groupBy("source_id", *TRIP_COLUMNS)
     rides = (
         versions.agg(F.expr("count(*) AS copies"), F.expr("min(yyyymm) AS first"), F.expr("max(yyyymm) AS last"))
         .groupBy("source_id", "ride_id")
@@ -49,53 +76,16 @@ def find_ride_conflicts(trips: DataFrame) -> DataFrame:
     )
 
 
-def validate_feeds(stops: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per snapshot and broken rule, the number of distinct stop or route rows that break it."""
-    is_place = F.expr("coalesce(location_type, 0) IN (0, 1, 2)")
-    stop_rules = {
-        "missing_name": is_place & F.isnull("stop_name"),
-        "bad_position": is_place & ~is_usable("stop_lat", "stop_lon"),
-        "missing_parent": F.expr("location_type IN (2, 3, 4) AND parent_station IS NULL"),
-    }
-    route_rules = {"missing_route_name": F.expr("route_short_name IS NULL AND route_long_name IS NULL")}
-    return _violations(stops, "stop_id", "parent_station", stop_rules).union(
-        _violations(routes, "route_id", "NULL", route_rules)
-    )
-
-
-def _violations(rows: DataFrame, id_column: str, parent: str, row_rules: dict[str, Column]) -> DataFrame:
-    """The row rules and the rules on ids. A row counts under its own id and its parent's, which replaces a join."""
-    mentions = (
-        rows.distinct()
-        .withColumns(row_rules)
-        .selectExpr("*", f"stack(2, {id_column}, true, {parent}, false) AS (id, is_own)")
-        .where("is_own OR id IS NOT NULL")
-    )
-    per_id = mentions.groupBy(*FEED_SNAPSHOT, "id").agg(
-        F.expr("count_if(is_own) AS owners"),
-        F.expr("count_if(NOT is_own) AS children"),
-        *(F.expr(f"count_if(is_own AND {rule}) AS {rule}") for rule in row_rules),
-    )
-    counts = {
-        f"null_{id_column}": "IF(id IS NULL, owners, 0)",
-        f"duplicate_{id_column}": "IF(id IS NOT NULL AND owners > 1, owners, 0)",
-        "unknown_parent": "IF(owners = 0, children, 0)",
-        **{rule: rule for rule in row_rules},
-    }
-    per_snapshot = per_id.groupBy(*FEED_SNAPSHOT).agg(*(F.expr(f"sum({sql}) AS {rule}") for rule, sql in counts.items()))
-    return per_snapshot.unpivot(FEED_SNAPSHOT, list(counts), "rule", "violations").where("violations > 0")
-
-
 def trips_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and implausible values among the current trips, per source and month."""
     return count_trip_defects(read_current_trips(spark, data_dir))
 
 
+def monthly_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose number of current trips is far from what their source and season suggest."""
+    return check_volumes(read_current_trips(spark, data_dir))
+
+
 def ride_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride ids that occur more than once among the current trips, with harmless repeats told from conflicts."""
     return find_ride_conflicts(read_current_trips(spark, data_dir))
-
-
-def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and repeated ids, bad positions and broken parent links in every loaded feed snapshot."""
-    return validate_feeds(read_table(spark, data_dir, "stop_history"), read_table(spark, data_dir, "route_history"))

@@ -1 +1,4 @@
-"""Column expressions shared by the jobs. All of them run inside the JVM."""
+"""Column expressions shared by the jobs. All of them run inside the JVM.
+
+They take column names or SQL expressions. A function named ``*_sql`` returns SQL text to build into a larger one.
+"""

@@ -20,9 +20,11 @@ _SPREADSHEET_TIME_FORM = r"\d\d?/\d\d?/(?!0000)\d{4} \d\d?:[0-5]\d(?::[0-5]\d)?"
 
 def strict_cast(text: str, sql_type: str) -> Column:
     """The text as a value of the type, or null if it does not fit."""
-    if sql_type == "string":
-        return F.expr(text)
-    return F.expr(rf"IF({text} RLIKE r'\A *+{_FORMS[sql_type]} *\z', try_cast({text} AS {sql_type}), NULL)")
+    return F.expr(strict_cast_sql(text, sql_type))
+
+
+def strict_cast_sql(text: str, sql_type: str) -> str:
+    return rf"IF({text} RLIKE r'\A *+{_FORMS[sql_type]} *\z', try_cast({text} AS {sql_type}), NULL)"
 
 
 def spreadsheet_time(text: str) -> Column:

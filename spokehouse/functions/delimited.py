@@ -26,10 +26,9 @@ def split_record(text: str, separator: str) -> Column:
 
 def _split_on(text: str, separator: str) -> str:
     # Possessive quantifiers keep the match linear and off the stack, however long a field is.
-    field = f'(?:"(?:[^"]++|"")*+"|(?!")[^{separator}]*+)'
-    return rf"""
-        CASE WHEN NOT contains({text}, '"') THEN split({text}, '{separator}')
-             WHEN {text} RLIKE r'\A{field}(?:{separator}{field})*+\z' THEN transform(
-                 regexp_extract_all(concat({text}, '{separator}'), r'({field}){separator}', 1),
-                 field -> IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
-        END"""
+    quoted = rf'"[^"]*+(?:""[^"]*+)*+"(?={separator}|\z)'
+    # A field that opens a quote and is not well quoted matches as a lone quote, which no other field can be.
+    written = f"""regexp_extract_all(concat('{separator}', {text}), r'{separator}({quoted}|"|[^{separator}]*)', 1)"""
+    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    checked = f"""fields -> IF(array_contains(fields, '"'), NULL, transform(fields, field -> {unquoted}))"""
+    return f"""IF(contains({text}, '"'), transform(array({written}), {checked})[0], split({text}, '{separator}'))"""

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokehouse.functions.literals import sql_strings
 from spokehouse.schemas import Field
 
 
@@ -18,7 +17,7 @@ def normal_names(raw_names: str) -> Column:
 def bound_positions(names: str, fields: tuple[Field, ...]) -> Column:
     """Per field, the position (from 1) of the leftmost column with its best available name; null without one."""
     return F.expr(
-        f"""transform(array({", ".join(name_array(field.header_names) for field in fields)}), accepted ->
+        f"""transform(array({", ".join(sql_strings(field.header_names) for field in fields)}), accepted ->
                 int(get(array_remove(transform(accepted, name -> array_position({names}, name)), 0), 0)))"""
     )
 
@@ -26,11 +25,6 @@ def bound_positions(names: str, fields: tuple[Field, ...]) -> Column:
 def unbound_fields(names: str, fields: tuple[Field, ...]) -> Column:
     """The fields, in schema order, for which the header has none of the accepted names."""
     checks = (
-        f"IF(arrays_overlap({names}, {name_array(field.header_names)}), NULL, '{field.name}')" for field in fields
+        f"IF(arrays_overlap({names}, {sql_strings(field.header_names)}), NULL, '{field.name}')" for field in fields
     )
     return F.expr(f"array_compact(array({', '.join(checks)}))")
-
-
-def name_array(names: Iterable[str]) -> str:
-    """Plain identifiers as an SQL array of strings."""
-    return "array(" + ", ".join(f"'{name}'" for name in names) + ")"

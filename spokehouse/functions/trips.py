@@ -49,6 +49,11 @@ def hour_start(time: str) -> Column:
     return F.expr(f"CAST(CAST({time} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({time}))")
 
 
+def second_of_day(time: str) -> Column:
+    """The wall-clock time in seconds from midnight, fractions included."""
+    return F.expr(f"double(CAST({time} - CAST(date({time}) AS timestamp_ntz) AS decimal(11, 6)))")
+
+
 def trip_sides() -> Column:
     """A generator of two rows per trip: ``side``, ``station_id``, ``station_name``, ``lat``, ``lng``, ``time``."""
     sides = (

@@ -1,4 +1,4 @@
-"""Static transit feed (GTFS) snapshots into dated tables of stops and routes."""
+"""Static transit feed (GTFS) snapshots into dated tables of stops, routes and timetables."""
 
 from __future__ import annotations
 
@@ -12,20 +12,33 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.headers import name_array
+from spokehouse.functions.literals import sql_strings
 from spokehouse.operators.branches import in_parallel
 from spokehouse.operators.checkpoints import checkpointed, measure
 from spokehouse.operators.harmonize import bind_fields, cast_fields, parse_headers, split_records
 from spokehouse.operators.joins import lookup_join
 from spokehouse.plans.archives import (
     FEED_PREFERENCE,
+    archives_of_date,
     best_archives,
     choose_feed_archives,
     name_feed_archives,
     with_content,
 )
 from spokehouse.plans.routing import FALLBACK_TABLE
-from spokehouse.schemas import FEED_SNAPSHOT, ROUTE_FIELDS, ROUTES, STOP_FIELDS, STOPS, Field, TableSpec
+from spokehouse.schemas import (
+    FEED_SNAPSHOT,
+    ROUTE_FIELDS,
+    ROUTES,
+    RUN_FIELDS,
+    RUNS,
+    STOP_FIELDS,
+    STOP_TIME_FIELDS,
+    STOP_TIMES,
+    STOPS,
+    Field,
+    TableSpec,
+)
 from spokehouse.sinks.staging import LoadResult, Staged, load_rows, report_problems, stage
 from spokehouse.sinks.warehouse import Table, Warehouse
 from spokehouse.sources.archives import (
@@ -43,7 +56,7 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class FeedMember:
-    """A required member of a feed, its fields (the id first) and the table that it is loaded into."""
+    """A member of a feed, its fields (the id first) and the table that it is loaded into."""
 
     name: str
     fields: tuple[Field, ...]
@@ -56,7 +69,10 @@ class FeedMember:
 
 STOPS_MEMBER = FeedMember("stops.txt", STOP_FIELDS, STOPS)
 ROUTES_MEMBER = FeedMember("routes.txt", ROUTE_FIELDS, ROUTES)
+RUNS_MEMBER = FeedMember("trips.txt", RUN_FIELDS, RUNS)
+STOP_TIMES_MEMBER = FeedMember("stop_times.txt", STOP_TIME_FIELDS, STOP_TIMES)
 REQUIRED_MEMBERS = (STOPS_MEMBER, ROUTES_MEMBER)
+TIMETABLE_MEMBERS = (RUNS_MEMBER, STOP_TIMES_MEMBER)
 
 EXTRA_MEMBERS = TableSpec(
     FALLBACK_TABLE,
@@ -83,7 +99,7 @@ def unpack_members(contents: DataFrame, members: tuple[FeedMember, ...]) -> Data
 
 def member_status(headers: DataFrame, members: tuple[FeedMember, ...]) -> DataFrame:
     """Per archive and required member: ``broken``, ``missing``, ``no_id_column`` or ``ok``, and absent columns."""
-    expectations = ", ".join(f"'{m.name}', {name_array(field.name for field in m.fields)}" for m in members)
+    expectations = ", ".join(f"'{m.name}', {sql_strings(field.name for field in m.fields)}" for m in members)
     found = (
         headers.where("coalesce(block_no, 0) = 0")
         .selectExpr("*", f"stack({len(members)}, {expectations}) AS (member, expected)")
@@ -138,10 +154,8 @@ def _load_members(
     snapshot_date: date | None,
     load: Callable[[DataFrame, Table], Result],
 ) -> list[Result]:
-    chosen = choose_feed_archives(archives)
-    if snapshot_date is not None:
-        chosen = chosen.where(f"gtfs_snapshot_date = DATE '{snapshot_date}'")
-    blocks = unpack_members(with_content(archives, chosen), members)
+    dated = archives_of_date(archives, snapshot_date)
+    blocks = unpack_members(with_content(dated, choose_feed_archives(dated)), members)
 
     def load_member(member: FeedMember) -> Result:
         return load(stage_member(blocks, member, warehouse).accepted, warehouse.table(member.table))
@@ -160,10 +174,15 @@ def append_snapshots(
     return _load_members(archives, warehouse, members, snapshot_date, load_rows)
 
 
-def reload_snapshots(archives: DataFrame, warehouse: Warehouse, snapshot_date: date | None = None) -> list[DataFrame]:
+def reload_snapshots(
+    archives: DataFrame,
+    warehouse: Warehouse,
+    members: tuple[FeedMember, ...] = REQUIRED_MEMBERS,
+    snapshot_date: date | None = None,
+) -> list[DataFrame]:
     """Replace or add every snapshot that yields rows, so that a rerun never doubles one.
 
-    Returns, for stops and for routes, the loaded snapshots with an ``action`` of ``replaced`` or ``added``.
+    Returns, per member, the loaded snapshots with an ``action`` of ``replaced`` or ``added``.
     """
 
     def replace(rows: DataFrame, table: Table) -> DataFrame:
@@ -173,7 +192,7 @@ def reload_snapshots(archives: DataFrame, warehouse: Warehouse, snapshot_date: d
         table.replace_slices(rows, actions.select(*FEED_SNAPSHOT))
         return actions
 
-    return _load_members(archives, warehouse, REQUIRED_MEMBERS, snapshot_date, replace)
+    return _load_members(archives, warehouse, members, snapshot_date, replace)
 
 
 def latest_intact_archives(archives: DataFrame) -> DataFrame:
@@ -194,7 +213,7 @@ def latest_intact_archives(archives: DataFrame) -> DataFrame:
 def load_extra_members(archives: DataFrame, warehouse: Warehouse) -> int:
     """Replace the fallback table by the other ``.txt`` members of each feed's newest intact archive, as text."""
     extra = top_level_members(rf"(?!(?:{_names_pattern(REQUIRED_MEMBERS)})\Z).*\.txt")
-    blocks = spread_blocks(read_blocks(with_content(archives, latest_intact_archives(archives)), extra), "archive_id")
+    blocks = spread_blocks(read_blocks(with_content(archives, latest_intact_archives(archives)), extra))
     records = split_records(explode_records(parse_headers(blocks))).where("defect IS NULL")
     rows = records.selectExpr(
         *FEED_SNAPSHOT,
@@ -222,6 +241,16 @@ def feed_routes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, ROUTES_MEMBER)
 
 
+def feed_runs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed vehicle runs (``trips.txt``) of every landed snapshot."""
+    return _ingested(spark, data_dir, RUNS_MEMBER)
+
+
+def feed_stop_times_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed stop times of every landed snapshot, with times as seconds from midnight."""
+    return _ingested(spark, data_dir, STOP_TIMES_MEMBER)
+
+
 def feed_member_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which snapshots lack a required member or column, before they are loaded."""
     return check_members(read_table(spark, data_dir, "feed_archives"))
@@ -245,8 +274,10 @@ def feed_snapshot_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = reload_snapshots(read_table(spark, data_dir, "feed_archives"), warehouse)
 
     def summary(member: FeedMember, loaded: DataFrame) -> DataFrame:
-        snapshots = warehouse.table(member.table).read().groupBy(*FEED_SNAPSHOT)
-        counts = snapshots.agg(F.expr("count(*) AS row_count"), F.expr(f"count(DISTINCT {member.id_column}) AS id_count"))
+        rows = warehouse.table(member.table).read()
+        counts = rows.groupBy(*FEED_SNAPSHOT).agg(
+            F.expr("count(*) AS row_count"), F.expr(f"count(DISTINCT {member.id_column}) AS id_count")
+        )
         return counts.join(loaded, FEED_SNAPSHOT, "left").selectExpr(
             f"'{member.table.name}' AS table_name",
             *FEED_SNAPSHOT,

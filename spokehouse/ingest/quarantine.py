@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from spokehouse.functions.casts import spreadsheet_time
 from spokehouse.ingest.trip_files import RECORD_KEY, file_layouts, read_deliveries, with_layouts
 from spokehouse.operators.checkpoints import measure
-from spokehouse.operators.harmonize import EARLIEST_END_TIME, classify_trips, is_invalid, split_records, typed_fields
+from spokehouse.operators.harmonize import (
+    EARLIEST_END_TIME,
+    classify_trips,
+    is_invalid_sql,
+    split_records,
+    typed_fields,
+)
 from spokehouse.operators.joins import lookup_join
 from spokehouse.schemas import TRIP_FIELDS, TRIPS
 from spokehouse.sinks.staging import Staged, stage
@@ -38,7 +44,7 @@ def find_malformed(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def find_invalid_values(files: DataFrame, records: DataFrame) -> DataFrame:
     """Every time and coordinate of a well-formed record that cannot be cast, as it was written."""
-    checks = ", ".join(f"'{field.name}', raw_{field.name}, {is_invalid(field.name)}" for field in _TYPED)
+    checks = ", ".join(f"'{field.name}', raw_{field.name}, {is_invalid_sql(field.name)}" for field in _TYPED)
     return (
         _invalid_records(files, records)
         .selectExpr("*", f"stack({len(_TYPED)}, {checks}) AS (field, raw_value, is_invalid)")
@@ -67,7 +73,7 @@ def replay_quarantine(files: DataFrame, records: DataFrame, warehouse: Warehouse
             allowances[field.name] = F.coalesce(field.name, spreadsheet_time(raw))
     reread = quarantined.withColumns(allowances).selectExpr(
         "*",
-        f"""CASE WHEN {" OR ".join(is_invalid(field.name) for field in _TYPED)} THEN 'invalid'
+        f"""CASE WHEN {" OR ".join(is_invalid_sql(field.name) for field in _TYPED)} THEN 'invalid'
                  WHEN end_time < {EARLIEST_END_TIME} THEN 'too_old'
                  ELSE 'loaded' END AS outcome""",
     )

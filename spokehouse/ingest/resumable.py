@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.ingest.trip_archives import chosen_contents, classify_archives
 from spokehouse.operators.checkpoints import measure
-from spokehouse.plans.archives import choose_trip_archives
+from spokehouse.plans.archives import archives_of_months, choose_trip_archives
 from spokehouse.schemas import SOURCE_MONTH, TRIPS, TableSpec
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table
@@ -34,13 +34,14 @@ class ResumableIngest:
         chosen = measure(choose_trip_archives(archives), months="collect_set(yyyymm)")
         self._chosen = chosen.rows
         self.pending = sorted(set(chosen.metrics["months"]) - set(finished))
-        start_mark = f"SELECT {self.run_no} AS run_no, NULL AS source_id, NULL AS yyyymm, NULL AS archive_id"
-        self._progress.append(warehouse.spark.sql(start_mark), clustered=True)
+        if self.pending:
+            start_mark = f"SELECT {self.run_no} AS run_no, NULL AS source_id, NULL AS yyyymm, NULL AS archive_id"
+            self._progress.append(warehouse.spark.sql(start_mark), clustered=True)
 
     def write(self, months: list[str]) -> int:
         """Make the table hold exactly the chosen archives' trips for these months; returns their number."""
-        contents = chosen_contents(self._archives, self._chosen_in(months))
-        trips = classify_archives(contents, cluster_by="yyyymm").where("outcome = 'loaded'")
+        contents = chosen_contents(archives_of_months(self._archives, months), self._chosen_in(months))
+        trips = classify_archives(contents, partition="yyyymm").where("outcome = 'loaded'")
         return self._trips.replace_partitions(trips, [(month,) for month in months], clustered=True)
 
     def record(self, months: list[str]) -> None:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.branches import in_parallel
-from spokehouse.operators.checkpoints import checkpointed
+from spokehouse.operators.checkpoints import measure
 from spokehouse.operators.harmonize import bind_fields, classify_trips, parse_headers, split_records, with_computed
 from spokehouse.operators.joins import lookup_join
-from spokehouse.plans.archives import choose_trip_archives, with_content
+from spokehouse.plans.archives import archives_of_months, choose_trip_archives, with_content
 from spokehouse.schemas import SOURCE_MONTH, TRIP_FIELDS, TRIPS, TableSpec
 from spokehouse.sinks.staging import LoadResult, Staged, load_rows, report_problems, stage
 from spokehouse.sinks.warehouse import Warehouse
@@ -31,12 +31,13 @@ RAW_TRIPS = TableSpec(
 )
 
 
-def classify_archives(contents: DataFrame, cluster_by: str = "archive_id") -> DataFrame:
+def classify_archives(contents: DataFrame, partition: str | None = None) -> DataFrame:
     """Every record of the archives' trip members, with the trip fields and its ``outcome``.
 
-    An archive that cannot be read gives a single row whose outcome is ``broken`` or ``no_csv``.
+    An archive that cannot be read gives a single row whose outcome is ``broken`` or ``no_csv``. The rows come
+    out clustered by ``partition``, ready for a partitioned write.
     """
-    blocks = spread_blocks(read_blocks(contents, TRIP_MEMBERS), cluster_by)
+    blocks = spread_blocks(read_blocks(contents, TRIP_MEMBERS), partition)
     records = explode_records(bind_fields(parse_headers(blocks), TRIP_FIELDS), keep_empty=True)
     classified = classify_trips(records.where("record_no IS NOT NULL OR member_no IS NULL"))
     return classified.withColumn(
@@ -45,6 +46,7 @@ def classify_archives(contents: DataFrame, cluster_by: str = "archive_id") -> Da
 
 
 def chosen_contents(archives: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The bytes, source and month of the chosen archives."""
     return with_content(archives, chosen.select("archive_id", *SOURCE_MONTH))
 
 
@@ -56,7 +58,7 @@ def archive_trips(archives: DataFrame) -> DataFrame:
 
 def stage_archives(archives: DataFrame, chosen: DataFrame, warehouse: Warehouse) -> Staged:
     """Unpack the chosen archives once, into month folders of trips and of rejected records."""
-    classified = classify_archives(chosen_contents(archives, chosen), cluster_by="yyyymm")
+    classified = classify_archives(chosen_contents(archives, chosen), partition="yyyymm")
     return stage(classified, TRIPS, warehouse, ["archive_id", "member_no", "record_no"])
 
 
@@ -68,24 +70,25 @@ def unreadable_archives(staged: Staged) -> DataFrame:
 def report_months(warehouse: Warehouse, problems: DataFrame) -> None:
     """Report the months of ``source_id``, ``yyyymm``, ``archive_id`` and ``problem`` as not loaded."""
     described = problems.selectExpr(
-        f"'{TRIPS.name}' AS table_name", "source_id AS publisher_id", "yyyymm AS partition_value", "archive_id", "problem"
+        f"'{TRIPS.name}' AS table_name",
+        "source_id AS publisher_id",
+        "yyyymm AS partition_value",
+        "archive_id",
+        "problem",
     )
     report_problems(warehouse, described)
 
 
-def load_staged(staged: Staged, warehouse: Warehouse, problems: DataFrame) -> LoadResult:
-    """Append the staged trips to the trip table while the problems are reported."""
+def append_trips(trips: DataFrame, problems: DataFrame, warehouse: Warehouse) -> LoadResult:
+    """Append staged trips to the trip table while the months with problems are reported."""
     table = warehouse.table(TRIPS)
-    result, _ = in_parallel(
-        warehouse.spark, lambda: load_rows(staged.accepted, table), lambda: report_months(warehouse, problems)
-    )
-    return result
+    return in_parallel(warehouse.spark, lambda: load_rows(trips, table), lambda: report_months(warehouse, problems))[0]
 
 
 def ingest_archives(archives: DataFrame, warehouse: Warehouse) -> LoadResult:
     """Append every month's chosen archive to the trip table. Bad records and archives never stop the others."""
     staged = stage_archives(archives, choose_trip_archives(archives), warehouse)
-    return load_staged(staged, warehouse, unreadable_archives(staged))
+    return append_trips(staged.accepted, unreadable_archives(staged), warehouse)
 
 
 def load_strictly(archives: DataFrame, warehouse: Warehouse, months: list[str] | None = None) -> DataFrame:
@@ -93,16 +96,17 @@ def load_strictly(archives: DataFrame, warehouse: Warehouse, months: list[str] |
 
     Returns every chosen archive with its ``status`` and number of ``invalid_records``.
     """
-    chosen = choose_trip_archives(archives, months)
+    archives = archives_of_months(archives, months)
+    chosen = choose_trip_archives(archives)
     staged = stage_archives(archives, chosen, warehouse)
-    failures = checkpointed(
+    failures = measure(
         staged.rejected.where("outcome IN ('broken', 'no_csv', 'invalid')")
         .groupBy(*SOURCE_MONTH, "archive_id", F.expr("IF(outcome = 'invalid', 'invalid_value', outcome) AS problem"))
         .agg(F.expr("count_if(outcome = 'invalid') AS invalid_records"))
     )
-    passed = lookup_join(staged.accepted, failures.select("archive_id"), ["archive_id"], "anti")
-    load_staged(Staged(staged.folder, passed, staged.rejected), warehouse, failures)
-    return chosen.join(failures, [*SOURCE_MONTH, "archive_id"], "left").selectExpr(
+    passed = lookup_join(staged.accepted, failures, ["archive_id"], "anti")
+    append_trips(passed, failures.rows, warehouse)
+    return chosen.join(failures.rows, [*SOURCE_MONTH, "archive_id"], "left").selectExpr(
         *SOURCE_MONTH,
         "archive_id",
         "coalesce(problem, 'loaded') AS status",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.ingest.trip_archives import (
-    load_staged,
+    append_trips,
     report_months,
     stage_archives,
     unreadable_archives,
@@ -14,7 +14,7 @@ from spokehouse.ingest.trip_archives import (
 )
 from spokehouse.operators.branches import in_parallel
 from spokehouse.operators.checkpoints import checkpointed
-from spokehouse.plans.archives import choose_trip_archives, resolve_archives
+from spokehouse.plans.archives import archives_of_months, choose_trip_archives, resolve_archives
 from spokehouse.plans.months import FIRST_PUBLISHED_MONTH, RUN_DATE, RunSettings, source_months
 from spokehouse.schemas import SOURCE_MONTH, TRIPS
 from spokehouse.sinks.staging import LoadResult
@@ -22,12 +22,9 @@ from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table
 
 
-def append_months(archives: DataFrame, warehouse: Warehouse, settings: RunSettings) -> LoadResult:
-    """Append the planned months, whether or not the table has them already."""
-    staged = stage_archives(archives, choose_trip_archives(archives, settings.months), warehouse)
-    missing = resolve_archives(archives, settings.months).where("status = 'missing'")
-    problems = unreadable_archives(staged).union(missing.select(*SOURCE_MONTH, "archive_id", "status"))
-    return load_staged(staged, warehouse, problems)
+def append_months(archives: DataFrame, warehouse: Warehouse, months: list[str]) -> LoadResult:
+    """Append the months, whether or not the table has them already."""
+    return append_trips(*_stage_months(archives, warehouse, months), warehouse)
 
 
 def backfill_months(archives: DataFrame, warehouse: Warehouse, settings: RunSettings) -> DataFrame:
@@ -36,18 +33,20 @@ def backfill_months(archives: DataFrame, warehouse: Warehouse, settings: RunSett
     Returns the lacking months with their ``archive_id`` and a ``status`` of ``loaded``, ``no_archive``,
     ``broken`` or ``no_csv``.
     """
+    planned = archives_of_months(archives, settings.months)
     present = warehouse.table(TRIPS).read().select(*SOURCE_MONTH).distinct()
     lacking = checkpointed(
         source_months(archives.select("source_id").union(present.select("source_id")), settings.months)
         .join(present, SOURCE_MONTH, "anti")
-        .join(choose_trip_archives(archives, settings.months), SOURCE_MONTH, "left")
+        .join(choose_trip_archives(planned), SOURCE_MONTH, "left")
         .select(*SOURCE_MONTH, "archive_id")
     )
-    staged = stage_archives(archives, lacking.where("archive_id IS NOT NULL"), warehouse)
+    staged = stage_archives(planned, lacking.where("archive_id IS NOT NULL"), warehouse)
     outcomes = lacking.join(unreadable_archives(staged).drop("archive_id"), SOURCE_MONTH, "left").selectExpr(
         *SOURCE_MONTH, "archive_id", "IF(archive_id IS NULL, 'no_archive', coalesce(problem, 'loaded')) AS status"
     )
-    load_staged(staged, warehouse, outcomes.where("status <> 'loaded'").withColumnRenamed("status", "problem"))
+    problems = outcomes.where("status <> 'loaded'").withColumnRenamed("status", "problem")
+    append_trips(staged.accepted, problems, warehouse)
     return outcomes
 
 
@@ -57,14 +56,25 @@ def reload_months(archives: DataFrame, warehouse: Warehouse, months: list[str] |
     A month whose archive is broken or yields no trip keeps its stored rows.
     """
     table = warehouse.table(TRIPS)
-    staged = stage_archives(archives, choose_trip_archives(archives, months), warehouse)
+    trips, problems = _stage_months(archives, warehouse, months)
     in_parallel(
         warehouse.spark,
-        lambda: table.replace_slices(staged.accepted, staged.accepted.select(*SOURCE_MONTH)),
-        lambda: report_months(warehouse, unreadable_archives(staged)),
+        lambda: table.replace_slices(trips, trips.select(*SOURCE_MONTH)),
+        lambda: report_months(warehouse, problems),
     )
 
 
+def _stage_months(archives: DataFrame, warehouse: Warehouse, months: list[str] | None) -> tuple[DataFrame, DataFrame]:
+    """The staged trips of the months (None: all that landed), and the sources' months that cannot be loaded."""
+    planned = archives_of_months(archives, months)
+    staged = stage_archives(planned, choose_trip_archives(planned), warehouse)
+    problems = unreadable_archives(staged)
+    if months is not None:
+        missing = resolve_archives(archives, months).where("status = 'missing'")
+        problems = problems.union(missing.select(*SOURCE_MONTH, "archive_id", "status"))
+    return staged.accepted, problems
+
+
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     warehouse.table(TRIPS).append(read_table(spark, data_dir, "trip_history"))
@@ -76,7 +86,7 @@ def trips_weekly_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_history(spark, data_dir)
     table = warehouse.table(TRIPS)
     before = checkpointed(table.read().groupBy(*SOURCE_MONTH).count())
-    append_months(read_table(spark, data_dir, "trip_archives"), warehouse, RunSettings(RUN_DATE))
+    append_months(read_table(spark, data_dir, "trip_archives"), warehouse, RunSettings(RUN_DATE).months)
     rides = table.read().groupBy(*SOURCE_MONTH, "ride_id").agg(F.expr("count(*) AS copies"))
     after = rides.groupBy(*SOURCE_MONTH).agg(
         F.expr("sum(copies) AS rows_after"), F.expr("count_if(ride_id IS NOT NULL AND copies > 1) AS repeated_rides")

@@ -2,43 +2,51 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.headers import name_array
-from spokehouse.ingest.feeds import append_snapshots
-from spokehouse.ingest.trip_months import append_months
+from spokehouse.functions.literals import sql_strings
+from spokehouse.ingest.feeds import append_snapshots, reload_snapshots
+from spokehouse.ingest.trip_months import append_months, reload_months
 from spokehouse.operators.branches import in_parallel
 from spokehouse.plans.months import RUN_DATE, RunSettings
 from spokehouse.schemas import ROUTES, STOPS, TRIPS
-from spokehouse.sinks.staging import LOAD_PROBLEMS
 from spokehouse.sinks.warehouse import Table, Warehouse
 from spokehouse.sources.tables import read_table
 
 
 def run_weekly(
-    trip_archives: DataFrame, feed_archives: DataFrame, warehouse: Warehouse, settings: RunSettings
+    trip_archives: DataFrame,
+    feed_archives: DataFrame,
+    warehouse: Warehouse,
+    settings: RunSettings,
+    *,
+    replace: bool = False,
 ) -> DataFrame:
     """Stage the planned months and the run date's snapshots as Parquet, and append them to their tables.
 
+    With ``replace`` they take the place of what earlier runs loaded for them, so that a rerun doubles nothing.
     Missing, broken and CSV-less archives and missing feed members go to ``load_problems`` and affect nobody
     else. Returns the rows that each table holds afterwards in each partition of the run.
     """
-    trips, stops, routes, _ = (warehouse.table(spec) for spec in (TRIPS, STOPS, ROUTES, LOAD_PROBLEMS))
-    in_parallel(
-        warehouse.spark,
-        lambda: append_months(trip_archives, warehouse, settings),
-        lambda: append_snapshots(feed_archives, warehouse, snapshot_date=settings.run_date),
-    )
+    trips, stops, routes = (warehouse.table(spec) for spec in (TRIPS, STOPS, ROUTES))
+    if replace:
+        load_trips = partial(reload_months, trip_archives, warehouse, settings.months)
+        load_feeds = partial(reload_snapshots, feed_archives, warehouse, snapshot_date=settings.run_date)
+    else:
+        load_trips = partial(append_months, trip_archives, warehouse, settings.months)
+        load_feeds = partial(append_snapshots, feed_archives, warehouse, snapshot_date=settings.run_date)
+    in_parallel(warehouse.spark, load_trips, load_feeds)
+
     snapshot = [settings.run_date.isoformat()]
     counts = (_row_counts(trips, settings.months), _row_counts(stops, snapshot), _row_counts(routes, snapshot))
     return reduce(DataFrame.union, counts)
 
 
 def _row_counts(table: Table, partitions: list[str]) -> DataFrame:
-    expected = table.spark.sql(f"SELECT explode(CAST({name_array(partitions)} AS array<string>)), 0")
+    expected = table.spark.sql(f"SELECT explode({sql_strings(partitions)}), 0")
     rows = table.read().selectExpr(f"string({table.spec.partition_by[0]}) AS partition_value", "1 AS weight")
     return (
         rows.where(F.col("partition_value").isin(partitions))

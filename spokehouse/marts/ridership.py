@@ -13,8 +13,7 @@ from spokehouse.functions.trips import (
     rider_class,
     trip_distance_m,
 )
-from spokehouse.operators.branches import in_parallel
-from spokehouse.operators.checkpoints import checkpointed, measure
+from spokehouse.operators.checkpoints import measure
 from spokehouse.operators.history import current_trips, read_current_trips
 from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.medians import aggregate_with_median
@@ -45,28 +44,33 @@ def refresh_ridership(loads: DataFrame, warehouse: Warehouse) -> list[str]:
     """Fold the rows of complete loads into the monthly ``ridership`` table; returns the months refreshed.
 
     Each load's contribution is kept, so a later load of a source's month replaces the earlier one without the
-    trip table being read again. Loads may come in any order and more than once.
+    trip table being read again. Loads may come in any order, and months without a new one are left alone. The
+    contributions are stored last, so an interrupted refresh is made up for by the next.
     """
     by_load, summary = warehouse.table(RIDERSHIP_BY_LOAD), warehouse.table(RIDERSHIP)
     load_key = [*SOURCE_MONTH, "load_id", "loaded_at"]
-    fresh = measure(
+    offered = (
         loads.withColumns({"rider_class": rider_class(), "seconds": F.when(is_timed(), exact_duration_s())})
         .groupBy(*load_key, "rider_class", "rideable_type")
-        .agg(F.expr("count(*) AS trips"), F.expr("count(seconds) AS timed_trips"), F.expr("sum(seconds) AS seconds")),
-        months="collect_set(yyyymm)",
+        .agg(F.expr("count(*) AS trips"), F.expr("count(seconds) AS timed_trips"), F.expr("sum(seconds) AS seconds"))
     )
-    months = sorted(fresh.metrics["months"])
-    earlier = by_load.read().where(F.col("yyyymm").isin(months))
-    others = lookup_join(earlier, fresh, load_key, "anti")
-    contributions = current_trips(checkpointed(fresh.rows.unionByName(others)))
-    totals = contributions.groupBy(*_GROUP_TYPES).agg(
-        F.expr("sum(trips) AS trips"),
-        F.expr("sum(timed_trips) AS timed_trips"),
-        F.expr("coalesce(double(sum(seconds)) / 60, 0) AS total_minutes"),
-    )
-    in_parallel(
-        warehouse.spark, lambda: by_load.replace_partitions(contributions), lambda: summary.replace_partitions(totals)
+    known = by_load.read()
+    new = measure(offered.join(known, load_key, "anti"), months="collect_set(yyyymm)")
+    months = sorted(new.metrics["months"])
+    if not months:
+        return months
+
+    contributions = new.rows.unionByName(known.where(F.col("yyyymm").isin(months)))
+    summary.replace_partitions(
+        current_trips(contributions)
+        .groupBy(*_GROUP_TYPES)
+        .agg(
+            F.expr("sum(trips) AS trips"),
+            F.expr("sum(timed_trips) AS timed_trips"),
+            F.expr("coalesce(double(sum(seconds)) / 60, 0) AS total_minutes"),
+        )
     )
+    by_load.replace_partitions(contributions)
     return months
 
 

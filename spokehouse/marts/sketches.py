@@ -81,12 +81,15 @@ def frequent_pairs(trips: DataFrame, share: float = 0.002) -> DataFrame:
         .selectExpr(f"{pair} AS pair", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(F.expr("count(*) AS trips"), F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"))
+        # Grouping by a constant gives no row for no trips, where merging no sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr("sum(trips) AS total_trips"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
     )
     return (
         summary.selectExpr("total_trips", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
         .where(f"count >= {0.75 * share}d * total_trips")
-        .selectExpr("*", "int(substring_index(item, ':', 1)) AS start_length", "substr(item, instr(item, ':') + 1) AS ids")
+        .withColumn("start_length", F.expr("int(substring_index(item, ':', 1))"))
+        .withColumn("ids", F.expr("substr(item, instr(item, ':') + 1)"))
         .selectExpr(
             "left(ids, start_length) AS start_station_id",
             "substr(ids, start_length + 1) AS end_station_id",

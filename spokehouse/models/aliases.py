@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.audits.columns import bound_headers, column_values
-from spokehouse.functions.headers import name_array, unbound_fields
+from spokehouse.audits.columns import bound_headers, well_formed
+from spokehouse.functions.headers import unbound_fields
+from spokehouse.functions.literals import sql_strings
 from spokehouse.ingest.trip_files import read_deliveries
-from spokehouse.operators.checkpoints import checkpointed
+from spokehouse.operators.checkpoints import checkpointed, measure
 from spokehouse.schemas import TRIP_COLUMNS, TRIP_FIELDS
 
 MIN_SCORE = 0.3
 
 _NAME_WEIGHT = 0.4
-_KNOWN_NAMES = name_array(name for field in TRIP_FIELDS for name in field.header_names)
-_NAMES_BY_FIELD = "map(" + ", ".join(f"'{f.name}', {name_array(f.header_names)}" for f in TRIP_FIELDS) + ")"
+_KNOWN_NAMES = sql_strings(name for field in TRIP_FIELDS for name in field.header_names)
+_NAMES_BY_FIELD = "map(" + ", ".join(f"'{f.name}', {sql_strings(f.header_names)}" for f in TRIP_FIELDS) + ")"
 
 
 def suggest_aliases(files: DataFrame, records: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -28,7 +29,7 @@ def suggest_aliases(files: DataFrame, records: DataFrame, min_score: float = MIN
 
     Within one header layout a field goes to at most one column: the two must be each other's best match.
     """
-    headers = bound_headers(files)
+    headers = measure(bound_headers(files))
     unknown = (
         headers.rows.groupBy("names")
         .agg(F.expr("count(*) AS files"))
@@ -36,7 +37,7 @@ def suggest_aliases(files: DataFrame, records: DataFrame, min_score: float = MIN
     )
     candidates = (
         unknown.select("*", F.explode_outer(unbound_fields("names", TRIP_FIELDS)).alias("field"))
-        .join(_value_similarity(column_values(headers, records)), ["normal_name", "field"], "left")
+        .join(_value_similarity(well_formed(records.distinct(), headers)), ["normal_name", "field"], "left")
         .fillna({"value_similarity": 0.0})
         .selectExpr(
             "*",
@@ -68,7 +69,7 @@ def suggest_aliases(files: DataFrame, records: DataFrame, min_score: float = MIN
     )
 
 
-def _value_similarity(cells: DataFrame) -> DataFrame:
+def _value_similarity(records: DataFrame) -> DataFrame:
     """How alike, from 0 to 1, the values of each unbound ``normal_name`` and each bound ``field`` are.
 
     The base is the Bhattacharyya coefficient of their shapes: punctuation, kinds of characters and rough length.
@@ -77,9 +78,10 @@ def _value_similarity(cells: DataFrame) -> DataFrame:
     shape = r"""xxhash64(regexp_replace(value, r'[\pL\pN][\pL\pN_ ]*+', 'w'), value RLIKE r'\pL', value RLIKE r'\pN',
                          floor(2 * log2(length(value))))"""
     counts = checkpointed(
-        cells.selectExpr(
-            f"get({name_array(TRIP_COLUMNS)}, int(array_position(positions, position)) - 1) AS field",
-            "IF(field IS NULL, names[position - 1], NULL) AS normal_name",
+        records.selectExpr("names", "positions", "posexplode(cells) AS (offset, value)")
+        .selectExpr(
+            f"get({sql_strings(TRIP_COLUMNS)}, int(array_position(positions, offset + 1)) - 1) AS field",
+            "IF(field IS NULL, names[offset], NULL) AS normal_name",
             "trim(value) AS value",
         )
         .where("value <> ''")
@@ -92,7 +94,9 @@ def _value_similarity(cells: DataFrame) -> DataFrame:
             F.expr("sum(count) AS count"), F.expr("count_if(count = 1) AS one_offs")
         )
     )
-    totals = shapes.groupBy("field", "normal_name").agg(F.expr("sum(count) AS count"), F.expr("sum(one_offs) AS one_offs"))
+    totals = shapes.groupBy("field", "normal_name").agg(
+        F.expr("sum(count) AS count"), F.expr("sum(one_offs) AS one_offs")
+    )
 
     def meet(rows: DataFrame, on: str) -> DataFrame:
         """An unbound column's rows with those of the at most 13 fields that have the same value or shape."""

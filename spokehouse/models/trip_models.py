@@ -1,7 +1,8 @@
 """Models that fill gaps in single trips: the rider class and the duration.
 
-Both are linear in a few engineered features. They are trained on the months before a cut-off, stored in the
-warehouse, and judged on the months from the cut-off on.
+Both are linear in features of a few binned traits of a trip. Trips with equal traits are counted before
+training, so every trip contributes, yet the optimiser iterates over a table whose size the bins bound. The models
+are trained on the months before a cut-off, stored in the warehouse, and judged on the months from the cut-off on.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.trips import duration_s, has_both_positions, is_timed, rider_class, trip_distance_m
@@ -28,39 +29,36 @@ HOLDOUT_FROM = "202409"
 # Beyond this, one of the trip's positions is wrong and its distance says nothing.
 _LONGEST_RIDE_M = 100_000
 # What is predicted when there is not a single trip to learn from.
-_UNINFORMED_DURATION_S = 900
+_UNINFORMED_DURATION_S = 900.0
 
 _TRIP_KEY = ["source_id", "yyyymm", "ride_id", "start_time"]
-_IS_ELECTRIC = "contains(lower(rideable_type), 'electric')"
-_IS_WEEKEND = "weekday(date(start_time)) >= 5"
-_DAILY_WAVES = [
-    f"{wave}({cycles} * pi() * (hour(start_time) + minute(start_time) / 60) / 12)"
-    for cycles in (1, 2, 3, 4)
-    for wave in ("sin", "cos")
-]
 
-# SQL over the trip and its straight-line `metres`; booleans count as 0 or 1, and null as 0.
+# Features are SQL over the traits; booleans count as 0 or 1, and null as 0.
+_RIDER_TRAITS = ["log_seconds", "log_metres", "is_electric", "weekday_hour"]
 _RIDER_FEATURES = [
-    "ln(seconds)",
-    "ln(1 + metres)",
-    "IF(metres > 0, ln(least(greatest(metres / seconds, 0.5), 6)), 0)",
-    "metres = 0",
-    "metres IS NULL",
-    _IS_ELECTRIC,
-    _IS_WEEKEND,
-    *(f"IF({_IS_WEEKEND}, 0, {wave})" for wave in _DAILY_WAVES),
+    "log_seconds",
+    "log_metres",
+    "IF(log_metres > 0, least(greatest(log_metres - log_seconds, ln(0.5)), ln(6)), 0)",
+    "log_metres = 0",
+    "log_metres IS NULL",
+    "is_electric",
+    "weekday_hour IS NULL",
+    *(f"{wave}({cycles} * pi() * weekday_hour / 12)" for cycles in (1, 2, 3, 4) for wave in ("sin", "cos")),
 ]
+_DURATION_TRAITS = ["log_metres", "is_electric", "weekday_hour", "rider_class"]
 _DURATION_FEATURES = [
-    "ln(1 + metres)",
-    *(f"ln(greatest(metres / {knot}, 1))" for knot in (100, 400, 1600)),
-    "metres = 0",
-    "metres IS NULL",
-    f"metres > 0 AND {_IS_ELECTRIC}",
+    "log_metres",
+    *(f"greatest(log_metres - ln({knot_m}), 0)" for knot_m in (100, 400, 1600)),
+    "log_metres = 0",
+    "log_metres IS NULL",
+    "log_metres > 0 AND is_electric",
     "rider_class = 'casual'",
     "rider_class = 'unknown'",
-    _IS_WEEKEND,
+    "weekday_hour IS NULL",
 ]
 
+LinearModel = LogisticRegressionModel | LinearRegressionModel
+
 logger = logging.getLogger(__name__)
 
 
@@ -73,80 +71,107 @@ class Fitted:
     quality: dict[str, float | None]
 
 
+def with_traits(trips: DataFrame) -> DataFrame:
+    """Add what the models look at. Logarithms are binned to a tenth; ``weekday_hour`` is null at weekends."""
+    metres = F.when(has_both_positions(), trip_distance_m())
+    return trips.withColumns({"rider_class": rider_class(), "seconds": duration_s(), "metres": metres}).selectExpr(
+        "*",
+        "rint(10 * ln(seconds)) / 10 AS log_seconds",
+        f"IF(metres <= {_LONGEST_RIDE_M}, rint(10 * ln(1 + metres)) / 10, NULL) AS log_metres",
+        "contains(lower(rideable_type), 'electric') AS is_electric",
+        "IF(weekday(date(start_time)) < 5, hour(start_time), NULL) AS weekday_hour",
+    )
+
+
+def member_probability(model: LogisticRegressionModel | None) -> Column:
+    """The probability that the rider of a trip :func:`with_traits` is a member."""
+    return F.lit(0.5) if model is None else 1 / (1 + F.exp(-_linear_score(model, _RIDER_FEATURES)))
+
+
+def predicted_duration_s(model: LinearRegressionModel | None) -> Column:
+    """The expected duration of a trip :func:`with_traits`, between a second and a day."""
+    if model is None:
+        return F.lit(_UNINFORMED_DURATION_S)
+    return F.least(F.greatest(F.exp(_linear_score(model, _DURATION_FEATURES)), F.lit(1)), F.lit(86_400))
+
+
 def fit_rider_model(trips: DataFrame, warehouse: Warehouse, holdout_from: str = HOLDOUT_FROM) -> Fitted:
     """Estimate ``p_member`` for the timed trips of held-out months and for those of unknown rider class."""
-    timed = _described(trips.where(is_timed())).selectExpr("*", "double(rider_class = 'member') AS label")
+    timed = with_traits(trips.where(is_timed())).selectExpr("*", "double(rider_class = 'member') AS label")
     is_training = (F.col("yyyymm") < holdout_from) & F.expr("rider_class <> 'unknown'")
-    training = measure(_examples(timed.where(is_training), _RIDER_FEATURES))
-    log_odds, folder = _fit(LogisticRegression(regParam=1e-3, tol=1e-4), training, _RIDER_FEATURES, warehouse, "rider")
+    examples = _examples(timed.where(is_training).groupBy(*_RIDER_TRAITS, "label").count(), _RIDER_FEATURES)
+    model, folder = _fit(LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="count"), examples, warehouse, "rider")
 
     predictions = measure(
-        timed.where(~is_training).selectExpr(
-            *_TRIP_KEY, "rider_class", f"1 / (1 + exp(-({log_odds or 0}))) AS p_member", "label"
-        ),
+        timed.where(~is_training).select(*_TRIP_KEY, "rider_class", member_probability(model).alias("p_member")),
+        as_parquet=True,
         classes="size(collect_set(nullif(rider_class, 'unknown')))",
     )
-    known = predictions.rows.where("rider_class <> 'unknown'")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_member")
-    quality = {"area_under_roc": evaluator.evaluate(known) if predictions.metrics["classes"] == 2 else None}
+    quality = {"area_under_roc": _area_under_roc(predictions.rows) if predictions.metrics["classes"] == 2 else None}
     logger.info("rider class model on held-out months: %s", quality)
-    return Fitted(predictions.rows.drop("label"), folder, quality)
+    return Fitted(predictions.rows, folder, quality)
 
 
 def fit_duration_model(trips: DataFrame, warehouse: Warehouse, holdout_from: str = HOLDOUT_FROM) -> Fitted:
     """Predict the duration of held-out trips with two positions, including those that lack an end time.
 
     The model is fitted to the logarithm, which makes speeds multiply and keeps forgotten returns from dominating.
+    Its error is reported beside that of always predicting the typical duration, the geometric mean.
     """
     usable = F.isnotnull("start_time") & has_both_positions() & (is_timed() | F.isnull("end_time"))
-    placed = _described(trips.where(usable)).selectExpr("*", "ln(seconds) AS label")
+    placed = with_traits(trips.where(usable))
     is_earlier = F.col("yyyymm") < holdout_from
-    training = measure(
-        _examples(placed.where(is_earlier & F.isnotnull("end_time")), _DURATION_FEATURES),
-        median_s=f"coalesce(exp(approx_percentile(label, 0.5)), {_UNINFORMED_DURATION_S})",
-    )
-    estimator = LinearRegression(regParam=1e-4, solver="normal")
-    log_seconds, folder = _fit(estimator, training, _DURATION_FEATURES, warehouse, "duration")
+    alike = placed.where(is_earlier & F.isnotnull("end_time")).groupBy(*_DURATION_TRAITS)
+    examples = _examples(alike.agg(F.expr("avg(ln(seconds)) AS label"), F.expr("count(*) AS count")), _DURATION_FEATURES)
+    estimator = LinearRegression(regParam=1e-4, solver="normal", weightCol="count")
+    model, folder = _fit(estimator, examples, warehouse, "duration")
 
-    median_s = f"{training.metrics['median_s']!r}d"
-    predicted_s = f"least(greatest(exp({log_seconds}), 1), 86400)" if log_seconds else median_s
     predictions = measure(
-        placed.where(~is_earlier).selectExpr(*_TRIP_KEY, "seconds AS actual_s", f"{predicted_s} AS predicted_s"),
+        placed.where(~is_earlier).select(
+            *_TRIP_KEY, F.col("seconds").alias("actual_s"), predicted_duration_s(model).alias("predicted_s")
+        ),
+        as_parquet=True,
         median_error_s="approx_percentile(abs(predicted_s - actual_s), 0.5)",
-        baseline_median_error_s=f"approx_percentile(abs({median_s} - actual_s), 0.5)",
+        baseline_median_error_s=f"approx_percentile(abs(exp({examples.metrics['mean_label']}) - actual_s), 0.5)",
     )
     logger.info("trip duration model on held-out months: %s", predictions.metrics)
     return Fitted(predictions.rows, folder, predictions.metrics)
 
 
-def _described(trips: DataFrame) -> DataFrame:
-    distance = trip_distance_m()
-    metres = F.when(has_both_positions() & (distance <= _LONGEST_RIDE_M), distance)
-    return trips.withColumns({"rider_class": rider_class(), "seconds": duration_s(), "metres": metres})
-
-
 def _as_numbers(features: list[str]) -> list[str]:
     return [f"coalesce(double({feature}), 0)" for feature in features]
 
 
-def _examples(trips: DataFrame, features: list[str]) -> DataFrame:
+def _examples(counted: DataFrame, features: list[str]) -> Measured:
     vector = array_to_vector(F.expr(f"array({', '.join(_as_numbers(features))})"))
-    return trips.select(vector.alias("features"), "label")
+    examples = counted.select(vector.alias("features"), "label", "count")
+    return measure(examples, mean_label="coalesce(sum(label * count) / sum(count), 0)")
 
 
 def _fit(
-    estimator: Estimator, training: Measured, features: list[str], warehouse: Warehouse, name: str
-) -> tuple[str | None, str | None]:
-    """Fit and store a linear model. Returns its formula as SQL, which scores in generated code, and its folder."""
-    if training.count == 0:
+    estimator: Estimator, examples: Measured, warehouse: Warehouse, name: str
+) -> tuple[LinearModel, str] | tuple[None, None]:
+    """Fit a model and store it in a new folder of the warehouse."""
+    if examples.count == 0:
         logger.warning("no trips to train the %s model on", name)
         return None, None
-    model = estimator.fit(training.rows)
+    model = estimator.fit(examples.rows)
     folder = warehouse.folder("models", name, unique_id())
     model.save(folder)
+    return model, folder
+
+
+def _linear_score(model: LinearModel, features: list[str]) -> Column:
+    """The model's formula as an expression, which scores in generated code and builds no vectors."""
     weights = model.coefficients.toArray().tolist()
-    terms = (f"{weight!r}d * {feature}" for weight, feature in zip(weights, _as_numbers(features)))
-    return " + ".join([f"double('{model.intercept!r}')", *terms]), folder
+    terms = (f"{weight!r}d * {feature}" for weight, feature in zip(weights, _as_numbers(features), strict=True))
+    return F.expr(" + ".join(terms)) + model.intercept
+
+
+def _area_under_roc(predictions: DataFrame) -> float:
+    known = predictions.where("rider_class <> 'unknown'")
+    scores = known.groupBy(F.expr("rint(1000 * p_member) AS score"), F.expr("double(rider_class = 'member') AS label"))
+    return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count").evaluate(scores.count())
 
 
 def member_type_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -28,15 +28,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """The rows, written once as Parquet and read back by their own session or by ``reader``.
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written once as Parquet and read back.
 
     Unlike a checkpoint, the copy can be read column by column and resets the planner's size estimate, which
     otherwise squares with every self-join of an iteration.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def measure(rows: DataFrame, *, as_parquet: bool = False, **metrics: str) -> Measured:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.casts import strict_cast
+from spokehouse.functions.casts import strict_cast, timetable_seconds
 from spokehouse.functions.delimited import separator_of, split_record
 from spokehouse.functions.headers import bound_positions, normal_names
 from spokehouse.schemas import TRIP_FIELDS, Field
@@ -58,20 +58,26 @@ def split_records(records: DataFrame) -> DataFrame:
 def cast_fields(records: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     """Add each field's text as ``raw_<field>``, its typed value, and ``has_invalid_value``."""
     texts = (
-        f"nullif(get(cells, positions[{index}] - 1), '') AS raw_{field.name}" for index, field in enumerate(fields)
+        f"nullif(get(cells, get(positions, {index}) - 1), '') AS raw_{field.name}" for index, field in enumerate(fields)
     )
-    typed = {field.name: strict_cast(f"raw_{field.name}", field.type) for field in typed_fields(fields)}
+    typed = {field.name: _typed_value(field) for field in typed_fields(fields)}
     plain = (f"raw_{field.name} AS {field.name}" for field in fields if field.name not in typed)
-    invalid = " OR ".join(is_invalid(name) for name in typed)
+    invalid = " OR ".join(is_invalid_sql(name) for name in typed)
     cast = with_computed(records.selectExpr("*", *texts), **typed)
     return cast.selectExpr("*", *plain, f"{invalid} AS has_invalid_value")
 
 
+def _typed_value(field: Field) -> Column:
+    text = f"raw_{field.name}"
+    return timetable_seconds(f"trim({text})") if field.is_timetable_time else strict_cast(text, field.type)
+
+
 def typed_fields(fields: tuple[Field, ...]) -> list[Field]:
+    """The fields whose text can be invalid."""
     return [field for field in fields if field.type != "string"]
 
 
-def is_invalid(name: str) -> str:
+def is_invalid_sql(name: str) -> str:
     """SQL that tells whether a field has text other than spaces but no typed value."""
     return f"({name} IS NULL AND coalesce(trim(raw_{name}), '') <> '')"
 

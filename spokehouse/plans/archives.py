@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,19 @@ def name_feed_archives(archives: DataFrame) -> DataFrame:
     )
 
 
+def archives_of_months(archives: DataFrame, months: list[str] | None) -> DataFrame:
+    """The trip archives named for the months (None: all). The filter reaches the scan, so others are not read."""
+    if months is None:
+        return archives
+    names = [f"{month}-{stem}-tripdata.zip" for month in months for stem in (PRIMARY_STEM, LEGACY_STEM)]
+    return archives.where(F.col("file_name").isin(names))
+
+
+def archives_of_date(archives: DataFrame, snapshot_date: date | None) -> DataFrame:
+    """The feed archives named for the date (None: all)."""
+    return archives if snapshot_date is None else archives.where(F.col("file_name") == f"FEED_{snapshot_date}.zip")
+
+
 def best_archives(listing: DataFrame, per: list[str], preference: list[str]) -> DataFrame:
     """Per group, the ``preference`` columns of its best archive and its number of ``candidates``."""
     ranked = ", ".join(column for column in preference if column not in per)
@@ -46,10 +61,10 @@ def best_archives(listing: DataFrame, per: list[str], preference: list[str]) ->
     return best.select(*per, "best.*", "candidates")
 
 
-def choose_trip_archives(archives: DataFrame, months: list[str] | None = None) -> DataFrame:
+def choose_trip_archives(archives: DataFrame) -> DataFrame:
     """One archive per source and month: primary name before legacy, then latest landing, then highest id."""
-    wanted = F.col("yyyymm").isNotNull() if months is None else F.col("yyyymm").isin(months)
-    return best_archives(name_trip_archives(archives).where(wanted), SOURCE_MONTH, [*TRIP_PREFERENCE, "file_name"])
+    listing = name_trip_archives(archives).where("yyyymm IS NOT NULL")
+    return best_archives(listing, SOURCE_MONTH, [*TRIP_PREFERENCE, "file_name"])
 
 
 def choose_feed_archives(archives: DataFrame) -> DataFrame:
@@ -65,7 +80,8 @@ def with_content(archives: DataFrame, chosen: DataFrame | Measured) -> DataFrame
 
 def resolve_archives(archives: DataFrame, months: list[str]) -> DataFrame:
     """For every source and month, its chosen archive and whether that is ``primary``, ``legacy`` or ``missing``."""
-    resolved = source_months(archives, months).join(choose_trip_archives(archives, months), SOURCE_MONTH, "left")
+    chosen = choose_trip_archives(archives_of_months(archives, months))
+    resolved = source_months(archives, months).join(chosen, SOURCE_MONTH, "left")
     return resolved.selectExpr(
         *SOURCE_MONTH,
         "CASE WHEN archive_id IS NULL THEN 'missing' WHEN is_primary THEN 'primary' ELSE 'legacy' END AS status",
@@ -84,7 +100,7 @@ def find_backlog(archives: DataFrame, history: DataFrame, settings: RunSettings)
     months = RunSettings(settings.run_date, settings.start_month, None).months
     backlog = (
         source_months(archives.select("source_id").union(history.select("source_id")), months)
-        .join(choose_trip_archives(archives, months), SOURCE_MONTH, "left")
+        .join(choose_trip_archives(archives), SOURCE_MONTH, "left")
         .join(latest_loads(history), SOURCE_MONTH, "left")
         .where("loaded_at IS NULL OR landed_at > loaded_at")
         .withColumn("turn", F.count("archive_id").over(Window.partitionBy("source_id").orderBy(F.desc("yyyymm"))))

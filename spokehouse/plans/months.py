@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.headers import name_array
+from spokehouse.functions.literals import sql_strings
 from spokehouse.sources.tables import read_table
 
 DEFAULT_START_MONTH = "202301"
@@ -46,8 +46,7 @@ class RunSettings:
 
 def source_months(sources: DataFrame, months: list[str]) -> DataFrame:
     """One row per distinct ``source_id`` and month."""
-    month_array = f"CAST({name_array(months)} AS array<string>)"
-    return sources.select("source_id").distinct().selectExpr("source_id", f"explode({month_array}) AS yyyymm")
+    return sources.select("source_id").distinct().selectExpr("source_id", f"explode({sql_strings(months)}) AS yyyymm")
 
 
 def plan_months(runs: DataFrame) -> DataFrame:

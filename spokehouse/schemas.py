@@ -7,11 +7,15 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class Field:
-    """A target column and the normalised header names that may feed it, best name first."""
+    """A target column and the normalised header names that may feed it, best name first.
+
+    A field that ``is_timetable_time`` is written as ``H:MM:SS`` and stored as seconds from midnight.
+    """
 
     name: str
     type: str
     header_names: tuple[str, ...]
+    is_timetable_time: bool = False
 
 
 def _field(name: str, sql_type: str, *header_names: str) -> Field:
@@ -60,6 +64,21 @@ ROUTE_FIELDS = (
     _field("route_type", "int"),
 )
 
+RUN_FIELDS = (
+    _field("trip_id", "string"),
+    _field("route_id", "string"),
+    _field("service_id", "string"),
+    _field("direction_id", "int"),
+)
+
+STOP_TIME_FIELDS = (
+    _field("trip_id", "string"),
+    _field("stop_sequence", "int"),
+    _field("stop_id", "string"),
+    Field("arrival_s", "int", ("arrival_time",), is_timetable_time=True),
+    Field("departure_s", "int", ("departure_time",), is_timetable_time=True),
+)
+
 # The units in which data is published, and therefore loaded and replaced.
 SOURCE_MONTH = ["source_id", "yyyymm"]
 FEED_SNAPSHOT = ["feed_id", "gtfs_snapshot_date"]
@@ -82,8 +101,13 @@ def column_types(fields: tuple[Field, ...]) -> dict[str, str]:
     return {field.name: field.type for field in fields}
 
 
-TRIPS = TableSpec("trips", {**column_types(TRIP_FIELDS), "yyyymm": "string", "source_id": "bigint"}, ("yyyymm",))
+def _snapshot_table(name: str, fields: tuple[Field, ...]) -> TableSpec:
+    columns = {"feed_id": "bigint", "gtfs_snapshot_date": "date", **column_types(fields)}
+    return TableSpec(name, columns, ("gtfs_snapshot_date",))
 
-_SNAPSHOT_TYPES = {"feed_id": "bigint", "gtfs_snapshot_date": "date"}
-STOPS = TableSpec("stops", {**_SNAPSHOT_TYPES, **column_types(STOP_FIELDS)}, ("gtfs_snapshot_date",))
-ROUTES = TableSpec("routes", {**_SNAPSHOT_TYPES, **column_types(ROUTE_FIELDS)}, ("gtfs_snapshot_date",))
+
+TRIPS = TableSpec("trips", {**column_types(TRIP_FIELDS), "yyyymm": "string", "source_id": "bigint"}, ("yyyymm",))
+STOPS = _snapshot_table("stops", STOP_FIELDS)
+ROUTES = _snapshot_table("routes", ROUTE_FIELDS)
+RUNS = _snapshot_table("runs", RUN_FIELDS)
+STOP_TIMES = _snapshot_table("stop_times", STOP_TIME_FIELDS)

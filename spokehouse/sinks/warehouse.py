@@ -48,10 +48,10 @@ class Warehouse:
             table.create()
         return table
 
-    def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a derived result as the whole content of a table of its own shape, and read it back."""
-        table = self.table(TableSpec(name, dict(rows.dtypes), partition_by))
-        table.replace_all(rows)
+        table = self.table(TableSpec(name, dict(rows.dtypes)))
+        table.replace_all(rows, clustered=True)
         return table.read()
 
 

@@ -13,6 +13,8 @@ Every reader takes a DataFrame with a ``file_bytes`` column, carries its other c
     stands for a broken archive or one without a wanted member
 ``header_line``, ``block_no``, ``first_record_no``, ``records``
     the member's header and one block of its records; every member has at least block 0
+``bytes_before``
+    the size of the records that the same file gave before this block
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from typing import IO
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -38,8 +40,12 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
+# A task hands its blocks on whenever it holds this much, so its memory does not depend on a member's size.
 _BATCH_BYTES = 8 << 20
-_BLOCKS_PER_STRIPE = 16
+# The most text of one archive that is parsed by one task.
+_STRIPE_BYTES = 16 << 20
+# The archives of one output partition are dealt into this many lanes, so a run of two months uses more than two cores.
+_LANES = 8
 
 # Resource forks that macOS adds to archives; they are named like the files that they describe.
 JUNK_MEMBER = r"(?:\A|/)(?:__MACOSX/|\._[^/]*$)"
@@ -66,12 +72,14 @@ _MEMBER_COLUMNS = pa.schema(
         "block_no": pa.int32(),
         "first_record_no": pa.int64(),
         "records": pa.list_(pa.binary()),
+        "bytes_before": pa.int64(),
     }
 )
 
-# One record with its line end: plain text, a quoted field (open to the end if it never closes) or a stray quote.
+# One record with its line end. It is a line without quotes, or else a run of plain text, quoted fields (open to
+# the end if they never close) and stray quotes.
 _RECORD = {
-    separator: re.compile(rb'(?:[^"\n]++|(?<![^%b\n])"(?:[^"]++|"")*+"?|")++\n?' % separator)
+    separator: re.compile(rb'(?!.*").++\n?|(?:[^"\n]++|(?<![^%b\n])"(?:[^"]++|"")*+"?|")++\n?' % separator)
     for separator in (b",", b";")
 }
 
@@ -79,15 +87,29 @@ MemberChoice = Callable[[list[str]], Iterable[int]]
 Blocks = Iterator[tuple[bytes | None, list[bytes]]]
 
 
+class _Row(NamedTuple):
+    intact: bool
+    member_no: int | None = None
+    member_name: str | None = None
+    size_bytes: int | None = None
+    header_line: bytes | None = None
+    block_no: int | None = None
+    first_record_no: int | None = None
+    records: Sequence[bytes] = ()
+
+
 def all_members(names: list[str]) -> Iterable[int]:
     return range(len(names))
 
 
 def members_ending_in(*suffixes: str) -> MemberChoice:
     """Members in any folder with one of the suffixes in any case, junk left out."""
-    return lambda names: [
-        index for index, name in enumerate(names) if name.lower().endswith(suffixes) and not re.search(JUNK_MEMBER, name)
-    ]
+
+    def choose(names: list[str]) -> Iterable[int]:
+        matching = (index for index, name in enumerate(names) if name.lower().endswith(suffixes))
+        return [index for index in matching if not re.search(JUNK_MEMBER, names[index])]
+
+    return choose
 
 
 def top_level_members(pattern: str) -> MemberChoice:
@@ -129,17 +151,17 @@ def read_lines(archives: DataFrame, choose: MemberChoice) -> DataFrame:
 
 def read_plain_blocks(files: DataFrame) -> DataFrame:
     """Like :func:`read_blocks`, for CSV files that came without an archive around them."""
-    return _unpack(files, lambda content: _member_rows((1, None, len(content)), record_blocks(io.BytesIO(content))))
+    return _unpack(files, lambda content: _member_rows(1, None, len(content), record_blocks(io.BytesIO(content))))
 
 
-def spread_blocks(blocks: DataFrame, *cluster_by: str) -> DataFrame:
-    """Even out the blocks over tasks before they are parsed, so a huge archive is not one task's job.
+def spread_blocks(blocks: DataFrame, partition: str | None = None) -> DataFrame:
+    """Even out the blocks of each ``archive_id`` over tasks before parsing, so a huge archive is not one task's job.
 
-    Blocks that agree in ``cluster_by`` stay together up to a task's worth, which lets a partitioned write
-    follow without a second shuffle.
+    Blocks that agree in the ``partition`` column stay together as far as that allows, which lets a partitioned
+    write follow without a second shuffle.
     """
-    striped = blocks.withColumn("stripe", F.expr(f"coalesce(block_no, 0) div {_BLOCKS_PER_STRIPE}"))
-    return striped.hint("rebalance", *cluster_by, "stripe").drop("stripe")
+    placed = blocks.selectExpr("*", f"archive_id % {_LANES} AS lane", f"bytes_before div {_STRIPE_BYTES} AS stripe")
+    return placed.hint("rebalance", partition or "archive_id", "lane", "stripe").drop("lane", "stripe")
 
 
 def explode_records(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -214,25 +236,25 @@ def _open_intact(content: bytes) -> zipfile.ZipFile | None:
     return archive
 
 
-def _archive_rows(content: bytes, choose: MemberChoice, cut: Callable[[IO[bytes]], Blocks]) -> Iterator[tuple]:
+def _archive_rows(content: bytes, choose: MemberChoice, cut: Callable[[IO[bytes]], Blocks]) -> Iterator[_Row]:
     archive = _open_intact(content)
     chosen = sorted(choose(archive.namelist())) if archive else []
     if not chosen:
-        yield archive is not None, None, None, None, None, None, None, []
+        yield _Row(intact=archive is not None)
     for index in chosen:
         entry = archive.infolist()[index]
         with archive.open(entry) as stream:
-            yield from _member_rows((index + 1, entry.filename, entry.file_size), cut(stream))
+            yield from _member_rows(index + 1, entry.filename, entry.file_size, cut(stream))
 
 
-def _member_rows(member: tuple, blocks: Blocks) -> Iterator[tuple]:
+def _member_rows(member_no: int, name: str | None, size_bytes: int, blocks: Blocks) -> Iterator[_Row]:
     first_record_no = 1
     for block_no, (header, records) in enumerate(blocks):
-        yield True, *member, header, block_no, first_record_no, records
+        yield _Row(True, member_no, name, size_bytes, header, block_no, first_record_no, records)
         first_record_no += len(records)
 
 
-def _unpack(files: DataFrame, rows_of: Callable[[bytes], Iterator[tuple]]) -> DataFrame:
+def _unpack(files: DataFrame, rows_of: Callable[[bytes], Iterator[_Row]]) -> DataFrame:
     carried = [field for field in files.schema if field.name != "file_bytes"]
     names = [field.name for field in carried]
 
@@ -242,15 +264,18 @@ def _unpack(files: DataFrame, rows_of: Callable[[bytes], Iterator[tuple]]) -> Da
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, rows, size = [], [], 0
+            origins, rows, held_bytes = [], [], 0
             for origin, content in enumerate(batch["file_bytes"]):
+                bytes_before = 0
                 for row in rows_of(content.as_py() or b""):
                     origins.append(origin)
-                    rows.append(row)
-                    size += sum(map(len, row[-1]))
-                    if size >= _BATCH_BYTES:
+                    rows.append((*row, bytes_before))
+                    size = sum(map(len, row.records))
+                    bytes_before += size
+                    held_bytes += size
+                    if held_bytes >= _BATCH_BYTES:
                         yield to_batch(batch, origins, rows)
-                        origins, rows, size = [], [], 0
+                        origins, rows, held_bytes = [], [], 0
             if rows:
                 yield to_batch(batch, origins, rows)
 

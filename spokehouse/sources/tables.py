@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.schemas import ROUTES, STOPS, TRIPS
 
+# A stream works off a backlog in batches of this much input, which is also the most that a failure makes it redo.
+BYTES_PER_BATCH = 1 << 40
+
 
 def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
@@ -40,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1 << 40) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """An input table as a stream of the files that are added to it."""
     # The file source insists on a folder unless it is given a pattern; this one also matches a single file.
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))

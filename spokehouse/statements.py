@@ -15,6 +15,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _files()
+
+
 def statement(name: str) -> str:
     """One SELECT over the input tables. A statement may read others by their names, as if they were views."""
     bodies: dict[str, str] = {}

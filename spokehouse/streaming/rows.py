@@ -1,20 +1,21 @@
-"""Stateful streams over single records and trips.
+"""Streams over single records and trips that count every one of them once.
 
-Copies arrive months after the original and nothing may be dropped for being late, so these streams have no
-watermark. Spark's state store remembers the keys; each batch then overwrites its own part of the output.
+A copy may arrive months after its original, so no watermark could ever expire a key, and a state store would
+grow into a second copy of the data. These streams hold no state. Their output tables are their memory: stored
+rows carry the id of the batch that wrote them, and a batch looks its keys up among those of earlier batches.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.trips import hour_start
 from spokehouse.ingest.trip_files import RECORD_KEY, with_layouts
 from spokehouse.operators.branches import in_parallel
-from spokehouse.operators.checkpoints import stored
+from spokehouse.operators.checkpoints import measure, stored
 from spokehouse.operators.harmonize import classify_trips
 from spokehouse.schemas import SOURCE_MONTH, TRIPS, TableSpec
 from spokehouse.sinks.warehouse import Table, Warehouse
@@ -39,11 +40,18 @@ TRIP_REGISTER = TableSpec(
         "deliveries": "bigint",
         "first_loaded_at": "timestamp_ntz",
         "last_loaded_at": "timestamp_ntz",
+        "batch_id": "bigint",
         "registered_month": "date",
     },
     ("registered_month",),
 )
 
+_DEPARTURE = ["source_id", "ride_id", "start_station_id", "start_time"]
+DEPARTURES = TableSpec(
+    "departures",
+    {**{name: TRIPS.columns[name] for name in _DEPARTURE}, "month": "date", "batch_id": "bigint"},
+    ("month", "batch_id"),
+)
 STATION_HOURS = TableSpec(
     "station_hours",
     {"start_station_id": "string", "hour_start": "timestamp_ntz", "departures": "bigint", "month": "date"},
@@ -52,71 +60,101 @@ STATION_HOURS = TableSpec(
 
 
 def route_records(files: DataFrame, warehouse: Warehouse, records: DataFrame, batch_id: int) -> None:
-    """Write one batch's trips and rejects to partitions of its own, which a repeat of the batch overwrites."""
-    routed = classify_trips(with_layouts(files, records)).selectExpr(
-        *TRIPS.columns,
-        *RECORD_KEY,
-        f"{batch_id}L AS batch_id",
-        "outcome",
-        "IF(outcome = 'loaded', NULL, record_text) AS record_text",
+    """Write the records that no earlier batch had to partitions of this batch, which a repeat of it overwrites."""
+    trips, rejects = warehouse.table(VALIDATED_TRIPS), warehouse.table(REJECTED_RECORDS)
+    classified = classify_trips(with_layouts(files, records.distinct())).selectExpr(
+        *TRIPS.columns, *RECORD_KEY, "outcome", "IF(outcome = 'loaded', NULL, record_text) AS record_text"
     )
-    routed = stored(routed, warehouse.spark)
+    arrived = measure(classified, as_parquet=True, months="collect_set(yyyymm)")
+    could_be_original = F.col("yyyymm").isin(arrived.metrics["months"]) | F.isnull("yyyymm")
+    in_trips, in_rejects = (_earlier(table, batch_id, could_be_original) for table in (trips, rejects))
+    seen = in_trips.select(*RECORD_KEY).union(in_rejects.select(*RECORD_KEY))
+    new = arrived.rows.join(seen, RECORD_KEY, "anti").withColumn("batch_id", F.lit(batch_id))
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.table(VALIDATED_TRIPS).replace_partitions(routed.where("outcome = 'loaded'")),
-        lambda: warehouse.table(REJECTED_RECORDS).replace_partitions(routed.where("outcome <> 'loaded'")),
+        lambda: trips.replace_partitions(new.where("outcome = 'loaded'")),
+        lambda: rejects.replace_partitions(new.where("outcome <> 'loaded'")),
     )
 
 
-def validate_records(records: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Send each record of a stream exactly once to the trip table or to quarantine; returns counts by outcome."""
-    first_deliveries = records.where("record_text <> ''").dropDuplicates(RECORD_KEY)
-    drain(first_deliveries, warehouse, VALIDATED_TRIPS.name, partial(route_records, files, warehouse))
-    loaded = warehouse.table(VALIDATED_TRIPS).read().selectExpr(*SOURCE_MONTH, "'loaded' AS outcome")
-    rejected = warehouse.table(REJECTED_RECORDS).read().select(*loaded.columns)
-    return loaded.union(rejected).groupBy(*loaded.columns).agg(F.expr("count(*) AS records"))
-
-
-def upsert_totals(table: Table, key: list[str], totals: DataFrame) -> None:
-    """Store the running totals that a batch changed. Totals replace each other, so a repeat does no harm."""
-    changed = stored(totals, table.spark)
-    table.replace_slices(changed, changed.select(*key))
+def register_deliveries(warehouse: Warehouse, trips: DataFrame, batch_id: int) -> None:
+    """Add a batch's deliveries to the register. Rows that already carry this batch's id are not added to again.
 
-
-def register_trips(appended: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep one row per trip identity of a stream of appended rows, with its deliveries; returns the register.
-
-    The register is partitioned by the month of the first delivery, so a month that comes again rewrites little.
+    A trip stays in the partition of the month in which it was registered, so a month that is delivered again
+    rewrites that partition and no other.
     """
-    table = warehouse.table(TRIP_REGISTER)
+    register = warehouse.table(TRIP_REGISTER)
     fallback = (F.expr(f"IF(ride_id IS NULL, {name}, NULL) AS {name}") for name in _FALLBACK_IDENTITY)
-    totals = (
-        appended.groupBy("source_id", "ride_id", *fallback)
+    arrived = (
+        trips.groupBy("source_id", "ride_id", *fallback)
         .agg(
             F.expr("count(*) AS deliveries"),
             F.expr("min(loaded_at) AS first_loaded_at"),
             F.expr("max(loaded_at) AS last_loaded_at"),
         )
-        .selectExpr("*", "trunc(date(first_loaded_at), 'month') AS registered_month")
+        .selectExpr("*", f"{batch_id} AS batch_id", "trunc(date(first_loaded_at), 'month') AS registered_month")
+    )
+    if batch_id == 0:
+        register.replace_all(arrived)
+        return
+
+    identity = F.struct(*_IDENTITY).alias("identity")
+    arrived = stored(arrived).select("*", identity)
+    known = register.read().select(identity, F.struct("*").alias("before")).join(arrived, "identity", "semi")
+    changed = stored(
+        arrived.join(known, "identity", "left")
+        .where("NOT before.batch_id <=> batch_id")
+        .selectExpr(
+            *_IDENTITY,
+            "deliveries + coalesce(before.deliveries, 0) AS deliveries",
+            "least(first_loaded_at, before.first_loaded_at) AS first_loaded_at",
+            "greatest(last_loaded_at, before.last_loaded_at) AS last_loaded_at",
+            "batch_id",
+            "coalesce(before.registered_month, registered_month) AS registered_month",
+        )
+    )
+    register.replace_slices(changed, changed.select(*_IDENTITY, "registered_month"))
+
+
+def count_departures(warehouse: Warehouse, departures: DataFrame, batch_id: int) -> None:
+    """Store the departures that no earlier batch had, then count the hours of their months afresh."""
+    seen, hours = warehouse.table(DEPARTURES), warehouse.table(STATION_HOURS)
+    arrived = departures.selectExpr(*_DEPARTURE, "trunc(date(start_time), 'month') AS month")
+    is_touched = F.col("month").isin(arrived.agg(F.collect_set("month")).first()[0])
+    new = arrived.distinct().subtract(_earlier(seen, batch_id, is_touched).select(*arrived.columns))
+    seen.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
+    hours.replace_partitions(
+        seen.read()
+        .where(is_touched)
+        .groupBy("start_station_id", hour_start("start_time").alias("hour_start"), "month")
+        .agg(F.expr("count(*) AS departures"))
     )
-    drain(totals, warehouse, table.spec.name, lambda batch, _: upsert_totals(table, _IDENTITY, batch), "update")
-    return table.read().drop("registered_month")
+
+
+def _earlier(table: Table, batch_id: int, in_months: Column) -> DataFrame:
+    return table.read().where(in_months & (F.col("batch_id") < batch_id))
+
+
+def validate_records(records: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Send each record of a stream exactly once to the trip table or to quarantine; returns counts by outcome."""
+    drain(records, warehouse, VALIDATED_TRIPS.name, partial(route_records, files, warehouse))
+    loaded = warehouse.table(VALIDATED_TRIPS).read().selectExpr(*SOURCE_MONTH, "'loaded' AS outcome")
+    rejected = warehouse.table(REJECTED_RECORDS).read().select(*loaded.columns)
+    return loaded.union(rejected).groupBy(*loaded.columns).agg(F.expr("count(*) AS records"))
+
+
+def register_trips(appended: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Keep one row per trip identity of a stream of appended rows, with its deliveries; returns the register."""
+    trips = appended.select(*_IDENTITY, "loaded_at")
+    drain(trips, warehouse, TRIP_REGISTER.name, partial(register_deliveries, warehouse))
+    return warehouse.table(TRIP_REGISTER).read().drop("batch_id", "registered_month")
 
 
 def count_station_hours(appended: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep the distinct departures per station and hour of a stream of appended rows; returns the counts."""
-    table = warehouse.table(STATION_HOURS)
-    key = ["start_station_id", "hour_start"]
-    totals = (
-        appended.where("start_time IS NOT NULL AND start_station_id IS NOT NULL")
-        .select("source_id", "ride_id", "start_station_id", "start_time")
-        .dropDuplicates()
-        .groupBy("start_station_id", hour_start("start_time").alias("hour_start"))
-        .agg(F.expr("count(*) AS departures"))
-        .selectExpr("*", "trunc(date(hour_start), 'month') AS month")
-    )
-    drain(totals, warehouse, table.spec.name, lambda batch, _: upsert_totals(table, key, batch), "update")
-    return table.read().drop("month")
+    departures = appended.where("start_time IS NOT NULL AND start_station_id IS NOT NULL").select(*_DEPARTURE)
+    drain(departures, warehouse, STATION_HOURS.name, partial(count_departures, warehouse))
+    return warehouse.table(STATION_HOURS).read().drop("month")
 
 
 def stream_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:

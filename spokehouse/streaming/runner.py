@@ -8,31 +8,14 @@ from pyspark.sql import DataFrame
 
 from spokehouse.sinks.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, mode: str = "append") -> None:
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:
     """Pass everything available to ``handle``, resuming from the checkpoint that the warehouse keeps for ``name``.
 
-    Spark hands a batch over again if a run died before confirming it, so ``handle`` must be repeatable. No job
-    here may forget a key, so state is kept on disk unless the session has chosen a state store itself.
+    Spark hands a batch over again, under the same id, if a run died before confirming it. ``handle`` must
+    therefore be repeatable from any point at which it can be interrupted.
     """
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handle)
-        .option("checkpointLocation", warehouse.folder("checkpoints", name))
-        .trigger(availableNow=True)
-    )
-    conf = stream.sparkSession.conf
-    is_chosen = conf.get(_STATE_STORE, None) is not None
-    if not is_chosen:
-        conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        query = writer.start()
-    finally:
-        if not is_chosen:
-            conf.unset(_STATE_STORE)
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", warehouse.folder("checkpoints", name))
+    writer.trigger(availableNow=True).start().awaitTermination()

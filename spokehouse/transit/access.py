@@ -50,19 +50,12 @@ def count_linked_trips(trips: DataFrame, stop_history: DataFrame, radius_m: floa
     """Per month, the trips that start, end, or do both near a stop of a snapshot in force on their day.
 
     Geometry is settled once per distinct position, as the periods in which it had a stop nearby; the trips only
-    look those periods up.
+    look those periods up. Periods run from one snapshot date to another, so the calendar bounds their number.
     """
     started = trips.where("start_time IS NOT NULL")
-    boardable = stop_history.where(F.expr("coalesce(location_type, 0) IN (0, 1)") & is_usable("stop_lat", "stop_lon"))
-    in_force = lookup_join(boardable, snapshot_calendar(stop_history), FEED_SNAPSHOT).selectExpr(
-        "stop_lat AS target_lat",
-        "stop_lon AS target_lng",
-        "struct(gtfs_snapshot_date AS since, next_date AS until) AS label",
-    )
     positions = started.select(trip_sides()).where(is_usable("lat", "lng")).select("lat", "lng").distinct()
-    served = measure(
-        labels_within(positions, in_force, radius_m).groupBy("lat", "lng").agg(F.expr("collect_list(label) AS periods"))
-    )
+    nearby = labels_within(positions, _periods_in_force(stop_history), radius_m)
+    served = measure(nearby.groupBy("lat", "lng").agg(F.expr("collect_list(label) AS periods")))
     flagged = started.selectExpr("yyyymm", "date(start_time) AS day", "start_lat", "start_lng", "end_lat", "end_lng")
     is_served = "exists(periods, period -> period.since <= day AND (period.until IS NULL OR day < period.until))"
     for side in ("start", "end"):
@@ -77,13 +70,30 @@ def count_linked_trips(trips: DataFrame, stop_history: DataFrame, radius_m: floa
     )
 
 
+def _periods_in_force(stop_history: DataFrame) -> DataFrame:
+    """Each stop position, labelled with every unbroken period (``since``, ``until``) in which a feed listed it."""
+    boardable = stop_history.where(F.expr("coalesce(location_type, 0) IN (0, 1)") & is_usable("stop_lat", "stop_lon"))
+    listed = boardable.selectExpr(*FEED_SNAPSHOT, "stop_lat AS target_lat", "stop_lon AS target_lng")
+    # A period opens on a date that follows none of the position's other dates, and closes on a next date it lacks.
+    return (
+        lookup_join(listed, snapshot_calendar(stop_history), FEED_SNAPSHOT)
+        .groupBy("feed_id", *_TARGET)
+        .agg(F.expr("collect_set(gtfs_snapshot_date) AS dates"), F.expr("collect_set(next_date) AS next_dates"))
+        .withColumn("since", F.expr("sort_array(array_except(dates, next_dates))"))
+        .withColumn("until", F.expr("sort_array(array_except(next_dates, dates))"))
+        .selectExpr(*_TARGET, "explode(arrays_zip(since, until)) AS label")
+    )
+
+
 def measure_catchments(routes: DataFrame, served: DataFrame, stops: DataFrame, stations: DataFrame) -> DataFrame:
     """Per route: its located stops, the bike stations within 400 m of any of them, and their departures."""
     route = ["feed_id", "route_id"]
     located = stops.where(is_usable("stop_lat", "stop_lon")).selectExpr(
         "feed_id", "stop_id", "stop_lat AS lat", "stop_lon AS lng"
     )
-    route_stops = checkpointed(lookup_join(served, located, ["feed_id", "stop_id"]).groupBy(*route, "lat", "lng").count())
+    route_stops = checkpointed(
+        lookup_join(served, located, ["feed_id", "stop_id"]).groupBy(*route, "lat", "lng").count()
+    )
     docks = (
         stations.where("lat IS NOT NULL")
         .groupBy(*map(F.expr, _AS_TARGET))

@@ -13,7 +13,8 @@ from pathlib import Path
 
 from tests.support.tables import add_rows, zipped
 
-# Headers, and the kind of value in each of their columns: id, text, time, number, integer, rider or mixed.
+# Headers, and the kind of value in each of their columns: (i)d, (s)tring, (t)ime, (c)lock time, (n)umber,
+# integer (k), (r)ider or (m)ixed.
 TRIP_LAYOUTS = [
     (
         "ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name,"
@@ -39,6 +40,8 @@ ROUTE_LAYOUTS = [
     ('"Route Type",route_id', "ki"),
     ('"route_id,agency_id', "ii"),
 ]
+RUN_LAYOUTS = [("route_id,service_id,trip_id,direction_id", "iiik"), ("route_id", "i")]
+CALL_LAYOUTS = [("trip_id,arrival_time,departure_time,stop_id,stop_sequence", "iccik")]
 
 IDS = ["7", "07", "7 ", "a", "A", "B", "é", "\U0001f6b2", "～", "1", "12", "23", "3", "1:2"]
 NAMES = ["Elm St", " elm st ", "ELM ST", "Elm  St", "Quay, North", 'The "Mill"', "Åsen", "åsen", "", "  ", None]
@@ -60,6 +63,7 @@ _GOOD_CELLS = {
     ],
     "n": ["42.35", "-71.", "+.5", "1e2", " 0 ", "-0.0", "007.5", "400", "", " "],
     "k": ["0", "1", " 3 ", "+2", "-1", "123456789", ""],
+    "c": ["7:05:00", "25:00:59", " 00:00:00 ", ""],
     "r": ["member", "Customer", ""],
 }
 _BAD_CELLS = {
@@ -84,6 +88,7 @@ _BAD_CELLS = {
     ],
     "n": ["\\N", " NULL ", "null", '"42,35"', "NaN", "Infinity", "1d", "0x10", ".", "1e", "٤٢", "\t1"],
     "k": ["1.0", "1234567890", "two"],
+    "c": ["7:05", "07:60:00", "--:--"],
     "r": ['"member'],
 }
 _MIXED_COLUMNS = [
@@ -157,7 +162,9 @@ class OddTables:
         members = {
             **dict.fromkeys(["stops.txt", "STOPS.TXT", "gtfs/stops.txt"], STOP_LAYOUTS),
             **dict.fromkeys(["routes.txt", "Routes.txt"], ROUTE_LAYOUTS),
-            **dict.fromkeys(["trips.txt", "TRIPS.txt", "._stops.txt", "sub/trips.txt", "a.csv"], TRIP_LAYOUTS),
+            **dict.fromkeys(["TRIPS.txt", "._stops.txt", "sub/trips.txt", "a.csv"], TRIP_LAYOUTS),
+            "trips.txt": RUN_LAYOUTS,
+            "stop_times.txt": CALL_LAYOUTS,
         }
         rows = []
         for archive_id in range(1, 41):

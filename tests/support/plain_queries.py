@@ -7,7 +7,7 @@ from datetime import date
 from itertools import pairwise
 from operator import itemgetter
 
-from spokehouse.schemas import ROUTE_FIELDS, STOP_FIELDS, TRIP_COLUMNS, TRIP_FIELDS, TRIPS
+from spokehouse.schemas import ROUTE_FIELDS, RUN_FIELDS, STOP_FIELDS, STOP_TIME_FIELDS, TRIP_COLUMNS, TRIP_FIELDS, TRIPS
 from tests.support.plain_reader import (
     Member,
     best,
@@ -217,6 +217,30 @@ def header_drift(data_dir: str) -> list[dict]:
     ]
 
 
+def source_header_changes(data_dir: str) -> list[dict]:
+    columns = {
+        archive.month: {name for member in archive.trip_members for name in member.names or []}
+        for archive in chosen_trip_archives(data_dir)
+    }
+    readable = sorted((month, names) for month, names in columns.items() if names)
+    return [
+        {
+            "source_id": source_id,
+            "yyyymm": yyyymm,
+            "previous_yyyymm": previous[1],
+            "added_columns": sorted(after - before),
+            "removed_columns": sorted(before - after),
+            "lost_fields": [
+                field.name
+                for field in TRIP_FIELDS
+                if after.isdisjoint(field.header_names) and not before.isdisjoint(field.header_names)
+            ],
+        }
+        for (previous, before), ((source_id, yyyymm), after) in pairwise(readable)
+        if previous[0] == source_id and before != after
+    ]
+
+
 def feed_stops_ingest(data_dir: str) -> list[dict]:
     return [row for archive in chosen_feed_archives(data_dir) for row in archive.rows("stops.txt", STOP_FIELDS)]
 
@@ -225,6 +249,15 @@ def feed_routes_ingest(data_dir: str) -> list[dict]:
     return [row for archive in chosen_feed_archives(data_dir) for row in archive.rows("routes.txt", ROUTE_FIELDS)]
 
 
+def feed_runs_ingest(data_dir: str) -> list[dict]:
+    return [row for archive in chosen_feed_archives(data_dir) for row in archive.rows("trips.txt", RUN_FIELDS)]
+
+
+def feed_stop_times_ingest(data_dir: str) -> list[dict]:
+    chosen = chosen_feed_archives(data_dir)
+    return [row for archive in chosen for row in archive.rows("stop_times.txt", STOP_TIME_FIELDS)]
+
+
 def feed_member_check(data_dir: str) -> list[dict]:
     rows = []
     for archive in chosen_feed_archives(data_dir):

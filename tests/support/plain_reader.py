@@ -47,8 +47,9 @@ def normal_name(raw: str | None) -> str:
     return "".join("".join(run) if is_kept else "_" for is_kept, run in runs).strip("_")
 
 
-def typed_value(text: str | None, sql_type: str) -> object:
+def typed_value(text: str | None, field: Field) -> object:
     """Raises ValueError for an invalid value."""
+    sql_type = "timetable_time" if field.is_timetable_time else field.type
     if text is None or sql_type == "string":
         return text
     text = text.strip(" ")
@@ -61,6 +62,10 @@ def typed_value(text: str | None, sql_type: str) -> object:
         return int(text)
     if sql_type == "timestamp_ntz" and re.fullmatch(r"9999-99-99[ T]99:99:99(\.9{1,6})?", shape):
         return datetime.fromisoformat(text)
+    if sql_type == "timetable_time" and shape in ("9:99:99", "99:99:99"):
+        hours, minutes, seconds = map(int, text.split(":"))
+        if minutes < 60 and seconds < 60:
+            return hours * 3600 + minutes * 60 + seconds
     raise ValueError(text)
 
 
@@ -102,7 +107,7 @@ class Member:
         for cells in self.well_formed.values():
             texts = [[*cells, None][column] for column in columns]
             try:
-                rows.append({field.name: typed_value(text, field.type) for field, text in zip(fields, texts)})
+                rows.append({field.name: typed_value(text, field) for field, text in zip(fields, texts)})
             except ValueError:
                 rows.append(None)
         return rows
