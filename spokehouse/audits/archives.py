@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.ingest.trip_archives import archive_trips, classify_archives
-from spokehouse.operators.checkpoints import measure
+from spokehouse.operators.checkpoints import checkpointed, measure
 from spokehouse.operators.harmonize import parse_headers, split_records
 from spokehouse.operators.history import current_trips
 from spokehouse.operators.joins import lookup_join
-from spokehouse.plans.archives import name_trip_archives, with_content
+from spokehouse.plans.archives import choose_trip_archives, name_trip_archives, with_content
 from spokehouse.schemas import SOURCE_MONTH, TRIP_COLUMNS, TRIPS
 from spokehouse.sources.archives import (
     JUNK_MEMBER,

@@ -56,7 +56,9 @@ def audit_retries(log: DataFrame) -> DataFrame:
         .withColumn("run", F.count_if(starts_run).over(in_order))
         .groupBy("uri", "run")
         .agg(
-            F.expr("min(first) AS first"), F.expr("sum(attempts) AS attempts"), F.expr("bool_or(succeeded) AS succeeded")
+            F.expr("min(first) AS first"),
+            F.expr("sum(attempts) AS attempts"),
+            F.expr("bool_or(succeeded) AS succeeded"),
         )
         .withColumn("recovered", F.bool_or("succeeded").over(Window.partitionBy("uri").orderBy(F.desc("run"))))
     )

@@ -33,7 +33,7 @@ def count_trip_defects(trips: DataFrame) -> DataFrame:
 
 
 def check_volumes(trips: DataFrame, tolerance: float = VOLUME_TOLERANCE) -> DataFrame:
-    """Each source's month beside the number of trips ``expected``, with a ``finding`` of ``low``, ``high`` or ``usual``.
+    """Each source's month beside the trips ``expected``, with a ``finding`` of ``low``, ``high`` or ``usual``.
 
     A cut-off or doubled delivery passes every check on single rows and shows only here. The expectation is the
     source's median month, scaled by how busy that month was for the average source.

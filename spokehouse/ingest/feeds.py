@@ -129,8 +129,9 @@ def check_members(archives: DataFrame) -> DataFrame:
 def report_members(blocks: DataFrame, members: tuple[FeedMember, ...], warehouse: Warehouse) -> None:
     """Warn about the members that cannot be loaded."""
     skipped = member_status(blocks, members).where("status <> 'ok'")
+    tables = " ".join(f"WHEN '{member.name}' THEN '{member.table.name}'" for member in members)
     described = skipped.selectExpr(
-        "substring_index(member, '.', 1) AS table_name",
+        f"CASE member {tables} END AS table_name",
         "feed_id AS publisher_id",
         "string(gtfs_snapshot_date) AS partition_value",
         "archive_id",

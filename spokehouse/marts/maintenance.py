@@ -42,7 +42,8 @@ def rewrite_clustered(history: DataFrame, warehouse: Warehouse) -> DataFrame:
     Each file covers a narrow range of stations, so a station filter skips most files. The rows go to a new
     table; the view that readers use moves to it only once every month has been counted and found complete.
     """
-    table = warehouse.table(TRIPS.variant(f"{CLUSTERED_VIEW}_{unique_id()}", load_id="bigint", loaded_at="timestamp_ntz"))
+    version = TRIPS.variant(f"{CLUSTERED_VIEW}_{unique_id()}", load_id="bigint", loaded_at="timestamp_ntz")
+    table = warehouse.table(version)
     # The input partition as a last range key lets even rows that agree in station and time span several tasks.
     ranged = history.withColumn("origin", F.spark_partition_id()).repartitionByRange(*CLUSTER_ORDER, "origin")
     table.append(ranged.sortWithinPartitions(*CLUSTER_ORDER), clustered=True)

@@ -15,7 +15,6 @@ from spokehouse.functions.trips import (
 )
 from spokehouse.operators.checkpoints import measure
 from spokehouse.operators.history import current_trips, read_current_trips
-from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.medians import aggregate_with_median
 from spokehouse.schemas import SOURCE_MONTH, TableSpec
 from spokehouse.sinks.warehouse import Warehouse

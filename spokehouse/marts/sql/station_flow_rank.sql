@@ -5,7 +5,8 @@ WITH RECURSIVE links AS (
 stations AS (
     SELECT station_id, sum(incoming)::bigint AS trips_in, sum(outgoing)::bigint AS trips_out, count(*) OVER () AS total
     FROM (
-        SELECT unnest([origin, destination]) AS station_id, unnest([0, trips]) AS incoming, unnest([trips, 0]) AS outgoing
+        SELECT unnest([origin, destination]) AS station_id,
+               unnest([0, trips]) AS incoming, unnest([trips, 0]) AS outgoing
         FROM links
     )
     GROUP BY station_id

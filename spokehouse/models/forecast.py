@@ -61,8 +61,8 @@ def forecast_departures(trips: DataFrame, month: date) -> DataFrame:
         .groupBy("station_id")
         .agg(F.expr("map_from_entries(collect_list(struct(age, departures))) AS by_age"))
     )
-    days = levels.join(observed, "station_id", "left").selectExpr("*", f"explode(sequence(0, {month_days - 1})) AS ahead")
-    return days.selectExpr(
+    stations = levels.join(observed, "station_id", "left")
+    return stations.selectExpr("*", f"explode(sequence(0, {month_days - 1})) AS ahead").selectExpr(
         "station_id",
         f"date_add(DATE '{first}', ahead) AS day",
         "coalesce(by_age[-ahead], 0) AS actual",

@@ -40,7 +40,8 @@ def route_loads(loads: DataFrame, scheme: str = "gs", catalog: str = "main") ->
         "bucket",
         "object_key",
         "concat(IF(contains(dataset, '.'), '', concat(catalog, '.')), dataset, '.', table_name) AS table_id",
-        f"CASE WHEN table_name = '{FALLBACK_TABLE}' THEN 'truncate' WHEN path IS NOT NULL THEN 'append' END AS write_mode",
+        f"""CASE WHEN table_name = '{FALLBACK_TABLE}' THEN 'truncate'
+                 WHEN path IS NOT NULL THEN 'append' END AS write_mode""",
         f"try_element_at(regexp_extract_all(object_key, {partition_folder}, 1), -1) AS partition_value",
     )
 

@@ -6,5 +6,6 @@ FROM (
     FROM (SELECT source_id FROM trip_archives UNION SELECT source_id FROM trip_history)
 )
 LEFT JOIN chosen_archives USING (source_id, yyyymm)
-LEFT JOIN (SELECT source_id, yyyymm, max(loaded_at) AS loaded_at FROM trip_history GROUP BY ALL) USING (source_id, yyyymm)
+LEFT JOIN (SELECT source_id, yyyymm, max(loaded_at) AS loaded_at FROM trip_history GROUP BY ALL)
+    USING (source_id, yyyymm)
 WHERE loaded_at IS NULL OR landed_at > loaded_at

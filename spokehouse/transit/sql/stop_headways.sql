@@ -6,7 +6,8 @@ WITH leaving AS (
     WHERE route_id IS NOT NULL AND stop_id IS NOT NULL AND regexp_full_match(departure_time, '\d\d?:[0-5]\d:[0-5]\d')
 ),
 gaps AS (
-    SELECT *, lead(departure) OVER (PARTITION BY feed_id, route_id, service_id, direction_id, stop_id ORDER BY departure)
+    SELECT *,
+           lead(departure) OVER (PARTITION BY feed_id, route_id, service_id, direction_id, stop_id ORDER BY departure)
               - departure AS gap
     FROM leaving
 )

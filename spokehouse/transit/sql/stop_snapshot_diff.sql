@@ -5,7 +5,9 @@ WITH steps AS (
 ),
 sides AS (SELECT * FROM steps JOIN snapshot_stops USING (feed_id))
 SELECT feed_id, day AS gtfs_snapshot_date, stop_id, previous_date,
-       CASE WHEN was.is_usable IS NULL THEN 'added' WHEN now.is_usable IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN was.is_usable IS NULL THEN 'added'
+            WHEN now.is_usable IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
        [name FOR name IN [
            IF(was.stop_name IS DISTINCT FROM now.stop_name, 'stop_name', NULL),
            IF(was.stop_lat IS DISTINCT FROM now.stop_lat, 'stop_lat', NULL),

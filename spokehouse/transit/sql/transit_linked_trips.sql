@@ -29,5 +29,6 @@ SELECT yyyymm, count(*) AS trips, count(origin.day) AS starts_near, count(destin
        count(*) FILTER (origin.day = destination.day) AS both_near
 FROM started
 LEFT JOIN near AS origin ON origin.day = started.day AND origin.lat = start_lat AND origin.lng = start_lng
-LEFT JOIN near AS destination ON destination.day = started.day AND destination.lat = end_lat AND destination.lng = end_lng
+LEFT JOIN near AS destination
+    ON destination.day = started.day AND destination.lat = end_lat AND destination.lng = end_lng
 GROUP BY yyyymm

@@ -26,7 +26,7 @@ TRIP_LAYOUTS = [
     (' Ride-ID ,trip_id,Started At:,start_time,End-Time,END TIME,Durée (s),#,,"say ""hi"""', "iittttkmms"),
     ("end_time,start_time,trip_id", "tti"),
     ("trip_id,start_time,end_time", "itt"),
-    ("trip_id,Start date,Café__no²", "itm"),
+    ("trip_id,Start date,Cafe\u0301__no²", "itm"),
     ("ride_id", "i"),
 ]
 HEADLESS_LAYOUTS = [("", "ii"), ("\ufeff", "i"), ('"ride_id"x,started_at', "it")]
@@ -50,7 +50,7 @@ MONTHS = ["202212", "202301", "202312", "202401", "202403", "202408", "202409",
 
 _GOOD_CELLS = {
     "i": [*IDS, "", '""'],
-    "s": ["Elm St", " padded ", '"Quay, North; East"', '"The ""Mill"""', '5" wheel', '"two\nlines"', '"a\r\n\r\nb"', ""],
+    "s": ["Elm St", " padded ", '"Quay, N; E"', '"The ""Mill"""', '5" wheel', '"two\nlines"', '"a\r\n\r\nb"', ""],
     "t": [
         "2024-03-10 02:30:00",
         "2024-11-03T01:30:00.5",
@@ -153,7 +153,8 @@ class OddTables:
         contents = [self._member(TRIP_LAYOUTS * 3 + HEADLESS_LAYOUTS) for _ in range(24)]
         rows = []
         for archive_id, (source_id, name) in enumerate(deliveries, 1):
-            entries = [(self.pick(members * 3 + others), self.pick(contents)) for _ in range(self.pick([0, 1, 2, 4, 6]))]
+            entry_names = self.random.choices(members * 3 + others, k=self.pick([0, 1, 2, 4, 6]))
+            entries = [(entry_name, self.pick(contents)) for entry_name in entry_names]
             rows.append({"archive_id": archive_id, "source_id": source_id, **self._landed(name, entries)})
         return rows
 
@@ -235,8 +236,8 @@ class OddTables:
 
     def route_history(self) -> list[dict]:
         def route() -> dict:
-            names = {name: self.pick(["1", "01", None]) for name in ("agency_id", "route_short_name", "route_long_name")}
-            return {**names, "route_type": self.pick([3, None])}
+            texts = ("agency_id", "route_short_name", "route_long_name")
+            return {**{name: self.pick(["1", "01", None]) for name in texts}, "route_type": self.pick([3, None])}
 
         return self._snapshots("route_id", route)
 
@@ -249,8 +250,8 @@ class OddTables:
                 for _ in range(25):
                     run = {"feed_id": feed_id, "trip_id": self._or_null(f"T{self.random.randrange(9000)}")}
                     for service_id in self.random.sample(["weekday", "weekend", None], self.pick([1, 1, 2])):
-                        listed = {"route_id": route_id, "service_id": service_id, "direction_id": self.pick(["0", None])}
-                        runs += [{**run, **listed}] * self._copies()
+                        listed = {"route_id": route_id, "service_id": service_id}
+                        runs += [{**run, **listed, "direction_id": self.pick(["0", None])}] * self._copies()
                     minute = self.random.randrange(0, 1500, 5)
                     for sequence, stop_id in enumerate(stops[:: self.pick([1, -1])], 8):
                         minute += self.pick([0, 2, 5])
@@ -299,9 +300,10 @@ class OddTables:
         for feed_id in (1, 2, 3, 4):
             states = {name: [values(), values()] for name in [*IDS, None]}
             for day in sorted(self.random.sample(days, 4)):
+                snapshot = {"feed_id": feed_id, "gtfs_snapshot_date": day}
                 for name in [None] if self._chance(0.1) else self.random.sample(list(states), 13):
                     for state in self.pick([[0], [0], [0], [0, 0], [1], [0, 1]]):
-                        rows.append({"feed_id": feed_id, "gtfs_snapshot_date": day, id_column: name, **states[name][state]})
+                        rows.append({**snapshot, id_column: name, **states[name][state]})
         return rows
 
     def _records(self, header: str, kinds: str, count: int) -> list[str]:
@@ -310,9 +312,8 @@ class OddTables:
         dirt = self.pick([0, 0.1])
         records = []
         for _ in range(count):
-            cells = [
-                self.pick(_BAD_CELLS.get(kind, usual) if self._chance(dirt) else usual) for kind, usual in zip(kinds, good)
-            ]
+            pools = (_BAD_CELLS.get(kind, usual) if self._chance(dirt) else usual for kind, usual in zip(kinds, good))
+            cells = [self.pick(pool) for pool in pools]
             if self._chance(dirt):
                 cells = self.pick([cells[1:], [*cells, ""], [header]])
             records += [separator.join(cells)] * self._copies()
@@ -330,7 +331,8 @@ class OddTables:
     def _landed(self, name: str, entries: list[tuple[str, bytes]]) -> dict:
         content = zipped(*entries)
         if self._chance(0.15):
-            bad_checksum = zipped(*entries, ("z.md", "intact"), compression=zipfile.ZIP_STORED).replace(b"intact", b"edited")
+            uncompressed = zipped(*entries, ("z.md", "intact"), compression=zipfile.ZIP_STORED)
+            bad_checksum = uncompressed.replace(b"intact", b"edited")
             content = self.pick([b"", b"<html>not found</html>", content[:-9], bad_checksum])
         return {"file_name": name, "landed_at": self._landing_time(), "file_bytes": content}
 

@@ -1,4 +1,4 @@
-"""Reading and writing the input tables without Spark."""
+"""Building, writing and reading the input tables."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.sources.tables import INPUT_SCHEMAS
 
@@ -24,13 +25,21 @@ _ARROW_TYPES = {
 }
 
 
-def add_rows(data_dir: str | Path, table: str, rows: list[dict]) -> None:
-    """Add one file to an input table. Columns that a row leaves out are null."""
+def _as_arrow(table: str, rows: list[dict]) -> pa.Table:
     columns = (column.split() for column in INPUT_SCHEMAS[table].split(", "))
-    schema = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in columns})
+    return pa.Table.from_pylist(rows, pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in columns}))
+
+
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """The rows under the schema of an input table. Columns that a row leaves out are null."""
+    return spark.createDataFrame(_as_arrow(table, rows), INPUT_SCHEMAS[table])
+
+
+def add_rows(data_dir: str | Path, table: str, rows: list[dict]) -> None:
+    """Add one file to an input table."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    pq.write_table(_as_arrow(table, rows), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
 def table_rows(data_dir: str | Path, table: str) -> list[dict]:
