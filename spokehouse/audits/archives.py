@@ -47,12 +47,12 @@ def check_archives(archives: DataFrame) -> DataFrame:
     members = (
         split_records(explode_records(blocks, keep_empty=True))
         .groupBy("archive_id", "yyyymm", "intact", "member_no")
-        .agg(F.expr("count(record_no) AS records"), F.expr("count(record_no, defect) AS malformed"))
+        .agg(F.count("record_no").alias("records"), F.expr("count(record_no, defect) AS malformed"))
     )
     totals = members.groupBy("archive_id", "yyyymm", "intact").agg(
-        F.expr("count(member_no) AS trip_members"),
-        F.expr("sum(records) AS records"),
-        F.expr("sum(malformed) AS malformed"),
+        F.count("member_no").alias("trip_members"),
+        F.sum("records").alias("records"),
+        F.sum("malformed").alias("malformed"),
     )
     return totals.selectExpr(
         "archive_id",
@@ -94,7 +94,7 @@ def diff_reissues(archives: DataFrame) -> DataFrame:
     """Compare the clean trips of each readable archive with those of its month's previous one, as multisets.
 
     Only months that were issued more than once are opened, and an archive in the middle of a series is parsed
-    once for both of its comparisons.
+    once for both of its comparisons. The window that pairs them sees their listing, never their trips.
     """
     listing = name_trip_archives(archives).where("yyyymm IS NOT NULL").select("archive_id", *SOURCE_MONTH, "landed_at")
     reissued = listing.groupBy(*SOURCE_MONTH).count().where("count > 1").drop("count")
@@ -114,7 +114,7 @@ def diff_reissues(archives: DataFrame) -> DataFrame:
         .selectExpr(*TRIP_COLUMNS, roles)
         .where("compared_id IS NOT NULL")
         .groupBy("compared_id", *TRIP_COLUMNS)
-        .agg(F.expr("count_if(is_later) AS later"), F.expr("count_if(NOT is_later) AS earlier"))
+        .agg(F.count_if("is_later").alias("later"), F.expr("count_if(NOT is_later) AS earlier"))
     )
     # Trips that did not change need no grouping by ride, so they collapse before the second shuffle.
     rides = versions.groupBy("compared_id", F.expr("IF(later = earlier, NULL, ride_id) AS ride_id")).agg(
@@ -122,10 +122,10 @@ def diff_reissues(archives: DataFrame) -> DataFrame:
         F.expr("sum(greatest(later - earlier, 0)) AS added"),
         F.expr("sum(greatest(earlier - later, 0)) AS removed"),
     )
-    changes = rides.groupBy(F.expr("compared_id AS archive_id")).agg(
-        F.expr("sum(same) AS rows_same"),
-        F.expr("sum(added) AS rows_added"),
-        F.expr("sum(removed) AS rows_removed"),
+    changes = rides.groupBy(F.col("compared_id").alias("archive_id")).agg(
+        F.sum("same").alias("rows_same"),
+        F.sum("added").alias("rows_added"),
+        F.sum("removed").alias("rows_removed"),
         F.expr("count_if(ride_id IS NOT NULL AND added > 0 AND removed > 0) AS rides_changed"),
     )
     pairs = issues.rows.select("archive_id", "previous_archive_id", *SOURCE_MONTH).dropna()
@@ -139,11 +139,11 @@ def reconcile(archives: DataFrame, history: DataFrame) -> DataFrame:
     months = (
         in_archives.union(in_table)
         .groupBy(*TRIPS.columns)
-        .agg(F.expr("count_if(NOT in_table) AS archived"), F.expr("count_if(in_table) AS loaded"))
+        .agg(F.expr("count_if(NOT in_table) AS archived"), F.count_if("in_table").alias("loaded"))
         .groupBy(*SOURCE_MONTH)
         .agg(
-            F.expr("sum(archived) AS archive_rows"),
-            F.expr("sum(loaded) AS table_rows"),
+            F.sum("archived").alias("archive_rows"),
+            F.sum("loaded").alias("table_rows"),
             F.expr("sum(least(archived, loaded)) AS matched_rows"),
         )
     )

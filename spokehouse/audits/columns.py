@@ -51,7 +51,7 @@ def profile_unmapped(files: DataFrame, records: DataFrame) -> DataFrame:
         headers.rows.selectExpr("*", "transform(unmapped, position -> names[position - 1]) AS unmapped_names")
         .selectExpr("yyyymm", "explode(array_distinct(unmapped_names)) AS normal_name")
         .groupBy("normal_name")
-        .agg(F.expr("count(*) AS files"), F.expr("min(yyyymm) AS first_yyyymm"), F.expr("max(yyyymm) AS last_yyyymm"))
+        .agg(F.count("*").alias("files"), F.min("yyyymm").alias("first_yyyymm"), F.max("yyyymm").alias("last_yyyymm"))
     )
     contents = (
         well_formed(records, headers)
@@ -61,8 +61,8 @@ def profile_unmapped(files: DataFrame, records: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("normal_name")
         .agg(
-            F.expr("count(*) AS filled_values"),
-            F.expr("count(DISTINCT value) AS distinct_values"),
+            F.count("*").alias("filled_values"),
+            F.count_distinct("value").alias("distinct_values"),
             F.expr("max(length(value)) AS max_length"),
         )
     )
@@ -85,7 +85,7 @@ def detect_types(files: DataFrame, records: DataFrame) -> DataFrame:
         .selectExpr("file_id", "count", "posexplode(signature) AS (offset, fits)")
         .where("fits IS NOT NULL")
         .groupBy("file_id", "offset")
-        .agg(F.expr("sum(count) AS value_count"), F.expr("bit_and(fits) AS fits"))
+        .agg(F.sum("count").alias("value_count"), F.bit_and("fits").alias("fits"))
     )
     named = headers.rows.selectExpr("file_id", "posexplode(names) AS (offset, normal_name)")
     columns = checkpointed(

@@ -44,9 +44,9 @@ def detect_dialects(archives: DataFrame) -> DataFrame:
     member = [*(column for column in archives.columns if column != "file_bytes"), "member_no", "member_name"]
     histogram = checkpointed(_line_histogram(archives, member))
     totals = histogram.groupBy(*member).agg(
-        F.expr("sum(lines) AS line_count"),
-        F.expr("sum(double_quoted) AS double_quoted"),
-        F.expr("sum(single_quoted) AS single_quoted"),
+        F.sum("lines").alias("line_count"),
+        F.sum("double_quoted").alias("double_quoted"),
+        F.sum("single_quoted").alias("single_quoted"),
         F.expr("NOT bool_or(is_first AND has_number) AND (bool_or(has_number) OR NOT bool_or(echoes)) AS has_header"),
     )
     described = totals.join(_separators(histogram, member), member, "left")
@@ -88,7 +88,7 @@ def _line_histogram(archives: DataFrame, member: list[str]) -> DataFrame:
         F.expr(f"array({', '.join(_occurrences_sql(mark) for mark in SEPARATORS)}) AS marks"),
         F.translate("first_date", "012345678", "9" * 9).alias("date_shape"),
     ).agg(
-        F.expr("count(*) AS lines"),
+        F.count("*").alias("lines"),
         F.sum(F.expr(_occurrences_sql('\n"'))).alias("double_quoted"),
         F.sum(F.expr(_occurrences_sql("\n'"))).alias("single_quoted"),
         F.bool_or(F.expr("NOT is_first AND NOT has_number") & shares_a_cell).alias("echoes"),
@@ -106,15 +106,15 @@ def _separators(histogram: DataFrame, member: list[str]) -> DataFrame:
         histogram.selectExpr("*", "posexplode(marks) AS (candidate, occurrences)")
         .where("occurrences > 0")
         .groupBy(*member, "candidate", F.expr("int(occurrences) + 1 AS width"))
-        .agg(F.expr("sum(lines) AS agreeing_lines"), F.expr("bool_or(is_first) AS in_first_line"))
+        .agg(F.sum("lines").alias("agreeing_lines"), F.bool_or("is_first").alias("in_first_line"))
     )
     candidates = widths.groupBy(*member, "candidate").agg(
-        F.expr("max(struct(agreeing_lines, width)) AS usual"), F.expr("bool_or(in_first_line) AS in_first_line")
+        F.max(F.struct("agreeing_lines", "width")).alias("usual"), F.bool_or("in_first_line").alias("in_first_line")
     )
     return (
         candidates.where("in_first_line")
         .groupBy(*member)
-        .agg(F.expr("max(usual) AS usual"), F.expr("max_by(candidate, struct(usual, -candidate)) AS candidate"))
+        .agg(F.max("usual").alias("usual"), F.expr("max_by(candidate, struct(usual, -candidate)) AS candidate"))
         .selectExpr(*member, f"{sql_strings(SEPARATORS)}[candidate] AS separator", "usual.*")
     )
 
@@ -124,7 +124,7 @@ def _date_formats(histogram: DataFrame, member: list[str]) -> DataFrame:
     parts = {part: F.regexp_extract("date_shape", _DATE_SHAPE, group) for group, part in enumerate(_DATE_PARTS, 1)}
     dates = histogram.where("date_shape <> ''").withColumns(parts)
     kinds = dates.groupBy(*member, "year_first_mark", "year_last_mark", "joiner").agg(
-        F.expr("sum(lines) AS lines"),
+        F.sum("lines").alias("lines"),
         F.expr(
             """CASE WHEN year_first_mark <> '' THEN concat_ws(year_first_mark, 'yyyy', 'MM', 'dd')
                     WHEN year_last_mark = '' THEN 'yyyyMMdd'

@@ -37,7 +37,7 @@ def _violations(rows: DataFrame, id_column: str, parent: str, row_rules: dict[st
         .where("is_own OR id IS NOT NULL")
     )
     per_id = mentions.groupBy(*FEED_SNAPSHOT, "id").agg(
-        F.expr("count_if(is_own) AS owners"),
+        F.count_if("is_own").alias("owners"),
         F.expr("count_if(NOT is_own) AS children"),
         *(F.expr(f"count_if(is_own AND {rule}) AS {rule}") for rule in row_rules),
     )

@@ -55,10 +55,10 @@ def inventory_layouts(archives: DataFrame) -> DataFrame:
         .where("names IS NOT NULL")
         .groupBy(F.expr("array_join(names, ',') AS layout"))
         .agg(
-            F.expr("count(*) AS members"),
-            F.expr("count(DISTINCT source_id) AS sources"),
-            F.expr("min(yyyymm) AS first_yyyymm"),
-            F.expr("max(yyyymm) AS last_yyyymm"),
+            F.count("*").alias("members"),
+            F.count_distinct("source_id").alias("sources"),
+            F.min("yyyymm").alias("first_yyyymm"),
+            F.max("yyyymm").alias("last_yyyymm"),
         )
     )
     return layouts.withColumn("missing_fields", unbound_fields("split(layout, ',')", TRIP_FIELDS))
@@ -93,7 +93,7 @@ def find_order_conflicts(files: DataFrame) -> DataFrame:
     ``kind`` is ``width`` (the union fails), ``reordered`` (it swaps columns) or ``renamed`` (it mixes them).
     """
     layouts = parse_headers(files).where("names IS NOT NULL")
-    models = layouts.groupBy(*SOURCE_MONTH).agg(F.expr("min(struct(landed_at, file_id, names)) AS model"))
+    models = layouts.groupBy(*SOURCE_MONTH).agg(F.min(F.struct("landed_at", "file_id", "names")).alias("model"))
     compared = with_computed(
         lookup_join(layouts, models, SOURCE_MONTH).where("names <> model.names"),
         agrees=F.expr("zip_with(names, model.names, (own, expected) -> own <=> expected)"),

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.checkpoints import checkpointed
-from spokehouse.operators.history import latest_loads
-from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.history import mark_current
 from spokehouse.schemas import SOURCE_MONTH
 from spokehouse.sources.tables import read_table
 
@@ -19,9 +18,9 @@ def report_loads(log: DataFrame, history: DataFrame) -> DataFrame:
     """Per trip load, the rows that it left in the table, and a ``finding`` on whether the log agrees."""
     slices = checkpointed(history.groupBy("load_id", *SOURCE_MONTH, "loaded_at").count())
     counts = (
-        lookup_join(slices, latest_loads(slices).withColumnRenamed("loaded_at", "latest"), SOURCE_MONTH)
+        mark_current(slices)
         .groupBy("load_id")
-        .agg(F.expr("sum(count) AS row_count"), F.expr("sum(IF(loaded_at = latest, count, 0)) AS current_rows"))
+        .agg(F.sum("count").alias("row_count"), F.expr("sum(IF(is_current, count, 0)) AS current_rows"))
     )
     loads = counts.join(log.selectExpr("load_id", "source_id", "status", "true AS is_logged"), "load_id", "full")
     return loads.where("row_count > 0 OR source_id IS NOT NULL").selectExpr(
@@ -44,9 +43,9 @@ def audit_retries(log: DataFrame) -> DataFrame:
     slots = log.groupBy(
         "uri", F.expr("date(started_at)"), F.expr(f"(hour(started_at) * 60 + minute(started_at)) div {RUN_GAP_MINUTES}")
     ).agg(
-        F.expr("min(struct(started_at, load_id)) AS first"),
-        F.expr("max(started_at) AS last_started_at"),
-        F.expr("count(*) AS attempts"),
+        F.min(F.struct("started_at", "load_id")).alias("first"),
+        F.max("started_at").alias("last_started_at"),
+        F.count("*").alias("attempts"),
         F.expr("bool_or(status <=> 'SUCCEEDED') AS succeeded"),
     )
     in_order = Window.partitionBy("uri").orderBy("last_started_at")
@@ -56,9 +55,9 @@ def audit_retries(log: DataFrame) -> DataFrame:
         .withColumn("run", F.count_if(starts_run).over(in_order))
         .groupBy("uri", "run")
         .agg(
-            F.expr("min(first) AS first"),
-            F.expr("sum(attempts) AS attempts"),
-            F.expr("bool_or(succeeded) AS succeeded"),
+            F.min("first").alias("first"),
+            F.sum("attempts").alias("attempts"),
+            F.bool_or("succeeded").alias("succeeded"),
         )
         .withColumn("recovered", F.bool_or("succeeded").over(Window.partitionBy("uri").orderBy(F.desc("run"))))
     )

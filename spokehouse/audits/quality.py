@@ -28,7 +28,7 @@ def count_trip_defects(trips: DataFrame) -> DataFrame:
         "unknown_rider": rider_class() == "unknown",
     }
     return trips.groupBy(*SOURCE_MONTH).agg(
-        F.expr("count(*) AS trips"), *(F.count_if(test).alias(name) for name, test in defects.items())
+        F.count("*").alias("trips"), *(F.count_if(test).alias(name) for name, test in defects.items())
     )
 
 
@@ -38,7 +38,7 @@ def check_volumes(trips: DataFrame, tolerance: float = VOLUME_TOLERANCE) -> Data
     A cut-off or doubled delivery passes every check on single rows and shows only here. The expectation is the
     source's median month, scaled by how busy that month was for the average source.
     """
-    counted = trips.groupBy(*SOURCE_MONTH).agg(F.expr("count(*) AS trips"))
+    counted = trips.groupBy(*SOURCE_MONTH).agg(F.count("*").alias("trips"))
     months = checkpointed(counted.withColumn("typical", F.median("trips").over(Window.partitionBy("source_id"))))
     seasons = months.groupBy("yyyymm").agg(F.expr("avg(trips / typical) AS season"))
     return lookup_join(months, seasons, ["yyyymm"]).selectExpr(
@@ -60,13 +60,13 @@ def find_ride_conflicts(trips: DataFrame) -> DataFrame:
     repeated = identified.groupBy("ride_hash").count().where("count > 1").drop("count")
     versions = lookup_join(identified, repeated, ["ride_hash"], "semi").groupBy("source_id", *TRIP_COLUMNS)
     rides = (
-        versions.agg(F.expr("count(*) AS copies"), F.expr("min(yyyymm) AS first"), F.expr("max(yyyymm) AS last"))
+        versions.agg(F.count("*").alias("copies"), F.min("yyyymm").alias("first"), F.max("yyyymm").alias("last"))
         .groupBy("source_id", "ride_id")
         .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("count(*) AS versions"),
-            F.expr("min(first) AS first_yyyymm"),
-            F.expr("max(last) AS last_yyyymm"),
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("versions"),
+            F.min("first").alias("first_yyyymm"),
+            F.max("last").alias("last_yyyymm"),
         )
     )
     return rides.where("row_count > 1").selectExpr(

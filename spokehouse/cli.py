@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.catalogue import QUERIES, QUERIES_BY_TOPIC
 from spokehouse.ingest import feeds, trip_months
+from spokehouse.ingest.parquet_files import load_by_file_name, load_folder
 from spokehouse.ingest.resumable import ResumableIngest
 from spokehouse.ingest.trip_archives import load_strictly
 from spokehouse.ingest.trip_files import stage_files
@@ -20,7 +21,7 @@ from spokehouse.plans.archives import archives_of_months
 from spokehouse.plans.months import DEFAULT_MAX_MONTHS, DEFAULT_START_MONTH, RunSettings
 from spokehouse.schemas import ROUTES, STOPS, TRIPS
 from spokehouse.session import start_session
-from spokehouse.sinks.staging import LOAD_PROBLEMS, load_folder, load_rows
+from spokehouse.sinks.staging import LOAD_PROBLEMS, load_rows
 from spokehouse.sinks.warehouse import DEFAULT_DATASET, Warehouse
 from spokehouse.sources.landing import read_landing, read_unpacked, stream_landing
 from spokehouse.sources.tables import read_table, stream_table
@@ -112,7 +113,10 @@ def _load_csv_files(options: Namespace, warehouse: Warehouse) -> None:
 
 
 def _load_parquet(options: Namespace, warehouse: Warehouse) -> None:
-    load_folder(options.folder, warehouse.table(_LOADABLE_TABLES[options.table]))
+    if options.table:
+        load_folder(options.folder, warehouse.table(_LOADABLE_TABLES[options.table]))
+    else:
+        load_by_file_name(options.folder, warehouse)
 
 
 def _archives(options: Namespace, spark: SparkSession, table: str, as_stream: bool = False) -> DataFrame:
@@ -168,7 +172,7 @@ def _parser() -> ArgumentParser:
     csv_files.set_defaults(load=_load_csv_files)
 
     parquet = commands.add_parser("parquet", parents=[target], help="append a folder of staged Parquet files")
-    parquet.add_argument("table", choices=_LOADABLE_TABLES)
+    parquet.add_argument("--table", choices=_LOADABLE_TABLES, help="default: route each file by its name")
     parquet.add_argument("folder", type=_location)
     parquet.set_defaults(load=_load_parquet)
 

@@ -277,7 +277,7 @@ def feed_snapshot_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     def summary(member: FeedMember, loaded: DataFrame) -> DataFrame:
         rows = warehouse.table(member.table).read()
         counts = rows.groupBy(*FEED_SNAPSHOT).agg(
-            F.expr("count(*) AS row_count"), F.expr(f"count(DISTINCT {member.id_column}) AS id_count")
+            F.count("*").alias("row_count"), F.expr(f"count(DISTINCT {member.id_column}) AS id_count")
         )
         return counts.join(loaded, FEED_SNAPSHOT, "left").selectExpr(
             f"'{member.table.name}' AS table_name",

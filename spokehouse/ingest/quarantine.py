@@ -86,15 +86,15 @@ def account_for_records(files: DataFrame, records: DataFrame) -> DataFrame:
     outcomes = (
         classify_trips(lookup_join(records, layouts, ["file_id"], "left"))
         .groupBy(*RECORD_KEY, F.expr("IF(record_text <> '', outcome, NULL) AS outcome"))
-        .agg(F.expr("count(*) AS deliveries"))
+        .agg(F.count("*").alias("deliveries"))
     )
     every_file = layouts.rows.selectExpr("file_id", "0L AS deliveries")
     return (
         outcomes.unionByName(every_file, allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
-            F.expr("sum(deliveries) AS deliveries"),
-            F.expr("count(outcome) AS records"),
+            F.sum("deliveries").alias("deliveries"),
+            F.count("outcome").alias("records"),
             F.expr("count_if(outcome IN ('no_header', 'malformed')) AS malformed"),
             *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in ("invalid", "too_old", "loaded")),
         )

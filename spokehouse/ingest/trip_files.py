@@ -65,7 +65,7 @@ def upsert_rides(target: DataFrame, incoming: DataFrame, warehouse: Warehouse) -
         .agg(F.expr(f"max_by(struct({values}), struct(landed_at, file_id, record_no)) AS trip"))
         .select(*RIDE_KEY, "trip.*")
     )
-    changed = lookup_join(winners, matched, RIDE_KEY, "left").fillna({"action": "inserted"})
+    changed = winners.join(matched.rows, RIDE_KEY, "left").fillna({"action": "inserted"})
     kept = lookup_join(target.select(*TRIPS.columns), keys, RIDE_KEY, "anti").withColumn("action", F.lit("kept"))
     in_parallel(
         warehouse.spark,

@@ -87,9 +87,9 @@ def trips_weekly_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = warehouse.table(TRIPS)
     before = checkpointed(table.read().groupBy(*SOURCE_MONTH).count())
     append_months(read_table(spark, data_dir, "trip_archives"), warehouse, RunSettings(RUN_DATE).months)
-    rides = table.read().groupBy(*SOURCE_MONTH, "ride_id").agg(F.expr("count(*) AS copies"))
+    rides = table.read().groupBy(*SOURCE_MONTH, "ride_id").agg(F.count("*").alias("copies"))
     after = rides.groupBy(*SOURCE_MONTH).agg(
-        F.expr("sum(copies) AS rows_after"), F.expr("count_if(ride_id IS NOT NULL AND copies > 1) AS repeated_rides")
+        F.sum("copies").alias("rows_after"), F.expr("count_if(ride_id IS NOT NULL AND copies > 1) AS repeated_rides")
     )
     return after.join(before, SOURCE_MONTH, "left").selectExpr(
         *SOURCE_MONTH,

@@ -52,7 +52,7 @@ def _row_counts(table: Table, partitions: list[str]) -> DataFrame:
         rows.where(F.col("partition_value").isin(partitions))
         .union(expected)
         .groupBy(F.lit(table.spec.name).alias("table_name"), "partition_value")
-        .agg(F.expr("sum(weight) AS row_count"))
+        .agg(F.sum("weight").alias("row_count"))
     )
 
 

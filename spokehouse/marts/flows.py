@@ -17,7 +17,7 @@ def daily_flows(trips: DataFrame) -> DataFrame:
     days = (
         trips.select(trip_sides())
         .where("station_id IS NOT NULL AND time IS NOT NULL")
-        .groupBy("station_id", F.expr("date(time) AS day"))
+        .groupBy("station_id", F.to_date("time").alias("day"))
         .agg(F.expr("count_if(side = 'start') AS departures"), F.expr("count_if(side = 'end') AS arrivals"))
         .selectExpr("*", "arrivals - departures AS net_flow")
     )
@@ -33,11 +33,11 @@ def top_destinations(trips: DataFrame, top: int = 3) -> DataFrame:
     links = checkpointed(
         trips.where("start_station_id IS NOT NULL AND end_station_id IS NOT NULL")
         .groupBy("start_station_id", "end_station_id")
-        .agg(F.expr("count(*) AS trips"), (F.avg(F.when(is_timed(), duration_s())) / 60).alias("mean_minutes"))
+        .agg(F.count("*").alias("trips"), (F.avg(F.when(is_timed(), duration_s())) / 60).alias("mean_minutes"))
     )
     by_trips = Window.partitionBy("start_station_id").orderBy(F.desc("trips"), "end_station_id")
     leading = links.withColumn("rank", F.row_number().over(by_trips)).where(f"rank <= {top}")
-    totals = links.groupBy("start_station_id").agg(F.expr("sum(trips) AS all_trips"))
+    totals = links.groupBy("start_station_id").agg(F.sum("trips").alias("all_trips"))
     return leading.join(totals, "start_station_id").selectExpr(
         "start_station_id", "rank", "end_station_id", "trips", "trips / all_trips AS share", "mean_minutes"
     )
@@ -47,8 +47,8 @@ def rank_by_flow(trips: DataFrame, iterations: int = 20) -> DataFrame:
     """Weighted PageRank of the stations over the trips between different stations."""
     edges = (
         trips.where("start_station_id <> end_station_id")
-        .groupBy(F.expr("start_station_id AS origin"), F.expr("end_station_id AS node"))
-        .agg(F.expr("count(*) AS weight"))
+        .groupBy(F.col("start_station_id").alias("origin"), F.col("end_station_id").alias("node"))
+        .agg(F.count("*").alias("weight"))
     )
     return page_rank(edges, iterations).selectExpr(
         "node AS station_id", "score", "weight_in AS trips_in", "weight_out AS trips_out"

@@ -7,9 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.history import latest_loads
-from spokehouse.operators.joins import lookup_join
-from spokehouse.schemas import SOURCE_MONTH, TRIPS
+from spokehouse.operators.history import mark_current
+from spokehouse.schemas import TRIPS
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table
 from spokehouse.workspace import unique_id
@@ -23,8 +22,13 @@ logger = logging.getLogger(__name__)
 
 def distinct_trips(history: DataFrame) -> DataFrame:
     """Each trip of a month's latest load once, with its number of ``copies`` in all loads."""
-    trips = history.groupBy(*TRIPS.columns).agg(F.expr("count(*) AS copies"), F.expr("max(loaded_at) AS loaded_at"))
-    return lookup_join(trips, latest_loads(history), [*SOURCE_MONTH, "loaded_at"], "semi").select(*CLEAN_TRIPS.columns)
+    return (
+        mark_current(history)
+        .groupBy(*TRIPS.columns)
+        .agg(F.count("*").alias("copies"), F.bool_or("is_current").alias("is_current"))
+        .where("is_current")
+        .drop("is_current")
+    )
 
 
 def store_distinct_trips(history: DataFrame, warehouse: Warehouse) -> dict[str, int]:
@@ -71,8 +75,8 @@ def trips_clustered_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, loads and time span per month and start station, read from the clustered rewrite of the history."""
     clustered = rewrite_clustered(read_table(spark, data_dir, "trip_history"), Warehouse.scratch(spark))
     return clustered.groupBy("yyyymm", "start_station_id").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT load_id) AS loads"),
-        F.expr("min(start_time) AS first_start"),
-        F.expr("max(start_time) AS last_start"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("load_id").alias("loads"),
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
     )

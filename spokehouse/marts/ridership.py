@@ -51,7 +51,7 @@ def refresh_ridership(loads: DataFrame, warehouse: Warehouse) -> list[str]:
     offered = (
         loads.withColumns({"rider_class": rider_class(), "seconds": F.when(is_timed(), exact_duration_s())})
         .groupBy(*load_key, "rider_class", "rideable_type")
-        .agg(F.expr("count(*) AS trips"), F.expr("count(seconds) AS timed_trips"), F.expr("sum(seconds) AS seconds"))
+        .agg(F.count("*").alias("trips"), F.count("seconds").alias("timed_trips"), F.sum("seconds").alias("seconds"))
     )
     known = by_load.read()
     new = measure(offered.join(known, load_key, "anti"), months="collect_set(yyyymm)")
@@ -64,8 +64,8 @@ def refresh_ridership(loads: DataFrame, warehouse: Warehouse) -> list[str]:
         current_trips(contributions)
         .groupBy(*_GROUP_TYPES)
         .agg(
-            F.expr("sum(trips) AS trips"),
-            F.expr("sum(timed_trips) AS timed_trips"),
+            F.sum("trips").alias("trips"),
+            F.sum("timed_trips").alias("timed_trips"),
             F.expr("coalesce(double(sum(seconds)) / 60, 0) AS total_minutes"),
         )
     )
@@ -83,7 +83,7 @@ def demand_by_hour(trips: DataFrame) -> DataFrame:
     keys = ["rider_class", "hour_of_week"]
     cells = aggregate_with_median(started, keys, "minutes", "median_minutes", trips="count(*)")
     weeks = cells.groupBy("rider_class").agg(
-        F.expr("sum(trips) AS class_trips"),
+        F.sum("trips").alias("class_trips"),
         F.expr("map_from_entries(collect_list(struct(hour_of_week, struct(trips, median_minutes)))) AS cells"),
     )
     return weeks.selectExpr("*", "explode(sequence(0, 167)) AS hour_of_week").selectExpr(
@@ -140,16 +140,16 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     )
     instants = (
         events.groupBy("instant")
-        .agg(F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS departures"))
+        .agg(F.sum("step").alias("step"), F.expr("count_if(step > 0) AS departures"))
         .selectExpr("*", "date(instant) AS day", "hour(instant) * 60 + minute(instant) AS minute")
     )
     minutes = (
         instants.withColumn("rise", F.sum("step").over(Window.partitionBy("day", "minute").orderBy("instant")))
         .groupBy("day", "minute")
         .agg(
-            F.expr("sum(step) AS step"),
-            F.expr("sum(departures) AS departures"),
-            F.expr("max(rise) AS rise"),
+            F.sum("step").alias("step"),
+            F.sum("departures").alias("departures"),
+            F.max("rise").alias("rise"),
             F.expr("min_by(instant, struct(-rise, instant)) AS instant"),
         )
     )
@@ -158,8 +158,8 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         .selectExpr("*", "out_after - step + rise AS bikes")
         .groupBy("day")
         .agg(
-            F.expr("sum(departures) AS trips_under_way"),
-            F.expr("max(bikes) AS peak_bikes"),
+            F.sum("departures").alias("trips_under_way"),
+            F.max("bikes").alias("peak_bikes"),
             F.expr("min_by(instant, struct(-bikes, instant)) AS peak_at"),
         )
     )

@@ -33,7 +33,7 @@ def add_month_sketches(trips: DataFrame, warehouse: Warehouse) -> None:
         return f"hll_sketch_agg({key}, {_LOG2_REGISTERS})"
 
     summaries = trips.groupBy("yyyymm").agg(
-        F.expr("count(*) AS row_count"),
+        F.count("*").alias("row_count"),
         F.expr(f"{sketch('source_id', 'ride_id')} AS rides"),
         F.expr(f"{sketch('start_station_id', 'end_station_id')} AS pairs"),
     )
@@ -43,11 +43,11 @@ def add_month_sketches(trips: DataFrame, warehouse: Warehouse) -> None:
 def estimate_distincts(warehouse: Warehouse) -> DataFrame:
     """Distinct rides and station pairs per month and overall (null month), from the stored summaries alone."""
     summaries = warehouse.table(MONTH_SKETCHES).read()
-    estimates = [
-        F.expr("coalesce(sum(row_count), 0) AS row_count"),
-        F.expr("hll_sketch_estimate(hll_union_agg(rides, true)) AS distinct_rides"),
-        F.expr("hll_sketch_estimate(hll_union_agg(pairs, true)) AS distinct_pairs"),
-    ]
+    estimates = [F.expr("coalesce(sum(row_count), 0) AS row_count")]
+    for name in ("rides", "pairs"):
+        merged = F.hll_union_agg(name, allowDifferentLgConfigK=True)
+        # A sketch remembers the order of its updates until it meets another. Meeting itself leaves only its registers.
+        estimates.append(F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"distinct_{name}"))
     return summaries.groupBy("yyyymm").agg(*estimates).unionByName(summaries.agg(*estimates), allowMissingColumns=True)
 
 
@@ -58,7 +58,7 @@ def duration_quantiles(trips: DataFrame) -> DataFrame:
         .withColumns({"rider_class": rider_class(), "seconds": duration_s()})
         .groupBy("yyyymm", "rider_class")
         .agg(
-            F.expr("count(*) AS trips"),
+            F.count("*").alias("trips"),
             F.expr(f"approx_percentile(seconds, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS quantiles"),
         )
     )
@@ -80,10 +80,10 @@ def frequent_pairs(trips: DataFrame, share: float = 0.002) -> DataFrame:
         trips.where("start_station_id IS NOT NULL AND end_station_id IS NOT NULL")
         .selectExpr(f"{pair} AS pair", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
-        .agg(F.expr("count(*) AS trips"), F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"))
+        .agg(F.count("*").alias("trips"), F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"))
         # Grouping by a constant gives no row for no trips, where merging no sketches would fail.
         .groupBy(F.lit("all"))
-        .agg(F.expr("sum(trips) AS total_trips"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .agg(F.sum("trips").alias("total_trips"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
     )
     return (
         summary.selectExpr("total_trips", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")

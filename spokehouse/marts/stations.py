@@ -27,7 +27,7 @@ def describe_stations(trips: DataFrame) -> DataFrame:
         trips.select("yyyymm", trip_sides())
         .where("station_id IS NOT NULL")
         .groupBy("station_id", "yyyymm", "station_name", "lat", "lng")
-        .agg(F.expr("count(*) AS sightings"), F.expr("count_if(side = 'start') AS departures"))
+        .agg(F.count("*").alias("sightings"), F.expr("count_if(side = 'start') AS departures"))
         .withColumn("position", F.when(is_usable("lat", "lng"), F.struct("lat", "lng")))
     )
     # Names and positions are voted on separately; the traffic is carried by the name's vote alone.
@@ -40,9 +40,9 @@ def describe_stations(trips: DataFrame) -> DataFrame:
                AS (name, position, departures, arrivals)""",
         )
         .groupBy("station_id", "yyyymm", "name", "position")
-        .agg(*(F.expr(f"sum({count}) AS {count}") for count in ("sightings", "departures", "arrivals")))
+        .agg(*(F.sum(count).alias(count) for count in ("sightings", "departures", "arrivals")))
     )
-    traffic = [F.expr(f"sum({count}) AS {count}") for count in ("departures", "arrivals")]
+    traffic = [F.sum(count).alias(count) for count in ("departures", "arrivals")]
     monthly = votes.groupBy("station_id", "yyyymm").agg(
         F.expr("min_by(name, nvl2(name, struct(-sightings, name), NULL)) AS name"),
         F.expr("min_by(position, nvl2(position, struct(-sightings, position), NULL)) AS position"),
@@ -52,9 +52,9 @@ def describe_stations(trips: DataFrame) -> DataFrame:
         F.expr("max_by(name, nvl2(name, yyyymm, NULL)) AS station_name"),
         F.expr("max_by(position, nvl2(position, yyyymm, NULL)) AS position"),
         *traffic,
-        F.expr("min(yyyymm) AS first_yyyymm"),
-        F.expr("max(yyyymm) AS last_yyyymm"),
-        F.expr("collect_list(yyyymm) AS months"),
+        F.min("yyyymm").alias("first_yyyymm"),
+        F.max("yyyymm").alias("last_yyyymm"),
+        F.collect_list("yyyymm").alias("months"),
     )
     return stations.select(
         "station_id", "station_name", "position.*", "departures", "arrivals", "first_yyyymm", "last_yyyymm", "months"
@@ -77,7 +77,7 @@ def trace_names(trips: DataFrame) -> DataFrame:
         monthly.withColumn("previous_name", F.lag("station_name").over(in_order))
         .withColumn("version", F.expr("count_if(NOT station_name <=> previous_name)").over(in_order).cast("int"))
         .groupBy("station_id", "version", "station_name")
-        .agg(F.expr("min(yyyymm) AS first_yyyymm"), F.expr("max(yyyymm) AS last_yyyymm"), F.expr("count(*) AS months"))
+        .agg(F.min("yyyymm").alias("first_yyyymm"), F.max("yyyymm").alias("last_yyyymm"), F.count("*").alias("months"))
     )
 
 
@@ -94,7 +94,7 @@ def fill_dockless(trips: DataFrame, radius_m: float = DOCKLESS_RADIUS_M) -> Data
         .where("lat IS NOT NULL")
         .selectExpr("station_id", "lat AS target_lat", "lng AS target_lng", "explode(months) AS month")
         .groupBy("target_lat", "target_lng", "month")
-        .agg(F.expr("min(station_id) AS station_id"))
+        .agg(F.min("station_id").alias("station_id"))
         .groupBy("target_lat", "target_lng")
         .agg(F.expr("map_from_entries(collect_list(struct(month, station_id))) AS station_by_month"))
     )
@@ -104,7 +104,7 @@ def fill_dockless(trips: DataFrame, radius_m: float = DOCKLESS_RADIUS_M) -> Data
         .selectExpr("*", "station_by_month[yyyymm] AS station_id")
         .where("station_id IS NOT NULL")
         .groupBy(*spot)
-        .agg(F.expr("min(struct(distance_m, station_id)) AS nearest"))
+        .agg(F.min(F.struct("distance_m", "station_id")).alias("nearest"))
         .select(*spot, "nearest.station_id", "nearest.distance_m")
     )
     return lookup_join(dockless, nearest, spot, "left").select(*dockless.columns, "station_id", "distance_m")
@@ -123,7 +123,7 @@ def group_identities(history: DataFrame) -> DataFrame:
         .selectExpr("station_id AS node", "lower(trim(station_name)) AS name")
     )
     named = aliases.where("name <> ''")
-    least = named.groupBy("name").agg(F.expr("min(node) AS other"))
+    least = named.groupBy("name").agg(F.min("node").alias("other"))
     links = lookup_join(named, least, ["name"]).selectExpr("node AS one", "other")
     members = checkpointed(connected_components(aliases.select("node").distinct(), links))
     sizes = members.groupBy("component").count()

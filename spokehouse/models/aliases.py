@@ -32,7 +32,7 @@ def suggest_aliases(files: DataFrame, records: DataFrame, min_score: float = MIN
     headers = measure(bound_headers(files))
     unknown = (
         headers.rows.groupBy("names")
-        .agg(F.expr("count(*) AS files"))
+        .agg(F.count("*").alias("files"))
         .select("*", F.explode(F.expr(f"array_except(names, {_KNOWN_NAMES})")).alias("normal_name"))
     )
     candidates = (
@@ -59,7 +59,7 @@ def suggest_aliases(files: DataFrame, records: DataFrame, min_score: float = MIN
         .selectExpr("*", f"IF(column_rank = 1 AND score >= {min_score}, field, NULL) AS suggested_field")
         .groupBy("normal_name")
         .agg(
-            F.expr("sum(files) AS files"),
+            F.sum("files").alias("files"),
             F.expr(
                 """max_by(struct(suggested_field, score, value_similarity, name_similarity),
                           struct(suggested_field IS NOT NULL, score, name_similarity, field)) AS best"""
@@ -91,11 +91,11 @@ def _value_similarity(records: DataFrame) -> DataFrame:
     )
     shapes = checkpointed(
         counts.groupBy("field", "normal_name", "shape").agg(
-            F.expr("sum(count) AS count"), F.expr("count_if(count = 1) AS one_offs")
+            F.sum("count").alias("count"), F.expr("count_if(count = 1) AS one_offs")
         )
     )
     totals = shapes.groupBy("field", "normal_name").agg(
-        F.expr("sum(count) AS count"), F.expr("sum(one_offs) AS one_offs")
+        F.sum("count").alias("count"), F.sum("one_offs").alias("one_offs")
     )
 
     def meet(rows: DataFrame, on: str) -> DataFrame:
@@ -108,7 +108,7 @@ def _value_similarity(records: DataFrame) -> DataFrame:
         .selectExpr("normal_name", "field", "sqrt(double(count) * field_count) AS shared_shapes", "0L AS seen")
         .union(meet(counts, "value").selectExpr("normal_name", "field", "0d", "count"))
         .groupBy("normal_name", "field")
-        .agg(F.expr("sum(shared_shapes) AS shared_shapes"), F.expr("sum(seen) AS seen"))
+        .agg(F.sum("shared_shapes").alias("shared_shapes"), F.sum("seen").alias("seen"))
     )
     return (
         overlaps.join(totals.select("normal_name", "count"), "normal_name")

@@ -27,7 +27,7 @@ def cluster_stations(trips: DataFrame, warehouse: Warehouse, clusters: int = 3,
         trips.selectExpr("start_station_id AS station_id", "hour(start_time) AS hour")
         .dropna()
         .groupBy("station_id")
-        .agg(F.expr("count(*) AS departures"), F.expr(f"array({hourly}) AS by_hour"))
+        .agg(F.count("*").alias("departures"), F.expr(f"array({hourly}) AS by_hour"))
         .where(f"departures >= {min_departures}")
         .select(
             "station_id",

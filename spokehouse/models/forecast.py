@@ -45,8 +45,8 @@ def forecast_departures(trips: DataFrame, month: date) -> DataFrame:
             f"""start_station_id IS NOT NULL AND start_time >= TIMESTAMP_NTZ '{first}' - INTERVAL 13 MONTHS
                 AND start_time < TIMESTAMP_NTZ '{first}' + INTERVAL 1 MONTH"""
         )
-        .groupBy("source_id", F.expr("start_station_id AS station_id"), F.expr("date(start_time) AS day"))
-        .agg(F.expr("count(*) AS departures"))
+        .groupBy("source_id", F.col("start_station_id").alias("station_id"), F.to_date("start_time").alias("day"))
+        .agg(F.count("*").alias("departures"))
         .selectExpr("*", f"datediff(DATE '{first}', day) AS age")
     )
     past = daily.where("age > 0")
@@ -57,7 +57,7 @@ def forecast_departures(trips: DataFrame, month: date) -> DataFrame:
     observed = (
         daily.where("age <= 7")
         .groupBy("station_id", "age")
-        .agg(F.expr("sum(departures) AS departures"))
+        .agg(F.sum("departures").alias("departures"))
         .groupBy("station_id")
         .agg(F.expr("map_from_entries(collect_list(struct(age, departures))) AS by_age"))
     )
@@ -80,7 +80,7 @@ def _network_days(recent: DataFrame, first: date, prior_days: int) -> DataFrame:
         recent.select("age", "departures")
         .union(every_day)
         .groupBy("age")
-        .agg(F.expr("sum(departures) AS departures"))
+        .agg(F.sum("departures").alias("departures"))
         .selectExpr("*", "explode(array(false, true)) AS is_weekend")
         .withColumn("departures", F.expr(f"IF((weekday(DATE '{first}' - age) >= 5) = is_weekend, departures, NULL)"))
     )
@@ -104,7 +104,7 @@ def _station_levels(recent: DataFrame, network_days: DataFrame, prior_days: int)
         .agg(
             F.expr("sum(IF(weekday(day) >= 5, weighted, 0)) AS on_weekends"),
             F.expr("sum(IF(weekday(day) >= 5, 0, weighted)) AS on_weekdays"),
-            F.expr("min(age) AS last_seen"),
+            F.min("age").alias("last_seen"),
             F.expr(f"greatest(max(age), {_LEAST_OPEN_DAYS}) AS age"),
         )
         .where(f"last_seen <= {prior_days}")
@@ -118,7 +118,7 @@ def _station_levels(recent: DataFrame, network_days: DataFrame, prior_days: int)
         "usual * (trust * habit + (1 - trust) * evidence / week_exposure) AS level",
     )
     return levels.groupBy("station_id").agg(
-        F.expr("max_by(level, is_weekend) AS weekend_level"), F.expr("min_by(level, is_weekend) AS weekday_level")
+        F.max_by("level", "is_weekend").alias("weekend_level"), F.min_by("level", "is_weekend").alias("weekday_level")
     )
 
 

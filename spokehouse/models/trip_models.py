@@ -122,7 +122,7 @@ def fit_duration_model(trips: DataFrame, warehouse: Warehouse, holdout_from: str
     placed = with_traits(trips.where(usable))
     is_earlier = F.col("yyyymm") < holdout_from
     alike = placed.where(is_earlier & F.isnotnull("end_time")).groupBy(*_DURATION_TRAITS)
-    counted = alike.agg(F.expr("avg(ln(seconds)) AS label"), F.expr("count(*) AS count"))
+    counted = alike.agg(F.expr("avg(ln(seconds)) AS label"), F.count("*").alias("count"))
     examples = _examples(counted, _DURATION_FEATURES)
     estimator = LinearRegression(regParam=1e-4, solver="normal", weightCol="count")
     model, folder = _fit(estimator, examples, warehouse, "duration")

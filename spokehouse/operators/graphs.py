@@ -61,7 +61,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labels = nodes.selectExpr("node", "node AS component")
     edges = _distinct_edges(links)
     while edges.count:
-        hooks = edges.rows.groupBy(F.expr("one AS node")).agg(F.expr("min(other) AS parent"))
+        hooks = edges.rows.groupBy(F.col("one").alias("node")).agg(F.min("other").alias("parent"))
         merges = measure(follow_parents(hooks).selectExpr("node AS merged", "top"))
         labels = _relabel(labels, "component", merges)
         edges = _distinct_edges(_relabel(_relabel(edges.rows, "one", merges), "other", merges))
@@ -88,7 +88,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     nodes = measure(
         edges.selectExpr("stack(2, node, weight, 0L, origin, 0L, weight) AS (node, incoming, outgoing)")
         .groupBy("node")
-        .agg(F.expr("sum(incoming) AS weight_in"), F.expr("sum(outgoing) AS weight_out"))
+        .agg(F.sum("incoming").alias("weight_in"), F.sum("outgoing").alias("weight_out"))
     )
     node_count = max(nodes.count, 1)
     every_node = nodes.rows.selectExpr("node", "0d AS received", "weight_out")
@@ -104,7 +104,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             .selectExpr("node", "score * weight / weight_out AS received", "0L AS weight_out")
             .union(every_node)
             .groupBy("node")
-            .agg(F.expr(f"{base!r}d + {damping!r}d * sum(received) AS score"), F.expr("max(weight_out) AS weight_out"))
+            .agg(F.expr(f"{base!r}d + {damping!r}d * sum(received) AS score"), F.max("weight_out").alias("weight_out"))
         )
     return scores.select("node", "score").join(nodes.rows, "node")
 
@@ -126,5 +126,7 @@ def hops_from(origins: DataFrame, memberships: DataFrame) -> DataFrame:
 
 def _next_layer(memberships: DataFrame, kind: str, frontier: Measured, to: str, behind: Measured | None) -> Measured:
     """The frontier's neighbours. In a two-sided graph those seen before all lie in the layer just behind it."""
-    ahead = lookup_join(memberships, frontier, [kind], "semi").select(to).distinct()
-    return measure(ahead if behind is None else lookup_join(ahead, behind, [to], "anti"))
+    ahead = lookup_join(memberships, frontier, [kind], "semi").selectExpr(to, "true AS is_new")
+    if behind is not None:
+        ahead = ahead.union(behind.rows.selectExpr(to, "false"))
+    return measure(ahead.groupBy(to).agg(F.bool_and("is_new").alias("is_new")).where("is_new").select(to))

@@ -12,13 +12,27 @@ from spokehouse.sources.tables import read_table
 
 def latest_loads(history: DataFrame) -> DataFrame:
     """The latest ``loaded_at`` of every source and month."""
-    return history.groupBy(*SOURCE_MONTH).agg(F.expr("max(loaded_at) AS loaded_at"))
+    return history.groupBy(*SOURCE_MONTH).agg(F.max("loaded_at").alias("loaded_at"))
+
+
+def mark_current(history: DataFrame) -> DataFrame:
+    """Add ``is_current``: whether the row is of its source and month's latest load.
+
+    Three columns are read to find the months with more than one load, and only those months are looked up.
+    """
+    reloaded = (
+        history.groupBy(*SOURCE_MONTH)
+        .agg(F.min("loaded_at").alias("earliest"), F.max("loaded_at").alias("latest"))
+        .where("earliest < latest")
+        .drop("earliest")
+    )
+    marked = lookup_join(history, reloaded, SOURCE_MONTH, "left")
+    return marked.selectExpr(*history.columns, "latest IS NULL OR loaded_at = latest AS is_current")
 
 
 def current_trips(history: DataFrame) -> DataFrame:
-    """The rows of each source and month's latest load. Only three columns are read to find those loads."""
-    current = lookup_join(history, latest_loads(history), [*SOURCE_MONTH, "loaded_at"], "semi")
-    return current.selectExpr(*history.columns)
+    """The rows of each source and month's latest load."""
+    return mark_current(history).where("is_current").drop("is_current")
 
 
 def read_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
         facts.selectExpr(key_hash, "true AS is_fact")
         .union(lookup.selectExpr(key_hash, "false"))
         .groupBy("key_hash")
-        .agg(F.expr("count_if(is_fact) AS facts"), F.expr("greatest(count_if(NOT is_fact), 1) AS matches"))
+        .agg(F.count_if("is_fact").alias("facts"), F.expr("greatest(count_if(NOT is_fact), 1) AS matches"))
         .selectExpr("key_hash", f"least(ceil(facts / {rows_per_task} * matches), facts) AS shards")
         .where("shards > 1")
         .orderBy(F.desc("shards"), "key_hash")

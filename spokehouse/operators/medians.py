@@ -67,7 +67,7 @@ def _narrow(values: DataFrame) -> DataFrame:
     """Shrink each range to the bin with its middle values. If they lie in two bins, they are those bins' edges."""
     histogram = values.groupBy(
         "group_key", "lower_rank", "upper_rank", F.expr(f"floor((value - low) / (high - low) * {_BINS}) AS bin")
-    ).agg(F.expr("count(*) AS size"), F.expr("min(value) AS bin_low"), F.expr("max(value) AS bin_high"))
+    ).agg(F.count("*").alias("size"), F.min("value").alias("bin_low"), F.max("value").alias("bin_high"))
     middle = histogram.withColumn("reached", F.sum("size").over(Window.partitionBy("group_key").orderBy("bin"))).where(
         "reached >= lower_rank AND reached - size < upper_rank"
     )
@@ -77,5 +77,5 @@ def _narrow(values: DataFrame) -> DataFrame:
         F.expr(f"IF(count(*) = 1, max(bin_high), {between_bins}) AS high"),
         F.expr("max(lower_rank - (reached - size)) AS lower_rank"),
         F.expr("max(upper_rank - (reached - size)) AS upper_rank"),
-        F.expr("sum(size) AS candidates"),
+        F.sum("size").alias("candidates"),
     )

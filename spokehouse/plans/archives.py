@@ -57,7 +57,7 @@ def archives_of_date(archives: DataFrame, snapshot_date: date | None) -> DataFra
 def best_archives(listing: DataFrame, per: list[str], preference: list[str]) -> DataFrame:
     """Per group, the ``preference`` columns of its best archive and its number of ``candidates``."""
     ranked = ", ".join(column for column in preference if column not in per)
-    best = listing.groupBy(*per).agg(F.expr(f"max(struct({ranked})) AS best"), F.expr("count(*) AS candidates"))
+    best = listing.groupBy(*per).agg(F.expr(f"max(struct({ranked})) AS best"), F.count("*").alias("candidates"))
     return best.select(*per, "best.*", "candidates")
 
 

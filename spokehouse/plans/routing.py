@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.schemas import ROUTES, STOPS, TRIPS
 from spokehouse.sinks.warehouse import DEFAULT_DATASET
 from spokehouse.sources.tables import read_table
 
 # The start of a staged file's base name, and the table that such files are appended to.
-TABLE_BY_PREFIX = {"trips_": "trips", "feed_stops": "stops", "feed_routes": "routes"}
+TABLE_BY_PREFIX = {"trips_": TRIPS, "feed_stops": STOPS, "feed_routes": ROUTES}
 FALLBACK_TABLE = "misc"
 
 
@@ -20,7 +21,9 @@ def route_loads(loads: DataFrame, scheme: str = "gs", catalog: str = "main") ->
     catalog gets ``catalog``. Files outside the object store's ``scheme`` cannot be loaded and resolve to nulls.
     """
     prefix = f"{scheme}://"
-    tables = " ".join(f"WHEN startswith(base_name, '{start}') THEN '{name}'" for start, name in TABLE_BY_PREFIX.items())
+    tables = " ".join(
+        f"WHEN startswith(base_name, '{start}') THEN '{spec.name}'" for start, spec in TABLE_BY_PREFIX.items()
+    )
     located = loads.select(
         "load_id",
         F.lit(catalog).alias("catalog"),

@@ -85,22 +85,13 @@ def load_rows(rows: DataFrame, table: Table) -> LoadResult:
     return result
 
 
-def load_folder(folder: str, table: Table) -> LoadResult:
-    """Append a folder of partitioned Parquet files, whose columns may differ in order and number.
-
-    Columns bind by name under the table's schema: absent ones become typed nulls, and partition values
-    are taken from the folder names with the table's type, so a month stays text.
-    """
-    return load_rows(table.spark.read.schema(table.read().schema).parquet(folder), table)
-
-
 def report_problems(warehouse: Warehouse, problems: DataFrame) -> None:
     """Keep the deliveries that could not be loaded in ``load_problems`` and warn about them."""
     observation = Observation()
     stamped = problems.withColumn("reported_at", F.current_timestamp()).hint("rebalance")
     with _REPORTING:
         table = warehouse.table(LOAD_PROBLEMS)
-        count = table.append(stamped.observe(observation, F.expr("collect_set(problem) AS kinds")), clustered=True)
+        count = table.append(stamped.observe(observation, F.collect_set("problem").alias("kinds")), clustered=True)
     if count:
         kinds = ", ".join(sorted(observation.get["kinds"]))
         logger.warning("%d deliveries were skipped (%s); see %s", count, kinds, table.name)

@@ -143,7 +143,7 @@ class Table:
         rows = self._conform(rows)
         if not clustered:
             rows = rows.hint("rebalance", *self.spec.partition_by)
-        metrics = [F.expr("count(*) AS row_count")]
+        metrics = [F.count("*").alias("row_count")]
         if self.spec.partition_by:
             metrics.append(F.expr(f"collect_set(struct({self._partition_list})) AS partitions"))
         observation = Observation()

@@ -45,7 +45,7 @@ _BATCH_BYTES = 8 << 20
 # The most text of one archive that is parsed by one task.
 _STRIPE_BYTES = 16 << 20
 # The archives of one output partition are dealt into this many lanes, so a run of two months uses more than two cores.
-_LANES = 8
+_LANES = 32
 
 # Resource forks that macOS adds to archives; they are named like the files that they describe.
 JUNK_MEMBER = r"(?:\A|/)(?:__MACOSX/|\._[^/]*$)"
@@ -160,7 +160,9 @@ def spread_blocks(blocks: DataFrame, partition: str | None = None) -> DataFrame:
     Blocks that agree in the ``partition`` column stay together as far as that allows, which lets a partitioned
     write follow without a second shuffle.
     """
-    placed = blocks.selectExpr("*", f"archive_id % {_LANES} AS lane", f"bytes_before div {_STRIPE_BYTES} AS stripe")
+    placed = blocks.selectExpr(
+        "*", f"pmod(xxhash64(archive_id), {_LANES}) AS lane", f"bytes_before div {_STRIPE_BYTES} AS stripe"
+    )
     return placed.hint("rebalance", partition or "archive_id", "lane", "stripe").drop("lane", "stripe")
 
 

@@ -88,9 +88,9 @@ def register_deliveries(warehouse: Warehouse, trips: DataFrame, batch_id: int) -
     arrived = (
         trips.groupBy("source_id", "ride_id", *fallback)
         .agg(
-            F.expr("count(*) AS deliveries"),
-            F.expr("min(loaded_at) AS first_loaded_at"),
-            F.expr("max(loaded_at) AS last_loaded_at"),
+            F.count("*").alias("deliveries"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
         )
         .selectExpr("*", f"{batch_id} AS batch_id", "trunc(date(first_loaded_at), 'month') AS registered_month")
     )
@@ -127,7 +127,7 @@ def count_departures(warehouse: Warehouse, departures: DataFrame, batch_id: int)
         seen.read()
         .where(is_touched)
         .groupBy("start_station_id", hour_start("start_time").alias("hour_start"), "month")
-        .agg(F.expr("count(*) AS departures"))
+        .agg(F.count("*").alias("departures"))
     )
 
 
@@ -140,7 +140,7 @@ def validate_records(records: DataFrame, files: DataFrame, warehouse: Warehouse)
     drain(records, warehouse, VALIDATED_TRIPS.name, partial(route_records, files, warehouse))
     loaded = warehouse.table(VALIDATED_TRIPS).read().selectExpr(*SOURCE_MONTH, "'loaded' AS outcome")
     rejected = warehouse.table(REJECTED_RECORDS).read().select(*loaded.columns)
-    return loaded.union(rejected).groupBy(*loaded.columns).agg(F.expr("count(*) AS records"))
+    return loaded.union(rejected).groupBy(*loaded.columns).agg(F.count("*").alias("records"))
 
 
 def register_trips(appended: DataFrame, warehouse: Warehouse) -> DataFrame:

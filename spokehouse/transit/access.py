@@ -12,10 +12,9 @@ from spokehouse.operators.checkpoints import checkpointed, measure
 from spokehouse.operators.history import read_current_trips
 from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.proximity import labels_within, pairs_within
-from spokehouse.schemas import FEED_SNAPSHOT
 from spokehouse.sources.tables import read_table
 from spokehouse.transit.network import read_timetable, served_stops
-from spokehouse.transit.snapshots import latest_snapshots, present_stops, snapshot_calendar
+from spokehouse.transit.snapshots import latest_snapshots, present_stops, with_calendar
 
 LINK_RADIUS_M = 150
 WALK_RADIUS_M = 400
@@ -30,14 +29,14 @@ def link_stations_to_stops(stations: DataFrame, stops: DataFrame) -> DataFrame:
     placed = checkpointed(stations.where("lat IS NOT NULL").selectExpr("station_id", *_AS_TARGET))
     kerbs = (
         stops.where(F.expr("coalesce(location_type, 0) = 0") & is_usable("stop_lat", "stop_lon"))
-        .groupBy(F.expr("stop_lat AS lat"), F.expr("stop_lon AS lng"))
-        .agg(F.expr("min(struct(feed_id, stop_id, stop_name)) AS stop"), F.expr("count(*) AS stops"))
+        .groupBy(F.col("stop_lat").alias("lat"), F.col("stop_lon").alias("lng"))
+        .agg(F.min(F.struct("feed_id", "stop_id", "stop_name")).alias("stop"), F.count("*").alias("stops"))
     )
     surroundings = (
         pairs_within(kerbs, placed.select(*_TARGET).distinct(), SEARCH_RADIUS_M)
         .groupBy(*_TARGET)
         .agg(
-            F.expr("min(struct(distance_m, stop)) AS nearest"),
+            F.min(F.struct("distance_m", "stop")).alias("nearest"),
             F.expr(f"sum(IF(distance_m <= {WALK_RADIUS_M}, stops, 0)) AS walkable"),
         )
     )
@@ -55,7 +54,7 @@ def count_linked_trips(trips: DataFrame, stop_history: DataFrame, radius_m: floa
     started = trips.where("start_time IS NOT NULL")
     positions = started.select(trip_sides()).where(is_usable("lat", "lng")).select("lat", "lng").distinct()
     nearby = labels_within(positions, _periods_in_force(stop_history), radius_m)
-    served = measure(nearby.groupBy("lat", "lng").agg(F.expr("collect_list(label) AS periods")))
+    served = measure(nearby.groupBy("lat", "lng").agg(F.collect_list("label").alias("periods")))
     flagged = started.selectExpr("yyyymm", "date(start_time) AS day", "start_lat", "start_lng", "end_lat", "end_lng")
     is_served = "exists(periods, period -> period.since <= day AND (period.until IS NULL OR day < period.until))"
     for side in ("start", "end"):
@@ -63,22 +62,21 @@ def count_linked_trips(trips: DataFrame, stop_history: DataFrame, radius_m: floa
         looked_up = lookup_join(placed, served, ["lat", "lng"], "left")
         flagged = looked_up.selectExpr("*", f"{is_served} AS {side}_is_near").drop("lat", "lng", "periods")
     return flagged.groupBy("yyyymm").agg(
-        F.expr("count(*) AS trips"),
-        F.expr("count_if(start_is_near) AS starts_near"),
-        F.expr("count_if(end_is_near) AS ends_near"),
+        F.count("*").alias("trips"),
+        F.count_if("start_is_near").alias("starts_near"),
+        F.count_if("end_is_near").alias("ends_near"),
         F.expr("count_if(start_is_near AND end_is_near) AS both_near"),
     )
 
 
 def _periods_in_force(stop_history: DataFrame) -> DataFrame:
     """Each stop position, labelled with every unbroken period (``since``, ``until``) in which a feed listed it."""
-    boardable = stop_history.where(F.expr("coalesce(location_type, 0) IN (0, 1)") & is_usable("stop_lat", "stop_lon"))
-    listed = boardable.selectExpr(*FEED_SNAPSHOT, "stop_lat AS target_lat", "stop_lon AS target_lng")
     # A period opens on a date that follows none of the position's other dates, and closes on a next date it lacks.
     return (
-        lookup_join(listed, snapshot_calendar(stop_history), FEED_SNAPSHOT)
-        .groupBy("feed_id", *_TARGET)
-        .agg(F.expr("collect_set(gtfs_snapshot_date) AS dates"), F.expr("collect_set(next_date) AS next_dates"))
+        with_calendar(stop_history)
+        .where(F.expr("coalesce(location_type, 0) IN (0, 1)") & is_usable("stop_lat", "stop_lon"))
+        .groupBy("feed_id", F.col("stop_lat").alias("target_lat"), F.col("stop_lon").alias("target_lng"))
+        .agg(F.collect_set("gtfs_snapshot_date").alias("dates"), F.collect_set("next_date").alias("next_dates"))
         .withColumn("since", F.expr("sort_array(array_except(dates, next_dates))"))
         .withColumn("until", F.expr("sort_array(array_except(next_dates, dates))"))
         .selectExpr(*_TARGET, "explode(arrays_zip(since, until)) AS label")
@@ -97,14 +95,14 @@ def measure_catchments(routes: DataFrame, served: DataFrame, stops: DataFrame, s
     docks = (
         stations.where("lat IS NOT NULL")
         .groupBy(*map(F.expr, _AS_TARGET))
-        .agg(F.expr("count(*) AS stations"), F.expr("sum(departures) AS departures"))
+        .agg(F.count("*").alias("stations"), F.sum("departures").alias("departures"))
     )
     reached = pairs_within(route_stops, docks, WALK_RADIUS_M).select(*route, *docks.columns).distinct()
     totals = (
         reached.unionByName(route_stops, allowMissingColumns=True)
         .groupBy(*route)
         .agg(
-            F.expr("sum(count) AS stops"), F.expr("sum(stations) AS stations"), F.expr("sum(departures) AS departures")
+            F.sum("count").alias("stops"), F.sum("stations").alias("stations"), F.sum("departures").alias("departures")
         )
     )
     listed = routes.where("route_id IS NOT NULL").select(*route).distinct()

@@ -15,6 +15,12 @@ def as_dicts(rows: Rows) -> list[dict]:
     return table.to_pylist() if isinstance(table, pa.Table) else table
 
 
+def columns_of(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    """Names and types in order. Whether list items can be null is left out, as DuckDB does not tell."""
+    types = (pa.list_(kind.value_type) if pa.types.is_list(kind) else kind for kind in table.schema.types)
+    return list(zip(table.column_names, types))
+
+
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Row order and column order do not matter; floating-point numbers may differ in their last digits."""
     got, wanted = (sorted(as_dicts(rows), key=_sort_key) for rows in (actual, expected))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from spokehouse.catalogue import QUERIES
@@ -88,6 +90,22 @@ def test_unpacked_files_of_different_layouts_load_together(site):
     assert loaded == ["202401 a two\nlines", "202402 b Quay, North"]
 
 
+def test_staged_files_are_routed_to_tables_by_their_names(site):
+    files = {
+        "bikes/yyyymm=202401/trips_202401.parquet": {"ride_id": ["a"]},
+        "trips_202402.parquet": {"yyyymm": ["202402"], "ride_id": ["b"]},
+        "transit/gtfs_snapshot_date=2025-01-06/feed_stops.parquet": {"stop_id": ["s"]},
+        "transit/gtfs_snapshot_date=2025-01-06/feed_shapes.parquet": {"stop_id": ["x"]},
+    }
+    for name, columns in files.items():
+        (site.landing / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(columns), site.landing / name)
+    assert main(["parquet", str(site.landing), *site.target]) == 0
+    assert site.rows("trips", "yyyymm", "ride_id") == ["202401 a", "202402 b"]
+    assert site.rows("stops", "gtfs_snapshot_date", "stop_id") == ["2025-01-06 s"]
+    assert site.rows("routes", "route_id") == []
+
+
 @pytest.mark.parametrize("output", [[], ["--output", " "]])
 def test_a_load_refuses_to_run_without_an_output_location(output, capsys):
     with pytest.raises(SystemExit):

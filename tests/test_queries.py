@@ -9,7 +9,7 @@ import pytest
 from spokehouse.catalogue import QUERIES
 from spokehouse.statements import has_statement, statement
 from tests.support import plain_queries
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, columns_of
 from tests.support.tables import run_sql
 
 # The fixtures for the session and for the tables of each setting.
@@ -45,8 +45,7 @@ def results(request):
 def test_query_matches_its_sql(results, name, setting):
     actual, data_dir = results[name, setting].result()
     expected = run_sql(data_dir, statement(name))
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    assert columns_of(actual) == columns_of(expected)
     assert_same_rows(actual, expected)
     assert actual.num_rows or setting == "empty"
 

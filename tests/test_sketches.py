@@ -7,8 +7,9 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from spokehouse.marts import sketches
+from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.statements import statement
-from tests.support.compare import as_dicts
+from tests.support.compare import as_dicts, assert_same_rows
 from tests.support.tables import run_sql
 
 CURRENT_TRIPS = f"({statement('current_trips')})"
@@ -50,6 +51,18 @@ def test_summaries_of_later_loads_merge_into_the_stored_ones(spark, warehouse):
     assert [row.distinct_rides for row in twice] == [row.distinct_rides for row in once]
 
 
+def test_estimates_do_not_depend_on_row_order(spark):
+    rides = spark.range(0, 30_000, numPartitions=1).selectExpr(
+        "string(least(id div 1000, 9)) AS yyyymm",
+        "1 AS source_id",
+        *(f"string(id) AS {name}" for name in ("ride_id", "start_station_id", "end_station_id")),
+    )
+    warehouses = [Warehouse.scratch(spark) for _ in range(2)]
+    for warehouse, rows in zip(warehouses, (rides, rides.sortWithinPartitions("ride_id", ascending=False))):
+        sketches.add_month_sketches(rows, warehouse)
+    assert_same_rows(*map(sketches.estimate_distincts, warehouses))
+
+
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     exact = run_sql(
         data_dir,

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
+from spokehouse.ingest.parquet_files import load_folder
 from spokehouse.schemas import TRIPS, TableSpec
-from spokehouse.sinks.staging import load_folder
 from spokehouse.sinks.warehouse import Warehouse
 from tests.support.deliveries import data_files, listed
 
