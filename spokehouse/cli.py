@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.catalogue import QUERIES, QUERIES_BY_TOPIC
 from spokehouse.ingest import feeds, trip_months
+from spokehouse.ingest.feed_members import REQUIRED_MEMBERS, TIMETABLE_MEMBERS
 from spokehouse.ingest.parquet_files import load_by_file_name, load_folder
 from spokehouse.ingest.resumable import ResumableIngest
 from spokehouse.ingest.trip_archives import load_strictly
@@ -95,7 +96,7 @@ def _load_trips(options: Namespace, warehouse: Warehouse) -> None:
 
 def _load_feeds(options: Namespace, warehouse: Warehouse) -> None:
     archives = _archives(options, warehouse.spark, "feed_archives", as_stream=options.mode == "follow")
-    members = feeds.REQUIRED_MEMBERS + (feeds.TIMETABLE_MEMBERS if options.with_timetable else ())
+    members = REQUIRED_MEMBERS + (TIMETABLE_MEMBERS if options.with_timetable else ())
     match options.mode:
         case "append":
             feeds.append_snapshots(archives, warehouse, members, options.snapshot_date)

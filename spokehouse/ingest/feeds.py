@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.literals import sql_strings
+from spokehouse.ingest.feed_members import (
+    REQUIRED_MEMBERS,
+    ROUTES_MEMBER,
+    RUNS_MEMBER,
+    STOP_TIMES_MEMBER,
+    STOPS_MEMBER,
+    FeedMember,
+    check_members,
+    names_pattern,
+    report_members,
+    stage_member,
+    unpack_members,
+)
 from spokehouse.operators.branches import in_parallel
 from spokehouse.operators.checkpoints import checkpointed, measure
-from spokehouse.operators.harmonize import bind_fields, cast_fields, parse_headers, split_records
+from spokehouse.operators.harmonize import parse_headers, split_records
 from spokehouse.operators.joins import lookup_join
 from spokehouse.plans.archives import (
     FEED_PREFERENCE,
@@ -26,54 +35,12 @@ from spokehouse.plans.archives import (
     with_content,
 )
 from spokehouse.plans.routing import FALLBACK_TABLE
-from spokehouse.schemas import (
-    FEED_SNAPSHOT,
-    ROUTE_FIELDS,
-    ROUTES,
-    RUN_FIELDS,
-    RUNS,
-    STOP_FIELDS,
-    STOP_TIME_FIELDS,
-    STOP_TIMES,
-    STOPS,
-    Field,
-    TableSpec,
-)
-from spokehouse.sinks.staging import LoadResult, Staged, load_rows, report_problems, stage
+from spokehouse.schemas import FEED_SNAPSHOT, ROUTES, STOPS, TableSpec
+from spokehouse.sinks.staging import LoadResult, load_rows
 from spokehouse.sinks.warehouse import Table, Warehouse
-from spokehouse.sources.archives import (
-    explode_records,
-    list_members,
-    read_blocks,
-    read_headers,
-    spread_blocks,
-    top_level_members,
-)
+from spokehouse.sources.archives import explode_records, list_members, read_blocks, spread_blocks, top_level_members
 from spokehouse.sources.tables import read_table
 
-Result = TypeVar("Result")
-
-
-@dataclass(frozen=True)
-class FeedMember:
-    """A member of a feed, its fields (the id first) and the table that it is loaded into."""
-
-    name: str
-    fields: tuple[Field, ...]
-    table: TableSpec
-
-    @property
-    def id_column(self) -> str:
-        return self.fields[0].name
-
-
-STOPS_MEMBER = FeedMember("stops.txt", STOP_FIELDS, STOPS)
-ROUTES_MEMBER = FeedMember("routes.txt", ROUTE_FIELDS, ROUTES)
-RUNS_MEMBER = FeedMember("trips.txt", RUN_FIELDS, RUNS)
-STOP_TIMES_MEMBER = FeedMember("stop_times.txt", STOP_TIME_FIELDS, STOP_TIMES)
-REQUIRED_MEMBERS = (STOPS_MEMBER, ROUTES_MEMBER)
-TIMETABLE_MEMBERS = (RUNS_MEMBER, STOP_TIMES_MEMBER)
-
 EXTRA_MEMBERS = TableSpec(
     FALLBACK_TABLE,
     {
@@ -87,74 +54,14 @@ EXTRA_MEMBERS = TableSpec(
 )
 
 
-def _names_pattern(members: tuple[FeedMember, ...]) -> str:
-    return "|".join(re.escape(member.name) for member in members)
-
-
-def unpack_members(contents: DataFrame, members: tuple[FeedMember, ...]) -> DataFrame:
-    """The members' blocks with parsed headers, kept so that each archive is opened only once."""
-    blocks = read_blocks(contents, top_level_members(_names_pattern(members)))
-    return checkpointed(parse_headers(spread_blocks(blocks, "gtfs_snapshot_date")))
-
-
-def member_status(headers: DataFrame, members: tuple[FeedMember, ...]) -> DataFrame:
-    """Per archive and required member: ``broken``, ``missing``, ``no_id_column`` or ``ok``, and absent columns."""
-    expectations = ", ".join(f"'{m.name}', {sql_strings(field.name for field in m.fields)}" for m in members)
-    found = (
-        headers.where("coalesce(block_no, 0) = 0")
-        .selectExpr("*", f"stack({len(members)}, {expectations}) AS (member, expected)")
-        .groupBy(*FEED_SNAPSHOT, "archive_id", "intact", "member", "expected")
-        .agg(F.expr("max(IF(lower(member_name) = member, struct(member_name, names), NULL)) AS found"))
-    )
-    return found.selectExpr(
-        *FEED_SNAPSHOT,
-        "member",
-        "archive_id",
-        "found.member_name AS found_as",
-        """CASE WHEN NOT intact THEN 'broken'
-                WHEN found IS NULL THEN 'missing'
-                WHEN array_contains(found.names, expected[0]) THEN 'ok'
-                ELSE 'no_id_column' END AS status""",
-        "IF(found IS NULL, NULL, array_except(expected, coalesce(found.names, array()))) AS absent_columns",
-    )
-
-
-def check_members(archives: DataFrame) -> DataFrame:
-    """The status of the required members in every chosen snapshot, from their headers alone."""
-    contents = with_content(archives, choose_feed_archives(archives))
-    headers = read_headers(contents, top_level_members(_names_pattern(REQUIRED_MEMBERS)))
-    return member_status(parse_headers(headers), REQUIRED_MEMBERS)
-
-
-def report_members(blocks: DataFrame, members: tuple[FeedMember, ...], warehouse: Warehouse) -> None:
-    """Warn about the members that cannot be loaded."""
-    skipped = member_status(blocks, members).where("status <> 'ok'")
-    tables = " ".join(f"WHEN '{member.name}' THEN '{member.table.name}'" for member in members)
-    described = skipped.selectExpr(
-        f"CASE member {tables} END AS table_name",
-        "feed_id AS publisher_id",
-        "string(gtfs_snapshot_date) AS partition_value",
-        "archive_id",
-        "status AS problem",
-    )
-    report_problems(warehouse, described)
-
-
-def stage_member(blocks: DataFrame, member: FeedMember, warehouse: Warehouse) -> Staged:
-    """Type one member's records into snapshot folders; malformed and invalid ones go to the rejected half."""
-    usable = blocks.where(f"lower(member_name) = '{member.name}' AND array_contains(names, '{member.id_column}')")
-    records = cast_fields(split_records(explode_records(bind_fields(usable, member.fields))), member.fields)
-    outcome = "CASE WHEN defect IS NOT NULL THEN 'malformed' WHEN has_invalid_value THEN 'invalid' ELSE 'loaded' END"
-    return stage(records.selectExpr("*", f"{outcome} AS outcome"), member.table, warehouse, ["archive_id", "record_no"])
-
-
-def _load_members(
+def _load_members[Result](
     archives: DataFrame,
     warehouse: Warehouse,
     members: tuple[FeedMember, ...],
     snapshot_date: date | None,
     load: Callable[[DataFrame, Table], Result],
 ) -> list[Result]:
+    """Open the chosen archives once, then stage and ``load`` each member side by side."""
     dated = archives_of_date(archives, snapshot_date)
     blocks = unpack_members(with_content(dated, choose_feed_archives(dated)), members)
 
@@ -213,7 +120,7 @@ def latest_intact_archives(archives: DataFrame) -> DataFrame:
 
 def load_extra_members(archives: DataFrame, warehouse: Warehouse) -> int:
     """Replace the fallback table by the other ``.txt`` members of each feed's newest intact archive, as text."""
-    extra = top_level_members(rf"(?!(?:{_names_pattern(REQUIRED_MEMBERS)})\Z).*\.txt")
+    extra = top_level_members(rf"(?!(?:{names_pattern(REQUIRED_MEMBERS)})\Z).*\.txt")
     blocks = spread_blocks(read_blocks(with_content(archives, latest_intact_archives(archives)), extra))
     records = split_records(explode_records(parse_headers(blocks))).where("defect IS NULL")
     rows = records.selectExpr(

@@ -19,9 +19,15 @@ from spokehouse.schemas import TRIP_COLUMNS, TRIP_FIELDS
 
 MIN_SCORE = 0.3
 
+# The part of its score that a column loses if its name resembles none of the field's.
 _NAME_WEIGHT = 0.4
 _KNOWN_NAMES = sql_strings(name for field in TRIP_FIELDS for name in field.header_names)
 _NAMES_BY_FIELD = "map(" + ", ".join(f"'{f.name}', {sql_strings(f.header_names)}" for f in TRIP_FIELDS) + ")"
+_NAME_SIMILARITY = f"""array_max(transform({_NAMES_BY_FIELD}[field], known ->
+    1 - levenshtein(known, normal_name) / greatest(length(known), length(normal_name))))"""
+# A value's punctuation, whether it has letters and digits, and its rough length.
+_SHAPE = r"""xxhash64(regexp_replace(value, r'[\pL\pN][\pL\pN_ ]*+', 'w'), value RLIKE r'\pL', value RLIKE r'\pN',
+                      floor(2 * log2(length(value))))"""
 
 
 def suggest_aliases(files: DataFrame, records: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -30,98 +36,85 @@ def suggest_aliases(files: DataFrame, records: DataFrame, min_score: float = MIN
     Within one header layout a field goes to at most one column: the two must be each other's best match.
     """
     headers = measure(bound_headers(files))
-    unknown = (
-        headers.rows.groupBy("names")
-        .agg(F.count("*").alias("files"))
-        .select("*", F.explode(F.expr(f"array_except(names, {_KNOWN_NAMES})")).alias("normal_name"))
-    )
-    candidates = (
-        unknown.select("*", F.explode_outer(unbound_fields("names", TRIP_FIELDS)).alias("field"))
-        .join(_value_similarity(well_formed(records.distinct(), headers)), ["normal_name", "field"], "left")
-        .fillna({"value_similarity": 0.0})
-        .selectExpr(
-            "*",
-            f"""array_max(transform({_NAMES_BY_FIELD}[field], known ->
-                    1 - levenshtein(known, normal_name) / greatest(length(known), length(normal_name))))
-                AS name_similarity""",
-            f"value_similarity * (1 - {_NAME_WEIGHT}d * (1 - name_similarity)) AS score",
-        )
+    similarities = _value_similarity(_value_counts(well_formed(records.distinct(), headers)))
+    scored = (
+        _open_matches(headers.rows)
+        .join(similarities, ["normal_name", "field"], "left")
+        .withColumn("name_similarity", F.expr(_NAME_SIMILARITY))
+        .fillna(0, ["value_similarity", "name_similarity"])
+        .withColumn("score", F.col("value_similarity") * (1 - _NAME_WEIGHT * (1 - F.col("name_similarity"))))
     )
     best_first = [F.desc("score"), F.desc("name_similarity"), "field", "normal_name"]
-    ranked = candidates.withColumns(
-        {
-            "field_rank": F.row_number().over(Window.partitionBy("names", "normal_name").orderBy(*best_first)),
-            "column_rank": F.row_number().over(Window.partitionBy("names", "field").orderBy(*best_first)),
-        }
+    is_best_field, is_best_column = (
+        F.row_number().over(Window.partitionBy("names", rival).orderBy(*best_first)) == 1
+        for rival in ("normal_name", "field")
     )
+    is_suggested = is_best_field & is_best_column & (F.col("score") >= min_score)
+    evidence = F.struct("suggested_field", "score", "value_similarity", "name_similarity")
+    merit = F.struct(F.isnotnull("suggested_field"), "score", "name_similarity", "field")
     return (
-        ranked.where("field_rank = 1")
-        .selectExpr("*", f"IF(column_rank = 1 AND score >= {min_score}, field, NULL) AS suggested_field")
+        scored.withColumns({"is_best_field": is_best_field, "suggested_field": F.when(is_suggested, F.col("field"))})
+        .where("is_best_field")
         .groupBy("normal_name")
-        .agg(
-            F.sum("files").alias("files"),
-            F.expr(
-                """max_by(struct(suggested_field, score, value_similarity, name_similarity),
-                          struct(suggested_field IS NOT NULL, score, name_similarity, field)) AS best"""
-            ),
-        )
+        .agg(F.sum("files").alias("files"), F.max_by(evidence, merit).alias("best"))
         .select("normal_name", "files", "best.*")
     )
 
 
-def _value_similarity(records: DataFrame) -> DataFrame:
+def _open_matches(headers: DataFrame) -> DataFrame:
+    """Per layout, each unknown ``normal_name`` with each ``field`` that the layout leaves empty (null if none)."""
+    layouts = headers.groupBy("names").agg(F.count("*").alias("files"))
+    unknown = layouts.selectExpr("*", f"explode(array_except(names, {_KNOWN_NAMES})) AS normal_name")
+    return unknown.withColumn("field", F.explode_outer(unbound_fields("names", TRIP_FIELDS)))
+
+
+def _value_counts(records: DataFrame) -> DataFrame:
+    """How often each hashed ``value`` occurs in each bound ``field`` and under each unbound ``normal_name``."""
+    cells = records.selectExpr("names", "positions", "posexplode(cells) AS (offset, value)").selectExpr(
+        f"get({sql_strings(TRIP_COLUMNS)}, int(array_position(positions, offset + 1)) - 1) AS field",
+        "IF(field IS NULL, names[offset], NULL) AS normal_name",
+        "trim(value) AS value",
+    )
+    counts = cells.where("value <> ''").groupBy("field", "normal_name", "value").count()
+    return checkpointed(counts.withColumns({"value": F.xxhash64("value"), "shape": F.expr(_SHAPE)}))
+
+
+def _value_similarity(counts: DataFrame) -> DataFrame:
     """How alike, from 0 to 1, the values of each unbound ``normal_name`` and each bound ``field`` are.
 
-    The base is the Bhattacharyya coefficient of their shapes: punctuation, kinds of characters and rough length.
-    A field whose values keep recurring, such as the member type, loses up to half if it has not seen the column's.
+    The base is the Bhattacharyya coefficient of their shapes. A field whose values keep recurring, such as the
+    member type, loses up to half of that if it has not seen the column's values.
     """
-    shape = r"""xxhash64(regexp_replace(value, r'[\pL\pN][\pL\pN_ ]*+', 'w'), value RLIKE r'\pL', value RLIKE r'\pN',
-                         floor(2 * log2(length(value))))"""
-    counts = checkpointed(
-        records.selectExpr("names", "positions", "posexplode(cells) AS (offset, value)")
-        .selectExpr(
-            f"get({sql_strings(TRIP_COLUMNS)}, int(array_position(positions, offset + 1)) - 1) AS field",
-            "IF(field IS NULL, names[offset], NULL) AS normal_name",
-            "trim(value) AS value",
-        )
-        .where("value <> ''")
-        .groupBy("field", "normal_name", "value")
-        .count()
-        .selectExpr("field", "normal_name", "xxhash64(value) AS value", f"{shape} AS shape", "count")
-    )
     shapes = checkpointed(
         counts.groupBy("field", "normal_name", "shape").agg(
-            F.sum("count").alias("count"), F.expr("count_if(count = 1) AS one_offs")
+            F.sum("count").alias("count"), F.count_if(F.col("count") == 1).alias("one_offs")
         )
     )
     totals = shapes.groupBy("field", "normal_name").agg(
         F.sum("count").alias("count"), F.sum("one_offs").alias("one_offs")
     )
-
-    def meet(rows: DataFrame, on: str) -> DataFrame:
-        """An unbound column's rows with those of the at most 13 fields that have the same value or shape."""
-        known = rows.where("field IS NOT NULL").selectExpr(on, "field", "count AS field_count")
-        return rows.where("field IS NULL").select(on, "normal_name", "count").join(known, on)
-
     overlaps = (
-        meet(shapes, "shape")
+        _meet_fields(shapes, on="shape")
         .selectExpr("normal_name", "field", "sqrt(double(count) * field_count) AS shared_shapes", "0L AS seen")
-        .union(meet(counts, "value").selectExpr("normal_name", "field", "0d", "count"))
+        .union(_meet_fields(counts, on="value").selectExpr("normal_name", "field", "0d", "count"))
         .groupBy("normal_name", "field")
         .agg(F.sum("shared_shapes").alias("shared_shapes"), F.sum("seen").alias("seen"))
     )
     return (
         overlaps.join(totals.select("normal_name", "count"), "normal_name")
         .join(totals.selectExpr("field", "count AS field_count", "1 - one_offs / count AS recurring"), "field")
-        .selectExpr(
-            "normal_name",
-            "field",
-            """shared_shapes / sqrt(double(count) * field_count) * (1 - greatest(recurring - seen / count, 0) / 2)
-               AS value_similarity""",
-        )
+        .withColumn("shape_similarity", F.expr("shared_shapes / sqrt(double(count) * field_count)"))
+        .withColumn("value_similarity", F.expr("shape_similarity * (1 - greatest(recurring - seen / count, 0) / 2)"))
+        .select("normal_name", "field", "value_similarity")
     )
 
 
+def _meet_fields(counts: DataFrame, on: str) -> DataFrame:
+    """An unbound column's counts beside those of the at most 13 fields that have the same value or shape."""
+    in_fields = counts.where("field IS NOT NULL").selectExpr(on, "field", "count AS field_count")
+    return counts.where("field IS NULL").select(on, "normal_name", "count").join(in_fields, on)
+
+
 def header_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every header name that binds to nothing, such as ``Start date``, the trip field it most likely holds."""
     return suggest_aliases(*read_deliveries(spark, data_dir))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.ingest.feeds import STOPS_MEMBER, report_members, stage_member, unpack_members
+from spokehouse.ingest.feed_members import STOPS_MEMBER, report_members, stage_member, unpack_members
 from spokehouse.ingest.trip_archives import report_months, stage_archives, unreadable_archives
 from spokehouse.operators.branches import in_parallel
 from spokehouse.operators.checkpoints import checkpointed, measure
