@@ -12,15 +12,9 @@ from spokehouse.operators.history import current_trips
 from spokehouse.operators.joins import lookup_join
 from spokehouse.plans.archives import choose_trip_archives, name_trip_archives, with_content
 from spokehouse.schemas import SOURCE_MONTH, TRIP_COLUMNS, TRIPS
-from spokehouse.sources.archives import (
-    JUNK_MEMBER,
-    TRIP_MEMBERS,
-    explode_records,
-    list_members,
-    read_blocks,
-    spread_blocks,
-)
+from spokehouse.sources.archives import explode_records, list_members, read_blocks, spread_blocks
 from spokehouse.sources.tables import read_table
+from spokehouse.sources.unzip import JUNK_MEMBER, TRIP_MEMBERS
 
 
 def catalogue_members(archives: DataFrame) -> DataFrame:

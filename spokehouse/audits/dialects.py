@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from spokehouse.functions.literals import sql_string, sql_strings
 from spokehouse.operators.checkpoints import checkpointed
 from spokehouse.operators.harmonize import with_computed
-from spokehouse.sources.archives import members_ending_in, read_lines, spread_blocks
+from spokehouse.sources.archives import read_lines, spread_blocks
 from spokehouse.sources.tables import read_table
+from spokehouse.sources.unzip import members_ending_in
 
 # Candidate separators, in the order that breaks ties.
 SEPARATORS = ",;\t|"

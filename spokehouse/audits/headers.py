@@ -12,8 +12,9 @@ from spokehouse.operators.harmonize import bind_fields, parse_headers, with_comp
 from spokehouse.operators.joins import lookup_join
 from spokehouse.plans.archives import choose_trip_archives, name_trip_archives
 from spokehouse.schemas import SOURCE_MONTH, TRIP_FIELDS
-from spokehouse.sources.archives import TRIP_MEMBERS, read_headers
+from spokehouse.sources.archives import read_headers
 from spokehouse.sources.tables import read_table
+from spokehouse.sources.unzip import TRIP_MEMBERS
 
 
 def list_columns(files: DataFrame) -> DataFrame:

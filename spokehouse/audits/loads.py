@@ -35,7 +35,7 @@ def report_loads(log: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def audit_retries(log: DataFrame) -> DataFrame:
-    """Group the attempts on each file into runs, separated by more than 30 minutes, and judge each run.
+    """Group the attempts on each file into runs, separated by more than 30 minutes, and tell how each run ended.
 
     Attempts within one half hour of the clock always share a run. They are summed up first, so the window sees
     at most 48 rows per file and day, however often a file was tried.

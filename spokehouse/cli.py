@@ -28,13 +28,16 @@ from spokehouse.sources.landing import read_landing, read_unpacked, stream_landi
 from spokehouse.sources.tables import read_table, stream_table
 from spokehouse.streaming.archives import follow_feed_archives, follow_trip_archives
 
+# The exit status of a load that finished without some deliveries. Python exits with 1 on a crash, 2 on wrong usage.
+DELIVERIES_SKIPPED = 3
+
 _LOADABLE_TABLES = {spec.name: spec for spec in (TRIPS, STOPS, ROUTES)}
 _PUBLISHER_COLUMNS = {"trip_archives": "source_id", "feed_archives": "feed_id"}
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if ``--fail-on-problems`` is given and a delivery was skipped."""
-    options = _parser().parse_args(argv)
+    """Run one command and return the exit status."""
+    options = _parse(argv)
     if options.command == "list":
         _list_queries()
         return 0
@@ -50,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     problems = warehouse.table(LOAD_PROBLEMS)
     known_problems = problems.read().count() if options.fail_on_problems else None
     options.load(options, warehouse)
-    return int(options.fail_on_problems and problems.read().count() > known_problems)
+    return DELIVERIES_SKIPPED if options.fail_on_problems and problems.read().count() > known_problems else 0
 
 
 def _list_queries() -> None:
@@ -70,15 +73,14 @@ def _run_query(options: Namespace, spark: SparkSession) -> None:
 
 def _load_weekly(options: Namespace, warehouse: Warehouse) -> None:
     trips, snapshots = (_archives(options, warehouse.spark, table) for table in ("trip_archives", "feed_archives"))
-    settings = _run_settings(options)
-    counts = run_weekly(trips, snapshots, warehouse, settings, replace=options.replace)
+    counts = run_weekly(trips, snapshots, warehouse, options.settings, replace=options.replace)
     for table, partition, rows in sorted(counts.collect()):
         print(f"{warehouse.dataset}.{table} {partition} rows={rows}")
 
 
 def _load_trips(options: Namespace, warehouse: Warehouse) -> None:
     archives = _archives(options, warehouse.spark, "trip_archives", as_stream=options.mode == "follow")
-    settings = _run_settings(options)
+    settings = options.settings
     match options.mode:
         case "append":
             trip_months.append_months(archives, warehouse, settings.months)
@@ -127,8 +129,15 @@ def _archives(options: Namespace, spark: SparkSession, table: str, as_stream: bo
     return (stream_table if as_stream else read_table)(spark, options.data, table)
 
 
-def _run_settings(options: Namespace) -> RunSettings:
-    return RunSettings(options.run_date, options.start_month, options.max_months)
+def _parse(argv: list[str] | None) -> Namespace:
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if "run_date" in options:
+        try:
+            options.settings = RunSettings(options.run_date, options.start_month, options.max_months)
+        except ValueError as error:
+            parser.error(str(error))
+    return options
 
 
 def _location(text: str) -> str:
@@ -142,7 +151,7 @@ def _parser() -> ArgumentParser:
     target = ArgumentParser(add_help=False)
     target.add_argument("--output", type=_location, required=True, help="where staged files and tables are kept")
     target.add_argument("--dataset", default=DEFAULT_DATASET, help="NAME or CATALOG.NAME (default: %(default)s)")
-    target.add_argument("--fail-on-problems", action="store_true", help="exit with 1 if a delivery was skipped")
+    target.add_argument("--fail-on-problems", action="store_true", help="exit with 3 if a delivery was skipped")
 
     source = ArgumentParser(add_help=False)
     either = source.add_mutually_exclusive_group(required=True)

@@ -16,7 +16,8 @@ from spokehouse.plans.archives import choose_feed_archives, with_content
 from spokehouse.schemas import FEED_SNAPSHOT, Field, TableSpec
 from spokehouse.sinks.staging import Staged, report_problems, stage
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.archives import explode_records, read_blocks, read_headers, spread_blocks, top_level_members
+from spokehouse.sources.archives import explode_records, read_blocks, read_headers, spread_blocks
+from spokehouse.sources.unzip import top_level_members
 
 
 @dataclass(frozen=True)

@@ -38,8 +38,9 @@ from spokehouse.plans.routing import FALLBACK_TABLE
 from spokehouse.schemas import FEED_SNAPSHOT, ROUTES, STOPS, TableSpec
 from spokehouse.sinks.staging import LoadResult, load_rows
 from spokehouse.sinks.warehouse import Table, Warehouse
-from spokehouse.sources.archives import explode_records, list_members, read_blocks, spread_blocks, top_level_members
+from spokehouse.sources.archives import explode_records, list_members, read_blocks, spread_blocks
 from spokehouse.sources.tables import read_table
+from spokehouse.sources.unzip import no_members, top_level_members
 
 EXTRA_MEMBERS = TableSpec(
     FALLBACK_TABLE,
@@ -108,7 +109,7 @@ def latest_intact_archives(archives: DataFrame) -> DataFrame:
     listing = name_feed_archives(archives).where("gtfs_snapshot_date IS NOT NULL").select("feed_id", *FEED_PREFERENCE)
 
     def inspect(candidates: DataFrame) -> DataFrame:
-        return list_members(with_content(archives, candidates), lambda names: []).select(*listing.columns, "intact")
+        return list_members(with_content(archives, candidates), no_members).select(*listing.columns, "intact")
 
     newest = measure(inspect(best_archives(listing, ["feed_id"], FEED_PREFERENCE)), broken="count_if(NOT intact)")
     chosen = newest.rows.where("intact").select("archive_id", *FEED_SNAPSHOT)

@@ -13,8 +13,9 @@ from spokehouse.plans.archives import archives_of_months, choose_trip_archives,
 from spokehouse.schemas import SOURCE_MONTH, TRIP_FIELDS, TRIPS, TableSpec
 from spokehouse.sinks.staging import LoadResult, Staged, load_rows, report_problems, stage
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.archives import TRIP_MEMBERS, explode_records, read_blocks, spread_blocks
+from spokehouse.sources.archives import explode_records, read_blocks, spread_blocks
 from spokehouse.sources.tables import read_table
+from spokehouse.sources.unzip import TRIP_MEMBERS
 
 RAW_TRIPS = TableSpec(
     "trips_raw",

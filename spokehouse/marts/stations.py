@@ -21,7 +21,8 @@ DOCKLESS_RADIUS_M = 150
 def describe_stations(trips: DataFrame) -> DataFrame:
     """One row per station id with its traffic and the ``months`` in which it was used.
 
-    Name and position are each the most frequent one in the latest month that has any.
+    Name and position are each the most frequent one in the latest month that has any. Every step is an
+    aggregation that combines before its shuffle, so the busiest station costs no more than its distinct values.
     """
     sightings = (
         trips.select("yyyymm", trip_sides())

@@ -2,7 +2,7 @@
 
 Both are linear in features of a few binned traits of a trip. Trips with equal traits are counted before
 training, so every trip contributes, yet the optimiser iterates over a table whose size the bins bound. The models
-are trained on the months before a cut-off, stored in the warehouse, and judged on the months from the cut-off on.
+are trained on the months before a cut-off, stored in the warehouse, and scored on the months from the cut-off on.
 """
 
 from __future__ import annotations
@@ -176,7 +176,7 @@ def _area_under_roc(predictions: DataFrame) -> float:
 
 
 def member_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that the rider is a member, judged by how they ride, for trips outside the training set."""
+    """The probability that the rider is a member, going by how they ride, for trips outside the training set."""
     return fit_rider_model(read_current_trips(spark, data_dir), Warehouse.scratch(spark)).predictions
 
 

@@ -36,4 +36,5 @@ def current_trips(history: DataFrame) -> DataFrame:
 
 
 def read_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rows of the input table ``trip_history``."""
     return current_trips(read_table(spark, data_dir, "trip_history"))

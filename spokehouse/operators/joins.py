@@ -10,6 +10,10 @@ from spokehouse.settings import BROADCAST_BYTES, JOIN_ROWS_PER_TASK
 
 # Any key beyond the heaviest this many holds under a hundred-thousandth of the work and joins unsalted.
 _SALTED_KEYS = 100_000
+# More shards than a large cluster has cores would only multiply the copies of the lookup.
+_MOST_SHARDS = 10_000
+# Heavy keys stand out in this share of the rows. The estimate only decides on salts; every row is joined.
+_ESTIMATE_SHARE = 0.01
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, on: list[str], how: str = "inner") -> DataFrame:
@@ -28,22 +32,32 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, on: list[str], h
 
 
 def fits_broadcast(lookup: Measured) -> bool:
+    """Whether the measured size is within the session's limit."""
     return lookup.size_bytes <= BROADCAST_BYTES.value(lookup.rows.sparkSession)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(on)}) AS key_hash"
+def _heavy_keys(facts: DataFrame, lookup: DataFrame, key_hash: str) -> Measured:
+    """The hashes of the keys whose joined rows are too many for one task, with the number of ``shards`` each needs."""
     rows_per_task = JOIN_ROWS_PER_TASK.value(facts.sparkSession)
-    heavy = measure(
+    return measure(
         facts.selectExpr(key_hash, "true AS is_fact")
         .union(lookup.selectExpr(key_hash, "false"))
+        .sample(_ESTIMATE_SHARE, seed=0)
         .groupBy("key_hash")
-        .agg(F.count_if("is_fact").alias("facts"), F.expr("greatest(count_if(NOT is_fact), 1) AS matches"))
-        .selectExpr("key_hash", f"least(ceil(facts / {rows_per_task} * matches), facts) AS shards")
+        .agg(
+            F.expr(f"count_if(is_fact) / {_ESTIMATE_SHARE}d AS facts"),
+            F.expr(f"greatest((count_if(NOT is_fact) - 1) / {_ESTIMATE_SHARE}d, 1) AS matches"),
+        )
+        .selectExpr("key_hash", f"ceil(least(facts * matches / {rows_per_task}, facts, {_MOST_SHARDS})) AS shards")
         .where("shards > 1")
         .orderBy(F.desc("shards"), "key_hash")
         .limit(_SALTED_KEYS)
     )
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    key_hash = f"xxhash64({', '.join(on)}) AS key_hash"
+    heavy = _heavy_keys(facts, lookup, key_hash)
     if heavy.count == 0:
         return facts.join(lookup.hint("merge"), on, how)
 

@@ -32,7 +32,7 @@ class RunSettings:
         if not re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", self.start_month):
             raise ValueError(f"the start month must be YYYYMM, not {self.start_month!r}")
         if self.max_months is not None and self.max_months < 1:
-            raise ValueError("the month limit must be at least 1, or None for no limit")
+            raise ValueError("the month limit must be at least 1")
 
     @property
     def months(self) -> list[str]:

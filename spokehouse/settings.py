@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """A whole-number session setting and its default."""
+
     key: str
     default: int
 

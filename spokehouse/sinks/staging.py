@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from spokehouse.operators.branches import in_parallel
 from spokehouse.schemas import TableSpec
 from spokehouse.sinks.warehouse import Table, Warehouse
 from spokehouse.workspace import unique_id
@@ -33,7 +34,7 @@ _REPORTING = threading.Lock()
 
 @dataclass(frozen=True)
 class Staged:
-    """The two halves of a staged load."""
+    """The two halves of a staged load, read back from its folder."""
 
     folder: str
     accepted: DataFrame
@@ -78,8 +79,8 @@ def stage(
 
 def load_rows(rows: DataFrame, table: Table) -> LoadResult:
     """Append staged rows to the table and report them per partition."""
-    table.append(rows, clustered=True)
-    counts = rows.groupBy(F.concat_ws("/", *table.spec.partition_by)).count().collect()
+    per_partition = rows.groupBy(F.concat_ws("/", *table.spec.partition_by)).count()
+    _, counts = in_parallel(table.spark, lambda: table.append(rows, clustered=True), per_partition.collect)
     result = LoadResult(table.name, dict(sorted(counts)))
     logger.info("%s rows by partition: %s", result.table, result.rows_by_partition)
     return result
@@ -94,4 +95,4 @@ def report_problems(warehouse: Warehouse, problems: DataFrame) -> None:
         count = table.append(stamped.observe(observation, F.collect_set("problem").alias("kinds")), clustered=True)
     if count:
         kinds = ", ".join(sorted(observation.get["kinds"]))
-        logger.warning("%d deliveries were skipped (%s); see %s", count, kinds, table.name)
+        logger.warning("skipped deliveries: %d (%s); see %s", count, kinds, table.name)

@@ -20,13 +20,8 @@ Every reader takes a DataFrame with a ``file_bytes`` column, carries its other c
 from __future__ import annotations
 
 import io
-import lzma
-import re
-import struct
 import sys
-import zipfile
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import IO, NamedTuple
 
 import pyarrow as pa
@@ -36,10 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-# The only module whose code runs on executors travels with the task, so they need no installed package.
+from spokehouse.sources import unzip
+from spokehouse.sources.unzip import Blocks, MemberChoice, all_members, line_blocks, open_intact, record_blocks
+
+# The only two modules whose code runs on executors travel with the task, so executors need not install the package.
+cloudpickle.register_pickle_by_value(unzip)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 1 << 20
 # A task hands its blocks on whenever it holds this much, so its memory does not depend on a member's size.
 _BATCH_BYTES = 8 << 20
 # The most text of one archive that is parsed by one task.
@@ -47,21 +45,6 @@ _STRIPE_BYTES = 16 << 20
 # The archives of one output partition are dealt into this many lanes, so a run of two months uses more than two cores.
 _LANES = 32
 
-# Resource forks that macOS adds to archives; they are named like the files that they describe.
-JUNK_MEMBER = r"(?:\A|/)(?:__MACOSX/|\._[^/]*$)"
-
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_ZIP_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
 _MEMBER_COLUMNS = pa.schema(
     {
         "intact": pa.bool_(),
@@ -76,16 +59,6 @@ _MEMBER_COLUMNS = pa.schema(
     }
 )
 
-# One record with its line end. It is a line without quotes, or else a run of plain text, quoted fields (open to
-# the end if they never close) and stray quotes.
-_RECORD = {
-    separator: re.compile(rb'(?!.*").++\n?|(?:[^"\n]++|(?<![^%b\n])"(?:[^"]++|"")*+"?|")++\n?' % separator)
-    for separator in (b",", b";")
-}
-
-MemberChoice = Callable[[list[str]], Iterable[int]]
-Blocks = Iterator[tuple[bytes | None, list[bytes]]]
-
 
 class _Row(NamedTuple):
     intact: bool
@@ -98,33 +71,6 @@ class _Row(NamedTuple):
     records: Sequence[bytes] = ()
 
 
-def all_members(names: list[str]) -> Iterable[int]:
-    return range(len(names))
-
-
-def members_ending_in(*suffixes: str) -> MemberChoice:
-    """Members in any folder with one of the suffixes in any case, junk left out."""
-
-    def choose(names: list[str]) -> Iterable[int]:
-        matching = (index for index, name in enumerate(names) if name.lower().endswith(suffixes))
-        return [index for index in matching if not re.search(JUNK_MEMBER, names[index])]
-
-    return choose
-
-
-def top_level_members(pattern: str) -> MemberChoice:
-    """Members outside any folder whose lower-cased name matches; of several with one such name, the last."""
-
-    def choose(names: list[str]) -> Iterable[int]:
-        last = {name.lower(): index for index, name in enumerate(names) if "/" not in name}
-        return [index for name, index in last.items() if re.fullmatch(pattern, name, re.DOTALL)]
-
-    return choose
-
-
-TRIP_MEMBERS = members_ending_in(".csv")
-
-
 def list_members(archives: DataFrame, choose: MemberChoice = all_members) -> DataFrame:
     """One row per chosen member, without content."""
     return _unpack(archives, lambda content: _archive_rows(content, choose, lambda stream: iter([(None, [])])))
@@ -146,7 +92,7 @@ def read_blocks(archives: DataFrame, choose: MemberChoice) -> DataFrame:
 
 def read_lines(archives: DataFrame, choose: MemberChoice) -> DataFrame:
     """Like :func:`read_blocks`, but cut at every line end: for members whose dialect is not known."""
-    return _unpack(archives, lambda content: _archive_rows(content, choose, _line_blocks))
+    return _unpack(archives, lambda content: _archive_rows(content, choose, line_blocks))
 
 
 def read_plain_blocks(files: DataFrame) -> DataFrame:
@@ -176,70 +122,8 @@ def explode_records(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def record_blocks(stream: IO[bytes], block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Cut a CSV stream into ``(header, records)`` blocks, leaving out line ends and empty lines."""
-    header, cut_any = None, False
-    pending = stream.read(len(_BYTE_ORDER_MARK)).removeprefix(_BYTE_ORDER_MARK)
-    while True:
-        # Reading at least as much as is pending keeps one very long record from being scanned over and over.
-        wanted = max(block_bytes, len(pending))
-        fresh = stream.read(wanted)
-        text, at_end = pending + fresh, len(fresh) < wanted
-        if header is None:
-            text = re.sub(rb"\A(?:\r?\n)+", b"", text)
-            first = _record_pattern(text.partition(b"\n")[0]).match(text)
-            if not at_end and (first is None or first.end() == len(text)):
-                pending = text
-                continue
-            if first is None:
-                yield None, []
-                return
-            header, text = _without_line_end(first[0]), text[first.end() :]
-        pieces = _record_pattern(header).findall(text)
-        pending = pieces.pop() if pieces and not at_end else b""
-        records = [record for record in map(_without_line_end, pieces) if record]
-        if records or not cut_any:
-            cut_any = True
-            yield header, records
-        if at_end:
-            return
-
-
-def _record_pattern(header: bytes) -> re.Pattern[bytes]:
-    return _RECORD[b";" if header.count(b";") > header.count(b",") else b","]
-
-
-def _without_line_end(line: bytes) -> bytes:
-    return line[:-2] if line.endswith(b"\r\n") else line.removesuffix(b"\n")
-
-
-def _line_blocks(stream: IO[bytes]) -> Blocks:
-    buffered = io.BufferedReader(stream)
-    first = buffered.readline().removeprefix(_BYTE_ORDER_MARK)
-    while first in (b"\n", b"\r\n"):
-        first = buffered.readline()
-    while True:
-        lines = [line for line in map(_without_line_end, buffered.readlines(BLOCK_BYTES)) if line]
-        yield _without_line_end(first) or None, lines
-        if not buffered.peek(1):
-            return
-
-
-def _open_intact(content: bytes) -> zipfile.ZipFile | None:
-    """The archive, if every member unpacks to its checksum. No record leaves a task before that is known."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for entry in archive.infolist():
-            with archive.open(entry) as stream:
-                while stream.read(BLOCK_BYTES):
-                    pass
-    except _ZIP_ERRORS:
-        return None
-    return archive
-
-
 def _archive_rows(content: bytes, choose: MemberChoice, cut: Callable[[IO[bytes]], Blocks]) -> Iterator[_Row]:
-    archive = _open_intact(content)
+    archive = open_intact(content)
     chosen = sorted(choose(archive.namelist())) if archive else []
     if not chosen:
         yield _Row(intact=archive is not None)

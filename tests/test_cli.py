@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spokehouse.catalogue import QUERIES
-from spokehouse.cli import main
+from spokehouse.cli import DELIVERIES_SKIPPED, main
 from spokehouse.workspace import unique_id
 from tests.support.deliveries import NOT_A_ZIP, feed_archive, listed, trip_archive
 
@@ -51,7 +51,7 @@ def test_the_weekly_command_loads_a_landing_folder_and_signals_problems(site, ca
 
     site.land(trip_archive(2, 7, "202412", "c"), fetch=2)
     site.land(trip_archive(3, 8, "202412", NOT_A_ZIP))
-    assert site.run(weekly) == 1
+    assert site.run(weekly) == DELIVERIES_SKIPPED
     assert site.rows("trips", "source_id", "ride_id") == ["7 c"]
     assert site.rows("stops", "feed_id", "gtfs_snapshot_date", "stop_id") == ["3 2025-01-06 s"]
 
@@ -113,6 +113,13 @@ def test_a_load_refuses_to_run_without_an_output_location(output, capsys):
     assert "--output" in capsys.readouterr().err.splitlines()[-1]
 
 
+def test_an_impossible_month_is_refused_before_anything_is_created(site, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        site.run("trips append --start-month 202213")
+    assert "must be YYYYMM" in capsys.readouterr().err
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_named_query_can_be_saved(spark, sample_dir, tmp_path):
     assert main(["query", "load_routing", "--data", sample_dir, "--save", str(tmp_path / "routed")]) == 0
     assert spark.read.parquet(str(tmp_path / "routed")).count() == QUERIES["load_routing"](spark, sample_dir).count()

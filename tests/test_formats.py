@@ -16,7 +16,8 @@ from spokehouse.functions.delimited import split_record
 from spokehouse.functions.literals import sql_strings
 from spokehouse.operators.harmonize import bind_fields, parse_headers
 from spokehouse.schemas import TRIP_COLUMNS, TRIP_FIELDS
-from spokehouse.sources.archives import TRIP_MEMBERS, explode_records, list_members, read_blocks, record_blocks
+from spokehouse.sources.archives import explode_records, list_members, read_blocks
+from spokehouse.sources.unzip import TRIP_MEMBERS, record_blocks
 from tests.support.plain_reader import read_csv
 from tests.support.tables import zipped
 
@@ -50,6 +51,13 @@ def test_records_end_where_the_plain_reader_ends_them_whatever_the_block_size(bo
     assert [read_csv(record, separator) for record in records] == [[cells] for cells in read_csv(body, separator)]
 
 
+@pytest.mark.parametrize("block_bytes", range(1, 30))
+def test_a_header_that_spans_lines_still_decides_the_separator(block_bytes):
+    blocks = list(record_blocks(io.BytesIO(b'"ride\nid";name\r\n1;"a\nb"\r\n2;c'), block_bytes))
+    assert {header for header, _ in blocks} == {b'"ride\nid";name'}
+    assert [record for _, block in blocks for record in block] == [b'1;"a\nb"', b"2;c"]
+
+
 def test_a_member_of_many_blocks_keeps_every_record_and_its_number(spark):
     member = "no,note\n" + "".join(f'{number},"{"x" * 300}\n{number}"\n' for number in range(1, 40_001))
     archives = spark.createDataFrame([(1, zipped(("big.csv", member)))], "archive_id bigint, file_bytes binary")

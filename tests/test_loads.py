@@ -67,7 +67,7 @@ def test_the_weekly_run_stages_loads_and_reports_what_it_skipped(spark, warehous
         "trips 2 202411 broken",
         "trips 2 202412 no_csv",
     ]
-    assert "3 deliveries were skipped" in caplog.text
+    assert "skipped deliveries: 3 (broken, missing, no_csv)" in caplog.text
 
     assert "trips 202411 4" in listed(run_weekly(*landed, warehouse, RunSettings(RUN_DATE)), "*")
     assert listed(run_weekly(*landed, warehouse, RunSettings(RUN_DATE), replace=True), "*") == counts

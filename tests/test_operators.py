@@ -22,7 +22,7 @@ from tests.support.geometry import metres_between
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(cramped_spark, how):
-    facts = cramped_spark.range(600).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 50, 7)) AS key")
+    facts = cramped_spark.range(6000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 50, 7)) AS key")
     lookup = cramped_spark.range(60).selectExpr("nullif(id % 40, 5) AS key", "id AS value")
     assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
