@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.ingest.trip_archives import archive_trips, classify_archives
-from spokehouse.operators.checkpoints import checkpointed, measure
+from spokehouse.operators.checkpoints import checkpointed
 from spokehouse.operators.harmonize import parse_headers, split_records
 from spokehouse.operators.history import current_trips
 from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.ordering import with_previous
 from spokehouse.plans.archives import choose_trip_archives, name_trip_archives, with_content
 from spokehouse.schemas import SOURCE_MONTH, TRIP_COLUMNS, TRIPS
 from spokehouse.sources.archives import explode_records, list_members, read_blocks, spread_blocks
@@ -88,25 +89,17 @@ def diff_reissues(archives: DataFrame) -> DataFrame:
     """Compare the clean trips of each readable archive with those of its month's previous one, as multisets.
 
     Only months that were issued more than once are opened, and an archive in the middle of a series is parsed
-    once for both of its comparisons. The window that pairs them sees their listing, never their trips.
+    once for both of its comparisons.
     """
-    listing = name_trip_archives(archives).where("yyyymm IS NOT NULL").select("archive_id", *SOURCE_MONTH, "landed_at")
-    reissued = listing.groupBy(*SOURCE_MONTH).count().where("count > 1").drop("count")
-    members = list_members(with_content(archives, lookup_join(listing, reissued, SOURCE_MONTH, "semi")), TRIP_MEMBERS)
-    readable = members.where("member_no IS NOT NULL").select(*listing.columns).distinct()
-    in_order = Window.partitionBy(*SOURCE_MONTH).orderBy("landed_at", "archive_id")
-    issues = measure(
-        readable.withColumns(
-            {"previous_archive_id": F.lag("archive_id").over(in_order), "next_id": F.lead("archive_id").over(in_order)}
-        ).where("coalesce(previous_archive_id, next_id) IS NOT NULL")
+    pairs = checkpointed(_consecutive_issues(archives))
+    sides = pairs.selectExpr(
+        "archive_id AS compared_id", "stack(2, archive_id, true, previous_archive_id, false) AS (archive_id, is_later)"
     )
-
-    roles = "stack(2, nvl2(previous_archive_id, archive_id, NULL), true, next_id, false) AS (compared_id, is_later)"
+    issues = sides.groupBy("archive_id").agg(F.collect_list(F.struct("compared_id", "is_later")).alias("sides"))
     versions = (
         classify_archives(with_content(archives, issues))
         .where("outcome = 'loaded'")
-        .selectExpr(*TRIP_COLUMNS, roles)
-        .where("compared_id IS NOT NULL")
+        .selectExpr(*TRIP_COLUMNS, "inline(sides)")
         .groupBy("compared_id", *TRIP_COLUMNS)
         .agg(F.count_if("is_later").alias("later"), F.expr("count_if(NOT is_later) AS earlier"))
     )
@@ -122,10 +115,19 @@ def diff_reissues(archives: DataFrame) -> DataFrame:
         F.sum("removed").alias("rows_removed"),
         F.expr("count_if(ride_id IS NOT NULL AND added > 0 AND removed > 0) AS rides_changed"),
     )
-    pairs = issues.rows.select("archive_id", "previous_archive_id", *SOURCE_MONTH).dropna()
     return pairs.join(changes, "archive_id", "left").fillna(0, changes.columns[1:])
 
 
+def _consecutive_issues(archives: DataFrame) -> DataFrame:
+    """Each readable archive that follows another of its source and month, with that ``previous_archive_id``."""
+    listing = name_trip_archives(archives).where("yyyymm IS NOT NULL").select("archive_id", *SOURCE_MONTH, "landed_at")
+    reissued = listing.groupBy(*SOURCE_MONTH).count().where("count > 1").drop("count")
+    members = list_members(with_content(archives, lookup_join(listing, reissued, SOURCE_MONTH, "semi")), TRIP_MEMBERS)
+    readable = members.where("member_no IS NOT NULL").select(*listing.columns).distinct()
+    followers = with_previous(readable, SOURCE_MONTH, ["landed_at", "archive_id"]).where("previous IS NOT NULL")
+    return followers.selectExpr("archive_id", "previous.archive_id AS previous_archive_id", *SOURCE_MONTH)
+
+
 def reconcile(archives: DataFrame, history: DataFrame) -> DataFrame:
     """Per source and month, how the chosen archive's clean trips match the table's current rows, as multisets."""
     in_archives = archive_trips(archives).withColumn("in_table", F.lit(False))

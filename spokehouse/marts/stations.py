@@ -11,7 +11,7 @@ from spokehouse.operators.checkpoints import checkpointed
 from spokehouse.operators.graphs import connected_components
 from spokehouse.operators.history import read_current_trips
 from spokehouse.operators.joins import lookup_join
-from spokehouse.operators.proximity import pairs_within
+from spokehouse.operators.proximity import MAY_HOLD_NEAREST, Search
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table
 
@@ -100,10 +100,10 @@ def fill_dockless(trips: DataFrame, radius_m: float = DOCKLESS_RADIUS_M) -> Data
         .agg(F.expr("map_from_entries(collect_list(struct(month, station_id))) AS station_by_month"))
     )
     spot = ["yyyymm", "lat", "lng"]
+    search = Search(radius_m, open_if=MAY_HOLD_NEAREST, eligible="map_contains_key(station_by_month, yyyymm)")
     nearest = (
-        pairs_within(dockless.select(*spot).distinct(), docks, radius_m)
+        search.pairs(dockless.select(*spot).distinct(), docks)
         .selectExpr("*", "station_by_month[yyyymm] AS station_id")
-        .where("station_id IS NOT NULL")
         .groupBy(*spot)
         .agg(F.min(F.struct("distance_m", "station_id")).alias("nearest"))
         .select(*spot, "nearest.station_id", "nearest.distance_m")

@@ -26,3 +26,6 @@ JOIN_ROWS_PER_TASK = Limit("spark.spokehouse.join.rowsPerTask", 2_000_000)
 
 # The most values of one group that are sorted in one place to read off a median.
 MEDIAN_SORT_ROWS = Limit("spark.spokehouse.median.sortRows", 200_000)
+
+# The most positions in one tile that a distance search measures one by one.
+CROWD_POSITIONS = Limit("spark.spokehouse.search.crowdPositions", 64)

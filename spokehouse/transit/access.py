@@ -11,36 +11,37 @@ from spokehouse.marts.stations import describe_stations
 from spokehouse.operators.checkpoints import checkpointed, measure
 from spokehouse.operators.history import read_current_trips
 from spokehouse.operators.joins import lookup_join
-from spokehouse.operators.proximity import labels_within, pairs_within
+from spokehouse.operators.proximity import MAY_HOLD_NEAREST, NONE_FOUND_YET, Search, straddles_sql
 from spokehouse.sources.tables import read_table
 from spokehouse.transit.network import read_timetable, served_stops
-from spokehouse.transit.snapshots import latest_snapshots, present_stops, with_calendar
+from spokehouse.transit.snapshots import latest_snapshots, located_stops, present_stops, with_calendar
 
 LINK_RADIUS_M = 150
 WALK_RADIUS_M = 400
 SEARCH_RADIUS_M = 1000
 
+_PROBE = ["lat", "lng"]
 _TARGET = ["target_lat", "target_lng"]
-_AS_TARGET = ["lat AS target_lat", "lng AS target_lng"]
 
 
 def link_stations_to_stops(stations: DataFrame, stops: DataFrame) -> DataFrame:
     """Each station that has a position, its nearest stop within 1 km, and the number of stops within 400 m."""
-    placed = checkpointed(stations.where("lat IS NOT NULL").selectExpr("station_id", *_AS_TARGET))
+    placed = checkpointed(stations.where("lat IS NOT NULL").select("station_id", *_PROBE))
     kerbs = (
-        stops.where(F.expr("coalesce(location_type, 0) = 0") & is_usable("stop_lat", "stop_lon"))
-        .groupBy(F.col("stop_lat").alias("lat"), F.col("stop_lon").alias("lng"))
+        located_stops(stops.where("coalesce(location_type, 0) = 0"))
+        .groupBy(*_TARGET)
         .agg(F.min(F.struct("feed_id", "stop_id", "stop_name")).alias("stop"), F.count("*").alias("stops"))
     )
+    search = Search(SEARCH_RADIUS_M, open_if=f"{MAY_HOLD_NEAREST} OR {straddles_sql(WALK_RADIUS_M)}", summed=("stops",))
     surroundings = (
-        pairs_within(kerbs, placed.select(*_TARGET).distinct(), SEARCH_RADIUS_M)
-        .groupBy(*_TARGET)
+        search.pairs(placed.select(*_PROBE).distinct(), kerbs)
+        .groupBy(*_PROBE)
         .agg(
             F.min(F.struct("distance_m", "stop")).alias("nearest"),
             F.expr(f"sum(IF(distance_m <= {WALK_RADIUS_M}, stops, 0)) AS walkable"),
         )
     )
-    return lookup_join(placed, surroundings, _TARGET, "left").selectExpr(
+    return lookup_join(placed, surroundings, _PROBE, "left").selectExpr(
         "station_id", "nearest.stop.*", "nearest.distance_m", "coalesce(walkable, 0) AS stops_within_400m"
     )
 
@@ -52,14 +53,14 @@ def count_linked_trips(trips: DataFrame, stop_history: DataFrame, radius_m: floa
     look those periods up. Periods run from one snapshot date to another, so the calendar bounds their number.
     """
     started = trips.where("start_time IS NOT NULL")
-    positions = started.select(trip_sides()).where(is_usable("lat", "lng")).select("lat", "lng").distinct()
-    nearby = labels_within(positions, _periods_in_force(stop_history), radius_m)
-    served = measure(nearby.groupBy("lat", "lng").agg(F.collect_list("label").alias("periods")))
+    positions = started.select(trip_sides()).where(is_usable("lat", "lng")).select(*_PROBE).distinct()
+    nearby = Search(radius_m, open_if=NONE_FOUND_YET, per=("period",)).pairs(positions, _periods_in_force(stop_history))
+    served = measure(nearby.groupBy(*_PROBE).agg(F.collect_set("period").alias("periods")))
     flagged = started.selectExpr("yyyymm", "date(start_time) AS day", "start_lat", "start_lng", "end_lat", "end_lng")
     is_served = "exists(periods, period -> period.since <= day AND (period.until IS NULL OR day < period.until))"
     for side in ("start", "end"):
         placed = flagged.withColumnsRenamed({f"{side}_lat": "lat", f"{side}_lng": "lng"})
-        looked_up = lookup_join(placed, served, ["lat", "lng"], "left")
+        looked_up = lookup_join(placed, served, _PROBE, "left")
         flagged = looked_up.selectExpr("*", f"{is_served} AS {side}_is_near").drop("lat", "lng", "periods")
     return flagged.groupBy("yyyymm").agg(
         F.count("*").alias("trips"),
@@ -70,43 +71,43 @@ def count_linked_trips(trips: DataFrame, stop_history: DataFrame, radius_m: floa
 
 
 def _periods_in_force(stop_history: DataFrame) -> DataFrame:
-    """Each stop position, labelled with every unbroken period (``since``, ``until``) in which a feed listed it."""
+    """Each stop position with every unbroken ``period`` (``since``, ``until``) in which a feed listed it."""
     # A period opens on a date that follows none of the position's other dates, and closes on a next date it lacks.
     return (
-        with_calendar(stop_history)
-        .where(F.expr("coalesce(location_type, 0) IN (0, 1)") & is_usable("stop_lat", "stop_lon"))
-        .groupBy("feed_id", F.col("stop_lat").alias("target_lat"), F.col("stop_lon").alias("target_lng"))
+        located_stops(with_calendar(stop_history).where("coalesce(location_type, 0) IN (0, 1)"))
+        .groupBy("feed_id", *_TARGET)
         .agg(F.collect_set("gtfs_snapshot_date").alias("dates"), F.collect_set("next_date").alias("next_dates"))
         .withColumn("since", F.expr("sort_array(array_except(dates, next_dates))"))
         .withColumn("until", F.expr("sort_array(array_except(next_dates, dates))"))
-        .selectExpr(*_TARGET, "explode(arrays_zip(since, until)) AS label")
+        .selectExpr(*_TARGET, "explode(arrays_zip(since, until)) AS period")
+        .distinct()
     )
 
 
 def measure_catchments(routes: DataFrame, served: DataFrame, stops: DataFrame, stations: DataFrame) -> DataFrame:
     """Per route: its located stops, the bike stations within 400 m of any of them, and their departures."""
-    route = ["feed_id", "route_id"]
-    located = stops.where(is_usable("stop_lat", "stop_lon")).selectExpr(
-        "feed_id", "stop_id", "stop_lat AS lat", "stop_lon AS lng"
-    )
+    route = ("feed_id", "route_id")
+    positions = located_stops(stops).select("feed_id", "stop_id", *_TARGET)
     route_stops = checkpointed(
-        lookup_join(served, located, ["feed_id", "stop_id"]).groupBy(*route, "lat", "lng").count()
+        lookup_join(served, positions, ["feed_id", "stop_id"])
+        .groupBy(*route, *_TARGET)
+        .agg(F.count("*").alias("stops"))
     )
-    docks = (
+    docks = checkpointed(
         stations.where("lat IS NOT NULL")
-        .groupBy(*map(F.expr, _AS_TARGET))
+        .groupBy(*_PROBE)
         .agg(F.count("*").alias("stations"), F.sum("departures").alias("departures"))
     )
-    reached = pairs_within(route_stops, docks, WALK_RADIUS_M).select(*route, *docks.columns).distinct()
+    walks = Search(WALK_RADIUS_M, open_if=NONE_FOUND_YET, per=route).pairs(docks, route_stops.drop("stops"))
+    reached = walks.select(*route, *docks.columns).distinct()
+    figures = ["stops", "stations", "departures"]
     totals = (
         reached.unionByName(route_stops, allowMissingColumns=True)
         .groupBy(*route)
-        .agg(
-            F.sum("count").alias("stops"), F.sum("stations").alias("stations"), F.sum("departures").alias("departures")
-        )
+        .agg(*(F.sum(figure).alias(figure) for figure in figures))
     )
     listed = routes.where("route_id IS NOT NULL").select(*route).distinct()
-    return listed.join(totals, route, "left").fillna(0, ["stops", "stations", "departures"])
+    return listed.join(totals, list(route), "left").fillna(0, figures)
 
 
 def station_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:

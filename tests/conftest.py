@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spokehouse.session import start_session
-from spokehouse.settings import BROADCAST_BYTES, JOIN_ROWS_PER_TASK, MEDIAN_SORT_ROWS
+from spokehouse.settings import BROADCAST_BYTES, CROWD_POSITIONS, JOIN_ROWS_PER_TASK, MEDIAN_SORT_ROWS
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import INPUT_SCHEMAS
 from spokehouse.workspace import unique_id
@@ -41,6 +41,7 @@ def cramped_spark(spark) -> SparkSession:
     session.conf.set(BROADCAST_BYTES.key, 0)
     session.conf.set(JOIN_ROWS_PER_TASK.key, 20)
     session.conf.set(MEDIAN_SORT_ROWS.key, 3)
+    session.conf.set(CROWD_POSITIONS.key, 1)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 

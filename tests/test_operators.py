@@ -7,6 +7,7 @@ import statistics
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.branches import in_parallel
@@ -14,10 +15,9 @@ from spokehouse.operators.checkpoints import measure, stored
 from spokehouse.operators.graphs import connected_components, follow_parents, hops_from, page_rank
 from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.medians import aggregate_with_median
-from spokehouse.operators.proximity import labels_within, pairs_within
+from spokehouse.operators.ordering import with_previous
 from spokehouse.workspace import shared_folder
 from tests.support.compare import assert_same_rows
-from tests.support.geometry import metres_between
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -117,31 +117,10 @@ def test_hops_take_the_shorter_way_around_a_ring_of_lines(spark):
     assert sorted(hops) == [(node, min(node, 9 - node)) for node in range(9)]
 
 
-def scattered(draw, count, centre, spread):
-    """Positions around the centre, by a spread in latitude and one in longitude."""
-    offsets = [[draw.uniform(-degrees, degrees) for degrees in spread] for _ in range(count)]
-    return [(max(-90.0, min(90.0, centre[0] + north)), (centre[1] + east + 180) % 360 - 180) for north, east in offsets]
-
-
-def test_pairs_are_found_at_the_poles_and_across_the_antimeridian(spark):
-    draw = random.Random(7)
-    areas = {(0, 0): (0.02, 0.02), (-70, 180): (0.02, 0.06), (89.99, 0): (0.02, 180), (-89.95, 179): (0.02, 30)}
-    probes, targets = ([place for area in areas.items() for place in scattered(draw, 80, *area)] for _ in range(2))
-    found = pairs_within(
-        spark.createDataFrame(probes, ["lat", "lng"]), spark.createDataFrame(targets, ["target_lat", "target_lng"]), 900
-    )
-    expected = [probe + target for probe in probes for target in targets if metres_between(probe, target) <= 900]
-    assert sorted(found.select("lat", "lng", "target_lat", "target_lng").collect()) == sorted(expected)
-
-
-def test_labels_are_exact_at_the_edge_of_a_crowd_of_targets(spark):
-    draw = random.Random(9)
-    probes = scattered(draw, 500, (42, -71), (0.002, 0.002))
-    targets = [(*place, draw.choice("ab")) for place in scattered(draw, 1500, (42, -71), (0.0003, 0.0003))]
-    found = labels_within(
-        spark.createDataFrame(probes, ["lat", "lng"]),
-        spark.createDataFrame(targets, ["target_lat", "target_lng", "label"]),
-        150,
-    )
-    expected = {(*probe, label) for probe in probes for *place, label in targets if metres_between(probe, place) <= 150}
-    assert sorted(found.collect()) == sorted(expected)
+def test_previous_rows_are_found_across_the_stretches_of_a_large_group(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(3000).selectExpr("IF(id % 2 = 0, 0, id % 100) AS month", "id * 7 % 5 AS hour", "id")
+    lagged = F.lag(F.struct("hour", "id")).over(Window.partitionBy("month").orderBy("hour", "id"))
+    found = with_previous(rows, ["month"], ["hour", "id"])
+    assert sorted(found.collect()) == sorted(rows.withColumn("previous", lagged).collect())
