@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.ingest.trip_archives import archive_trips, classify_archives
-from spokehouse.operators.checkpoints import checkpointed
+from spokehouse.operators.checkpoints import checkpointed, measure
 from spokehouse.operators.harmonize import parse_headers, split_records
 from spokehouse.operators.history import current_trips
 from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.multisets import TRIP_CHANGES, count_trip_changes
 from spokehouse.operators.ordering import with_previous
 from spokehouse.plans.archives import choose_trip_archives, name_trip_archives, with_content
 from spokehouse.schemas import SOURCE_MONTH, TRIP_COLUMNS, TRIPS
@@ -96,26 +97,10 @@ def diff_reissues(archives: DataFrame) -> DataFrame:
         "archive_id AS compared_id", "stack(2, archive_id, true, previous_archive_id, false) AS (archive_id, is_later)"
     )
     issues = sides.groupBy("archive_id").agg(F.collect_list(F.struct("compared_id", "is_later")).alias("sides"))
-    versions = (
-        classify_archives(with_content(archives, issues))
-        .where("outcome = 'loaded'")
-        .selectExpr(*TRIP_COLUMNS, "inline(sides)")
-        .groupBy("compared_id", *TRIP_COLUMNS)
-        .agg(F.count_if("is_later").alias("later"), F.expr("count_if(NOT is_later) AS earlier"))
-    )
-    # Trips that did not change need no grouping by ride, so they collapse before the second shuffle.
-    rides = versions.groupBy("compared_id", F.expr("IF(later = earlier, NULL, ride_id) AS ride_id")).agg(
-        F.expr("sum(least(later, earlier)) AS same"),
-        F.expr("sum(greatest(later - earlier, 0)) AS added"),
-        F.expr("sum(greatest(earlier - later, 0)) AS removed"),
-    )
-    changes = rides.groupBy(F.col("compared_id").alias("archive_id")).agg(
-        F.sum("same").alias("rows_same"),
-        F.sum("added").alias("rows_added"),
-        F.sum("removed").alias("rows_removed"),
-        F.expr("count_if(ride_id IS NOT NULL AND added > 0 AND removed > 0) AS rides_changed"),
-    )
-    return pairs.join(changes, "archive_id", "left").fillna(0, changes.columns[1:])
+    trips = classify_archives(with_content(archives, issues)).where("outcome = 'loaded'")
+    changes = count_trip_changes(trips.selectExpr(*TRIP_COLUMNS, "inline(sides)"), ["compared_id"])
+    changes = changes.withColumnRenamed("compared_id", "archive_id")
+    return pairs.join(changes, "archive_id", "left").fillna(0, TRIP_CHANGES)
 
 
 def _consecutive_issues(archives: DataFrame) -> DataFrame:
@@ -129,9 +114,15 @@ def _consecutive_issues(archives: DataFrame) -> DataFrame:
 
 
 def reconcile(archives: DataFrame, history: DataFrame) -> DataFrame:
-    """Per source and month, how the chosen archive's clean trips match the table's current rows, as multisets."""
+    """Per source and month, how the chosen archive's clean trips match the table's current rows, as multisets.
+
+    The table's rows of months without an archive are only counted, so their values are not shuffled.
+    """
+    current, chosen = current_trips(history), measure(choose_trip_archives(archives).select(*SOURCE_MONTH))
+    compared = lookup_join(current, chosen, SOURCE_MONTH, "semi").select(*TRIPS.columns)
+    counted = lookup_join(current.select(*SOURCE_MONTH), chosen, SOURCE_MONTH, "anti")
+    in_table = compared.unionByName(counted, allowMissingColumns=True).withColumn("in_table", F.lit(True))
     in_archives = archive_trips(archives).withColumn("in_table", F.lit(False))
-    in_table = current_trips(history).selectExpr(*TRIPS.columns, "true AS in_table")
     months = (
         in_archives.union(in_table)
         .groupBy(*TRIPS.columns)

@@ -1,4 +1,4 @@
-"""Audits of the load log."""
+"""Audits of past loads: what the log says, and what they left in the trip table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.checkpoints import checkpointed
 from spokehouse.operators.history import mark_current
+from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.multisets import count_trip_changes
+from spokehouse.operators.ordering import with_previous
 from spokehouse.schemas import SOURCE_MONTH
 from spokehouse.sources.tables import read_table
 
@@ -34,6 +37,20 @@ def report_loads(log: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def compare_loads(history: DataFrame) -> DataFrame:
+    """What each repeated load of a source's month changed against the load before it.
+
+    A load that added and removed nothing was a mere repeat; removed rows are trips that the source corrected or
+    withdrew. Loads that tie on ``loaded_at`` count as one. Months that were loaded once are not shuffled.
+    """
+    load = [*SOURCE_MONTH, "loaded_at"]
+    repeats = with_previous(history.select(*load).distinct(), SOURCE_MONTH, ["loaded_at"]).where("previous IS NOT NULL")
+    sides = repeats.selectExpr(*SOURCE_MONTH, "loaded_at AS later_at", "previous.loaded_at AS previous_loaded_at")
+    sides = sides.selectExpr("*", "stack(2, later_at, true, previous_loaded_at, false) AS (loaded_at, is_later)")
+    changes = count_trip_changes(lookup_join(history, sides, load), [*SOURCE_MONTH, "later_at", "previous_loaded_at"])
+    return changes.withColumnRenamed("later_at", "loaded_at")
+
+
 def audit_retries(log: DataFrame) -> DataFrame:
     """Group the attempts on each file into runs, separated by more than 30 minutes, and tell how each run ended.
 
@@ -77,6 +94,11 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_loads(read_table(spark, data_dir, "load_log"), read_table(spark, data_dir, "trip_history"))
 
 
+def load_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that each repeated load of a month added, withdrew or corrected, and the loads that changed nothing."""
+    return compare_loads(read_table(spark, data_dir, "trip_history"))
+
+
 def load_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of load attempts, and the files whose retries ran out and that still need a restart."""
     return audit_retries(read_table(spark, data_dir, "load_log"))

@@ -18,6 +18,7 @@ from spokehouse.marts import flows, maintenance, ridership, sketches, stations
 from spokehouse.models import aliases, clusters, forecast, trip_models
 from spokehouse.plans import archives as archive_plans
 from spokehouse.plans import months, routing
+from spokehouse.plans import snapshots as snapshot_plans
 from spokehouse.streaming import archives as archive_streams
 from spokehouse.streaming import rows as row_streams
 from spokehouse.transit import access, journeys, network, snapshots
@@ -28,6 +29,7 @@ QUERIES_BY_TOPIC: dict[str, list[Query]] = {
     "Planning": [
         months.month_plan,
         archive_plans.month_backlog,
+        snapshot_plans.feed_backlog,
         archive_plans.archive_resolution,
         routing.load_routing,
     ],
@@ -83,6 +85,7 @@ QUERIES_BY_TOPIC: dict[str, list[Query]] = {
         archive_audits.archive_reissue_diff,
         archive_audits.archive_table_reconcile,
         loads.load_report,
+        loads.load_revisions,
         loads.load_retry_audit,
         quality.trips_quality_report,
         quality.monthly_volume_check,
@@ -102,6 +105,7 @@ QUERIES_BY_TOPIC: dict[str, list[Query]] = {
         stations.station_identity_groups,
         stations.dockless_station_fill,
         flows.station_daily_flows,
+        flows.station_capacity_need,
         flows.station_top_destinations,
         flows.station_flow_rank,
     ],

@@ -27,7 +27,8 @@ def exact_duration_s() -> Column:
 
 
 def duration_s() -> Column:
-    return exact_duration_s().cast("double")
+    """The duration in seconds, fractions included."""
+    return F.expr("((end_time - start_time) div INTERVAL 1 MICROSECOND) / 1e6")
 
 
 def is_timed() -> Column:
@@ -54,11 +55,10 @@ def second_of_day(time: str) -> Column:
     return F.expr(f"double(CAST({time} - CAST(date({time}) AS timestamp_ntz) AS decimal(11, 6)))")
 
 
-def trip_sides() -> Column:
-    """A generator of two rows per trip: ``side``, ``station_id``, ``station_name``, ``lat``, ``lng``, ``time``."""
-    sides = (
-        f"""named_struct('side', '{side}', 'station_id', {side}_station_id, 'station_name', {side}_station_name,
-                         'lat', {side}_lat, 'lng', {side}_lng, 'time', {side}_time)"""
-        for side in ("start", "end")
-    )
-    return F.expr(f"inline(array({', '.join(sides)}))")
+def trip_sides(*attributes: str) -> Column:
+    """A generator of two rows per trip: ``side`` and that side's attributes, such as ``station_id`` or ``lat``.
+
+    Spark does not prune the inputs of a generator, so every attribute named here is read from storage.
+    """
+    sides = (", ".join([f"'{side}'", *(f"{side}_{name}" for name in attributes)]) for side in ("start", "end"))
+    return F.expr(f"stack(2, {', '.join(sides)}) AS (side, {', '.join(attributes)})")

@@ -12,7 +12,7 @@ from spokehouse import schemas
 from spokehouse.functions.literals import sql_strings
 from spokehouse.operators.checkpoints import checkpointed
 from spokehouse.operators.harmonize import bind_fields, cast_fields, parse_headers, split_records
-from spokehouse.plans.archives import choose_feed_archives, with_content
+from spokehouse.plans.archives import Workload, choose_feed_archives, with_content
 from spokehouse.schemas import FEED_SNAPSHOT, Field, TableSpec
 from spokehouse.sinks.staging import Staged, report_problems, stage
 from spokehouse.sinks.warehouse import Warehouse
@@ -46,10 +46,11 @@ def names_pattern(members: tuple[FeedMember, ...]) -> str:
     return "|".join(re.escape(member.name) for member in members)
 
 
-def unpack_members(contents: DataFrame, members: tuple[FeedMember, ...]) -> DataFrame:
-    """The members' blocks with parsed headers, kept so that each archive is opened only once."""
+def unpack_members(archives: DataFrame, chosen: DataFrame, members: tuple[FeedMember, ...]) -> DataFrame:
+    """The members' blocks with parsed headers, kept so that each chosen archive is opened only once."""
+    contents = Workload(chosen, "gtfs_snapshot_date").contents(archives)
     blocks = read_blocks(contents, top_level_members(names_pattern(members)))
-    return checkpointed(parse_headers(spread_blocks(blocks, "gtfs_snapshot_date")))
+    return checkpointed(parse_headers(spread_blocks(blocks, together="lane")))
 
 
 def member_status(headers: DataFrame, members: tuple[FeedMember, ...]) -> DataFrame:
@@ -101,5 +102,3 @@ def stage_member(blocks: DataFrame, member: FeedMember, warehouse: Warehouse) ->
     records = cast_fields(split_records(explode_records(bind_fields(usable, member.fields))), member.fields)
     outcome = "CASE WHEN defect IS NOT NULL THEN 'malformed' WHEN has_invalid_value THEN 'invalid' ELSE 'loaded' END"
     return stage(records.selectExpr("*", f"{outcome} AS outcome"), member.table, warehouse, ["archive_id", "record_no"])
-
-

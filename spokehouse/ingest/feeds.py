@@ -64,7 +64,7 @@ def _load_members[Result](
 ) -> list[Result]:
     """Open the chosen archives once, then stage and ``load`` each member side by side."""
     dated = archives_of_date(archives, snapshot_date)
-    blocks = unpack_members(with_content(dated, choose_feed_archives(dated)), members)
+    blocks = unpack_members(dated, choose_feed_archives(dated), members)
 
     def load_member(member: FeedMember) -> Result:
         return load(stage_member(blocks, member, warehouse).accepted, warehouse.table(member.table))
@@ -98,7 +98,7 @@ def reload_snapshots(
         present = table.read().select(*FEED_SNAPSHOT).distinct().withColumn("action", F.lit("replaced"))
         loaded = rows.select(*FEED_SNAPSHOT).distinct()
         actions = checkpointed(loaded.join(present, FEED_SNAPSHOT, "left").fillna({"action": "added"}))
-        table.replace_slices(rows, actions.select(*FEED_SNAPSHOT))
+        table.replace_slices(rows, actions.select(*FEED_SNAPSHOT), clustered=True)
         return actions
 
     return _load_members(archives, warehouse, members, snapshot_date, replace)

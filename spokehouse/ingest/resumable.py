@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.ingest.trip_archives import chosen_contents, classify_archives
+from spokehouse.ingest.trip_archives import classify_archives, contents_in_lanes
 from spokehouse.operators.checkpoints import measure
-from spokehouse.plans.archives import archives_of_months, choose_trip_archives
+from spokehouse.plans.archives import choose_trip_archives
 from spokehouse.schemas import SOURCE_MONTH, TRIPS, TableSpec
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table
@@ -40,8 +40,8 @@ class ResumableIngest:
 
     def write(self, months: list[str]) -> int:
         """Make the table hold exactly the chosen archives' trips for these months; returns their number."""
-        contents = chosen_contents(archives_of_months(self._archives, months), self._chosen_in(months))
-        trips = classify_archives(contents, partition="yyyymm").where("outcome = 'loaded'")
+        contents = contents_in_lanes(self._archives, self._chosen_in(months))
+        trips = classify_archives(contents, together="lane").where("outcome = 'loaded'")
         return self._trips.replace_partitions(trips, [(month,) for month in months], clustered=True)
 
     def record(self, months: list[str]) -> None:

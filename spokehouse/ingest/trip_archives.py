@@ -9,7 +9,7 @@ from spokehouse.operators.branches import in_parallel
 from spokehouse.operators.checkpoints import measure
 from spokehouse.operators.harmonize import bind_fields, classify_trips, parse_headers, split_records, with_computed
 from spokehouse.operators.joins import lookup_join
-from spokehouse.plans.archives import archives_of_months, choose_trip_archives, with_content
+from spokehouse.plans.archives import Workload, archives_of_months, choose_trip_archives, with_content
 from spokehouse.schemas import SOURCE_MONTH, TRIP_FIELDS, TRIPS, TableSpec
 from spokehouse.sinks.staging import LoadResult, Staged, load_rows, report_problems, stage
 from spokehouse.sinks.warehouse import Warehouse
@@ -32,13 +32,13 @@ RAW_TRIPS = TableSpec(
 )
 
 
-def classify_archives(contents: DataFrame, partition: str | None = None) -> DataFrame:
+def classify_archives(contents: DataFrame, together: str = "archive_id") -> DataFrame:
     """Every record of the archives' trip members, with the trip fields and its ``outcome``.
 
     An archive that cannot be read gives a single row whose outcome is ``broken`` or ``no_csv``. The rows come
-    out clustered by ``partition``, ready for a partitioned write.
+    out clustered by the column ``together``.
     """
-    blocks = spread_blocks(read_blocks(contents, TRIP_MEMBERS), partition)
+    blocks = spread_blocks(read_blocks(contents, TRIP_MEMBERS), together)
     records = explode_records(bind_fields(parse_headers(blocks), TRIP_FIELDS), keep_empty=True)
     classified = classify_trips(records.where("record_no IS NOT NULL OR member_no IS NULL"))
     return classified.withColumn(
@@ -51,6 +51,12 @@ def chosen_contents(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     return with_content(archives, chosen.select("archive_id", *SOURCE_MONTH))
 
 
+def contents_in_lanes(archives: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Like :func:`chosen_contents`, with a ``lane`` for a write by month. Files of other months are not read."""
+    workload = Workload(chosen.select("archive_id", *SOURCE_MONTH), "yyyymm")
+    return workload.contents(archives_of_months(archives, sorted(workload.archives_by_partition)))
+
+
 def archive_trips(archives: DataFrame) -> DataFrame:
     """The clean trips of every month's chosen archive, without writing anything."""
     classified = classify_archives(chosen_contents(archives, choose_trip_archives(archives)))
@@ -59,7 +65,7 @@ def archive_trips(archives: DataFrame) -> DataFrame:
 
 def stage_archives(archives: DataFrame, chosen: DataFrame, warehouse: Warehouse) -> Staged:
     """Unpack the chosen archives once, into month folders of trips and of rejected records."""
-    classified = classify_archives(chosen_contents(archives, chosen), partition="yyyymm")
+    classified = classify_archives(contents_in_lanes(archives, chosen), together="lane")
     return stage(classified, TRIPS, warehouse, ["archive_id", "member_no", "record_no"])
 
 
@@ -123,8 +129,8 @@ def with_stored_rows(months: DataFrame, warehouse: Warehouse, name: str) -> Data
 
 def union_raw_records(archives: DataFrame) -> DataFrame:
     """The well-formed records of the chosen archives as text, with every source column, united by name."""
-    contents = chosen_contents(archives, choose_trip_archives(archives))
-    headers = parse_headers(spread_blocks(read_blocks(contents, TRIP_MEMBERS), "yyyymm"))
+    contents = contents_in_lanes(archives, choose_trip_archives(archives))
+    headers = parse_headers(spread_blocks(read_blocks(contents, TRIP_MEMBERS), together="lane"))
     headers = with_computed(headers, column_names=F.expr("sort_array(array_distinct(names))"))
     headers = with_computed(headers, positions=F.expr("transform(column_names, name -> array_position(names, name))"))
     records = split_records(explode_records(headers)).where("defect IS NULL")

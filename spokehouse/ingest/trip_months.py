@@ -59,7 +59,7 @@ def reload_months(archives: DataFrame, warehouse: Warehouse, months: list[str] |
     trips, problems = _stage_months(archives, warehouse, months)
     in_parallel(
         warehouse.spark,
-        lambda: table.replace_slices(trips, trips.select(*SOURCE_MONTH)),
+        lambda: table.replace_slices(trips, trips.select(*SOURCE_MONTH), clustered=True),
         lambda: report_months(warehouse, problems),
     )
 

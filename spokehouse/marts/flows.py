@@ -15,7 +15,7 @@ from spokehouse.sinks.warehouse import Warehouse
 def daily_flows(trips: DataFrame) -> DataFrame:
     """Departures, arrivals and the running imbalance per station and day. The window sees one row per day."""
     days = (
-        trips.select(trip_sides())
+        trips.select(trip_sides("station_id", "time"))
         .where("station_id IS NOT NULL AND time IS NOT NULL")
         .groupBy("station_id", F.to_date("time").alias("day"))
         .agg(F.expr("count_if(side = 'start') AS departures"), F.expr("count_if(side = 'end') AS arrivals"))
@@ -24,6 +24,32 @@ def daily_flows(trips: DataFrame) -> DataFrame:
     return days.withColumn("running_net", F.sum("net_flow").over(Window.partitionBy("station_id").orderBy("day")))
 
 
+def daily_capacity_need(trips: DataFrame) -> DataFrame:
+    """Per station and day, the bikes and free docks that it needed at midnight to serve the day without a van.
+
+    The stock is followed minute by minute, so the window sees at most 1,440 rows however busy the station is.
+    ``emptiest_at`` and ``fullest_at`` are the first minutes that end with all those bikes out or docks taken.
+    """
+    minutes = (
+        trips.select(trip_sides("station_id", "time"))
+        .where("station_id IS NOT NULL AND time IS NOT NULL")
+        .groupBy("station_id", F.to_date("time").alias("day"), F.expr("hour(time) * 60 + minute(time) AS minute"))
+        .agg(F.expr("sum(IF(side = 'end', 1, -1)) AS net_flow"))
+    )
+    days = (
+        minutes.withColumn("stock", F.sum("net_flow").over(Window.partitionBy("station_id", "day").orderBy("minute")))
+        .groupBy("station_id", "day")
+        .agg(
+            F.expr("greatest(-min(stock), 0) AS bikes_needed"),
+            F.expr("greatest(max(stock), 0) AS free_docks_needed"),
+            F.expr("min_by(minute, struct(stock, minute)) FILTER (WHERE stock < 0) AS emptiest_at"),
+            F.expr("min_by(minute, struct(-stock, minute)) FILTER (WHERE stock > 0) AS fullest_at"),
+        )
+    )
+    as_time = "CAST(day AS timestamp_ntz) + make_dt_interval(0, 0, {})"
+    return days.withColumns({minute: F.expr(as_time.format(minute)) for minute in ("emptiest_at", "fullest_at")})
+
+
 def top_destinations(trips: DataFrame, top: int = 3) -> DataFrame:
     """Each start station's most common destinations, with their share of its trips and their mean duration.
 
@@ -60,6 +86,11 @@ def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).publish("station_daily_flows", daily_flows(read_current_trips(spark, data_dir)))
 
 
+def station_capacity_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and free docks that each station needed to get through each day without rebalancing."""
+    return daily_capacity_need(read_current_trips(spark, data_dir))
+
+
 def station_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most common destinations of each bike station."""
     return top_destinations(read_current_trips(spark, data_dir))

@@ -18,54 +18,60 @@ from spokehouse.sources.tables import read_table
 DOCKLESS_RADIUS_M = 150
 
 
-def describe_stations(trips: DataFrame) -> DataFrame:
-    """One row per station id with its traffic and the ``months`` in which it was used.
+def locate_stations(trips: DataFrame) -> DataFrame:
+    """One row per station id with its position, its traffic and the ``months`` in which it was used.
 
-    Name and position are each the most frequent one in the latest month that has any. Every step is an
-    aggregation that combines before its shuffle, so the busiest station costs no more than its distinct values.
+    The position is the most frequent usable one in the latest month that has any. Both steps combine before their
+    shuffle, so the busiest station costs no more than its distinct positions.
     """
-    sightings = (
-        trips.select("yyyymm", trip_sides())
+    votes = (
+        trips.select("yyyymm", trip_sides("station_id", "lat", "lng"))
         .where("station_id IS NOT NULL")
-        .groupBy("station_id", "yyyymm", "station_name", "lat", "lng")
+        .groupBy("station_id", "yyyymm", "lat", "lng")
         .agg(F.count("*").alias("sightings"), F.expr("count_if(side = 'start') AS departures"))
-        .withColumn("position", F.when(is_usable("lat", "lng"), F.struct("lat", "lng")))
-    )
-    # Names and positions are voted on separately; the traffic is carried by the name's vote alone.
-    votes = (
-        sightings.selectExpr(
-            "station_id",
-            "yyyymm",
-            "sightings",
-            """stack(2, station_name, NULL, departures, sightings - departures, NULL, position, 0L, 0L)
-               AS (name, position, departures, arrivals)""",
-        )
-        .groupBy("station_id", "yyyymm", "name", "position")
-        .agg(*(F.sum(count).alias(count) for count in ("sightings", "departures", "arrivals")))
     )
-    traffic = [F.sum(count).alias(count) for count in ("departures", "arrivals")]
-    monthly = votes.groupBy("station_id", "yyyymm").agg(
-        F.expr("min_by(name, nvl2(name, struct(-sightings, name), NULL)) AS name"),
-        F.expr("min_by(position, nvl2(position, struct(-sightings, position), NULL)) AS position"),
-        *traffic,
+    standing = F.when(is_usable("lat", "lng"), F.expr("struct(yyyymm, sightings, -lat, -lng)"))
+    stations = votes.groupBy("station_id").agg(
+        F.max_by(F.struct("lat", "lng"), standing).alias("position"),
+        F.sum("departures").alias("departures"),
+        F.expr("sum(sightings - departures) AS arrivals"),
+        F.collect_set("yyyymm").alias("months"),
     )
-    stations = monthly.groupBy("station_id").agg(
-        F.expr("max_by(name, nvl2(name, yyyymm, NULL)) AS station_name"),
-        F.expr("max_by(position, nvl2(position, yyyymm, NULL)) AS position"),
-        *traffic,
-        F.min("yyyymm").alias("first_yyyymm"),
-        F.max("yyyymm").alias("last_yyyymm"),
-        F.collect_list("yyyymm").alias("months"),
+    return stations.select("station_id", "position.*", "departures", "arrivals", "months")
+
+
+def name_stations(trips: DataFrame) -> DataFrame:
+    """Each named station's most frequent name in the latest month that has any."""
+    votes = (
+        trips.select("yyyymm", trip_sides("station_id", "station_name"))
+        .where("station_id IS NOT NULL AND station_name IS NOT NULL")
+        .groupBy("station_id", "yyyymm", "station_name")
+        .count()
     )
-    return stations.select(
-        "station_id", "station_name", "position.*", "departures", "arrivals", "first_yyyymm", "last_yyyymm", "months"
+    best_first = Window.partitionBy("station_id").orderBy(F.desc("yyyymm"), F.desc("count"), "station_name")
+    ranked = votes.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where("rank = 1").select("station_id", "station_name")
+
+
+def describe_stations(trips: DataFrame) -> DataFrame:
+    """One row per station id with its name, position and traffic, and the first and last month of its use."""
+    stations = locate_stations(trips).join(name_stations(trips), "station_id", "left")
+    return stations.selectExpr(
+        "station_id",
+        "station_name",
+        "lat",
+        "lng",
+        "departures",
+        "arrivals",
+        "array_min(months) AS first_yyyymm",
+        "array_max(months) AS last_yyyymm",
     )
 
 
 def trace_names(trips: DataFrame) -> DataFrame:
     """The runs of months in which a station was most often called by one name, numbered as versions."""
     monthly = (
-        trips.select("yyyymm", trip_sides())
+        trips.select("yyyymm", trip_sides("station_id", "station_name"))
         .withColumn("station_name", F.trim("station_name"))
         .where("station_id IS NOT NULL AND station_name <> ''")
         .groupBy("station_id", "yyyymm", "station_name")
@@ -85,13 +91,14 @@ def trace_names(trips: DataFrame) -> DataFrame:
 def fill_dockless(trips: DataFrame, radius_m: float = DOCKLESS_RADIUS_M) -> DataFrame:
     """Each trip side with a position but no station, and the nearest station in use that month, if one is near."""
     dockless = (
-        trips.select("source_id", "yyyymm", "ride_id", trip_sides())
+        trips.where("start_station_id IS NULL OR end_station_id IS NULL")
+        .select("source_id", "yyyymm", "ride_id", trip_sides("station_id", "lat", "lng"))
         .where(F.isnull("station_id") & is_usable("lat", "lng"))
         .select("source_id", "yyyymm", "ride_id", "side", "lat", "lng")
     )
     # Of the ids at one position in one month only the least can win, so the others need not be measured.
     docks = (
-        describe_stations(trips)
+        locate_stations(trips)
         .where("lat IS NOT NULL")
         .selectExpr("station_id", "lat AS target_lat", "lng AS target_lng", "explode(months) AS month")
         .groupBy("target_lat", "target_lng", "month")
@@ -117,7 +124,7 @@ def group_identities(history: DataFrame) -> DataFrame:
     The ids of one name are linked to its least id only, so a name that a million ids share costs a million links.
     """
     aliases = checkpointed(
-        history.select(trip_sides())
+        history.select(trip_sides("station_id", "station_name"))
         .where("station_id IS NOT NULL")
         .select("station_id", "station_name")
         .distinct()
@@ -135,7 +142,7 @@ def group_identities(history: DataFrame) -> DataFrame:
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of bike stations with their latest name and position."""
-    stations = describe_stations(read_current_trips(spark, data_dir)).drop("months")
+    stations = describe_stations(read_current_trips(spark, data_dir))
     return Warehouse.scratch(spark).publish("stations", stations)
 
 

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from spokehouse.workspace import scratch_folder, shared_folder
 
@@ -41,7 +41,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, *, as_parquet: bool = False, **metrics: str) -> Measured:
     """Keep the rows and, in the same pass, size them and evaluate the SQL aggregates in ``metrics``."""
-    row_bytes = " + ".join(["24", *map(_value_bytes, rows.schema)])
+    row_bytes = " + ".join(["24", *(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)])
     aggregates = {"row_count": "count(*)", "size_bytes": f"coalesce(sum({row_bytes}), 0)", **metrics}
     observation = Observation()
     observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
@@ -50,10 +50,12 @@ def measure(rows: DataFrame, *, as_parquet: bool = False, **metrics: str) -> Mea
     return Measured(kept, values.pop("row_count"), values.pop("size_bytes"), values)
 
 
-def _value_bytes(field: StructField) -> str:
-    column = f"`{field.name}`"
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"16L + coalesce(octet_length({column}), 0)"
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return f"32L + 3L * coalesce(octet_length(string({column})), 0)"
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for a generous estimate of the memory that a value takes."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, (ArrayType, MapType)):
+        return f"32L + 3L * coalesce(octet_length(string({value})), 0)"
     return "8L"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.checkpoints import Measured, measure
 from spokehouse.operators.joins import fits_broadcast, lookup_join
+from spokehouse.operators.multisets import distinct_except
 
 
 def follow_parents(links: DataFrame) -> DataFrame:
@@ -126,7 +127,5 @@ def hops_from(origins: DataFrame, memberships: DataFrame) -> DataFrame:
 
 def _next_layer(memberships: DataFrame, kind: str, frontier: Measured, to: str, behind: Measured | None) -> Measured:
     """The frontier's neighbours. In a two-sided graph those seen before all lie in the layer just behind it."""
-    ahead = lookup_join(memberships, frontier, [kind], "semi").selectExpr(to, "true AS is_new")
-    if behind is not None:
-        ahead = ahead.union(behind.rows.selectExpr(to, "false"))
-    return measure(ahead.groupBy(to).agg(F.bool_and("is_new").alias("is_new")).where("is_new").select(to))
+    ahead = lookup_join(memberships, frontier, [kind], "semi").select(to)
+    return measure(ahead.distinct() if behind is None else distinct_except(ahead, behind.rows))

@@ -22,9 +22,12 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row.
 
     A filter on an ordinary projected column is pushed below the projection and repeats its expression. It
-    cannot pass a generator, which matters when the expression is a regular expression over a whole record.
+    cannot pass a generator, which matters when the expression is a regular expression over a whole record. The
+    generator only hands the values on: a projection compiles what a generator with a lambda in it would interpret.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
+    projected = {f"computed_{name}": column for name, column in columns.items()}
+    handed_on = F.inline(F.array(F.struct(*projected))).alias(*columns)
+    return rows.withColumns(projected).select("*", handed_on).drop(*projected)
 
 
 def parse_headers(files: DataFrame) -> DataFrame:

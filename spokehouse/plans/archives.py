@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.casts import DATE_FORM
-from spokehouse.operators.checkpoints import Measured
+from spokehouse.operators.checkpoints import Measured, measure
 from spokehouse.operators.history import latest_loads
 from spokehouse.operators.joins import lookup_join
 from spokehouse.plans.months import FIRST_PUBLISHED_MONTH, RUN_DATE, RunSettings, source_months
@@ -22,6 +23,9 @@ LEGACY_STEM = "legacy"
 TRIP_PREFERENCE = ["is_primary", "landed_at", "archive_id"]
 FEED_PREFERENCE = ["gtfs_snapshot_date", "landed_at", "archive_id"]
 
+# Enough lanes to even out the tasks of a load, and few enough that a small partition is written as one file.
+_LANES_PER_CORE = 8
+
 
 def name_trip_archives(archives: DataFrame) -> DataFrame:
     """Add ``yyyymm`` (null for a stray file) and ``is_primary``, both from the file name."""
@@ -78,6 +82,28 @@ def with_content(archives: DataFrame, chosen: DataFrame | Measured) -> DataFrame
     return lookup_join(archives.select("archive_id", "file_bytes"), chosen, ["archive_id"])
 
 
+class Workload:
+    """The archives chosen for one load, counted per month or date of the table's ``partition`` column."""
+
+    def __init__(self, chosen: DataFrame, partition: str) -> None:
+        self._chosen = measure(chosen)
+        self._partition = partition
+        self.archives_by_partition = dict(self._chosen.rows.groupBy(partition).count().collect())
+
+    def contents(self, archives: DataFrame) -> DataFrame:
+        """The chosen archives with their ``file_bytes`` and a ``lane``: archives to parse and write together.
+
+        A lane lies within one partition, and a partition has lanes in proportion to its archives. A load of two
+        months thus uses every core, while in a load of many no task writes a small file into each of them.
+        """
+        all_lanes = _LANES_PER_CORE * archives.sparkSession.sparkContext.defaultParallelism
+        shares = {value: count * all_lanes // self._chosen.count for value, count in self.archives_by_partition.items()}
+        split = [(value, lanes) for value, lanes in shares.items() if lanes > 1]
+        lanes = F.create_map(*map(F.lit, chain(*split)))[F.col(self._partition)] if split else F.lit(1)
+        lane = F.xxhash64(self._partition, F.pmod(F.xxhash64("archive_id"), F.coalesce(lanes, F.lit(1))))
+        return with_content(archives, self._chosen).withColumn("lane", lane)
+
+
 def resolve_archives(archives: DataFrame, months: list[str]) -> DataFrame:
     """For every source and month, its chosen archive and whether that is ``primary``, ``legacy`` or ``missing``."""
     chosen = choose_trip_archives(archives_of_months(archives, months))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.checkpoints import measure
-from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.joins import fits_broadcast, lookup_join
 from spokehouse.schemas import TableSpec
 from spokehouse.workspace import scratch_folder, unique_id
 
@@ -107,11 +107,12 @@ class Table:
             )
         return count
 
-    def replace_slices(self, rows: DataFrame, slices: DataFrame) -> int:
+    def replace_slices(self, rows: DataFrame, slices: DataFrame, *, clustered: bool = False) -> int:
         """Swap the stored rows that match a row of ``slices`` in all its columns for ``rows``.
 
         Nulls match each other. Only partitions that lose or gain a row are rewritten, and the old files stay
         in place until the new ones are complete. ``rows`` is read twice, so it should come from storage.
+        If they are ``clustered`` and the slices are few, neither they nor the rows that stay are shuffled.
         """
         slice_key = F.struct(*slices.columns)
         keys = measure(slices.distinct().select(slice_key.alias("slice_key")))
@@ -126,7 +127,8 @@ class Table:
         for name, values in zip(self.spec.partition_by, zip(*touched)):
             existing = existing.where(F.col(name).isin(*set(values)))
         kept = lookup_join(existing.withColumn("slice_key", slice_key), keys, ["slice_key"], "anti")
-        return self.replace_partitions(self._conform(kept).union(self._conform(rows)), touched)
+        merged = self._conform(kept).union(self._conform(rows))
+        return self.replace_partitions(merged, touched, clustered=clustered and fits_broadcast(keys))
 
     @property
     def _partition_list(self) -> str:

@@ -42,8 +42,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCH_BYTES = 8 << 20
 # The most text of one archive that is parsed by one task.
 _STRIPE_BYTES = 16 << 20
-# The archives of one output partition are dealt into this many lanes, so a run of two months uses more than two cores.
-_LANES = 32
 
 _MEMBER_COLUMNS = pa.schema(
     {
@@ -100,16 +98,13 @@ def read_plain_blocks(files: DataFrame) -> DataFrame:
     return _unpack(files, lambda content: _member_rows(1, None, len(content), record_blocks(io.BytesIO(content))))
 
 
-def spread_blocks(blocks: DataFrame, partition: str | None = None) -> DataFrame:
-    """Even out the blocks of each ``archive_id`` over tasks before parsing, so a huge archive is not one task's job.
+def spread_blocks(blocks: DataFrame, together: str = "archive_id") -> DataFrame:
+    """Even out the blocks over tasks before parsing, so that a huge archive is not one task's job.
 
-    Blocks that agree in the ``partition`` column stay together as far as that allows, which lets a partitioned
-    write follow without a second shuffle.
+    Blocks that agree in the column ``together`` stay in one task as far as that allows.
     """
-    placed = blocks.selectExpr(
-        "*", f"pmod(xxhash64(archive_id), {_LANES}) AS lane", f"bytes_before div {_STRIPE_BYTES} AS stripe"
-    )
-    return placed.hint("rebalance", partition or "archive_id", "lane", "stripe").drop("lane", "stripe")
+    striped = blocks.selectExpr("*", f"bytes_before div {_STRIPE_BYTES} AS stripe")
+    return striped.hint("rebalance", together, "stripe").drop("stripe")
 
 
 def explode_records(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:

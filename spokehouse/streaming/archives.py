@@ -22,7 +22,6 @@ from spokehouse.plans.archives import (
     best_archives,
     name_feed_archives,
     name_trip_archives,
-    with_content,
 )
 from spokehouse.schemas import SOURCE_MONTH, STOPS, TRIPS, TableSpec
 from spokehouse.sinks.warehouse import Table, Warehouse
@@ -58,7 +57,7 @@ class _Contest:
         """Give each slice the staged ``rows`` of its best eligible challenger, even if those are none."""
         winners = measure(best_archives(eligible, self.key, self.preference))
         winning_rows = lookup_join(rows, winners, ["archive_id"], "semi")
-        self.warehouse.table(self.spec).replace_slices(winning_rows, winners.rows.select(*self.key))
+        self.warehouse.table(self.spec).replace_slices(winning_rows, winners.rows.select(*self.key), clustered=True)
         self.ledger().append(winners.rows, clustered=True)
 
 
@@ -83,7 +82,7 @@ def apply_feed_archives(archives: DataFrame, warehouse: Warehouse) -> None:
     """Let a batch of landed feeds replace their stops in ``stops_live`` if they are newer and yield any."""
     contest = _Contest(warehouse, LIVE_STOPS, ["feed_id"], FEED_PREFERENCE)
     listing = contest.mark_challengers(name_feed_archives(archives).where("gtfs_snapshot_date IS NOT NULL"))
-    blocks = unpack_members(with_content(archives, listing.where("is_challenger")), (STOPS_MEMBER,))
+    blocks = unpack_members(archives, listing.where("is_challenger"), (STOPS_MEMBER,))
     stops = stage_member(blocks, STOPS_MEMBER, warehouse).accepted
     in_parallel(
         warehouse.spark,

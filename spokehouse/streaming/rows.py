@@ -17,6 +17,8 @@ from spokehouse.ingest.trip_files import RECORD_KEY, with_layouts
 from spokehouse.operators.branches import in_parallel
 from spokehouse.operators.checkpoints import measure, stored
 from spokehouse.operators.harmonize import classify_trips
+from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.multisets import distinct_except
 from spokehouse.schemas import SOURCE_MONTH, TRIPS, TableSpec
 from spokehouse.sinks.warehouse import Table, Warehouse
 from spokehouse.sources.tables import read_table, stream_table
@@ -69,7 +71,8 @@ def route_records(files: DataFrame, warehouse: Warehouse, records: DataFrame, ba
     could_be_original = F.col("yyyymm").isin(arrived.metrics["months"]) | F.isnull("yyyymm")
     in_trips, in_rejects = (_earlier(table, batch_id, could_be_original) for table in (trips, rejects))
     seen = in_trips.select(*RECORD_KEY).union(in_rejects.select(*RECORD_KEY))
-    new = arrived.rows.join(seen, RECORD_KEY, "anti").withColumn("batch_id", F.lit(batch_id))
+    repeats = arrived.rows.select(*RECORD_KEY).join(seen, RECORD_KEY, "semi")
+    new = lookup_join(arrived.rows, repeats, RECORD_KEY, "anti").withColumn("batch_id", F.lit(batch_id))
     in_parallel(
         warehouse.spark,
         lambda: trips.replace_partitions(new.where("outcome = 'loaded'")),
@@ -121,7 +124,7 @@ def count_departures(warehouse: Warehouse, departures: DataFrame, batch_id: int)
     seen, hours = warehouse.table(DEPARTURES), warehouse.table(STATION_HOURS)
     arrived = departures.selectExpr(*_DEPARTURE, "trunc(date(start_time), 'month') AS month")
     is_touched = F.col("month").isin(arrived.agg(F.collect_set("month")).first()[0])
-    new = arrived.distinct().subtract(_earlier(seen, batch_id, is_touched).select(*arrived.columns))
+    new = distinct_except(arrived, _earlier(seen, batch_id, is_touched))
     seen.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
     hours.replace_partitions(
         seen.read()

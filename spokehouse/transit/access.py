@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import is_usable
 from spokehouse.functions.trips import trip_sides
-from spokehouse.marts.stations import describe_stations
+from spokehouse.marts.stations import locate_stations
 from spokehouse.operators.checkpoints import checkpointed, measure
 from spokehouse.operators.history import read_current_trips
 from spokehouse.operators.joins import lookup_join
@@ -53,7 +53,7 @@ def count_linked_trips(trips: DataFrame, stop_history: DataFrame, radius_m: floa
     look those periods up. Periods run from one snapshot date to another, so the calendar bounds their number.
     """
     started = trips.where("start_time IS NOT NULL")
-    positions = started.select(trip_sides()).where(is_usable("lat", "lng")).select(*_PROBE).distinct()
+    positions = started.select(trip_sides(*_PROBE)).where(is_usable("lat", "lng")).select(*_PROBE).distinct()
     nearby = Search(radius_m, open_if=NONE_FOUND_YET, per=("period",)).pairs(positions, _periods_in_force(stop_history))
     served = measure(nearby.groupBy(*_PROBE).agg(F.collect_set("period").alias("periods")))
     flagged = started.selectExpr("yyyymm", "date(start_time) AS day", "start_lat", "start_lng", "end_lat", "end_lng")
@@ -112,7 +112,7 @@ def measure_catchments(routes: DataFrame, served: DataFrame, stops: DataFrame, s
 
 def station_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bike station's nearest present transit stop, and the stops within walking distance."""
-    stations = describe_stations(read_current_trips(spark, data_dir))
+    stations = locate_stations(read_current_trips(spark, data_dir))
     return link_stations_to_stops(stations, present_stops(read_table(spark, data_dir, "stop_history")))
 
 
@@ -127,5 +127,5 @@ def route_bike_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
         routes=latest_snapshots(read_table(spark, data_dir, "route_history")),
         served=served_stops(*read_timetable(spark, data_dir)),
         stops=present_stops(read_table(spark, data_dir, "stop_history")),
-        stations=describe_stations(read_current_trips(spark, data_dir)),
+        stations=locate_stations(read_current_trips(spark, data_dir)),
     )

@@ -7,9 +7,11 @@ from datetime import date
 import pytest
 
 from spokehouse.catalogue import QUERIES
-from spokehouse.ingest.trip_archives import archive_trips
+from spokehouse.ingest.trip_archives import archive_trips, contents_in_lanes
+from spokehouse.marts.flows import daily_flows
+from spokehouse.marts.stations import locate_stations, name_stations
 from spokehouse.operators.history import read_current_trips
-from spokehouse.plans.archives import archives_of_months
+from spokehouse.plans.archives import Workload, archives_of_months, choose_trip_archives
 from spokehouse.plans.months import RunSettings, plan_months
 from spokehouse.sources.tables import read_table
 from spokehouse.transit.snapshots import present_stops
@@ -69,3 +71,28 @@ def test_finding_current_trips_neither_shuffles_them_nor_reads_other_columns(spa
 
 def test_copies_of_a_stop_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 1, Partial" in plan_of(present_stops(read_table(spark, sample_dir, "stop_history")))
+
+
+@pytest.mark.parametrize(
+    ("job", "unread"),
+    [(daily_flows, ["station_name", "_lat"]), (locate_stations, ["station_name", "_time"]), (name_stations, ["_lat"])],
+)
+def test_the_sides_of_a_trip_are_read_with_only_the_columns_that_a_job_uses(spark, sample_dir, plan_of, job, unread):
+    plan = plan_of(job(read_table(spark, sample_dir, "trip_history")))
+    assert [column for column in unread if column in plan] == []
+    assert plan.count(") Exchange") == 2
+
+
+def test_a_large_month_gets_many_lanes_and_a_small_one_a_single_lane(spark):
+    listing = spark.range(20_000).selectExpr("id AS archive_id", "IF(id < 5, '202401', '202402') AS yyyymm")
+    contents = Workload(listing, "yyyymm").contents(listing.selectExpr("archive_id", "X'00' AS file_bytes"))
+    lanes = dict(contents.select("yyyymm", "lane").distinct().groupBy("yyyymm").count().collect())
+    assert contents.count() == 20_000
+    assert lanes["202401"] == 1
+    assert lanes["202402"] > spark.sparkContext.defaultParallelism
+
+
+def test_a_load_scans_only_the_months_of_its_chosen_archives(spark, sample_dir, plan_of):
+    archives = read_table(spark, sample_dir, "trip_archives")
+    plan = plan_of(contents_in_lanes(archives, choose_trip_archives(archives).where("yyyymm = '202411'")))
+    assert "In(file_name, [202411-bikeshare-tripdata.zip,202411-legacy-tripdata.zip])" in plan
