@@ -62,8 +62,8 @@ def validate_timetables(runs: DataFrame, calls: DataFrame, stops: DataFrame, rou
         "leaves_before_arriving": departure < arrival,
     }
     run_rules = {"unknown_route": F.isnull("route_id_is_known"), "trip_without_calls": F.isnull("trip_id_is_known")}
-    checked_calls = _mark_known(calls.distinct(), trip_id=runs, stop_id=stops)
-    checked_runs = _mark_known(runs.distinct(), route_id=routes, trip_id=calls)
+    checked_calls = _mark_known(calls, trip_id=runs, stop_id=stops)
+    checked_runs = _mark_known(runs, route_id=routes, trip_id=calls)
     return _count_per_feed(checked_calls, call_rules).union(_count_per_feed(checked_runs, run_rules))
 
 
@@ -77,7 +77,9 @@ def _mark_known(rows: DataFrame, **tables: DataFrame) -> DataFrame:
 
 
 def _count_per_feed(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    totals = rows.groupBy("feed_id").agg(*(F.count_if(test).alias(rule) for rule, test in rules.items()))
+    """Violations are rare, so repeated rows are removed only among them and the rest is never shuffled."""
+    violating = rows.withColumns(rules).where(" OR ".join(rules)).distinct()
+    totals = violating.groupBy("feed_id").agg(*(F.count_if(rule).alias(rule) for rule in rules))
     return totals.unpivot("feed_id", list(rules), "rule", "violations").where("violations > 0")
 
 

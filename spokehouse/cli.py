@@ -1,4 +1,4 @@
-"""Load bike-share trips and transit feeds into a warehouse, and run the named queries."""
+"""Load bike-share trips and transit feeds into a warehouse, refresh its derived tables, and run the named queries."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from spokehouse.ingest.trip_files import stage_files
 from spokehouse.ingest.weekly import run_weekly
 from spokehouse.plans.archives import archives_of_months
 from spokehouse.plans.months import DEFAULT_MAX_MONTHS, DEFAULT_START_MONTH, RunSettings
+from spokehouse.refresh import REFRESHES
 from spokehouse.schemas import ROUTES, STOPS, TRIPS
 from spokehouse.session import start_session
 from spokehouse.sinks.staging import LOAD_PROBLEMS, load_rows
@@ -122,6 +123,11 @@ def _load_parquet(options: Namespace, warehouse: Warehouse) -> None:
         load_by_file_name(options.folder, warehouse)
 
 
+def _refresh_tables(options: Namespace, warehouse: Warehouse) -> None:
+    for table in options.tables:
+        REFRESHES[table](options.data, warehouse)
+
+
 def _archives(options: Namespace, spark: SparkSession, table: str, as_stream: bool = False) -> DataFrame:
     if options.landing:
         read = stream_landing if as_stream else read_landing
@@ -186,6 +192,11 @@ def _parser() -> ArgumentParser:
     parquet.add_argument("folder", type=_location)
     parquet.set_defaults(load=_load_parquet)
 
+    refresh = commands.add_parser("refresh", parents=[target], help="bring derived tables up to date")
+    refresh.add_argument("tables", nargs="+", choices=REFRESHES, metavar="TABLE", help="any of: %(choices)s")
+    refresh.add_argument("--data", type=_location, required=True, help="folder of input tables")
+    refresh.set_defaults(load=_refresh_tables)
+
     query = commands.add_parser("query", help="run a named query")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", type=_location, required=True, help="folder of input tables")

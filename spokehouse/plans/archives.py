@@ -87,8 +87,8 @@ class Workload:
 
     def __init__(self, chosen: DataFrame, partition: str) -> None:
         self._chosen = measure(chosen)
-        self._partition = partition
-        self.archives_by_partition = dict(self._chosen.rows.groupBy(partition).count().collect())
+        self._partition = F.col(partition).cast("string")
+        self.archives_by_partition: dict[str, int] = dict(self._chosen.rows.groupBy(self._partition).count().collect())
 
     def contents(self, archives: DataFrame) -> DataFrame:
         """The chosen archives with their ``file_bytes`` and a ``lane``: archives to parse and write together.
@@ -99,7 +99,7 @@ class Workload:
         all_lanes = _LANES_PER_CORE * archives.sparkSession.sparkContext.defaultParallelism
         shares = {value: count * all_lanes // self._chosen.count for value, count in self.archives_by_partition.items()}
         split = [(value, lanes) for value, lanes in shares.items() if lanes > 1]
-        lanes = F.create_map(*map(F.lit, chain(*split)))[F.col(self._partition)] if split else F.lit(1)
+        lanes = F.create_map(*map(F.lit, chain(*split)))[self._partition] if split else F.lit(1)
         lane = F.xxhash64(self._partition, F.pmod(F.xxhash64("archive_id"), F.coalesce(lanes, F.lit(1))))
         return with_content(archives, self._chosen).withColumn("lane", lane)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.geo import is_usable
 from spokehouse.functions.trips import trip_sides
 from spokehouse.marts.stations import locate_stations
+from spokehouse.operators.branches import in_parallel
 from spokehouse.operators.checkpoints import checkpointed, measure
 from spokehouse.operators.history import read_current_trips
 from spokehouse.operators.joins import lookup_join
@@ -88,16 +89,16 @@ def measure_catchments(routes: DataFrame, served: DataFrame, stops: DataFrame, s
     """Per route: its located stops, the bike stations within 400 m of any of them, and their departures."""
     route = ("feed_id", "route_id")
     positions = located_stops(stops).select("feed_id", "stop_id", *_TARGET)
-    route_stops = checkpointed(
-        lookup_join(served, positions, ["feed_id", "stop_id"])
-        .groupBy(*route, *_TARGET)
-        .agg(F.count("*").alias("stops"))
-    )
-    docks = checkpointed(
-        stations.where("lat IS NOT NULL")
-        .groupBy(*_PROBE)
-        .agg(F.count("*").alias("stations"), F.sum("departures").alias("departures"))
-    )
+
+    def stops_by_position() -> DataFrame:
+        placed = lookup_join(served, positions, ["feed_id", "stop_id"])
+        return checkpointed(placed.groupBy(*route, *_TARGET).agg(F.count("*").alias("stops")))
+
+    def stations_by_position() -> DataFrame:
+        placed = stations.where("lat IS NOT NULL").groupBy(*_PROBE)
+        return checkpointed(placed.agg(F.count("*").alias("stations"), F.sum("departures").alias("departures")))
+
+    route_stops, docks = in_parallel(routes.sparkSession, stops_by_position, stations_by_position)
     walks = Search(WALK_RADIUS_M, open_if=NONE_FOUND_YET, per=route).pairs(docks, route_stops.drop("stops"))
     reached = walks.select(*route, *docks.columns).distinct()
     figures = ["stops", "stations", "departures"]
@@ -123,9 +124,11 @@ def transit_linked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_bike_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bike stations and departures within walking distance of each present transit route."""
-    return measure_catchments(
-        routes=latest_snapshots(read_table(spark, data_dir, "route_history")),
-        served=served_stops(*read_timetable(spark, data_dir)),
-        stops=present_stops(read_table(spark, data_dir, "stop_history")),
-        stations=locate_stations(read_current_trips(spark, data_dir)),
+    routes, served, stops, stations = in_parallel(
+        spark,
+        lambda: latest_snapshots(read_table(spark, data_dir, "route_history")),
+        lambda: served_stops(*read_timetable(spark, data_dir)),
+        lambda: present_stops(read_table(spark, data_dir, "stop_history")),
+        lambda: locate_stations(read_current_trips(spark, data_dir)),
     )
+    return measure_catchments(routes, served, stops, stations)

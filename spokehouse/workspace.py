@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+# Branches that start at the same time must settle on one folder.
+_CHOOSING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach and which outlives any of them.
@@ -15,15 +19,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session gets a temporary folder when none is configured.
     """
     context = spark.sparkContext
-    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-    if named is not None:
-        if in_use is None or f"{urlsplit(named).path.rstrip('/')}/" not in unquote(in_use):
-            context.setCheckpointDir(named)
-    elif in_use is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
-    return context.getCheckpointDir()
+    with _CHOOSING:
+        named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if named is not None:
+            if in_use is None or f"{urlsplit(named).path.rstrip('/')}/" not in unquote(in_use):
+                context.setCheckpointDir(named)
+        elif in_use is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
+        return context.getCheckpointDir()
 
 
 def unique_id() -> str:

@@ -20,7 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = start_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can lose one as a cluster would.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,8 +11,10 @@ import pytest
 
 from spokehouse.catalogue import QUERIES
 from spokehouse.cli import DELIVERIES_SKIPPED, main
+from spokehouse.refresh import REFRESHES
 from spokehouse.workspace import unique_id
 from tests.support.deliveries import NOT_A_ZIP, feed_archive, listed, trip_archive
+from tests.support.tables import add_rows
 
 
 class Site:
@@ -120,6 +123,26 @@ def test_an_impossible_month_is_refused_before_anything_is_created(site, tmp_pat
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_refresh_folds_new_input_into_lasting_tables_without_counting_the_old_again(site, tmp_path):
+    def deliver(number: int, month: str) -> None:
+        origin = {"source_id": 1, "yyyymm": month, "file_id": number, "load_id": number}
+        time = datetime(2024, 3, number)
+        trip = {"ride_id": f"trip{number}", "start_station_id": "A", "start_time": datetime(2024, 1, 1, 8)}
+        add_rows(tmp_path, "trip_history", [origin | trip | {"loaded_at": time}])
+        add_rows(tmp_path, "trip_files", [origin | {"landed_at": time, "header_line": "ride_id"}])
+        add_rows(tmp_path, "trip_records", [origin | {"record_no": 1, "record_text": f"late{number}"}])
+        assert main(["refresh", *REFRESHES, "--data", str(tmp_path), *site.target]) == 0
+
+    deliver(1, "202401")
+    deliver(2, "202402")
+    assert site.rows("trips_validated", "ride_id", "batch_id") == ["late1 0", "late2 1"]
+    assert site.rows("trip_register", "ride_id", "deliveries") == ["trip1 1", "trip2 1"]
+    assert site.rows("station_hours", "start_station_id", "departures") == ["A 2"]
+    assert site.rows("ridership", "yyyymm", "trips") == ["202401 1", "202402 1"]
+    assert site.rows("trips_clean", "ride_id") == site.rows("trips_clustered", "ride_id") == ["trip1", "trip2"]
+    assert site.rows("trips_merged", "ride_id") == ["late1", "late2", "trip1", "trip2"]
+
+
 def test_a_named_query_can_be_saved(spark, sample_dir, tmp_path):
     assert main(["query", "load_routing", "--data", sample_dir, "--save", str(tmp_path / "routed")]) == 0
     assert spark.read.parquet(str(tmp_path / "routed")).count() == QUERIES["load_routing"](spark, sample_dir).count()
