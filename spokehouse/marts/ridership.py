@@ -16,12 +16,14 @@ from spokehouse.functions.trips import (
 from spokehouse.operators.checkpoints import measure
 from spokehouse.operators.history import current_trips, read_current_trips
 from spokehouse.operators.medians import aggregate_with_median
+from spokehouse.operators.multisets import distinct_except
 from spokehouse.schemas import SOURCE_MONTH, TableSpec
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table
 
 MAX_BIKE_KMH = 40
 
+_LOAD_KEY = [*SOURCE_MONTH, "load_id", "loaded_at"]
 _GROUP_TYPES = {"yyyymm": "string", "rider_class": "string", "rideable_type": "string"}
 _COUNT_TYPES = {"trips": "bigint", "timed_trips": "bigint"}
 RIDERSHIP = TableSpec("ridership", {**_GROUP_TYPES, **_COUNT_TYPES, "total_minutes": "double"}, ("yyyymm",))
@@ -39,6 +41,13 @@ RIDERSHIP_BY_LOAD = TableSpec(
 )
 
 
+def since_unseen_loads(history: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A part of the history that holds every load which ``ridership`` lacks, cut out by filters that reach the scan."""
+    unseen = distinct_except(history.select(*_LOAD_KEY), warehouse.table(RIDERSHIP_BY_LOAD).read())
+    months, earliest = unseen.selectExpr("collect_set(yyyymm)", "string(min(loaded_at))").first()
+    return history.where(F.col("yyyymm").isin(months) & (F.col("loaded_at") >= F.lit(earliest).cast("timestamp_ntz")))
+
+
 def refresh_ridership(loads: DataFrame, warehouse: Warehouse) -> list[str]:
     """Fold the rows of complete loads into the monthly ``ridership`` table; returns the months refreshed.
 
@@ -47,14 +56,13 @@ def refresh_ridership(loads: DataFrame, warehouse: Warehouse) -> list[str]:
     contributions are stored last, so an interrupted refresh is made up for by the next.
     """
     by_load, summary = warehouse.table(RIDERSHIP_BY_LOAD), warehouse.table(RIDERSHIP)
-    load_key = [*SOURCE_MONTH, "load_id", "loaded_at"]
     offered = (
         loads.withColumns({"rider_class": rider_class(), "seconds": F.when(is_timed(), exact_duration_s())})
-        .groupBy(*load_key, "rider_class", "rideable_type")
+        .groupBy(*_LOAD_KEY, "rider_class", "rideable_type")
         .agg(F.count("*").alias("trips"), F.count("seconds").alias("timed_trips"), F.sum("seconds").alias("seconds"))
     )
     known = by_load.read()
-    new = measure(offered.join(known, load_key, "anti"), months="collect_set(yyyymm)")
+    new = measure(offered.join(known, _LOAD_KEY, "anti"), months="collect_set(yyyymm)")
     months = sorted(new.metrics["months"])
     if not months:
         return months

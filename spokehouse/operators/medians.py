@@ -1,48 +1,47 @@
-"""Exact medians of groups of any size.
+"""Exact medians of groups of any size, in two scans.
 
-Spark's ``median`` gathers a whole group in one task. Here a large group is narrowed by histograms to the few
-values around its middle, and only those are ever sorted together.
+Spark's ``median`` gathers a whole group in one task. Here a group is narrowed by histograms to the few values
+around its middle, and only those are ever sorted together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.checkpoints import Measured, measure, stored
 from spokehouse.operators.joins import lookup_join
 from spokehouse.settings import MEDIAN_SORT_ROWS
 
-_BINS = 4096
+# The first histogram cannot know the range of the values, so its bins grow with them, by 3 percent each.
+_COARSE_BIN = "signum(value) * floor(32 * log1p(abs(value))) AS bin"
+_FINE_BIN = "floor((value - low) / (high - low) * 4096) AS bin"
 
 # A group's middle values have the ranks lower_rank and upper_rank among its `candidates` values in [low, high].
 _RANGE = ["low", "high", "lower_rank", "upper_rank", "candidates"]
 
 
-def aggregate_with_median(rows: DataFrame, keys: list[str], value: str, name: str, **aggregates: str) -> DataFrame:
-    """Per group, the SQL ``aggregates`` and, as ``name``, the median of the finite double column ``value``.
+def aggregate_with_median(rows: DataFrame, keys: list[str], value: str, name: str, **totals: str) -> DataFrame:
+    """Per group, the SQL counts and sums in ``totals`` and, as ``name``, the median of the finite double ``value``.
 
     Null values are ignored and null keys form groups. An even count gives the mean of the two middle values.
     """
-    keyed = rows.withColumn("group_key", F.struct(*keys))
-    groups = _measure_ranges(
-        keyed.groupBy("group_key").agg(
-            F.expr(f"min({value}) AS low"),
-            F.expr(f"max({value}) AS high"),
-            F.expr(f"(count({value}) + 1) div 2 AS lower_rank"),
-            F.expr(f"count({value}) div 2 + 1 AS upper_rank"),
-            F.expr(f"count({value}) AS candidates"),
-            *(F.expr(f"{sql} AS {alias}") for alias, sql in aggregates.items()),
-        )
+    keyed = rows.withColumns({"group_key": F.struct(*keys), "value": F.col(value)})
+    coarse = (
+        keyed.groupBy(*keys, F.expr(_COARSE_BIN))
+        .agg(*_bin_contents(), *(F.expr(f"{sql} AS {total}") for total, sql in totals.items()))
+        .withColumn("group_key", F.struct(*keys))
+        .withColumn("group_size", F.sum("size").over(Window.partitionBy("group_key")))
+        .selectExpr("*", "(group_size + 1) div 2 AS lower_rank", "group_size div 2 + 1 AS upper_rank")
     )
-    ranges = groups
-    values = _within(keyed.selectExpr("group_key", f"{value} AS value"), ranges)
+    groups = ranges = _measure_ranges(_middle_ranges(coarse, *totals))
+    values = _within(keyed, ranges)
     while ranges.metrics["most_candidates"] > MEDIAN_SORT_ROWS.value(rows.sparkSession):
-        if ranges is not groups:
-            values = stored(values)
+        values = stored(values)
+        fine = values.groupBy("group_key", "lower_rank", "upper_rank", F.expr(_FINE_BIN)).agg(*_bin_contents())
         settled = ranges.rows.where("low = high").select("group_key", *_RANGE)
-        ranges = _measure_ranges(_narrow(values).union(settled))
-        values = _within(values.select("group_key", "value"), ranges)
+        ranges = _measure_ranges(_middle_ranges(fine).union(settled))
+        values = _within(values, ranges)
 
     medians = (
         values.groupBy("group_key", "lower_rank", "upper_rank")
@@ -50,7 +49,11 @@ def aggregate_with_median(rows: DataFrame, keys: list[str], value: str, name: st
         .selectExpr("group_key", f"(sorted[lower_rank - 1] + sorted[upper_rank - 1]) / 2 AS {name}")
         .union(ranges.rows.where("low = high").select("group_key", "low"))
     )
-    return groups.rows.join(medians, "group_key", "left").select("group_key.*", *aggregates, name)
+    return groups.rows.join(medians, "group_key", "left").select("group_key.*", *totals, name)
+
+
+def _bin_contents() -> list[Column]:
+    return [F.count("value").alias("size"), F.min("value").alias("bin_low"), F.max("value").alias("bin_high")]
 
 
 def _measure_ranges(ranges: DataFrame) -> Measured:
@@ -59,23 +62,24 @@ def _measure_ranges(ranges: DataFrame) -> Measured:
 
 def _within(values: DataFrame, ranges: Measured) -> DataFrame:
     """The values that can still be the middle of an unsettled group."""
-    joined = lookup_join(values, ranges, ["group_key"])
+    joined = lookup_join(values.select("group_key", "value"), ranges, ["group_key"])
     return joined.where("low < high AND value BETWEEN low AND high").select("group_key", "value", *_RANGE)
 
 
-def _narrow(values: DataFrame) -> DataFrame:
-    """Shrink each range to the bin with its middle values. If they lie in two bins, they are those bins' edges."""
-    histogram = values.groupBy(
-        "group_key", "lower_rank", "upper_rank", F.expr(f"floor((value - low) / (high - low) * {_BINS}) AS bin")
-    ).agg(F.count("*").alias("size"), F.min("value").alias("bin_low"), F.max("value").alias("bin_high"))
-    middle = histogram.withColumn("reached", F.sum("size").over(Window.partitionBy("group_key").orderBy("bin"))).where(
-        "reached >= lower_rank AND reached - size < upper_rank"
+def _middle_ranges(histogram: DataFrame, *totals: str) -> DataFrame:
+    """Shrink each group to the bin with its middle values. If they lie in two bins, they are those bins' edges."""
+    running = histogram.withColumn("reached", F.sum("size").over(Window.partitionBy("group_key").orderBy("bin")))
+    marked = running.selectExpr(
+        "*",
+        "reached - size AS below",
+        "IF(reached >= lower_rank AND below < upper_rank, struct(bin_low, bin_high, size, below), NULL) AS middle",
     )
-    between_bins = "(min(bin_high) + max(bin_low)) / 2"
-    return middle.groupBy("group_key").agg(
-        F.expr(f"IF(count(*) = 1, min(bin_low), {between_bins}) AS low"),
-        F.expr(f"IF(count(*) = 1, max(bin_high), {between_bins}) AS high"),
-        F.expr("max(lower_rank - (reached - size)) AS lower_rank"),
-        F.expr("max(upper_rank - (reached - size)) AS upper_rank"),
-        F.sum("size").alias("candidates"),
+    is_one_bin, between_bins = "count(middle.bin_low) = 1", "(min(middle.bin_high) + max(middle.bin_low)) / 2"
+    return marked.groupBy("group_key").agg(
+        F.expr(f"IF({is_one_bin}, min(middle.bin_low), {between_bins}) AS low"),
+        F.expr(f"IF({is_one_bin}, max(middle.bin_high), {between_bins}) AS high"),
+        F.expr("max(lower_rank - middle.below) AS lower_rank"),
+        F.expr("max(upper_rank - middle.below) AS upper_rank"),
+        F.sum("middle.size").alias("candidates"),
+        *(F.sum(total).alias(total) for total in totals),
     )

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from spokehouse.ingest.trip_files import read_deliveries, stage_files, upsert_rides
 from spokehouse.marts.maintenance import rewrite_clustered, store_distinct_trips
-from spokehouse.marts.ridership import refresh_ridership
+from spokehouse.marts.ridership import refresh_ridership, since_unseen_loads
 from spokehouse.operators.history import read_current_trips
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table, stream_table
@@ -35,7 +35,8 @@ def station_hours(data_dir: str, warehouse: Warehouse) -> None:
 
 def ridership(data_dir: str, warehouse: Warehouse) -> None:
     """Rewrite the ridership summary of the months that have a new load."""
-    refresh_ridership(read_table(warehouse.spark, data_dir, "trip_history"), warehouse)
+    history = read_table(warehouse.spark, data_dir, "trip_history")
+    refresh_ridership(since_unseen_loads(history, warehouse), warehouse)
 
 
 def trips_clean(data_dir: str, warehouse: Warehouse) -> None:

@@ -15,7 +15,7 @@ from spokehouse.ingest.trip_files import MERGED_TRIPS, TRIPS_WITHOUT_ID, stage_f
 from spokehouse.ingest.trip_months import backfill_months, reload_months
 from spokehouse.ingest.weekly import run_weekly
 from spokehouse.marts.maintenance import CLUSTERED_VIEW, rewrite_clustered, store_distinct_trips
-from spokehouse.marts.ridership import RIDERSHIP, refresh_ridership
+from spokehouse.marts.ridership import RIDERSHIP, refresh_ridership, since_unseen_loads
 from spokehouse.plans.months import RunSettings
 from spokehouse.schemas import ROUTES, STOPS, TRIPS
 from spokehouse.sinks.staging import LOAD_PROBLEMS
@@ -203,3 +203,12 @@ def test_the_clustered_rewrite_is_sorted_and_published_only_if_complete(spark, w
     with pytest.raises(RuntimeError, match="not published"):
         rewrite_clustered(history, warehouse)
     assert spark.table(f"{warehouse.dataset}.{CLUSTERED_VIEW}").count() == history.count()
+
+
+def test_only_loads_from_the_earliest_unseen_one_on_are_read_for_the_ridership(spark, warehouse):
+    seen = load(1, 1, "202401", "member") + load(3, 1, "202402", "member")
+    history = frame(spark, "trip_history", seen + load(2, 2, "202401", "casual"))
+    refresh_ridership(frame(spark, "trip_history", seen), warehouse)
+    assert listed(since_unseen_loads(history, warehouse), "load_id") == ["2"]
+    assert refresh_ridership(since_unseen_loads(history, warehouse), warehouse) == ["202401"]
+    assert refresh_ridership(since_unseen_loads(history, warehouse), warehouse) == []
