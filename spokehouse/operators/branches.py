@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,5 @@ from pyspark.sql import SparkSession
 def in_parallel(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]:
     """The results of the branches. Each runs to its end even if another fails; the first failure is raised."""
     with ThreadPoolExecutor(len(branches)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(branch)) for branch in branches]
     return [future.result() for future in futures]

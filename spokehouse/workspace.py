@@ -5,13 +5,19 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Branches that start at the same time must settle on one folder.
 _CHOOSING = threading.Lock()
 
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach and which outlives any of them.
@@ -36,5 +42,37 @@ def unique_id() -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{unique_id()}"
+    """A new path in the shared folder that nothing else uses. The enclosing :func:`scratch_scope` removes it."""
+    folder = f"{shared_folder(spark)}/{label}-{unique_id()}"
+    file_system, path = hadoop_path(spark, folder)
+    on_release(lambda: file_system.delete(path, True))
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch data made inside the block when it ends. No DataFrame that reads it may outlive the block."""
+    with ExitStack() as releases:
+        token = _RELEASES.set(releases)
+        try:
+            yield
+        finally:
+            _RELEASES.reset(token)
+
+
+def on_release(release: Callable[[], object]) -> None:
+    """Have the enclosing :func:`scratch_scope`, if there is one, call this when it ends."""
+    if (releases := _RELEASES.get()) is not None:
+        releases.callback(release)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and the fully qualified path of a location, in any store that Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
