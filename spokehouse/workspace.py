@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -44,8 +45,7 @@ def unique_id() -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder that nothing else uses. The enclosing :func:`scratch_scope` removes it."""
     folder = f"{shared_folder(spark)}/{label}-{unique_id()}"
-    file_system, path = hadoop_path(spark, folder)
-    on_release(lambda: file_system.delete(path, True))
+    remove_on_release(spark, folder)
     return folder
 
 
@@ -66,6 +66,21 @@ def on_release(release: Callable[[], object]) -> None:
         releases.callback(release)
 
 
+def literal_path(location: str) -> str:
+    """A location that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
+
+
+def remove_on_release(spark: SparkSession, own_folder: str) -> None:
+    """Have the enclosing :func:`scratch_scope` remove a folder that this run has just made for itself."""
+
+    def remove() -> None:
+        file_system, path = hadoop_path(spark, own_folder)
+        file_system.delete(path, True)
+
+    on_release(remove)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)
