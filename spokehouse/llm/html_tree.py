@@ -27,6 +27,8 @@ _ENDS = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, set()),
 }
+# Eight digits are already beyond Unicode, and Python refuses to convert a number of thousands.
+_HUGE_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -51,7 +53,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Paragraph]]:
     """The elements in page order, beginning with a root, and the paragraphs, with character references decoded."""
     parser = _TreeBuilder()
     # Browsers read a marked section as a comment, and drop a tag or comment that the end of the page cuts off.
-    parser.feed(html.replace("<![", "<! ["))
+    parser.feed(_HUGE_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     if not re.match("<[a-zA-Z/!?]", parser.rawdata):
         parser.close()
     for element in reversed(parser.elements):

@@ -6,7 +6,6 @@ written into the folders of its new shards, and all other files stay where they
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -23,6 +22,7 @@ from spokehouse.llm.columns import count_at_most, packed, unpacked
 from spokehouse.llm.min_cost_flow import Network
 from spokehouse.llm.offsets import with_offsets
 from spokehouse.operators.joins import lookup_join
+from spokehouse.workspace import literal_path
 
 # Moving a byte costs more than sending it to another site, so fewest bytes moved comes first.
 _MOVE_COST, _CROSSING_COST = 2, 1
@@ -63,7 +63,7 @@ class Shards:
     @classmethod
     def scan(cls, spark: SparkSession, schema: StructType, size: Column, folder: str) -> Shards:
         """Measure the files in a folder of ``shard=`` folders. ``size`` gives a row's bytes; below 1 or null is 1."""
-        rows = spark.read.schema(StructType(schema.fields[:]).add("shard", "integer")).parquet(_literal(folder))
+        rows = spark.read.schema(StructType(schema.fields[:]).add("shard", "integer")).parquet(literal_path(folder))
         files = rows.groupBy(rows.metadataColumn("_metadata")["file_path"], "shard").agg(
             F.count("*"), F.sum(F.greatest(size, F.lit(1)))
         )
@@ -72,7 +72,7 @@ class Shards:
     @classmethod
     def load(cls, spark: SparkSession, schema: StructType, manifest: str) -> Shards:
         """The shards that :meth:`save` recorded."""
-        entries = spark.read.schema(f"position bigint, {_MANIFEST}").parquet(_literal(manifest)).collect()
+        entries = spark.read.schema(f"position bigint, {_MANIFEST}").parquet(literal_path(manifest)).collect()
         return cls(spark, schema, [ShardFile(*entry[1:]) for entry in sorted(entries)])
 
     def save(self, manifest: str) -> None:
@@ -201,7 +201,7 @@ def _with_new_shard(rows: DataFrame, blocks: _Blocks, position: Column) -> DataF
 
 def _file_rows(shards: Shards, paths: Iterable[str], **working: Column) -> DataFrame:
     """The packed rows of some of the files, each with its ``path`` and ``row_index``."""
-    rows = shards.spark.read.schema(shards.schema).parquet(*(_literal(unquote(path)) for path in paths))
+    rows = shards.spark.read.schema(shards.schema).parquet(*(literal_path(unquote(path)) for path in paths))
     origin = rows.metadataColumn("_metadata")
     return packed(rows, path=origin["file_path"], row_index=origin["row_index"], **working)
 
@@ -209,8 +209,3 @@ def _file_rows(shards: Shards, paths: Iterable[str], **working: Column) -> DataF
 def _local_table(spark: SparkSession, rows: list[tuple], fields: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(fields))
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
-
-
-def _literal(path: str) -> str:
-    """A path that Spark's readers do not take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
