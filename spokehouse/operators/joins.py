@@ -28,7 +28,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, on: list[str], h
         lookup = measure(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup.rows), on, how)
-    return _salted_join(facts, lookup.rows, on, how)
+    return salted_join(facts, lookup.rows, on, how)
 
 
 def fits_broadcast(lookup: Measured) -> bool:
@@ -42,7 +42,7 @@ def _heavy_keys(facts: DataFrame, lookup: DataFrame, key_hash: str) -> Measured:
     return measure(
         facts.selectExpr(key_hash, "true AS is_fact")
         .union(lookup.selectExpr(key_hash, "false"))
-        .sample(_ESTIMATE_SHARE, seed=0)
+        .sample(fraction=_ESTIMATE_SHARE, seed=0)
         .groupBy("key_hash")
         .agg(
             F.expr(f"count_if(is_fact) / {_ESTIMATE_SHARE}d AS facts"),
@@ -55,17 +55,22 @@ def _heavy_keys(facts: DataFrame, lookup: DataFrame, key_hash: str) -> Measured:
     )
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """The shuffling way of :func:`lookup_join`, for a lookup that is known to be about as large as the facts."""
     key_hash = f"xxhash64({', '.join(on)}) AS key_hash"
     heavy = _heavy_keys(facts, lookup, key_hash)
     if heavy.count == 0:
         return facts.join(lookup.hint("merge"), on, how)
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        sharded = side.selectExpr("*", key_hash).join(F.broadcast(heavy.rows), "key_hash", "left")
-        return sharded.selectExpr(*side.columns, f"{salt} AS salt")
+    def sharded(side: DataFrame) -> DataFrame:
+        return side.selectExpr("*", key_hash).join(F.broadcast(heavy.rows), "key_hash", "left")
 
-    # Salting by input partition also splits identical rows, and gives a retried task the same salts again.
-    spread = salted(facts, "spark_partition_id() % coalesce(shards, 1)")
-    copied = salted(lookup, "explode(sequence(0, coalesce(shards, 1) - 1))")
+    # Salting by position splits even identical rows of one input partition. The sort gives a retried task the same
+    # positions, in whatever order its rows arrive.
+    content = (f"string(`{name}`)" if "map<" in sql_type else f"`{name}`" for name, sql_type in facts.dtypes)
+    ordered = sharded(facts).selectExpr("*", f"nvl2(shards, xxhash64({', '.join(content)}), NULL) AS salt")
+    spread = ordered.sortWithinPartitions("salt").selectExpr(
+        *facts.columns, "pmod(xxhash64(monotonically_increasing_id()), coalesce(shards, 1)) AS salt"
+    )
+    copied = sharded(lookup).selectExpr(*lookup.columns, "explode(sequence(0, coalesce(shards, 1) - 1)) AS salt")
     return spread.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")

@@ -27,8 +27,9 @@ def test_a_salted_join_equals_a_plain_one(cramped_spark, how):
     assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
-def test_a_hot_key_of_identical_rows_is_joined_in_several_tasks(cramped_spark):
-    facts = cramped_spark.range(0, 3200, numPartitions=32).selectExpr("least(id, 0) AS key")
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_a_hot_key_of_identical_rows_is_joined_in_several_tasks(cramped_spark, partitions):
+    facts = cramped_spark.range(0, 3200, numPartitions=partitions).selectExpr("least(id, 0) AS key")
     joined = lookup_join(facts, cramped_spark.range(3).toDF("key"), ["key"])
     cramped_spark.conf.set("spark.sql.adaptive.enabled", False)
     try:
@@ -39,6 +40,19 @@ def test_a_hot_key_of_identical_rows_is_joined_in_several_tasks(cramped_spark):
     assert max(sizes) <= 3200 / 3
 
 
+def test_salts_do_not_depend_on_the_order_in_which_a_retried_task_gets_its_rows(cramped_spark):
+    def tasks(ids: str) -> dict[int, int]:
+        facts = cramped_spark.range(0, 3000, numPartitions=1).selectExpr(f"{ids} AS id", "least(id, 0) AS key")
+        joined = lookup_join(facts, cramped_spark.range(3).toDF("key"), ["key"])
+        return dict(joined.select("id", F.spark_partition_id()).collect())
+
+    cramped_spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        assert tasks("id") == tasks("2999 - id")
+    finally:
+        cramped_spark.conf.set("spark.sql.adaptive.enabled", True)
+
+
 def test_a_lookup_cannot_be_the_outer_side(spark):
     with pytest.raises(ValueError, match="outer side"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
