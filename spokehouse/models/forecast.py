@@ -1,7 +1,8 @@
 """Next month's daily departures per station.
 
 Single stations are too noisy to carry a trend. The network's day is forecast instead, from last month's weekdays
-and weekends and from how the same two months compared a year earlier. Each station gets its recent share of that.
+and weekends and from how the same two months compared in all earlier years. Each station gets its share of that,
+in which all its earlier days count and their weight halves every four weeks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from spokehouse.operators.joins import lookup_join
 
 FORECAST_MONTH = date(2024, 11, 1)
 
-_HISTORY_DAYS = 112
 _HALF_LIFE_DAYS = 28
 # A station that was first seen more recently is taken to have been open for this long.
 _LEAST_OPEN_DAYS = 14
@@ -41,18 +41,14 @@ def forecast_departures(trips: DataFrame, month: date) -> DataFrame:
     prior_days = (first - timedelta(days=1)).day
     # A day's age counts back from the first of the month, so the days to forecast have ages of 0 and less.
     daily = stored(
-        trips.where(
-            f"""start_station_id IS NOT NULL AND start_time >= TIMESTAMP_NTZ '{first}' - INTERVAL 13 MONTHS
-                AND start_time < TIMESTAMP_NTZ '{first}' + INTERVAL 1 MONTH"""
-        )
+        trips.where(f"start_station_id IS NOT NULL AND start_time < TIMESTAMP_NTZ '{first}' + INTERVAL 1 MONTH")
         .groupBy("source_id", F.col("start_station_id").alias("station_id"), F.to_date("start_time").alias("day"))
         .agg(F.count("*").alias("departures"))
         .selectExpr("*", f"datediff(DATE '{first}', day) AS age")
     )
     past = daily.where("age > 0")
-    recent = past.where(f"age <= {_HISTORY_DAYS}")
     season = _seasonal_change(past, first) * prior_days / month_days
-    levels = _station_levels(recent, _network_days(recent, first, prior_days), prior_days)
+    levels = _station_levels(past, _network_days(past, first, prior_days), prior_days)
 
     observed = (
         daily.where("age <= 7")
@@ -71,13 +67,13 @@ def forecast_departures(trips: DataFrame, month: date) -> DataFrame:
     )
 
 
-def _network_days(recent: DataFrame, first: date, prior_days: int) -> DataFrame:
+def _network_days(past: DataFrame, first: date, prior_days: int) -> DataFrame:
     """Per kind of day (``is_weekend``) and ``age``: the network's ``usual`` departures on such a day of last month,
     and its ``exposure``, the weighted departures on all such days up to that age.
     """
-    every_day = recent.sparkSession.range(1, _HISTORY_DAYS + 1, numPartitions=1).selectExpr("int(id)", "0L")
+    every_day = past.sparkSession.range(1, prior_days + 1, numPartitions=1).selectExpr("int(id)", "0L")
     days = (
-        recent.select("age", "departures")
+        past.select("age", "departures")
         .union(every_day)
         .groupBy("age")
         .agg(F.sum("departures").alias("departures"))
@@ -93,13 +89,13 @@ def _network_days(recent: DataFrame, first: date, prior_days: int) -> DataFrame:
     )
 
 
-def _station_levels(recent: DataFrame, network_days: DataFrame, prior_days: int) -> DataFrame:
+def _station_levels(past: DataFrame, network_days: DataFrame, prior_days: int) -> DataFrame:
     """Each station's part of a usual weekday and weekend day: its share of the network since it was first seen.
 
     The share on one kind of day is drawn towards the share on all days, the more so the fewer departures it has.
     """
     stations = (
-        recent.selectExpr("*", f"departures * pow(0.5, age / {_HALF_LIFE_DAYS}) AS weighted")
+        past.selectExpr("*", f"departures * pow(0.5, age / {_HALF_LIFE_DAYS}) AS weighted")
         .groupBy("station_id")
         .agg(
             F.expr("sum(IF(weekday(day) >= 5, weighted, 0)) AS on_weekends"),
@@ -123,11 +119,11 @@ def _station_levels(recent: DataFrame, network_days: DataFrame, prior_days: int)
 
 
 def _seasonal_change(past: DataFrame, first: date) -> float:
-    """Departures in the same month a year ago over those in the month before it; 1 without such data."""
-    months_back = f"months_between(DATE '{first}', trunc(day, 'month'))"
-    sources = past.groupBy("source_id").agg(
-        F.expr(f"sum(departures) FILTER (WHERE {months_back} = 12) AS same"),
-        F.expr(f"sum(departures) FILTER (WHERE {months_back} = 13) AS before"),
+    """Departures in the same month of all earlier years over those in the months before them; 1 without such data."""
+    dated = past.withColumn("months_back", F.expr(f"int(months_between(DATE '{first}', trunc(day, 'month')))"))
+    sources = dated.groupBy("source_id", F.expr("months_back div 12")).agg(
+        F.expr("sum(departures) FILTER (WHERE months_back % 12 = 0) AS same"),
+        F.expr("sum(departures) FILTER (WHERE months_back % 12 = 1) AS before"),
     )
     complete = sources.where(f"same < {_PLAUSIBLE_CHANGE} * before AND before < {_PLAUSIBLE_CHANGE} * same")
     return complete.selectExpr("coalesce(sum(same) / sum(before), 1d)").first()[0]
