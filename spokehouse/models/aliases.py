@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from spokehouse.audits.columns import bound_headers, well_formed
 from spokehouse.functions.headers import unbound_fields
 from spokehouse.functions.literals import sql_strings
-from spokehouse.ingest.trip_files import read_deliveries
+from spokehouse.ingest.trip_files import RECORD_KEY, read_deliveries
 from spokehouse.operators.checkpoints import checkpointed, measure
+from spokehouse.operators.joins import lookup_join
 from spokehouse.schemas import TRIP_COLUMNS, TRIP_FIELDS
 
 MIN_SCORE = 0.3
@@ -36,7 +37,7 @@ def suggest_aliases(files: DataFrame, records: DataFrame, min_score: float = MIN
     Within one header layout a field goes to at most one column: the two must be each other's best match.
     """
     headers = measure(bound_headers(files))
-    similarities = _value_similarity(_value_counts(well_formed(records.distinct(), headers)))
+    similarities = _value_similarity(_value_counts(well_formed(_weighted(records), headers)))
     scored = (
         _open_matches(headers.rows)
         .join(similarities, ["normal_name", "field"], "left")
@@ -68,15 +69,26 @@ def _open_matches(headers: DataFrame) -> DataFrame:
     return unknown.withColumn("field", F.explode_outer(unbound_fields("names", TRIP_FIELDS)))
 
 
+def _weighted(records: DataFrame) -> DataFrame:
+    """Add a ``weight`` that sums to 1 over the copies of a record, which are found without shuffling any text."""
+    copies = records.groupBy(*RECORD_KEY).agg(F.count("*").alias("copies")).where("copies > 1")
+    return lookup_join(records, copies, RECORD_KEY, "left").withColumn("weight", F.expr("1 / coalesce(copies, 1)"))
+
+
 def _value_counts(records: DataFrame) -> DataFrame:
-    """How often each hashed ``value`` occurs in each bound ``field`` and under each unbound ``normal_name``."""
-    cells = records.selectExpr("names", "positions", "posexplode(cells) AS (offset, value)").selectExpr(
+    """How often each ``value`` occurs in each bound ``field`` and under each unbound ``normal_name``.
+
+    Values and their shapes are hashed where the records lie, so only hashes are shuffled.
+    """
+    cells = records.selectExpr("names", "positions", "weight", "posexplode(cells) AS (offset, value)").selectExpr(
         f"get({sql_strings(TRIP_COLUMNS)}, int(array_position(positions, offset + 1)) - 1) AS field",
         "IF(field IS NULL, names[offset], NULL) AS normal_name",
         "trim(value) AS value",
+        "weight",
     )
-    counts = cells.where("value <> ''").groupBy("field", "normal_name", "value").count()
-    return checkpointed(counts.withColumns({"value": F.xxhash64("value"), "shape": F.expr(_SHAPE)}))
+    hashed = cells.where("value <> ''").withColumns({"value": F.xxhash64("value"), "shape": F.expr(_SHAPE)})
+    counts = hashed.groupBy("field", "normal_name", "value", "shape").agg(F.expr("bigint(round(sum(weight))) AS count"))
+    return checkpointed(counts)
 
 
 def _value_similarity(counts: DataFrame) -> DataFrame:
@@ -112,7 +124,7 @@ def _value_similarity(counts: DataFrame) -> DataFrame:
 def _meet_fields(counts: DataFrame, on: str) -> DataFrame:
     """An unbound column's counts beside those of the at most 13 fields that have the same value or shape."""
     in_fields = counts.where("field IS NOT NULL").selectExpr(on, "field", "count AS field_count")
-    return counts.where("field IS NULL").select(on, "normal_name", "count").join(in_fields, on)
+    return lookup_join(in_fields, counts.where("field IS NULL").select(on, "normal_name", "count"), [on])
 
 
 def header_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
