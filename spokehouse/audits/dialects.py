@@ -1,99 +1,87 @@
-"""Detecting the dialect of CSV members from all their lines, with no format given.
+"""Detecting the dialect of CSV members from all their records, with no format given.
 
-Each line is reduced to a few traits: how often each candidate separator occurs outside quotes, how many cells
-are quoted, whether it holds a number, and the shape of its first date. A member's lines collapse into a small
-histogram of these traits before the shuffle, and every decision is made on that histogram.
+A first pass lets every record vote on the separator. A second cuts the records into cells and counts, for each column,
+the shapes of its values. Both collapse into small histograms before any shuffle, and every decision is made on those.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.literals import sql_string, sql_strings
-from spokehouse.operators.checkpoints import checkpointed
+from spokehouse.operators.checkpoints import checkpointed, measure, stored
 from spokehouse.operators.harmonize import with_computed
-from spokehouse.sources.archives import read_lines, spread_blocks
+from spokehouse.operators.joins import lookup_join
+from spokehouse.sources.archives import read_unknown_blocks, spread_blocks
 from spokehouse.sources.tables import read_table
-from spokehouse.sources.unzip import members_ending_in
+from spokehouse.sources.unzip import SEPARATORS, members_ending_in
 
-# Candidate separators, in the order that breaks ties.
-SEPARATORS = ",;\t|"
 # From this share of quoted cells on, a member counts as quoting all of them.
 _ALL_QUOTED = 0.8
 
-_CELL_START, _CELL_END = f"(?<![^{SEPARATORS}])", f"(?![^{SEPARATORS}])"
-_QUOTED_CELL = rf"""{_CELL_START}(?=(["']))(?:(?:"[^"]*+")++|(?:'[^']*+')++){_CELL_END}"""
-_NUMERIC_CELL = rf"""{_CELL_START}["' ]?[-+]?\d[-\d .:/T]*+["']?{_CELL_END}"""
-_DATE = (
-    r"(?<![\w.])(?:\d{4}([-/.])\d\d\1\d\d|\d\d?([-/.])\d\d?\2\d{4}|(?:19|20)\d\d(?:0[1-9]|1[0-2])[0-3]\d)"
-    r"(?:[ T]\d\d?:\d\d(?::\d\d)?(?:\.\d+)?)?(?![\w.])"
+# Captures the quote of a quoted cell, and its text as far as that could not be taken for more cells.
+_QUOTED_CELL = (
+    rf"""(?<![^{SEPARATORS}])(?=(["'])([^"'\n{SEPARATORS}]*+))(?:(?:"[^"]*+")++|(?:'[^']*+')++)(?![^{SEPARATORS}])"""
+)
+# A shape has every digit written as 9. The groups of a date's shape are the parts named below.
+_DATE_SHAPE = (
+    r"\A(?:9999([-/.])99(?:\1)99|99?([-/.])99?(?:\2)9999|9{8})"
+    r"(?:([ T])(99?):99(:99)?(\.9{1,9})?( [AP]M)?(Z|[-+]99:?99)?)?\z"
 )
-# A date's shape has every digit written as 9. Its groups are the parts named below.
-_DATE_SHAPE = r"\A(?:9{4}([-/.])99.99|99?([-/.])99?.9{4}|9{8})(?:([ T])(99?):99(:99)?(\.9+)?)?"
-_DATE_PARTS = ("year_first_mark", "year_last_mark", "joiner", "hour", "seconds", "fraction")
+_DATE_PARTS = ("year_first_mark", "year_last_mark", "joiner", "hour", "seconds", "fraction", "half_day", "zone")
+_COMPACT_DATE = r"\A(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])"
 
 
 def detect_dialects(archives: DataFrame) -> DataFrame:
     """One row per non-empty ``.csv``, ``.tsv`` or ``.txt`` member of the intact archives, with their other columns.
 
-    ``separator`` (null for a single column) is the candidate under which most lines have the same
-    ``column_count``, and ``consistency`` is that share. ``quoting`` is ``none``, ``minimal`` or ``all``.
-    ``has_header`` holds if the first line is all text while the others have numbers or share no cell with it.
-    ``date_format`` is the Spark pattern of the most common kind of date, or null.
+    ``separator`` (null for a single column) is the candidate under which most records have the same
+    ``column_count``, ties going to the one whose cells type best; ``consistency`` is that share of the records.
+    ``quoting`` is ``none``, ``minimal`` or ``all``. ``title_lines`` come before the first record of that width, and
+    ``has_header`` tells whether that record differs from the others column by column. ``date_formats`` has the
+    position, from 1, and the Spark pattern of each column of dates; ``date_format`` is that of the fullest one.
     """
     member = [*(column for column in archives.columns if column != "file_bytes"), "member_no", "member_name"]
-    histogram = checkpointed(_line_histogram(archives, member))
-    totals = histogram.groupBy(*member).agg(
-        F.sum("lines").alias("line_count"),
-        F.sum("double_quoted").alias("double_quoted"),
-        F.sum("single_quoted").alias("single_quoted"),
-        F.expr("NOT bool_or(is_first AND has_number) AND (bool_or(has_number) OR NOT bool_or(echoes)) AS has_header"),
-    )
-    described = totals.join(_separators(histogram, member), member, "left")
-    return described.join(_date_formats(histogram, member), member, "left").selectExpr(
+    records = checkpointed(_records(archives, member))
+    layouts = measure(_layouts(records, member))
+    shapes = stored(_cell_shapes(lookup_join(records, layouts, member), member))
+    described = layouts.rows.join(_header_votes(shapes, member), member)
+    return described.join(_date_formats(shapes, member), member, "left").selectExpr(
         *member,
         "separator",
         """CASE WHEN single_quoted > double_quoted THEN "'" WHEN double_quoted > 0 THEN '"' END AS quote_char""",
         f"""CASE WHEN quote_char IS NULL THEN 'none'
-                 WHEN single_quoted + double_quoted >= {_ALL_QUOTED} * line_count * coalesce(width, 1) THEN 'all'
+                 WHEN single_quoted + double_quoted >= {_ALL_QUOTED} * agreeing * width THEN 'all'
                  ELSE 'minimal' END AS quoting""",
         "has_header",
+        "first_no AS title_lines",
         "date_format",
-        "coalesce(width, 1) AS column_count",
-        "line_count",
-        "coalesce(agreeing_lines / line_count, 1) AS consistency",
+        "date_formats",
+        "width AS column_count",
+        "record_count",
+        "agreeing / record_count AS consistency",
     )
 
 
-def _line_histogram(archives: DataFrame, member: list[str]) -> DataFrame:
-    blocks = read_lines(archives, members_ending_in(".csv", ".tsv", ".txt")).where("header_line IS NOT NULL")
-    lines = (
+def _records(archives: DataFrame, member: list[str]) -> DataFrame:
+    """Every whole record, numbered from 0, as ``bare`` text in which no separator is inside quotes.
+
+    A quoted cell begins there with a line break and its quote, which cannot occur otherwise.
+    """
+    blocks = read_unknown_blocks(archives, members_ending_in(".csv", ".tsv", ".txt")).where("header_line IS NOT NULL")
+    records = (
         spread_blocks(blocks)
         .selectExpr("*", "posexplode(IF(block_no = 0, array_prepend(records, binary(header_line)), records))")
-        .selectExpr(*member, "header_line", "block_no + pos = 0 AS is_first", "make_valid_utf8(string(col)) AS line")
-    )
-    # A quoted cell shrinks to a line break and its quote, which hides its separators and cannot occur otherwise.
-    without_quoted = rf"regexp_replace(line, {sql_string(_QUOTED_CELL)}, '\n$1')"
-    traits = with_computed(
-        lines,
-        bare=F.expr(f"""IF(contains(line, '"') OR contains(line, "'"), {without_quoted}, line)"""),
-        has_number=F.col("line").rlike(_NUMERIC_CELL),
-        first_date=F.regexp_extract("line", _DATE, 0),
+        .selectExpr("*", "make_valid_utf8(string(col)) AS text")
     )
-    shares_a_cell = F.arrays_overlap(*(F.split(line, f"[{SEPARATORS}]") for line in ("line", "header_line")))
-    return traits.groupBy(
+    unquoted = rf"regexp_replace(text, {sql_string(_QUOTED_CELL)}, '\n$1$2')"
+    return records.selectExpr(
         *member,
-        "is_first",
-        "has_number",
-        F.expr(f"array({', '.join(_occurrences_sql(mark) for mark in SEPARATORS)}) AS marks"),
-        F.translate("first_date", "012345678", "9" * 9).alias("date_shape"),
-    ).agg(
-        F.count("*").alias("lines"),
-        F.sum(F.expr(_occurrences_sql('\n"'))).alias("double_quoted"),
-        F.sum(F.expr(_occurrences_sql("\n'"))).alias("single_quoted"),
-        F.bool_or(F.expr("NOT is_first AND NOT has_number") & shares_a_cell).alias("echoes"),
-        F.expr(r"bool_or(first_date RLIKE r'\A(?:1[3-9]|[23]\d)\D') AS starts_above_12"),
+        "first_record_no + pos - int(block_no = 0) AS record_no",
+        f"""IF(contains(text, '"') OR contains(text, "'"), {unquoted}, text) AS bare""",
     )
 
 
@@ -101,51 +89,143 @@ def _occurrences_sql(text: str) -> str:
     return f"(octet_length(bare) - octet_length(replace(bare, {sql_string(text)}))) div {len(text)}"
 
 
-def _separators(histogram: DataFrame, member: list[str]) -> DataFrame:
-    """Of the candidates that occur in the first line, the one that gives most lines the same width."""
+def _candidate_sql(mark: str) -> str:
+    """A separator, how often a record has it, and the cells that then type: quoted ones, numbers and dates."""
+    typed_cell = rf"(?<![^{mark}])(?:\n|[-+]?\d[-\d .,:/T&&[^{mark}]]*+(?![^{mark}]))"
+    typed = f"IF(contains(bare, {sql_string(mark)}), regexp_count(bare, {sql_string(typed_cell)}), 0)"
+    return f"({sql_string(mark)}, {_occurrences_sql(mark)}, {typed})"
+
+
+def _layouts(records: DataFrame, member: list[str]) -> DataFrame:
+    """Per member: the ``separator``, the usual ``width``, the number of the first such record, and counts."""
+    candidates = map(_candidate_sql, SEPARATORS)
+    quotes = {"double_quoted": '\n"', "single_quoted": "\n'"}
     widths = (
-        histogram.selectExpr("*", "posexplode(marks) AS (candidate, occurrences)")
-        .where("occurrences > 0")
-        .groupBy(*member, "candidate", F.expr("int(occurrences) + 1 AS width"))
-        .agg(F.sum("lines").alias("agreeing_lines"), F.bool_or("is_first").alias("in_first_line"))
-    )
-    candidates = widths.groupBy(*member, "candidate").agg(
-        F.max(F.struct("agreeing_lines", "width")).alias("usual"), F.bool_or("in_first_line").alias("in_first_line")
+        records.withColumns({name: F.expr(_occurrences_sql(start)) for name, start in quotes.items()})
+        .selectExpr("*", f"inline(array({', '.join(candidates)})) AS (separator, marks, typed)")
+        .groupBy(*member, "separator", F.expr("int(marks) + 1 AS width"))
+        .agg(
+            F.count("*").alias("agreeing"),
+            F.avg("typed").alias("typed"),
+            F.min("record_no").alias("first_no"),
+            *(F.sum(name).alias(name) for name in quotes),
+        )
     )
+    of_candidate = Window.partitionBy(*member, "separator")
+    totals = {"record_count": "agreeing", "unsplit": "IF(width = 1, agreeing, 0)", **{name: name for name in quotes}}
+    widths = widths.withColumns({name: F.sum(F.expr(sql)).over(of_candidate) for name, sql in totals.items()})
+    is_viable = "width > 1 AND agreeing >= unsplit AND (agreeing > 1 OR first_no = 0)"
+    merit = f"struct(agreeing, typed / width, width, -array_position({sql_strings(SEPARATORS)}, separator))"
+    best = F.expr(f"max_by(struct(separator, width, agreeing, first_no), {merit}) FILTER (WHERE {is_viable}) AS best")
     return (
-        candidates.where("in_first_line")
-        .groupBy(*member)
-        .agg(F.max("usual").alias("usual"), F.expr("max_by(candidate, struct(usual, -candidate)) AS candidate"))
-        .selectExpr(*member, f"{sql_strings(SEPARATORS)}[candidate] AS separator", "usual.*")
+        widths.groupBy(*member, "record_count", *quotes)
+        .agg(best)
+        .selectExpr(
+            "* EXCEPT (best)",
+            "best.separator",
+            "coalesce(best.width, 1) AS width",
+            "coalesce(best.agreeing, record_count) AS agreeing",
+            "coalesce(best.first_no, 0) AS first_no",
+        )
+    )
+
+
+def _cell_shapes(records: DataFrame, member: list[str]) -> DataFrame:
+    """The cells of the records of the usual width, counted by ``position``, ``kind``, ``shape`` and ``is_first``.
+
+    ``echoes`` counts the cells that equal the first record's. Records that repeat all of it are left out.
+    """
+    splits = (f"WHEN {sql_string(mark)} THEN split(bare, {sql_string('\\' + mark)})" for mark in SEPARATORS)
+    split = with_computed(records, cells=F.expr(f"CASE separator {' '.join(splits)} ELSE array(bare) END"))
+    firsts = split.where("record_no = first_no").selectExpr(*member, "cells AS first_cells", "bare AS first_record")
+    cells = (
+        lookup_join(split, firsts, member)
+        .where("size(cells) = width AND (record_no = first_no OR bare <> first_record)")
+        .selectExpr(*member, "record_no = first_no AS is_first", "first_cells", "posexplode(cells) AS (position, cell)")
+        .withColumn("value", F.expr(r"trim(IF(startswith(cell, '\n'), substr(cell, 3), cell))"))
+        .where("value <> ''")
+    )
+    shape = r"""CASE WHEN value < ':' AND value RLIKE r'\A[-+.]?\d[-+\d .,:/TZAPM]{0,40}\z'
+                     THEN translate(value, '012345678', '999999999') ELSE '' END AS shape"""
+    above_12 = r"(?:1[3-9]|[23]\d)[-/.]"
+    counted = cells.groupBy(*member, "position", "is_first", F.expr(shape)).agg(
+        F.count("*").alias("cells"),
+        F.expr("count_if(cell = first_cells[position]) AS echoes"),
+        F.expr(rf"count_if(value < ':' AND value RLIKE r'\A{above_12}') AS days_first"),
+        F.expr(rf"count_if(value < ':' AND value RLIKE r'\A\d\d?[-/.]{above_12}') AS days_second"),
+        F.expr(f"count_if(value < ':' AND value RLIKE r'{_COMPACT_DATE}') AS compact_dates"),
+        F.expr(r"max(IF(is_first AND value RLIKE r'\A(?:19|20)\d\d\z', try_cast(value AS int), NULL)) AS year"),
+    )
+    return counted.selectExpr(
+        "*",
+        rf"""CASE WHEN shape RLIKE r'{_DATE_SHAPE}' AND (shape NOT LIKE '99999%' OR 2 * compact_dates > cells)
+                      THEN 'date'
+                  WHEN shape RLIKE r'\A[-+]?9+\z' THEN 'integer'
+                  WHEN shape RLIKE r'\A[-+]?9*[.,:][9:]+\z' THEN 'number' ELSE 'text' END AS kind""",
     )
 
 
-def _date_formats(histogram: DataFrame, member: list[str]) -> DataFrame:
-    """The pattern of each member's most common kind of date. The day comes first if it is dotted or ever above 12."""
-    parts = {part: F.regexp_extract("date_shape", _DATE_SHAPE, group) for group, part in enumerate(_DATE_PARTS, 1)}
-    dates = histogram.where("date_shape <> ''").withColumns(parts)
-    kinds = dates.groupBy(*member, "year_first_mark", "year_last_mark", "joiner").agg(
-        F.sum("lines").alias("lines"),
+def _header_votes(shapes: DataFrame, member: list[str]) -> DataFrame:
+    """Each column votes on ``has_header`` by comparing its first cell with the others. All text needs no votes."""
+    columns = shapes.groupBy(*member, "position").agg(
+        F.expr("max(IF(is_first, struct(kind, shape, year), NULL)) AS first"),
+        F.expr("sum(IF(is_first, 0, IF(kind = 'text', -cells, cells))) > 0 AS is_typed"),
+        F.expr("any(NOT is_first AND echoes > 0) AS recurs"),
+        F.expr("collect_set(IF(is_first OR kind <> 'integer', NULL, shape)) AS integer_shapes"),
+    )
+    in_order = Window.partitionBy(*member).orderBy("position")
+    years_apart = (F.abs(F.col("first.year") - beside("first.year").over(in_order)) for beside in (F.lag, F.lead))
+    vote = """CASE WHEN first IS NULL THEN 0
+                   WHEN first.kind = 'text' THEN IF(is_typed, 2, -int(recurs))
+                   WHEN years_apart = 1 AND NOT recurs THEN 1
+                   WHEN first.kind = 'integer' AND NOT array_contains(integer_shapes, first.shape)
+                       THEN int(first.year IS NOT NULL AND is_typed)
+                   ELSE -2 END"""
+    votes = columns.withColumn("years_apart", F.least(*years_apart)).withColumn("vote", F.expr(vote))
+    has_header = "sum(vote) > 0 OR sum(vote) = 0 AND count_if(first.kind <> 'text') = 0 AS has_header"
+    return votes.groupBy(*member).agg(F.expr(has_header))
+
+
+def _date_formats(shapes: DataFrame, member: list[str]) -> DataFrame:
+    """The pattern of the most common kind of date in each column that mostly holds dates.
+
+    The day comes where more values are above 12. If that does not decide, it comes first unless there is AM or PM.
+    """
+    lead = F.expr("sum(CASE WHEN kind = 'date' THEN cells WHEN NOT is_first THEN -cells END)")
+    parts = {part: F.regexp_extract("shape", _DATE_SHAPE, group) for group, part in enumerate(_DATE_PARTS, 1)}
+    dates = shapes.withColumn("lead", lead.over(Window.partitionBy(*member, "position")))
+    dates = dates.where("lead > 0 AND kind = 'date'").withColumns(parts).withColumn("is_12h", F.col("half_day") != "")
+    kinds = dates.groupBy(*member, "position", "year_first_mark", "year_last_mark", "joiner", "is_12h").agg(
+        F.sum("cells").alias("cells"),
         F.expr(
             """CASE WHEN year_first_mark <> '' THEN concat_ws(year_first_mark, 'yyyy', 'MM', 'dd')
                     WHEN year_last_mark = '' THEN 'yyyyMMdd'
-                    WHEN year_last_mark = '.' OR any(starts_above_12) THEN concat_ws(year_last_mark, 'd', 'M', 'yyyy')
+                    WHEN sum(days_first - days_second) >= int(is_12h) THEN concat_ws(year_last_mark, 'd', 'M', 'yyyy')
                     ELSE concat_ws(year_last_mark, 'M', 'd', 'yyyy') END AS day_pattern"""
         ),
         F.expr(
-            """concat(IF(joiner = 'T', "'T'", ' '), IF(min(hour) = '9', 'H', 'HH'), ':mm',
-                      CASE WHEN min(seconds) <> '' THEN ':ss' WHEN max(seconds) <> '' THEN '[:ss]' ELSE '' END,
-                      IF(max(fraction) = '', '', '[.SSSSSSSSS]')) AS time_pattern"""
-        ),
+            f"""concat(IF(joiner = 'T', "'T'", ' '), repeat(IF(is_12h, 'h', 'H'), min(length(hour))), ':mm',
+                       {_optional_sql("seconds", "':ss'")}, IF(max(fraction) = '', '', '[.SSSSSSSSS]'),
+                       IF(is_12h, ' a', ''), {_optional_sql("zone", "IF(any(length(zone) = 5), 'XX', 'XXX')")})"""
+        ).alias("time_pattern"),
     )
     patterns = kinds.selectExpr("*", "concat(day_pattern, IF(joiner = '', '', time_pattern)) AS pattern")
-    return patterns.groupBy(*member).agg(F.expr("max_by(pattern, struct(lines, pattern)) AS date_format"))
+    columns = patterns.groupBy(*member, "position").agg(F.max(F.struct("cells", "pattern")).alias("usual"))
+    return columns.groupBy(*member).agg(
+        F.expr("max_by(usual.pattern, struct(usual.cells, -position)) AS date_format"),
+        F.expr("sort_array(collect_list(struct(position + 1 AS position, usual.pattern))) AS date_formats"),
+    )
+
+
+def _optional_sql(part: str, pattern: str) -> str:
+    """The pattern of a part that all dates of a group have, in brackets if only some do."""
+    return f"IF(min({part}) <> '', {pattern}, IF(max({part}) <> '', concat('[', {pattern}, ']'), ''))"
 
 
 def csv_dialect_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separator, quoting, header presence and date format of the text members of all landed trip and feed archives."""
-    trips, feeds = (
+    """Separator, quoting, header presence and date formats of the text members of all landed archives."""
+    landings = (
         read_table(spark, data_dir, table).selectExpr(f"'{table}' AS landing", "archive_id", "file_bytes")
-        for table in ("trip_archives", "feed_archives")
+        for table in ("trip_archives", "feed_archives", "dialect_archives")
     )
-    return detect_dialects(trips.union(feeds))
+    return detect_dialects(reduce(DataFrame.union, landings))

@@ -16,6 +16,10 @@ INTEGER_FORM = r"[+-]?\d{1,9}"
 
 _FORMS = {"timestamp_ntz": TIME_FORM, "date": DATE_FORM, "double": NUMBER_FORM, "int": INTEGER_FORM}
 _SPREADSHEET_TIME_FORM = r"\d\d?/\d\d?/(?!0000)\d{4} \d\d?:[0-5]\d(?::[0-5]\d)?"
+_LOOSE_TIME_FORM = (
+    r"\d\d?([-/.])\d\d?\1(?!0000)\d{4} "
+    r"(?!(?:0?0|1[3-9]|[2-9]\d):.*M)\d\d?:[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?(?: [AP]M)?"
+)
 
 
 def strict_cast(text: str, sql_type: str) -> Column:
@@ -36,6 +40,23 @@ def spreadsheet_time(text: str) -> Column:
     )
 
 
+def loose_time(text: str, is_month_first: str) -> Column:
+    """A time as export tools write it, or null: the strict form with an optional ``Z``, or ``A/B/YYYY H:MM``.
+
+    The marks of the date may also be dots or hyphens, and seconds, a fraction and AM or PM may follow. ``A`` is the
+    day unless the SQL ``is_month_first`` is true.
+    """
+    first, second, year, hour, minute = (f"int(split(trim({text}), '[-/. :]')[{part}])" for part in range(5))
+    month, day = (f"IF({is_month_first}, {one}, {other})" for one, other in ((first, second), (second, first)))
+    hour = f"IF(contains({text}, 'M'), {hour} % 12 + IF(contains({text}, 'P'), 12, 0), {hour})"
+    seconds = rf"CAST(concat('0', regexp_extract({text}, r':\d\d:([\d.]+)')) AS decimal(8, 6))"
+    return F.expr(
+        rf"""CASE WHEN {text} RLIKE r'\A *+{TIME_FORM}Z? *\z' THEN try_cast(replace({text}, 'Z') AS timestamp_ntz)
+                  WHEN {text} RLIKE r'\A *+{_LOOSE_TIME_FORM} *\z'
+                  THEN try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {seconds}) END"""
+    )
+
+
 def timetable_seconds(text: str) -> Column:
     """Seconds from midnight of a timetable time ``H:MM:SS``, which may pass 24 hours; null for other text."""
     return F.expr(

@@ -9,26 +9,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PUBLISHED_SEPARATORS = ",;"
+
 
 def separator_of(header: str) -> Column:
     """A semicolon if the header line has more semicolons than commas, else a comma."""
     return F.expr(f"IF(octet_length(replace({header}, ';')) < octet_length(replace({header}, ',')), ';', ',')")
 
 
-def split_record(text: str, separator: str) -> Column:
-    """The record's fields without enclosing quotes; null if it is badly quoted or not UTF-8."""
+def split_record(text: str, separator: str, candidates: str = PUBLISHED_SEPARATORS) -> Column:
+    """The record's fields without enclosing quotes; null if it is badly quoted or not UTF-8.
+
+    The separator must be one of the ``candidates``; any other counts as the first of them.
+    """
+    others = (f"WHEN {separator} = '{mark}' THEN {_split_on(text, mark)}" for mark in candidates[1:])
     return F.expr(
-        f"""CASE WHEN NOT is_valid_utf8({text}) THEN NULL
-                 WHEN {separator} = ';' THEN {_split_on(text, ";")}
-                 ELSE {_split_on(text, ",")} END"""
+        f"CASE WHEN NOT is_valid_utf8({text}) THEN NULL {' '.join(others)} ELSE {_split_on(text, candidates[0])} END"
     )
 
 
 def _split_on(text: str, separator: str) -> str:
+    mark = separator.replace("|", r"\|")
     # Possessive quantifiers keep the match linear and off the stack, however long a field is.
-    quoted = rf'"[^"]*+(?:""[^"]*+)*+"(?={separator}|\z)'
+    quoted = rf'"[^"]*+(?:""[^"]*+)*+"(?={mark}|\z)'
     # A field that opens a quote and is not well quoted matches as a lone quote, which no other field can be.
-    written = f"""regexp_extract_all(concat('{separator}', {text}), r'{separator}({quoted}|"|[^{separator}]*)', 1)"""
+    written = f"""regexp_extract_all(concat('{separator}', {text}), r'{mark}({quoted}|"|[^{mark}]*)', 1)"""
     unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     checked = f"""fields -> IF(array_contains(fields, '"'), NULL, transform(fields, field -> {unquoted}))"""
-    return f"""IF(contains({text}, '"'), transform(array({written}), {checked})[0], split({text}, '{separator}'))"""
+    return f"""IF(contains({text}, '"'), transform(array({written}), {checked})[0], split({text}, r'{mark}'))"""

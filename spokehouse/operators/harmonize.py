@@ -6,11 +6,13 @@ of columns and one array of positions, so every header style runs through the sa
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.casts import strict_cast, timetable_seconds
-from spokehouse.functions.delimited import separator_of, split_record
+from spokehouse.functions.delimited import PUBLISHED_SEPARATORS, separator_of, split_record
 from spokehouse.functions.headers import bound_positions, normal_names
 from spokehouse.schemas import TRIP_FIELDS, Field
 
@@ -30,14 +32,16 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(projected).select("*", handed_on).drop(*projected)
 
 
-def parse_headers(files: DataFrame) -> DataFrame:
+def parse_headers(files: DataFrame, separators: str = PUBLISHED_SEPARATORS) -> DataFrame:
     """Replace ``header_line`` by ``separator``, ``raw_names``, normalised ``names`` and ``width``.
 
     The last three are null for a headless file: one whose header is missing, empty, badly quoted or not UTF-8.
+    With other ``separators`` than the published ones, the files must say which is their ``detected_separator``.
     """
+    separator = separator_of("header_line") if separators == PUBLISHED_SEPARATORS else F.col("detected_separator")
     without_bom = "nullif(IF(startswith(header_line, string(X'EFBBBF')), substr(header_line, 2), header_line), '')"
-    files = files.withColumns({"header_line": F.expr(without_bom), "separator": separator_of("header_line")})
-    files = with_computed(files, raw_names=split_record("header_line", "separator"))
+    files = files.withColumns({"header_line": F.expr(without_bom), "separator": separator})
+    files = with_computed(files, raw_names=split_record("header_line", "separator", separators))
     files = with_computed(files, names=normal_names("raw_names"), width=F.array_size("raw_names"))
     return files.drop("header_line")
 
@@ -47,9 +51,9 @@ def bind_fields(headers: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     return with_computed(headers, positions=bound_positions("names", fields))
 
 
-def split_records(records: DataFrame) -> DataFrame:
+def split_records(records: DataFrame, separators: str = PUBLISHED_SEPARATORS) -> DataFrame:
     """Add ``cells``, the fields of ``record_text``, and ``defect``, the reason why a record is malformed."""
-    return with_computed(records, cells=split_record("record_text", "separator")).selectExpr(
+    return with_computed(records, cells=split_record("record_text", "separator", separators)).selectExpr(
         "*",
         """CASE WHEN width IS NULL THEN 'no_header'
                 WHEN cells IS NULL THEN IF(is_valid_utf8(record_text), 'bad_quote', 'bad_encoding')
@@ -58,16 +62,9 @@ def split_records(records: DataFrame) -> DataFrame:
     )
 
 
-def cast_fields(records: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
-    """Add each field's text as ``raw_<field>``, its typed value, and ``has_invalid_value``."""
-    texts = (
-        f"nullif(get(cells, get(positions, {index}) - 1), '') AS raw_{field.name}" for index, field in enumerate(fields)
-    )
-    typed = {field.name: _typed_value(field) for field in typed_fields(fields)}
-    plain = (f"raw_{field.name} AS {field.name}" for field in fields if field.name not in typed)
-    invalid = " OR ".join(is_invalid_sql(name) for name in typed)
-    cast = with_computed(records.selectExpr("*", *texts), **typed)
-    return cast.selectExpr("*", *plain, f"{invalid} AS has_invalid_value")
+def field_text_sql(index: int) -> str:
+    """SQL for the text that a split record has for the field of this index, or null."""
+    return f"nullif(get(cells, get(positions, {index}) - 1), '')"
 
 
 def _typed_value(field: Field) -> Column:
@@ -75,6 +72,18 @@ def _typed_value(field: Field) -> Column:
     return timetable_seconds(f"trim({text})") if field.is_timetable_time else strict_cast(text, field.type)
 
 
+def cast_fields(
+    records: DataFrame, fields: tuple[Field, ...], cast: Callable[[Field], Column] = _typed_value
+) -> DataFrame:
+    """Add each field's text as ``raw_<field>``, its typed value as ``cast`` reads it, and ``has_invalid_value``."""
+    texts = (f"{field_text_sql(index)} AS raw_{field.name}" for index, field in enumerate(fields))
+    typed = {field.name: cast(field) for field in typed_fields(fields)}
+    plain = (f"raw_{field.name} AS {field.name}" for field in fields if field.name not in typed)
+    invalid = " OR ".join(is_invalid_sql(name) for name in typed)
+    values = with_computed(records.selectExpr("*", *texts), **typed)
+    return values.selectExpr("*", *plain, f"{invalid} AS has_invalid_value")
+
+
 def typed_fields(fields: tuple[Field, ...]) -> list[Field]:
     """The fields whose text can be invalid."""
     return [field for field in fields if field.type != "string"]
@@ -85,13 +94,15 @@ def is_invalid_sql(name: str) -> str:
     return f"({name} IS NULL AND coalesce(trim(raw_{name}), '') <> '')"
 
 
-def classify_trips(records: DataFrame) -> DataFrame:
+def classify_trips(
+    records: DataFrame, separators: str = PUBLISHED_SEPARATORS, cast: Callable[[Field], Column] = _typed_value
+) -> DataFrame:
     """Add the trip fields and the ``outcome`` of records whose header is bound to them.
 
     The outcome is the first that applies: ``no_header``, ``malformed``, ``invalid`` (a time or coordinate
     cannot be cast), ``too_old``, else ``loaded``.
     """
-    return cast_fields(split_records(records), TRIP_FIELDS).selectExpr(
+    return cast_fields(split_records(records, separators), TRIP_FIELDS, cast).selectExpr(
         "*",
         f"""CASE WHEN width IS NULL THEN 'no_header'
                  WHEN defect IS NOT NULL THEN 'malformed'

@@ -13,6 +13,10 @@ Every reader takes a DataFrame with a ``file_bytes`` column, carries its other c
     stands for a broken archive or one without a wanted member
 ``header_line``, ``block_no``, ``first_record_no``, ``records``
     the member's header and one block of its records; every member has at least block 0
+``detected_separator``
+    the member's separator, where the reader detects it
+``overflow``
+    on a block without records: a further piece of a malformed record that is too long for one value
 ``bytes_before``
     the size of the records that the same file gave before this block
 """
@@ -22,6 +26,7 @@ from __future__ import annotations
 import io
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import IO, NamedTuple
 
 import pyarrow as pa
@@ -32,9 +37,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokehouse.sources import unzip
-from spokehouse.sources.unzip import Blocks, MemberChoice, all_members, line_blocks, open_intact, record_blocks
+from spokehouse.sources.unzip import SEPARATORS, Blocks, MemberChoice, Overflow, all_members, open_intact, record_blocks
 
-# The only two modules whose code runs on executors travel with the task, so executors need not install the package.
+# The two modules whose code runs on executors travel with the task, so executors need not install the package.
 cloudpickle.register_pickle_by_value(unzip)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,6 +58,8 @@ _MEMBER_COLUMNS = pa.schema(
         "block_no": pa.int32(),
         "first_record_no": pa.int64(),
         "records": pa.list_(pa.binary()),
+        "detected_separator": pa.string(),
+        "overflow": pa.struct({"record_no": pa.int64(), "piece_no": pa.int32(), "text": pa.binary()}),
         "bytes_before": pa.int64(),
     }
 )
@@ -67,6 +74,8 @@ class _Row(NamedTuple):
     block_no: int | None = None
     first_record_no: int | None = None
     records: Sequence[bytes] = ()
+    detected_separator: str | None = None
+    overflow: tuple[int, int, bytes] | None = None
 
 
 def list_members(archives: DataFrame, choose: MemberChoice = all_members) -> DataFrame:
@@ -88,9 +97,33 @@ def read_blocks(archives: DataFrame, choose: MemberChoice) -> DataFrame:
     return _unpack(archives, lambda content: _archive_rows(content, choose, record_blocks))
 
 
-def read_lines(archives: DataFrame, choose: MemberChoice) -> DataFrame:
-    """Like :func:`read_blocks`, but cut at every line end: for members whose dialect is not known."""
-    return _unpack(archives, lambda content: _archive_rows(content, choose, line_blocks))
+def read_unknown_blocks(archives: DataFrame, choose: MemberChoice) -> DataFrame:
+    """Like :func:`read_blocks`, for members whose dialect is not known: a quoted field may follow any separator."""
+    cut = partial(record_blocks, separators=SEPARATORS.encode())
+    return _unpack(archives, lambda content: _archive_rows(content, choose, cut))
+
+
+def read_detected_blocks(archives: DataFrame, choose: MemberChoice, known_names: frozenset[str]) -> DataFrame:
+    """Like :func:`read_blocks`, with each member's header and separator found by the names that a header may have.
+
+    Lines above the header are skipped. A member without one takes that of the first member that has one; if none
+    has, they all have neither header nor records.
+    """
+
+    def rows(content: bytes) -> Iterator[_Row]:
+        archive = open_intact(content)
+        chosen = {at + 1: archive.infolist()[at] for at in sorted(choose(archive.namelist()))} if archive else {}
+        if not chosen:
+            yield _Row(intact=archive is not None)
+        headers = {number: unzip.find_header(archive.open(entry), known_names) for number, entry in chosen.items()}
+        borrowed = next((header._replace(end=0) for header in headers.values() if header), None)
+        for number, entry in chosen.items():
+            header = headers[number] or borrowed
+            blocks = unzip.blocks_under(archive.open(entry), header) if header else iter([(None, [])])
+            for row in _member_rows(number, entry.filename, entry.file_size, blocks):
+                yield row._replace(detected_separator=header and header.separator)
+
+    return _unpack(archives, rows)
 
 
 def read_plain_blocks(files: DataFrame) -> DataFrame:
@@ -129,10 +162,15 @@ def _archive_rows(content: bytes, choose: MemberChoice, cut: Callable[[IO[bytes]
 
 
 def _member_rows(member_no: int, name: str | None, size_bytes: int, blocks: Blocks) -> Iterator[_Row]:
-    first_record_no = 1
+    first_record_no = piece_no = 1
     for block_no, (header, records) in enumerate(blocks):
-        yield _Row(True, member_no, name, size_bytes, header, block_no, first_record_no, records)
-        first_record_no += len(records)
+        row = _Row(True, member_no, name, size_bytes, header, block_no, first_record_no)
+        if isinstance(records, Overflow):
+            piece_no += 1
+            yield row._replace(overflow=(first_record_no - 1, piece_no, records[0]))
+        else:
+            yield row._replace(records=records)
+            first_record_no, piece_no = first_record_no + len(records), 1
 
 
 def _unpack(files: DataFrame, rows_of: Callable[[bytes], Iterator[_Row]]) -> DataFrame:
@@ -151,7 +189,7 @@ def _unpack(files: DataFrame, rows_of: Callable[[bytes], Iterator[_Row]]) -> Dat
                 for row in rows_of(content.as_py() or b""):
                     origins.append(origin)
                     rows.append((*row, bytes_before))
-                    size = sum(map(len, row.records))
+                    size = len(row.overflow[-1]) if row.overflow else sum(map(len, row.records))
                     bytes_before += size
                     held_bytes += size
                     if held_bytes >= _BATCH_BYTES:

@@ -9,9 +9,14 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from typing import IO
+from typing import IO, NamedTuple
 
 BLOCK_BYTES = 1 << 20
+# A record that is still inside quotes after this many blocks is examined before any more of it is held.
+_PATIENCE_BLOCKS = 4
+
+# The separators that a member of unknown dialect may have, in the order that breaks ties.
+SEPARATORS = ",;\t|"
 
 # Resource forks that macOS adds to archives; they are named like the files that they describe.
 JUNK_MEMBER = r"(?:\A|/)(?:__MACOSX/|\._[^/]*$)"
@@ -40,7 +45,7 @@ _TO_MULTILINE_FIELD = {
         % separator,
         re.VERBOSE,
     )
-    for separator in (b",", b";")
+    for separator in (*map(str.encode, SEPARATORS), SEPARATORS.encode())
 }
 
 # From the names of an archive's members to the indexes of those to read.
@@ -49,6 +54,10 @@ MemberChoice = Callable[[list[str]], Iterable[int]]
 Blocks = Iterator[tuple[bytes | None, list[bytes]]]
 
 
+class Overflow(list[bytes]):
+    """In place of a block's records: one more piece of the last record, which is malformed and too long to hold."""
+
+
 def all_members(names: list[str]) -> Iterable[int]:
     return range(len(names))
 
@@ -93,26 +102,73 @@ def open_intact(content: bytes) -> zipfile.ZipFile | None:
     return archive
 
 
-def record_blocks(stream: IO[bytes], block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Cut a CSV stream into at least one block of whole records, leaving out line ends and empty lines."""
-    return _blocks(stream, block_bytes, _records)
+def record_blocks(stream: IO[bytes], block_bytes: int = BLOCK_BYTES, separators: bytes | None = None) -> Blocks:
+    """Cut a CSV stream into at least one block of whole records, leaving out line ends and empty lines.
+
+    The first record is the header. A quote opens a field after any of ``separators``, by default after the header's.
+    """
+    return _blocks(stream, block_bytes, None, separators)
+
+
+class Header(NamedTuple):
+    """A detected header line, its separator, and the offset in its member at which the records begin."""
+
+    line: bytes
+    separator: str
+    end: int
+
 
+def find_header(stream: IO[bytes], known_names: frozenset[str]) -> Header | None:
+    """The first line that one of the separators splits into at least two of the known normalised names."""
+    # Few data lines mention two names anywhere, so few have to be split.
+    mention = re.compile("|".join(name.replace("_", r"[\W_]+") for name in sorted(known_names, key=len)))
+    end = 0
+    for raw in io.BufferedReader(stream, BLOCK_BYTES):
+        line, end = _lines(raw if end else raw.removeprefix(_BYTE_ORDER_MARK))[0], end + len(raw)
+        text = line.decode(errors="replace")
+        if len(mention.findall(text.lower())) >= 2 and text.encode() == line:
+            for separator in SEPARATORS:
+                if sum(name in known_names for name in _normal_names(text, separator)) >= 2:
+                    return Header(line, separator, end)
+    return None
 
-def line_blocks(stream: IO[bytes]) -> Blocks:
-    """Like :func:`record_blocks`, but cut at every line end, quoted or not."""
-    return _blocks(stream, BLOCK_BYTES, lambda text, header: _lines(text))
 
+def _normal_names(line: str, separator: str) -> list[str]:
+    """The normalised names in a line; none if it is badly quoted."""
+    mark = re.escape(separator)
+    fields = re.findall(rf'{mark}((?:"[^"]*+")++(?={mark}|\Z)|"|[^{mark}]*)', separator + line)
+    return [] if '"' in fields else ["_".join(re.findall(r"\w+", field.lower())).strip("_") for field in fields]
 
-def _blocks(stream: IO[bytes], block_bytes: int, cut: Callable[[bytes, bytes | None], list[bytes]]) -> Blocks:
-    header, at_end = None, False
-    pending = stream.read(len(_BYTE_ORDER_MARK)).removeprefix(_BYTE_ORDER_MARK)
+
+def blocks_under(stream: IO[bytes], header: Header) -> Blocks:
+    """Like :func:`record_blocks`, for the records from the end of a detected or borrowed header on."""
+    stream.seek(header.end)
+    return _blocks(stream, BLOCK_BYTES, header.line, header.separator.encode())
+
+
+def _blocks(stream: IO[bytes], block_bytes: int, header: bytes | None, separators: bytes | None) -> Blocks:
+    pending = b"" if stream.tell() else stream.read(len(_BYTE_ORDER_MARK)).removeprefix(_BYTE_ORDER_MARK)
+    at_end = is_overflowing = False
     while not at_end:
         # Reading at least as much as is pending keeps one very long record from being scanned over and over.
         wanted = max(block_bytes, len(pending))
         fresh = stream.read(wanted)
         at_end = len(fresh) < wanted
-        pieces = cut(pending + fresh, header)
+        marks = separators or _separator_of(_first_record(pending + fresh) if header is None else header)
+        pieces = _records(pending + fresh, marks)
         pending = b"" if at_end else pieces.pop()
+        if is_overflowing and pieces:
+            is_overflowing = False
+            yield header, Overflow([pieces.pop(0)[1:]])
+        # A line break in the pending record is inside quotes, so a quote put before the rest restores that state.
+        cut = pending.rfind(b"\n") + 1
+        if cut > _PATIENCE_BLOCKS * BLOCK_BYTES and (is_overflowing or not _closes_well(pending[cut:], stream, marks)):
+            piece, pending = pending[:cut], b'"' + pending[cut:]
+            if is_overflowing:
+                yield header, Overflow([piece[1:]])
+            else:
+                pieces.append(piece)
+            is_overflowing = True
         records = list(filter(None, pieces))
         if records or at_end:
             if header is None and records:
@@ -120,16 +176,32 @@ def _blocks(stream: IO[bytes], block_bytes: int, cut: Callable[[bytes, bytes | N
             yield header, records
 
 
+def _closes_well(text: bytes, stream: IO[bytes], separators: bytes) -> bool:
+    """Whether the quoted field that goes on in the text and then the stream ends properly. The stream is put back."""
+    start = stream.tell()
+    try:
+        while True:
+            fresh = stream.read(BLOCK_BYTES)
+            text += fresh
+            text = text[re.match(rb'(?:[^"]++|"")*+', text).end() :]
+            if len(text) > 2 or not fresh:
+                return bool(re.match(rb'"(?:[%b]|\r?\n|\Z)' % separators, text))
+    finally:
+        stream.seek(start)
+
+
 def _lines(text: bytes) -> list[bytes]:
     return (text.replace(b"\r\n", b"\n") if b"\r" in text else text).split(b"\n")
 
 
-def _records(text: bytes, header: bytes | None) -> list[bytes]:
-    """The text cut at the line ends outside quoted fields. Without a header so far, it starts with its own."""
-    header = _first_record(text) if header is None else header
-    separator = b";" if header.count(b";") > header.count(b",") else b","
+def _separator_of(header: bytes) -> bytes:
+    return b";" if header.count(b";") > header.count(b",") else b","
+
+
+def _records(text: bytes, separators: bytes) -> list[bytes]:
+    """The text cut at the line ends outside quoted fields."""
     records = [b""]
-    for stretch in _TO_MULTILINE_FIELD[separator].finditer(text):
+    for stretch in _TO_MULTILINE_FIELD[separators].finditer(text):
         continued, *begun = _lines(text[stretch.start() : stretch.start(1)])
         records[-1] += continued
         records += begun
@@ -139,5 +211,5 @@ def _records(text: bytes, header: bytes | None) -> list[bytes]:
 
 def _first_record(text: bytes) -> bytes:
     line = text.lstrip(b"\r\n").partition(b"\n")[0]
-    is_whole = len(_records(line + b"\n", line)) > 1
-    return line if is_whole else next(filter(None, _records(text, line)))
+    is_whole = len(_records(line + b"\n", _separator_of(line))) > 1
+    return line if is_whole else next(filter(None, _records(text, _separator_of(line))))
