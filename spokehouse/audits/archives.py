@@ -13,7 +13,7 @@ from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.multisets import TRIP_CHANGES, count_trip_changes
 from spokehouse.operators.ordering import with_previous
 from spokehouse.plans.archives import choose_trip_archives, name_trip_archives, with_content
-from spokehouse.schemas import SOURCE_MONTH, TRIP_COLUMNS, TRIPS
+from spokehouse.schemas import SOURCE_MONTH, TRIP_COLUMNS, TRIP_ROWS
 from spokehouse.sources.archives import explode_records, list_members, read_blocks, spread_blocks
 from spokehouse.sources.tables import read_table
 from spokehouse.sources.unzip import JUNK_MEMBER, TRIP_MEMBERS
@@ -119,13 +119,13 @@ def reconcile(archives: DataFrame, history: DataFrame) -> DataFrame:
     The table's rows of months without an archive are only counted, so their values are not shuffled.
     """
     current, chosen = current_trips(history), measure(choose_trip_archives(archives).select(*SOURCE_MONTH))
-    compared = lookup_join(current, chosen, SOURCE_MONTH, "semi").select(*TRIPS.columns)
+    compared = lookup_join(current, chosen, SOURCE_MONTH, "semi").select(*TRIP_ROWS.columns)
     counted = lookup_join(current.select(*SOURCE_MONTH), chosen, SOURCE_MONTH, "anti")
     in_table = compared.unionByName(counted, allowMissingColumns=True).withColumn("in_table", F.lit(True))
     in_archives = archive_trips(archives).withColumn("in_table", F.lit(False))
     months = (
         in_archives.union(in_table)
-        .groupBy(*TRIPS.columns)
+        .groupBy(*TRIP_ROWS.columns)
         .agg(F.expr("count_if(NOT in_table) AS archived"), F.count_if("in_table").alias("loaded"))
         .groupBy(*SOURCE_MONTH)
         .agg(

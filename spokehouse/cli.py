@@ -6,28 +6,31 @@ import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from datetime import UTC, date, datetime
+from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.catalogue import QUERIES, QUERIES_BY_TOPIC
 from spokehouse.ingest import feeds, trip_months
+from spokehouse.ingest.dialects import ingest_any_dialect
 from spokehouse.ingest.feed_members import REQUIRED_MEMBERS, TIMETABLE_MEMBERS
-from spokehouse.ingest.parquet_files import load_by_file_name, load_folder
+from spokehouse.ingest.parquet_files import ParquetLoader, load_by_file_name, load_folder
 from spokehouse.ingest.resumable import ResumableIngest
 from spokehouse.ingest.trip_archives import load_strictly
-from spokehouse.ingest.trip_files import stage_files
+from spokehouse.ingest.trip_files import append_files
 from spokehouse.ingest.weekly import run_weekly
 from spokehouse.plans.archives import archives_of_months
 from spokehouse.plans.months import DEFAULT_MAX_MONTHS, DEFAULT_START_MONTH, RunSettings
 from spokehouse.refresh import REFRESHES
 from spokehouse.schemas import ROUTES, STOPS, TRIPS
 from spokehouse.session import start_session
-from spokehouse.sinks.staging import LOAD_PROBLEMS, load_rows
+from spokehouse.sinks.staging import LOAD_PROBLEMS
 from spokehouse.sinks.warehouse import DEFAULT_DATASET, Warehouse
 from spokehouse.sources.landing import read_landing, read_unpacked, stream_landing
-from spokehouse.sources.tables import read_table, stream_table
+from spokehouse.sources.tables import LoadedTables, read_table, stream_table
 from spokehouse.streaming.archives import follow_feed_archives, follow_trip_archives
+from spokehouse.workspace import scratch_scope
 
 # The exit status of a load that finished without some deliveries. Python exits with 1 on a crash, 2 on wrong usage.
 DELIVERIES_SKIPPED = 3
@@ -46,15 +49,17 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spokehouse").setLevel(logging.INFO)
     spark = start_session(f"spokehouse {options.command}")
-    if options.command == "query":
-        _run_query(options, spark)
-        return 0
+    with scratch_scope():
+        return _run_query(options, spark) if options.command == "query" else _run_load(options, spark)
+
 
+def _run_load(options: Namespace, spark: SparkSession) -> int:
     warehouse = Warehouse(spark, options.output, options.dataset)
     problems = warehouse.table(LOAD_PROBLEMS)
     known_problems = problems.read().count() if options.fail_on_problems else None
-    options.load(options, warehouse)
-    return DELIVERIES_SKIPPED if options.fail_on_problems and problems.read().count() > known_problems else 0
+    is_refused = options.load(options, warehouse)
+    has_problems = options.fail_on_problems and problems.read().count() > known_problems
+    return DELIVERIES_SKIPPED if is_refused or has_problems else 0
 
 
 def _list_queries() -> None:
@@ -64,12 +69,16 @@ def _list_queries() -> None:
             print(f"  {query.__name__:28}{query.__doc__}")
 
 
-def _run_query(options: Namespace, spark: SparkSession) -> None:
-    result = QUERIES[options.name](spark, options.data)
+def _run_query(options: Namespace, spark: SparkSession) -> int:
+    tables = options.data
+    if options.warehouse:
+        tables = LoadedTables(Warehouse(spark, options.warehouse, options.dataset), options.data, options.current)
+    result = QUERIES[options.name](spark, tables)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(truncate=40)
+    return 0
 
 
 def _load_weekly(options: Namespace, warehouse: Warehouse) -> None:
@@ -91,6 +100,8 @@ def _load_trips(options: Namespace, warehouse: Warehouse) -> None:
             trip_months.reload_months(archives, warehouse, settings.months)
         case "strict":
             load_strictly(archives, warehouse, settings.months)
+        case "detect":
+            ingest_any_dialect(archives_of_months(archives, settings.months), warehouse)
         case "resume":
             ResumableIngest(archives_of_months(archives, settings.months), warehouse).finish()
         case "follow":
@@ -112,20 +123,28 @@ def _load_feeds(options: Namespace, warehouse: Warehouse) -> None:
 
 
 def _load_csv_files(options: Namespace, warehouse: Warehouse) -> None:
-    staged = stage_files(*read_unpacked(warehouse.spark, options.folder), warehouse)
-    load_rows(staged.accepted, warehouse.table(TRIPS))
+    append_files(*read_unpacked(warehouse.spark, options.folder), warehouse)
 
 
-def _load_parquet(options: Namespace, warehouse: Warehouse) -> None:
-    if options.table:
+def _load_parquet(options: Namespace, warehouse: Warehouse) -> bool:
+    """Returns whether the table refused the files."""
+    if options.table is None:
+        for file in load_by_file_name(options.folder, warehouse):
+            print(f"{file.object_key} {file.status} {warehouse.dataset}.{file.table} rows={file.rows_loaded}")
+        return False
+    if options.table in _LOADABLE_TABLES and options.mode == "append":
         load_folder(options.folder, warehouse.table(_LOADABLE_TABLES[options.table]))
-    else:
-        load_by_file_name(options.folder, warehouse)
+        return False
+    name = options.table if "." in options.table else f"{options.dataset}.{options.table}"
+    load = ParquetLoader(partial(Warehouse, warehouse.spark, options.output)).load([options.folder], name, options.mode)
+    print(f"{load.table_id} rows={load.rows_loaded}")
+    return load.refusal is not None
 
 
 def _refresh_tables(options: Namespace, warehouse: Warehouse) -> None:
     for table in options.tables:
-        REFRESHES[table](options.data, warehouse)
+        with scratch_scope():
+            REFRESHES[table](options.data or LoadedTables(warehouse), warehouse)
 
 
 def _archives(options: Namespace, spark: SparkSession, table: str, as_stream: bool = False) -> DataFrame:
@@ -138,6 +157,10 @@ def _archives(options: Namespace, spark: SparkSession, table: str, as_stream: bo
 def _parse(argv: list[str] | None) -> Namespace:
     parser = _parser()
     options = parser.parse_args(argv)
+    if options.command == "query" and not options.warehouse and (options.current or not options.data):
+        parser.error("a query needs --data or --warehouse, and --current needs --warehouse")
+    if options.command == "parquet" and options.mode == "truncate" and not options.table:
+        parser.error("--mode truncate needs --table")
     if "run_date" in options:
         try:
             options.settings = RunSettings(options.run_date, options.start_month, options.max_months)
@@ -173,7 +196,7 @@ def _parser() -> ArgumentParser:
     weekly.set_defaults(load=_load_weekly)
 
     trips = commands.add_parser("trips", parents=[source, target], help="load trip archives")
-    trips.add_argument("mode", choices=["append", "backfill", "reload", "strict", "resume", "follow"])
+    trips.add_argument("mode", choices=["append", "backfill", "reload", "strict", "detect", "resume", "follow"])
     _add_calendar(trips, max_months=None)
     trips.set_defaults(load=_load_trips)
 
@@ -187,19 +210,23 @@ def _parser() -> ArgumentParser:
     csv_files.add_argument("folder", type=_location)
     csv_files.set_defaults(load=_load_csv_files)
 
-    parquet = commands.add_parser("parquet", parents=[target], help="append a folder of staged Parquet files")
-    parquet.add_argument("--table", choices=_LOADABLE_TABLES, help="default: route each file by its name")
+    parquet = commands.add_parser("parquet", parents=[target], help="load a folder of staged Parquet files")
+    parquet.add_argument("--table", help="TABLE or DATASET.TABLE, created if missing (default: route by file name)")
+    parquet.add_argument("--mode", choices=["append", "truncate"], default="append", help="default: %(default)s")
     parquet.add_argument("folder", type=_location)
     parquet.set_defaults(load=_load_parquet)
 
     refresh = commands.add_parser("refresh", parents=[target], help="bring derived tables up to date")
     refresh.add_argument("tables", nargs="+", choices=REFRESHES, metavar="TABLE", help="any of: %(choices)s")
-    refresh.add_argument("--data", type=_location, required=True, help="folder of input tables")
+    refresh.add_argument("--data", type=_location, help="folder of input tables (default: the loaded tables)")
     refresh.set_defaults(load=_refresh_tables)
 
     query = commands.add_parser("query", help="run a named query")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--data", type=_location, required=True, help="folder of input tables")
+    query.add_argument("--data", type=_location, help="folder of input tables")
+    query.add_argument("--warehouse", type=_location, help="read trips, stops, routes and load log from this output")
+    query.add_argument("--dataset", default=DEFAULT_DATASET, help="of the warehouse (default: %(default)s)")
+    query.add_argument("--current", action="store_true", help="take the trips from the refreshed table trips_current")
     query.add_argument("--save", type=_location, help="new folder for the result as Parquet (default: show some rows)")
 
     commands.add_parser("list", help="list the named queries")

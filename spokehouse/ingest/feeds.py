@@ -17,6 +17,7 @@ from spokehouse.ingest.feed_members import (
     STOPS_MEMBER,
     FeedMember,
     check_members,
+    member_status,
     names_pattern,
     report_members,
     stage_member,
@@ -36,6 +37,7 @@ from spokehouse.plans.archives import (
 )
 from spokehouse.plans.routing import FALLBACK_TABLE
 from spokehouse.schemas import FEED_SNAPSHOT, ROUTES, STOPS, TableSpec
+from spokehouse.sinks.load_log import LoadRun
 from spokehouse.sinks.staging import LoadResult, load_rows
 from spokehouse.sinks.warehouse import Table, Warehouse
 from spokehouse.sources.archives import explode_records, list_members, read_blocks, spread_blocks
@@ -62,12 +64,17 @@ def _load_members[Result](
     snapshot_date: date | None,
     load: Callable[[DataFrame, Table], Result],
 ) -> list[Result]:
-    """Open the chosen archives once, then stage and ``load`` each member side by side."""
+    """Open the chosen archives once, then stage, ``load`` and log each member side by side."""
     dated = archives_of_date(archives, snapshot_date)
     blocks = unpack_members(dated, choose_feed_archives(dated), members)
+    run = LoadRun.start(warehouse)
 
     def load_member(member: FeedMember) -> Result:
-        return load(stage_member(blocks, member, warehouse).accepted, warehouse.table(member.table))
+        staged = stage_member(blocks, member, warehouse)
+        result = load(staged.accepted, warehouse.table(member.table))
+        outcomes = member_status(blocks, (member,)).withColumn("problem", F.expr("nullif(status, 'ok')"))
+        run.log(member.table, outcomes, staged.folder)
+        return result
 
     loads = (partial(load_member, member) for member in members)
     return in_parallel(warehouse.spark, *loads, partial(report_members, blocks, members, warehouse))[:-1]
@@ -109,7 +116,8 @@ def latest_intact_archives(archives: DataFrame) -> DataFrame:
     listing = name_feed_archives(archives).where("gtfs_snapshot_date IS NOT NULL").select("feed_id", *FEED_PREFERENCE)
 
     def inspect(candidates: DataFrame) -> DataFrame:
-        return list_members(with_content(archives, candidates), no_members).select(*listing.columns, "intact")
+        contents = with_content(archives, candidates.select(*listing.columns))
+        return list_members(contents, no_members).select(*listing.columns, "intact")
 
     newest = measure(inspect(best_archives(listing, ["feed_id"], FEED_PREFERENCE)), broken="count_if(NOT intact)")
     chosen = newest.rows.where("intact").select("archive_id", *FEED_SNAPSHOT)
@@ -131,7 +139,7 @@ def load_extra_members(archives: DataFrame, warehouse: Warehouse) -> int:
         "names AS column_names",
         "transform(cells, cell -> nullif(cell, '')) AS field_values",
     )
-    return warehouse.table(EXTRA_MEMBERS).replace_all(rows, clustered=True)
+    return warehouse.replace(EXTRA_MEMBERS.name, rows)
 
 
 def _ingested(spark: SparkSession, data_dir: str, member: FeedMember) -> DataFrame:

@@ -1,32 +1,200 @@
-"""Parquet files that were staged by someone else, whose columns may differ in order and number.
-
-Columns bind by name under the table's schema: absent ones become typed nulls, and partition values are taken
-from the folder names with the table's type, so a month stays text.
+"""Parquet files that were staged by someone else: into a fixed table, into the tables that their names select, or
+into any table by the files' own schema. Columns always bind by name, and absent ones become typed nulls.
 """
 
 from __future__ import annotations
 
+import logging
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.plans.routing import TABLE_BY_PREFIX
-from spokehouse.sinks.staging import LoadResult, load_rows
+from spokehouse.operators.branches import in_parallel
+from spokehouse.plans.routing import DEFAULT_CATALOG, FALLBACK_TABLE, TABLE_BY_PREFIX, qualified_name
+from spokehouse.schemas import FEED_SNAPSHOT, SOURCE_MONTH, TRIPS, TableSpec
+from spokehouse.sinks.load_log import LoadRun
+from spokehouse.sinks.staging import LoadResult, load_rows, report_problems
 from spokehouse.sinks.warehouse import Table, Warehouse
+from spokehouse.workspace import hadoop_path, literal_path
+
+# Spark's names for the errors that a file causes by not being Parquet, being damaged or having other types.
+_UNREADABLE = re.compile("FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|CANNOT_MERGE_SCHEMAS")
+
+logger = logging.getLogger(__name__)
+
+
+class FileLoad(NamedTuple):
+    """What became of one staged file. Its ``status`` is ``loaded`` or ``failed``."""
+
+    object_key: str
+    table: str
+    write_mode: str
+    status: str
+    rows_loaded: int
+
+
+class TableLoad(NamedTuple):
+    """What one load did to a table. ``refusal`` says why it changed nothing, or is None."""
+
+    table_id: str
+    rows_loaded: int
+    refusal: str | None = None
 
 
 def load_folder(folder: str, table: Table) -> LoadResult:
-    """Append all files of a folder that is partitioned like the table."""
+    """Append all files of a folder that is partitioned like the table, as they are. A month stays text."""
     return load_rows(table.spark.read.schema(table.read().schema).parquet(folder), table)
 
 
-def load_by_file_name(folder: str, warehouse: Warehouse) -> list[LoadResult]:
-    """Append the files at any depth of a folder to the tables that their names start with. Others are left alone."""
-    results = []
-    for prefix, spec in TABLE_BY_PREFIX.items():
-        table = warehouse.table(spec)
-        reader = warehouse.spark.read.schema(table.read().schema)
-        rows = reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter=f"{prefix}*")
-        for column in spec.partition_by:
-            in_path = f"nullif(regexp_extract(_metadata.file_path, '.*/{column}=([^/]*)/'), '')"
-            rows = rows.withColumn(column, F.coalesce(F.expr(in_path).cast(spec.columns[column]), column))
-        results.append(load_rows(rows, table))
-    return results
+def load_by_file_name(folder: str, warehouse: Warehouse) -> list[FileLoad]:
+    """Load the files at any depth of a folder into the tables that their base names select, and account for each.
+
+    Trips, stops and routes are appended under their fixed schemas. Any other file replaces the rows and columns of
+    the fallback table, which thus ends as the last readable one in the order of the paths. An unreadable file
+    changes nothing, stops no other and goes to ``load_problems``. A folder named ``*.parquet`` is one file in parts.
+    """
+    by_prefix: dict[str | None, dict[str, list[str]]] = defaultdict(dict)
+    for key, parts in _staged_files(warehouse.spark, folder).items():
+        base_name = key.rpartition("/")[2]
+        by_prefix[next(filter(base_name.startswith, TABLE_BY_PREFIX), None)][key] = parts
+    append = partial(_append_files, folder=folder, warehouse=warehouse)
+    appends = (partial(append, by_prefix[prefix], spec) for prefix, spec in TABLE_BY_PREFIX.items())
+    results = in_parallel(warehouse.spark, *appends, partial(_replace_fallback, by_prefix[None], warehouse))
+    loads = sorted(load for of_table in results for load in of_table)
+    if failed := [(load.table, None, load.object_key, None, "unreadable") for load in loads if load.status == "failed"]:
+        fields = "table_name string, publisher_id bigint, partition_value string, archive_id bigint, problem string"
+        report_problems(warehouse, warehouse.spark.createDataFrame(failed, fields))
+    return loads
+
+
+def _staged_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The parts of each file by its path below the folder, in code point order. Nothing is opened."""
+    listing = spark.read.format("binaryFile").load(literal_path(folder), recursiveFileLookup=True)
+    top, files = hadoop_path(spark, folder)[1].toUri().getPath(), defaultdict(list)
+    for part in listing.inputFiles():
+        below = _path_of(part).removeprefix(top.rstrip("/") + "/")
+        files[re.sub(r"(?s)(?<=\.parquet)/.*", "", below)].append(part)
+    return dict(sorted(files.items()))
+
+
+def _append_files(files: dict[str, list[str]], spec: TableSpec, folder: str, warehouse: Warehouse) -> list[FileLoad]:
+    table = warehouse.table(spec)
+    read = partial(_read_parts, warehouse.spark.read.schema(table.read().schema))
+    counts = _readable_rows(files, read)
+    if counts:
+        rows, column = read([part for key in counts for part in files[key]]), spec.partition_by[0]
+        in_path = F.expr(f"nullif(regexp_extract(_metadata.file_path, '.*/{column}=([^/]*)/'), '')")
+        rows = rows.withColumn(column, F.coalesce(in_path.try_cast(spec.columns[column]), column))
+        run = LoadRun.start(warehouse)
+        if spec is TRIPS:
+            # Trips that came with a load id belong to that load, and not to one of this run.
+            loads, rows = rows.where("load_id IS NULL").select(*SOURCE_MONTH), run.stamp(rows)
+        else:
+            loads = rows.select(*FEED_SNAPSHOT)
+        table.append(rows, clustered=True)
+        run.log(spec, loads.distinct().selectExpr("*", "NULL AS archive_id", "NULL AS problem"), folder)
+    return _accounted(files, counts, spec.name, "append")
+
+
+def _replace_fallback(files: dict[str, list[str]], warehouse: Warehouse) -> list[FileLoad]:
+    """Every file is read in full and counted under its own columns, but only the one that would stay is written."""
+    read = partial(_read_parts, warehouse.spark.read.option("mergeSchema", True))
+    counts = {key: rows for key in files for rows in _readable_rows({key: files[key]}, read).values()}
+    if counts:
+        warehouse.replace(FALLBACK_TABLE, read(files[max(counts)]))
+    return _accounted(files, counts, FALLBACK_TABLE, "truncate")
+
+
+def _readable_rows(files: dict[str, list[str]], read: Callable[[list[str]], DataFrame]) -> dict[str, int]:
+    """The number of rows of each file whose every value can be read.
+
+    One job reads all the files. Only if it fails are they halved, so a few bad ones among many cost few jobs.
+    """
+    if not files:
+        return {}
+    try:
+        rows = read([part for parts in files.values() for part in parts])
+        hashable = (f"string(`{name}`)" if "map<" in sql_type else f"`{name}`" for name, sql_type in rows.dtypes)
+        every_value = F.xxhash64(*map(F.expr, hashable))
+        by_part = rows.groupBy("_metadata.file_path").agg(F.count("*"), F.max(every_value)).collect()
+    except (Py4JJavaError, PySparkException) as error:
+        if not _UNREADABLE.search(str(error)):
+            raise
+        items = list(files.items())
+        halves = (items[: len(items) // 2], items[len(items) // 2 :]) if len(items) > 1 else ()
+        return {key: count for half in halves for key, count in _readable_rows(dict(half), read).items()}
+    counts = Counter({_path_of(part): count for part, count, _ in by_part})
+    # Spark passes over a part without a single byte, although that is no Parquet file.
+    return {
+        key: sum(counts[_path_of(part)] for part in parts)
+        for key, parts in files.items()
+        if all(counts[_path_of(part)] or _size_of(rows.sparkSession, part) for part in parts)
+    }
+
+
+def _size_of(spark: SparkSession, uri: str) -> int:
+    file_system, path = hadoop_path(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
+def _accounted(files: dict[str, list[str]], counts: dict[str, int], table: str, mode: str) -> list[FileLoad]:
+    return [FileLoad(key, table, mode, "loaded" if key in counts else "failed", counts.get(key, 0)) for key in files]
+
+
+def _read_parts(reader: DataFrameReader, parts: list[str]) -> DataFrame:
+    return reader.parquet(*(literal_path(unquote(part)) for part in parts))
+
+
+def _path_of(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
+@dataclass(frozen=True)
+class ParquetLoader:
+    """Loads any Parquet files into any table. ``open_dataset`` gives a dataset's warehouse, creating it if missing.
+
+    A table is named ``DATASET.TABLE`` or ``CATALOG.DATASET.TABLE``; the catalog ``main`` is the session's own.
+    """
+
+    open_dataset: Callable[[str], Warehouse]
+
+    def load(self, files: Sequence[str], table_name: str, mode: str = "append") -> TableLoad:
+        """Append the files to the table, or with ``truncate`` make them its only rows and columns.
+
+        A missing table is created with the files' columns, order and types. An append with a column that the
+        table lacks or has in another type is refused as a whole.
+        """
+        if mode not in ("append", "truncate"):
+            raise ValueError(f"the mode is append or truncate, not {mode!r}")
+        table_id = qualified_name(table_name)
+        warehouse, name = self._locate(table_id)
+        rows = warehouse.spark.read.parquet(*map(literal_path, files), mergeSchema=True, recursiveFileLookup=True)
+        table = warehouse.find(name) if mode == "append" else None
+        if table is None:
+            return TableLoad(table_id, warehouse.replace(name, rows))
+
+        types = {column.lower(): sql_type for column, sql_type in table.spec.columns.items()}
+        if misfits := [f"{column} {kind}" for column, kind in rows.dtypes if types.get(column.lower()) != kind]:
+            refusal = f"it has no column {', '.join(misfits)}"
+            logger.warning("%s refused a load: %s", table_id, refusal)
+            return TableLoad(table_id, 0, refusal)
+        absent = types.keys() - map(str.lower, rows.columns)
+        completed = rows.select("*", *(F.lit(None).alias(column) for column in absent))
+        return TableLoad(table_id, table.append(completed, clustered=not table.spec.partition_by))
+
+    def read(self, table_name: str) -> DataFrame:
+        warehouse, name = self._locate(qualified_name(table_name))
+        return warehouse.find(name).read()
+
+    def _locate(self, table_id: str) -> tuple[Warehouse, str]:
+        dataset, _, name = table_id.removeprefix(f"{DEFAULT_CATALOG}.").rpartition(".")
+        return self.open_dataset(dataset), name

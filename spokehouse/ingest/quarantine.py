@@ -20,7 +20,7 @@ from spokehouse.operators.harmonize import (
     typed_fields,
 )
 from spokehouse.operators.joins import lookup_join
-from spokehouse.schemas import TRIP_FIELDS, TRIPS
+from spokehouse.schemas import TRIP_FIELDS, TRIP_ROWS
 from spokehouse.sinks.staging import Staged, stage
 from spokehouse.sinks.warehouse import Warehouse
 
@@ -61,7 +61,7 @@ def replay_quarantine(files: DataFrame, records: DataFrame, warehouse: Warehouse
     """
     quarantined = (
         _invalid_records(files, records)
-        .select(*RECORD_KEY, *TRIPS.columns, *(f"raw_{field.name}" for field in _TYPED), "defect", "record_text")
+        .select(*RECORD_KEY, *TRIP_ROWS.columns, *(f"raw_{field.name}" for field in _TYPED), "defect", "record_text")
         .distinct()
     )
     allowances = {}
@@ -77,7 +77,7 @@ def replay_quarantine(files: DataFrame, records: DataFrame, warehouse: Warehouse
                  WHEN end_time < {EARLIEST_END_TIME} THEN 'too_old'
                  ELSE 'loaded' END AS outcome""",
     )
-    return stage(reread, TRIPS, warehouse, RECORD_KEY, clustered=False)
+    return stage(reread, TRIP_ROWS, warehouse, RECORD_KEY, clustered=False)
 
 
 def account_for_records(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that a more lenient reading recovers from quarantine."""
     staged = replay_quarantine(*read_deliveries(spark, data_dir), Warehouse.scratch(spark))
-    return staged.accepted.select(*RECORD_KEY, *TRIPS.columns)
+    return staged.accepted.select(*RECORD_KEY, *TRIP_ROWS.columns)
 
 
 def record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

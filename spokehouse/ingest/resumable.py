@@ -1,72 +1,67 @@
-"""An archive ingest that can be stopped at any point and still loads every month exactly once."""
+"""An archive ingest that can be stopped at any point and still loads every source's month exactly once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.ingest.trip_archives import classify_archives, contents_in_lanes
+from spokehouse.ingest.trip_archives import TripLoad
 from spokehouse.operators.checkpoints import measure
 from spokehouse.plans.archives import choose_trip_archives
 from spokehouse.schemas import SOURCE_MONTH, TRIPS, TableSpec
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table
 
-# One row per finished source and month. A row with only a run number marks the start of that run.
+# One row per archive that a run is done with; its problem is null if it was loaded.
 PROGRESS = TableSpec(
-    "trip_ingest_progress", {"run_no": "int", "source_id": "bigint", "yyyymm": "string", "archive_id": "bigint"}
+    "trip_ingest_progress",
+    {"run_no": "int", "source_id": "bigint", "yyyymm": "string", "archive_id": "bigint", "problem": "string"},
 )
 
 
 class ResumableIngest:
-    """One run of the initial load of a trip table. All that it knows of earlier runs is the progress table.
+    """One run of a load that takes each source's month once. All that it knows of earlier runs is the progress table.
 
-    A month is written first and recorded second. Writing overwrites the month's partition, so a month that an
-    earlier run wrote but did not record is repaired by writing it again.
+    A month is written first and recorded second. Writing replaces the rows of that source and month and no others,
+    so a month that an earlier run wrote but did not record is repaired by writing it again. A source that lands
+    late is still pending, and so is a month whose unreadable archive has been issued again.
     """
 
     def __init__(self, archives: DataFrame, warehouse: Warehouse) -> None:
-        self._archives = archives
-        self._trips = warehouse.table(TRIPS)
+        self._archives, self._warehouse = archives, warehouse
         self._progress = warehouse.table(PROGRESS)
-        last_run, finished = self._progress.read().selectExpr("max(run_no)", "collect_set(yyyymm)").first()
-        self.run_no = (last_run or 0) + 1
-        chosen = measure(choose_trip_archives(archives), months="collect_set(yyyymm)")
+        progress = self._progress.read()
+        self.run_no = (progress.selectExpr("max(run_no)").first()[0] or 0) + 1
+        unfinished = choose_trip_archives(archives).join(progress.where("problem IS NULL"), SOURCE_MONTH, "anti")
+        chosen = measure(unfinished.join(progress, "archive_id", "anti"), months="collect_set(yyyymm)")
         self._chosen = chosen.rows
-        self.pending = sorted(set(chosen.metrics["months"]) - set(finished))
+        self.pending = sorted(chosen.metrics["months"])
         if self.pending:
-            start_mark = f"SELECT {self.run_no} AS run_no, NULL AS source_id, NULL AS yyyymm, NULL AS archive_id"
-            self._progress.append(warehouse.spark.sql(start_mark), clustered=True)
+            # A row with only a run number marks the start of that run.
+            start_mark = (f"{self.run_no if name == 'run_no' else 'NULL'} AS {name}" for name in PROGRESS.columns)
+            self._progress.append(warehouse.spark.sql(f"SELECT {', '.join(start_mark)}"), clustered=True)
 
-    def write(self, months: list[str]) -> int:
-        """Make the table hold exactly the chosen archives' trips for these months; returns their number."""
-        contents = contents_in_lanes(self._archives, self._chosen_in(months))
-        trips = classify_archives(contents, together="lane").where("outcome = 'loaded'")
-        return self._trips.replace_partitions(trips, [(month,) for month in months], clustered=True)
-
-    def record(self, months: list[str]) -> None:
-        """Mark written months as finished by this run."""
-        self._progress.append(self._chosen_in(months).withColumn("run_no", F.lit(self.run_no)))
-        self.pending = [month for month in self.pending if month not in months]
+    def write(self, months: list[str]) -> TripLoad:
+        """Make the table hold exactly the chosen archives' trips for the pending sources of these months."""
+        load = TripLoad.stage(self._archives, self._chosen.where(F.col("yyyymm").isin(months)), self._warehouse)
+        load.replace_months()
+        return load
 
     def finish(self, before: str | None = None, months_per_step: int = 24) -> None:
         """Load the pending months, or those ``before`` a month. A failure costs at most one step's work."""
         months = [month for month in self.pending if before is None or month < before]
         for start in range(0, len(months), months_per_step):
             step = months[start : start + months_per_step]
-            self.write(step)
-            self.record(step)
+            self._progress.append(self.write(step).outcomes().withColumn("run_no", F.lit(self.run_no)))
+            self.pending = [month for month in self.pending if month not in step]
 
     def summary(self) -> DataFrame:
         """Per source and month in the table: its archive, its rows and the run that finished it."""
-        counts = self._trips.read().groupBy(*SOURCE_MONTH).count()
-        return counts.join(self._progress.read(), SOURCE_MONTH, "left").selectExpr(
+        counts = self._warehouse.table(TRIPS).read().groupBy(*SOURCE_MONTH).count()
+        return counts.join(self._progress.read().where("problem IS NULL"), SOURCE_MONTH, "left").selectExpr(
             *SOURCE_MONTH, "archive_id", "count AS row_count", "run_no AS finished_in_run"
         )
 
-    def _chosen_in(self, months: list[str]) -> DataFrame:
-        return self._chosen.where(F.col("yyyymm").isin(months))
-
 
 def trips_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: one run stops in 2024 between a write and its record, and a second run finishes."""
@@ -76,7 +71,7 @@ def trips_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     interrupted = ResumableIngest(archives, warehouse)
     interrupted.finish(before="202401")
     for month in interrupted.pending:
-        if interrupted.write([month]):
+        if not interrupted.write([month]).trips.isEmpty():
             break
 
     restarted = ResumableIngest(archives, warehouse)

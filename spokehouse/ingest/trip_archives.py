@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.branches import in_parallel
-from spokehouse.operators.checkpoints import measure
+from spokehouse.operators.checkpoints import Measured, measure
 from spokehouse.operators.harmonize import bind_fields, classify_trips, parse_headers, split_records, with_computed
 from spokehouse.operators.joins import lookup_join
 from spokehouse.plans.archives import Workload, archives_of_months, choose_trip_archives, with_content
-from spokehouse.schemas import SOURCE_MONTH, TRIP_FIELDS, TRIPS, TableSpec
+from spokehouse.schemas import SOURCE_MONTH, TRIP_FIELDS, TRIP_ROWS, TRIPS, TableSpec
+from spokehouse.sinks.load_log import LoadRun
 from spokehouse.sinks.staging import LoadResult, Staged, load_rows, report_problems, stage
-from spokehouse.sinks.warehouse import Warehouse
+from spokehouse.sinks.warehouse import Table, Warehouse
 from spokehouse.sources.archives import explode_records, read_blocks, spread_blocks
 from spokehouse.sources.tables import read_table
 from spokehouse.sources.unzip import TRIP_MEMBERS
 
+ARCHIVE_KEY = [*SOURCE_MONTH, "archive_id"]
+PROVENANCE = ["archive_id", "member_no", "record_no", "piece_no"]
+
 RAW_TRIPS = TableSpec(
     "trips_raw",
     {
@@ -39,34 +46,46 @@ def classify_archives(contents: DataFrame, together: str = "archive_id") -> Data
     out clustered by the column ``together``.
     """
     blocks = spread_blocks(read_blocks(contents, TRIP_MEMBERS), together)
-    records = explode_records(bind_fields(parse_headers(blocks), TRIP_FIELDS), keep_empty=True)
-    classified = classify_trips(records.where("record_no IS NOT NULL OR member_no IS NULL"))
-    return classified.withColumn(
-        "outcome", F.expr("CASE WHEN NOT intact THEN 'broken' WHEN member_no IS NULL THEN 'no_csv' ELSE outcome END")
+    return classify_blocks(bind_fields(parse_headers(blocks), TRIP_FIELDS))
+
+
+def classify_blocks(blocks: DataFrame, classify: Callable[[DataFrame], DataFrame] = classify_trips) -> DataFrame:
+    """The same for blocks with bound headers. Further pieces of a huge malformed record are rows ``continued``."""
+    records = explode_records(blocks, keep_empty=True)
+    classified = classify(records.where("record_no IS NOT NULL OR member_no IS NULL OR overflow IS NOT NULL"))
+    outcome = """CASE WHEN NOT intact THEN 'broken' WHEN member_no IS NULL THEN 'no_csv'
+                      WHEN overflow IS NOT NULL THEN 'continued' ELSE outcome END"""
+    return classified.withColumns(
+        {
+            "outcome": F.expr(outcome),
+            "record_no": F.coalesce("record_no", "overflow.record_no"),
+            "piece_no": F.col("overflow.piece_no"),
+            "record_text": F.expr("coalesce(record_text, string(overflow.text))"),
+        }
     )
 
 
 def chosen_contents(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     """The bytes, source and month of the chosen archives."""
-    return with_content(archives, chosen.select("archive_id", *SOURCE_MONTH))
+    return with_content(archives, chosen.select(*ARCHIVE_KEY))
 
 
-def contents_in_lanes(archives: DataFrame, chosen: DataFrame) -> DataFrame:
+def contents_in_lanes(archives: DataFrame, chosen: DataFrame | Measured) -> DataFrame:
     """Like :func:`chosen_contents`, with a ``lane`` for a write by month. Files of other months are not read."""
-    workload = Workload(chosen.select("archive_id", *SOURCE_MONTH), "yyyymm")
+    workload = Workload(chosen if isinstance(chosen, Measured) else chosen.select(*ARCHIVE_KEY), "yyyymm")
     return workload.contents(archives_of_months(archives, sorted(workload.archives_by_partition)))
 
 
 def archive_trips(archives: DataFrame) -> DataFrame:
     """The clean trips of every month's chosen archive, without writing anything."""
     classified = classify_archives(chosen_contents(archives, choose_trip_archives(archives)))
-    return classified.where("outcome = 'loaded'").select(*TRIPS.columns)
+    return classified.where("outcome = 'loaded'").select(*TRIP_ROWS.columns)
 
 
-def stage_archives(archives: DataFrame, chosen: DataFrame, warehouse: Warehouse) -> Staged:
+def stage_archives(archives: DataFrame, chosen: DataFrame | Measured, warehouse: Warehouse) -> Staged:
     """Unpack the chosen archives once, into month folders of trips and of rejected records."""
     classified = classify_archives(contents_in_lanes(archives, chosen), together="lane")
-    return stage(classified, TRIPS, warehouse, ["archive_id", "member_no", "record_no"])
+    return stage(classified, TRIP_ROWS, warehouse, PROVENANCE)
 
 
 def unreadable_archives(staged: Staged) -> DataFrame:
@@ -86,16 +105,52 @@ def report_months(warehouse: Warehouse, problems: DataFrame) -> None:
     report_problems(warehouse, described)
 
 
-def append_trips(trips: DataFrame, problems: DataFrame, warehouse: Warehouse) -> LoadResult:
-    """Append staged trips to the trip table while the months with problems are reported."""
-    table = warehouse.table(TRIPS)
-    return in_parallel(warehouse.spark, lambda: load_rows(trips, table), lambda: report_months(warehouse, problems))[0]
+@dataclass(frozen=True)
+class TripLoad:
+    """Staged archives on their way into the trip table, which stamps their rows, logs them and reports problems.
+
+    ``archives`` has the source, month and id of each; ``problems`` also has a ``problem``, and may name months that
+    have no archive.
+    """
+
+    warehouse: Warehouse
+    staged: Staged
+    archives: DataFrame
+    trips: DataFrame
+    problems: DataFrame
+
+    @classmethod
+    def stage(cls, archives: DataFrame, chosen: DataFrame, warehouse: Warehouse) -> TripLoad:
+        listed = measure(chosen.select(*ARCHIVE_KEY))
+        staged = stage_archives(archives, listed, warehouse)
+        return cls(warehouse, staged, listed.rows, staged.accepted, unreadable_archives(staged))
+
+    def outcomes(self) -> DataFrame:
+        """Each archive with its ``problem``, which is null if it has none."""
+        mentions = self.archives.unionByName(self.problems.where("archive_id IS NOT NULL"), allowMissingColumns=True)
+        return mentions.groupBy(*ARCHIVE_KEY).agg(F.max("problem").alias("problem"))
+
+    def append(self) -> LoadResult:
+        return self._load(load_rows)
+
+    def replace_months(self) -> None:
+        """Replace the rows of each source's month that has trips here, and of no other."""
+        self._load(lambda trips, table: table.replace_slices(trips, trips.select(*SOURCE_MONTH), clustered=True))
+
+    def _load[Result](self, write: Callable[[DataFrame, Table], Result]) -> Result:
+        run, table = LoadRun.start(self.warehouse), self.warehouse.table(TRIPS)
+
+        def write_and_log() -> Result:
+            result = write(run.stamp(self.trips), table)
+            run.log(TRIPS, self.outcomes(), self.staged.folder)
+            return result
+
+        return in_parallel(table.spark, write_and_log, lambda: report_months(self.warehouse, self.problems))[0]
 
 
 def ingest_archives(archives: DataFrame, warehouse: Warehouse) -> LoadResult:
     """Append every month's chosen archive to the trip table. Bad records and archives never stop the others."""
-    staged = stage_archives(archives, choose_trip_archives(archives), warehouse)
-    return append_trips(staged.accepted, unreadable_archives(staged), warehouse)
+    return TripLoad.stage(archives, choose_trip_archives(archives), warehouse).append()
 
 
 def load_strictly(archives: DataFrame, warehouse: Warehouse, months: list[str] | None = None) -> DataFrame:
@@ -104,16 +159,14 @@ def load_strictly(archives: DataFrame, warehouse: Warehouse, months: list[str] |
     Returns every chosen archive with its ``status`` and number of ``invalid_records``.
     """
     archives = archives_of_months(archives, months)
-    chosen = choose_trip_archives(archives)
-    staged = stage_archives(archives, chosen, warehouse)
+    load = TripLoad.stage(archives, choose_trip_archives(archives), warehouse)
     failures = measure(
-        staged.rejected.where("outcome IN ('broken', 'no_csv', 'invalid')")
+        load.staged.rejected.where("outcome IN ('broken', 'no_csv', 'invalid')")
         .groupBy(*SOURCE_MONTH, "archive_id", F.expr("IF(outcome = 'invalid', 'invalid_value', outcome) AS problem"))
         .agg(F.expr("count_if(outcome = 'invalid') AS invalid_records"))
     )
-    passed = lookup_join(staged.accepted, failures, ["archive_id"], "anti")
-    append_trips(passed, failures.rows, warehouse)
-    return chosen.join(failures.rows, [*SOURCE_MONTH, "archive_id"], "left").selectExpr(
+    replace(load, trips=lookup_join(load.trips, failures, ["archive_id"], "anti"), problems=failures.rows).append()
+    return load.archives.join(failures.rows, ARCHIVE_KEY, "left").selectExpr(
         *SOURCE_MONTH,
         "archive_id",
         "coalesce(problem, 'loaded') AS status",
@@ -143,7 +196,7 @@ def trips_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table after all landed months were ingested into an empty warehouse."""
     warehouse = Warehouse.scratch(spark)
     ingest_archives(read_table(spark, data_dir, "trip_archives"), warehouse)
-    return warehouse.table(TRIPS).read()
+    return warehouse.table(TRIPS).read().select(*TRIP_ROWS.columns)
 
 
 def trips_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:

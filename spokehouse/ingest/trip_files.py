@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from spokehouse.operators.branches import in_parallel
 from spokehouse.operators.checkpoints import measure
 from spokehouse.operators.harmonize import bind_fields, classify_trips, parse_headers
-from spokehouse.operators.history import read_current_trips
+from spokehouse.operators.history import latest_loads, read_current_trips
 from spokehouse.operators.joins import lookup_join
-from spokehouse.schemas import TRIP_COLUMNS, TRIP_FIELDS, TRIPS
-from spokehouse.sinks.staging import Staged, stage
+from spokehouse.schemas import SOURCE_MONTH, TRIP_COLUMNS, TRIP_FIELDS, TRIP_ROWS, TRIPS
+from spokehouse.sinks.load_log import LoadRun
+from spokehouse.sinks.staging import LoadResult, Staged, load_rows, stage
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table
 
 RECORD_KEY = ["file_id", "record_no"]
 RIDE_KEY = ["source_id", "ride_id"]
 
-MERGED_TRIPS = TRIPS.variant("trips_merged", action="string")
-TRIPS_WITHOUT_ID = TRIPS.variant("trips_without_ride_id", file_id="bigint", record_no="bigint")
+MERGED_TRIPS = TRIP_ROWS.variant("trips_merged", action="string")
+TRIPS_WITHOUT_ID = TRIP_ROWS.variant("trips_without_ride_id", file_id="bigint", record_no="bigint")
 
 logger = logging.getLogger(__name__)
 
@@ -45,14 +46,28 @@ def with_layouts(files: DataFrame, records: DataFrame) -> DataFrame:
 def stage_files(files: DataFrame, records: DataFrame, warehouse: Warehouse) -> Staged:
     """Harmonise the files into month folders of trips and of rejected records. A row delivered twice counts once."""
     classified = classify_trips(with_layouts(files, records.distinct()))
-    return stage(classified, TRIPS, warehouse, [*RECORD_KEY, "landed_at"], clustered=False)
+    return stage(classified, TRIP_ROWS, warehouse, [*RECORD_KEY, "landed_at"], clustered=False)
+
+
+def append_files(files: DataFrame, records: DataFrame, warehouse: Warehouse) -> LoadResult:
+    """Append the files to the trip table as logged loads.
+
+    They add to a month and do not supersede it, so their trips take the ``loaded_at`` of its latest load.
+    """
+    staged, table, run = stage_files(files, records, warehouse), warehouse.table(TRIPS), LoadRun.start(warehouse)
+    months = measure(staged.accepted.select(*SOURCE_MONTH).distinct(), names="collect_set(yyyymm)")
+    latest = latest_loads(table.read().where(F.col("yyyymm").isin(months.metrics["names"])))
+    result = load_rows(run.stamp(lookup_join(staged.accepted, latest, SOURCE_MONTH, "left")), table)
+    run.log(TRIPS, months.rows.selectExpr("*", "NULL AS archive_id", "NULL AS problem"), staged.folder)
+    return result
 
 
 def upsert_rides(target: DataFrame, incoming: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Merge staged corrections into ``target`` by source and ride id, and store the result as ``trips_merged``.
 
     The last delivered row of a ride replaces all its rows, in whichever month. Incoming rows without a ride id
-    cannot be matched and are set aside in their own table. Returns the numbers ``updated`` and ``inserted``.
+    cannot be matched and are set aside in their own table. A later merge rewrites only the months that gain or lose
+    a row. Returns the numbers ``updated`` and ``inserted``.
     """
     identified = incoming.where("ride_id IS NOT NULL")
     keys = measure(identified.select(*RIDE_KEY).distinct())
@@ -66,11 +81,11 @@ def upsert_rides(target: DataFrame, incoming: DataFrame, warehouse: Warehouse) -
         .select(*RIDE_KEY, "trip.*")
     )
     changed = winners.join(matched.rows, RIDE_KEY, "left").fillna({"action": "inserted"})
-    kept = lookup_join(target.select(*TRIPS.columns), keys, RIDE_KEY, "anti").withColumn("action", F.lit("kept"))
+    kept = lookup_join(target.select(*TRIP_ROWS.columns), keys, RIDE_KEY, "anti").withColumn("action", F.lit("kept"))
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.table(MERGED_TRIPS).replace_all(kept.unionByName(changed)),
-        lambda: warehouse.table(TRIPS_WITHOUT_ID).replace_all(incoming.where("ride_id IS NULL")),
+        lambda: warehouse.table(MERGED_TRIPS).sync(kept.unionByName(changed)),
+        lambda: warehouse.table(TRIPS_WITHOUT_ID).sync(incoming.where("ride_id IS NULL")),
     )
     counts = {"updated": matched.count, "inserted": keys.count - matched.count}
     logger.info("rides merged: %s", counts)
@@ -80,7 +95,7 @@ def upsert_rides(target: DataFrame, incoming: DataFrame, warehouse: Warehouse) -
 def trips_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips of the unpacked files, as read back from their month folders."""
     staged = stage_files(*read_deliveries(spark, data_dir), Warehouse.scratch(spark))
-    return staged.accepted.select(*RECORD_KEY, *TRIPS.columns)
+    return staged.accepted.select(*RECORD_KEY, *TRIP_ROWS.columns)
 
 
 def trips_ride_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.ingest.trip_archives import (
-    append_trips,
-    report_months,
-    stage_archives,
-    unreadable_archives,
-    with_stored_rows,
-)
-from spokehouse.operators.branches import in_parallel
+from spokehouse.ingest.trip_archives import TripLoad, with_stored_rows
 from spokehouse.operators.checkpoints import checkpointed
 from spokehouse.plans.archives import archives_of_months, choose_trip_archives, resolve_archives
 from spokehouse.plans.months import FIRST_PUBLISHED_MONTH, RUN_DATE, RunSettings, source_months
-from spokehouse.schemas import SOURCE_MONTH, TRIPS
+from spokehouse.schemas import SOURCE_MONTH, TRIP_ROWS, TRIPS
 from spokehouse.sinks.staging import LoadResult
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table
@@ -24,7 +19,7 @@ from spokehouse.sources.tables import read_table
 
 def append_months(archives: DataFrame, warehouse: Warehouse, months: list[str]) -> LoadResult:
     """Append the months, whether or not the table has them already."""
-    return append_trips(*_stage_months(archives, warehouse, months), warehouse)
+    return _stage_months(archives, warehouse, months).append()
 
 
 def backfill_months(archives: DataFrame, warehouse: Warehouse, settings: RunSettings) -> DataFrame:
@@ -41,12 +36,12 @@ def backfill_months(archives: DataFrame, warehouse: Warehouse, settings: RunSett
         .join(choose_trip_archives(planned), SOURCE_MONTH, "left")
         .select(*SOURCE_MONTH, "archive_id")
     )
-    staged = stage_archives(planned, lacking.where("archive_id IS NOT NULL"), warehouse)
-    outcomes = lacking.join(unreadable_archives(staged).drop("archive_id"), SOURCE_MONTH, "left").selectExpr(
+    load = TripLoad.stage(planned, lacking.where("archive_id IS NOT NULL"), warehouse)
+    outcomes = lacking.join(load.problems.drop("archive_id"), SOURCE_MONTH, "left").selectExpr(
         *SOURCE_MONTH, "archive_id", "IF(archive_id IS NULL, 'no_archive', coalesce(problem, 'loaded')) AS status"
     )
     problems = outcomes.where("status <> 'loaded'").withColumnRenamed("status", "problem")
-    append_trips(staged.accepted, problems, warehouse)
+    replace(load, problems=problems).append()
     return outcomes
 
 
@@ -55,24 +50,17 @@ def reload_months(archives: DataFrame, warehouse: Warehouse, months: list[str] |
 
     A month whose archive is broken or yields no trip keeps its stored rows.
     """
-    table = warehouse.table(TRIPS)
-    trips, problems = _stage_months(archives, warehouse, months)
-    in_parallel(
-        warehouse.spark,
-        lambda: table.replace_slices(trips, trips.select(*SOURCE_MONTH), clustered=True),
-        lambda: report_months(warehouse, problems),
-    )
+    _stage_months(archives, warehouse, months).replace_months()
 
 
-def _stage_months(archives: DataFrame, warehouse: Warehouse, months: list[str] | None) -> tuple[DataFrame, DataFrame]:
-    """The staged trips of the months (None: all that landed), and the sources' months that cannot be loaded."""
+def _stage_months(archives: DataFrame, warehouse: Warehouse, months: list[str] | None) -> TripLoad:
+    """The staged months (None: all that landed). A source's month without an archive is one of the problems."""
     planned = archives_of_months(archives, months)
-    staged = stage_archives(planned, choose_trip_archives(planned), warehouse)
-    problems = unreadable_archives(staged)
-    if months is not None:
-        missing = resolve_archives(archives, months).where("status = 'missing'")
-        problems = problems.union(missing.select(*SOURCE_MONTH, "archive_id", "status"))
-    return staged.accepted, problems
+    load = TripLoad.stage(planned, choose_trip_archives(planned), warehouse)
+    if months is None:
+        return load
+    missing = resolve_archives(archives, months).where("status = 'missing'")
+    return replace(load, problems=load.problems.union(missing.select(*SOURCE_MONTH, "archive_id", "status")))
 
 
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -112,4 +100,4 @@ def trips_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip history after every month with a usable archive was reloaded from it."""
     warehouse = _warehouse_with_history(spark, data_dir)
     reload_months(read_table(spark, data_dir, "trip_archives"), warehouse)
-    return warehouse.table(TRIPS).read()
+    return warehouse.table(TRIPS).read().select(*TRIP_ROWS.columns)

@@ -11,6 +11,8 @@ from spokehouse.operators.graphs import page_rank
 from spokehouse.operators.history import read_current_trips
 from spokehouse.sinks.warehouse import Warehouse
 
+FLOWS_TABLE = "station_daily_flows"
+
 
 def daily_flows(trips: DataFrame) -> DataFrame:
     """Departures, arrivals and the running imbalance per station and day. The window sees one row per day."""
@@ -27,27 +29,39 @@ def daily_flows(trips: DataFrame) -> DataFrame:
 def daily_capacity_need(trips: DataFrame) -> DataFrame:
     """Per station and day, the bikes and free docks that it needed at midnight to serve the day without a van.
 
-    The stock is followed minute by minute, so the window sees at most 1,440 rows however busy the station is.
-    ``emptiest_at`` and ``fullest_at`` are the first minutes that end with all those bikes out or docks taken.
+    The stock is followed event by event; events of one instant offset each other. ``emptiest_at`` and ``fullest_at``
+    are the first instants with all those bikes out or docks taken. The running sum has two levels, within a minute
+    and over the minutes, so that no window sees a busy station's whole day.
     """
-    minutes = (
+    day, minute = ["station_id", "day"], ["station_id", "day", "minute"]
+    instants = (
         trips.select(trip_sides("station_id", "time"))
         .where("station_id IS NOT NULL AND time IS NOT NULL")
-        .groupBy("station_id", F.to_date("time").alias("day"), F.expr("hour(time) * 60 + minute(time) AS minute"))
-        .agg(F.expr("sum(IF(side = 'end', 1, -1)) AS net_flow"))
+        .groupBy("station_id", "time")
+        .agg(F.expr("sum(IF(side = 'end', 1, -1)) AS step"))
+        .selectExpr("*", "date(time) AS day", "hour(time) * 60 + minute(time) AS minute")
     )
-    days = (
-        minutes.withColumn("stock", F.sum("net_flow").over(Window.partitionBy("station_id", "day").orderBy("minute")))
-        .groupBy("station_id", "day")
+    minutes = (
+        instants.withColumn("rise", F.sum("step").over(Window.partitionBy(*minute).orderBy("time")))
+        .groupBy(*minute)
         .agg(
-            F.expr("greatest(-min(stock), 0) AS bikes_needed"),
-            F.expr("greatest(max(stock), 0) AS free_docks_needed"),
-            F.expr("min_by(minute, struct(stock, minute)) FILTER (WHERE stock < 0) AS emptiest_at"),
-            F.expr("min_by(minute, struct(-stock, minute)) FILTER (WHERE stock > 0) AS fullest_at"),
+            F.sum("step").alias("step"),
+            F.expr("min(struct(rise, time)) AS lowest"),
+            F.expr("min(struct(-rise AS fall, time)) AS highest"),
         )
+        .withColumn("before", F.sum("step").over(Window.partitionBy(*day).orderBy("minute")) - F.col("step"))
+    )
+    days = minutes.groupBy(*day).agg(
+        F.expr("min(struct(before + lowest.rise AS stock, lowest.time)) AS lowest"),
+        F.expr("min(struct(highest.fall - before AS room, highest.time)) AS highest"),
+    )
+    return days.selectExpr(
+        *day,
+        "greatest(-lowest.stock, 0) AS bikes_needed",
+        "greatest(-highest.room, 0) AS free_docks_needed",
+        "IF(lowest.stock < 0, lowest.time, NULL) AS emptiest_at",
+        "IF(highest.room < 0, highest.time, NULL) AS fullest_at",
     )
-    as_time = "CAST(day AS timestamp_ntz) + make_dt_interval(0, 0, {})"
-    return days.withColumns({minute: F.expr(as_time.format(minute)) for minute in ("emptiest_at", "fullest_at")})
 
 
 def top_destinations(trips: DataFrame, top: int = 3) -> DataFrame:
@@ -83,7 +97,7 @@ def rank_by_flow(trips: DataFrame, iterations: int = 20) -> DataFrame:
 
 def station_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of departures, arrivals and imbalance per bike station and day."""
-    return Warehouse.scratch(spark).publish("station_daily_flows", daily_flows(read_current_trips(spark, data_dir)))
+    return Warehouse.scratch(spark).publish(FLOWS_TABLE, daily_flows(read_current_trips(spark, data_dir)))
 
 
 def station_capacity_need(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.history import mark_current
-from spokehouse.schemas import TRIPS
+from spokehouse.operators.checkpoints import measure
+from spokehouse.operators.history import current_totals, mark_current
+from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.multisets import distinct_except
+from spokehouse.schemas import CURRENT_TRIPS, SOURCE_MONTH, TRIP_ROWS, TRIPS
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.tables import read_table
 from spokehouse.workspace import unique_id
 
-CLEAN_TRIPS = TRIPS.variant("trips_clean", copies="bigint")
+CLEAN_TRIPS = TRIP_ROWS.variant("trips_clean", copies="bigint")
 CLUSTERED_VIEW = "trips_clustered"
 CLUSTER_ORDER = ["yyyymm", "start_station_id", "start_time"]
 
@@ -24,7 +27,7 @@ def distinct_trips(history: DataFrame) -> DataFrame:
     """Each trip of a month's latest load once, with its number of ``copies`` in all loads."""
     return (
         mark_current(history)
-        .groupBy(*TRIPS.columns)
+        .groupBy(*TRIP_ROWS.columns)
         .agg(F.count("*").alias("copies"), F.bool_or("is_current").alias("is_current"))
         .where("is_current")
         .drop("is_current")
@@ -40,13 +43,29 @@ def store_distinct_trips(history: DataFrame, warehouse: Warehouse) -> dict[str,
     return removed
 
 
+def refresh_current_trips(history: DataFrame, warehouse: Warehouse) -> int:
+    """Keep the rows of each month's latest load in ``trips_current``; returns the number of months replaced.
+
+    Only months whose latest load has another time or size than the stored one are read in full and rewritten.
+    """
+    table = warehouse.table(CURRENT_TRIPS)
+    latest, held = (
+        current_totals(rows, F.max("loaded_at").alias("latest_at"), F.count("*").alias("trips"))
+        for rows in (history, table.read())
+    )
+    stale = measure(distinct_except(latest, held), months="collect_set(yyyymm)")
+    reloaded = lookup_join(history.where(F.col("yyyymm").isin(stale.metrics["months"])), stale, SOURCE_MONTH)
+    table.replace_slices(reloaded.where("loaded_at <=> latest_at"), stale.rows.select(*SOURCE_MONTH))
+    return stale.count
+
+
 def rewrite_clustered(history: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rewrite all rows by month, ordered by start station and time, and publish them as ``trips_clustered``.
 
     Each file covers a narrow range of stations, so a station filter skips most files. The rows go to a new
     table; the view that readers use moves to it only once every month has been counted and found complete.
     """
-    version = TRIPS.variant(f"{CLUSTERED_VIEW}_{unique_id()}", load_id="bigint", loaded_at="timestamp_ntz")
+    version = TRIPS.variant(f"{CLUSTERED_VIEW}_{unique_id()}")
     table = warehouse.table(version)
     # The input partition as a last range key lets even rows that agree in station and time span several tasks.
     ranged = history.withColumn("origin", F.spark_partition_id()).repartitionByRange(*CLUSTER_ORDER, "origin")

@@ -1,9 +1,9 @@
 SELECT station_id, day, greatest(-min(stock), 0) AS bikes_needed, greatest(max(stock), 0) AS free_docks_needed,
-       first(minute_start ORDER BY stock, minute_start) FILTER (stock < 0) AS emptiest_at,
-       first(minute_start ORDER BY stock DESC, minute_start) FILTER (stock > 0) AS fullest_at
+       first(seen_at ORDER BY stock, seen_at) FILTER (stock < 0) AS emptiest_at,
+       first(seen_at ORDER BY stock DESC, seen_at) FILTER (stock > 0) AS fullest_at
 FROM (
-    SELECT station_id, seen_at::date AS day, date_trunc('minute', seen_at) AS minute_start,
-           (sum(IF(side = 'end', 1, -1)) OVER (PARTITION BY station_id, day ORDER BY minute_start))::bigint AS stock
+    SELECT station_id, seen_at::date AS day, seen_at,
+           (sum(IF(side = 'end', 1, -1)) OVER (PARTITION BY station_id, day ORDER BY seen_at))::bigint AS stock
     FROM trip_sightings
     WHERE station_id IS NOT NULL AND seen_at IS NOT NULL
 )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup_join
 from spokehouse.schemas import SOURCE_MONTH
-from spokehouse.sources.tables import read_table
+from spokehouse.sources.tables import LoadedTables, read_table
 
 
 def latest_loads(history: DataFrame) -> DataFrame:
@@ -35,6 +35,14 @@ def current_trips(history: DataFrame) -> DataFrame:
     return mark_current(history).where("is_current").drop("is_current")
 
 
-def read_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_totals(history: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregates of the current rows of each source and month, without a join: of every load, and then the latest."""
+    loads = history.groupBy(*SOURCE_MONTH, "loaded_at").agg(F.struct(*aggregates).alias("totals"))
+    latest = loads.groupBy(*SOURCE_MONTH).agg(F.max(F.struct("loaded_at", "totals")).alias("latest"))
+    return latest.select(*SOURCE_MONTH, "latest.totals.*")
+
+
+def read_current_trips(spark: SparkSession, data_dir: str | LoadedTables) -> DataFrame:
     """The current rows of the input table ``trip_history``."""
-    return current_trips(read_table(spark, data_dir, "trip_history"))
+    history = read_table(spark, data_dir, "trip_history")
+    return history if isinstance(data_dir, LoadedTables) and data_dir.current_only else current_trips(history)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from spokehouse.functions.casts import DATE_FORM
 from spokehouse.operators.checkpoints import Measured, measure
 from spokehouse.operators.history import latest_loads
-from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.joins import fits_broadcast, lookup_join
 from spokehouse.plans.months import FIRST_PUBLISHED_MONTH, RUN_DATE, RunSettings, source_months
 from spokehouse.schemas import FEED_SNAPSHOT, SOURCE_MONTH
+from spokehouse.settings import BROADCAST_ARCHIVE_IDS
 from spokehouse.sources.tables import read_table
 
 PRIMARY_STEM = "bikeshare"
@@ -78,15 +79,29 @@ def choose_feed_archives(archives: DataFrame) -> DataFrame:
 
 
 def with_content(archives: DataFrame, chosen: DataFrame | Measured) -> DataFrame:
-    """The rows of ``chosen`` with the ``file_bytes`` of their ``archive_id``."""
+    """The rows of ``chosen``, one for each ``archive_id``, with the ``file_bytes`` of that archive.
+
+    The bytes are not shuffled even if ``chosen`` is too large to broadcast, provided that its columns come from the
+    archives' own rows and names. They are then worked out again, and only ids are sent: those of the chosen archives
+    or, as is usual in a large load, of the few others.
+    """
+    chosen = chosen if isinstance(chosen, Measured) else measure(chosen)
+    if not fits_broadcast(chosen) and "file_name" in archives.columns:
+        named = name_feed_archives(name_trip_archives(archives))
+        if set(chosen.rows.columns) <= set(named.columns):
+            losers = measure(archives.select("archive_id").join(chosen.rows.select("archive_id"), "archive_id", "anti"))
+            listed, how = (losers, "anti") if losers.count < chosen.count else (chosen, "semi")
+            if listed.count <= BROADCAST_ARCHIVE_IDS.value(archives.sparkSession):
+                kept = named.join(F.broadcast(listed.rows.select("archive_id")), "archive_id", how)
+                return kept.select(*chosen.rows.columns, "file_bytes")
     return lookup_join(archives.select("archive_id", "file_bytes"), chosen, ["archive_id"])
 
 
 class Workload:
     """The archives chosen for one load, counted per month or date of the table's ``partition`` column."""
 
-    def __init__(self, chosen: DataFrame, partition: str) -> None:
-        self._chosen = measure(chosen)
+    def __init__(self, chosen: DataFrame | Measured, partition: str) -> None:
+        self._chosen = chosen if isinstance(chosen, Measured) else measure(chosen)
         self._partition = F.col(partition).cast("string")
         self.archives_by_partition: dict[str, int] = dict(self._chosen.rows.groupBy(self._partition).count().collect())
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,17 @@ from spokehouse.sources.tables import read_table
 # The start of a staged file's base name, and the table that such files are appended to.
 TABLE_BY_PREFIX = {"trips_": TRIPS, "feed_stops": STOPS, "feed_routes": ROUTES}
 FALLBACK_TABLE = "misc"
+DEFAULT_CATALOG = "main"
+
+
+def qualified_name(table_name: str) -> str:
+    """``DATASET.TABLE`` with the default catalog before it, and ``CATALOG.DATASET.TABLE`` as it is."""
+    if not re.fullmatch(r"\w+(\.\w+){1,2}", table_name, re.ASCII):
+        raise ValueError(f"a table is named DATASET.TABLE or CATALOG.DATASET.TABLE, not {table_name!r}")
+    return f"{DEFAULT_CATALOG}.{table_name}" if table_name.count(".") == 1 else table_name
 
 
-def route_loads(loads: DataFrame, scheme: str = "gs", catalog: str = "main") -> DataFrame:
+def route_loads(loads: DataFrame, scheme: str = "gs", catalog: str = DEFAULT_CATALOG) -> DataFrame:
     """Resolve each ``uri`` to its bucket, key, partition value, qualified table and write mode.
 
     Unknown files go to the fallback table, which is truncated instead of appended to. A ``dataset`` without a

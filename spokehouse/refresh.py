@@ -8,54 +8,72 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from spokehouse.audits import loads
 from spokehouse.ingest.trip_files import read_deliveries, stage_files, upsert_rides
-from spokehouse.marts.maintenance import rewrite_clustered, store_distinct_trips
+from spokehouse.marts.flows import FLOWS_TABLE, daily_flows
+from spokehouse.marts.maintenance import refresh_current_trips, rewrite_clustered, store_distinct_trips
 from spokehouse.marts.ridership import refresh_ridership, since_unseen_loads
 from spokehouse.operators.history import read_current_trips
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.tables import read_table, stream_table
+from spokehouse.sources.tables import LoadedTables, read_table, stream_table
 from spokehouse.streaming.rows import count_station_hours, register_trips, validate_records
 
 
-def trips_validated(data_dir: str, warehouse: Warehouse) -> None:
+def trips_validated(data_dir: str | LoadedTables, warehouse: Warehouse) -> None:
     """Stream new CSV records into clean trips, and their rejects into `records_rejected`."""
     files = read_table(warehouse.spark, data_dir, "trip_files")
     validate_records(stream_table(warehouse.spark, data_dir, "trip_records"), files, warehouse)
 
 
-def trip_register(data_dir: str, warehouse: Warehouse) -> None:
+def trip_register(data_dir: str | LoadedTables, warehouse: Warehouse) -> None:
     """Stream newly appended trips into one row per trip, with its number of deliveries."""
     register_trips(stream_table(warehouse.spark, data_dir, "trip_history"), warehouse)
 
 
-def station_hours(data_dir: str, warehouse: Warehouse) -> None:
+def station_hours(data_dir: str | LoadedTables, warehouse: Warehouse) -> None:
     """Stream newly appended trips into the departures per station and hour."""
     count_station_hours(stream_table(warehouse.spark, data_dir, "trip_history"), warehouse)
 
 
-def ridership(data_dir: str, warehouse: Warehouse) -> None:
+def ridership(data_dir: str | LoadedTables, warehouse: Warehouse) -> None:
     """Rewrite the ridership summary of the months that have a new load."""
     history = read_table(warehouse.spark, data_dir, "trip_history")
     refresh_ridership(since_unseen_loads(history, warehouse), warehouse)
 
 
-def trips_clean(data_dir: str, warehouse: Warehouse) -> None:
+def trips_clean(data_dir: str | LoadedTables, warehouse: Warehouse) -> None:
     """Rebuild the trip history without superseded loads and copies."""
     store_distinct_trips(read_table(warehouse.spark, data_dir, "trip_history"), warehouse)
 
 
-def trips_clustered(data_dir: str, warehouse: Warehouse) -> None:
+def trips_clustered(data_dir: str | LoadedTables, warehouse: Warehouse) -> None:
     """Rebuild the trip history ordered by start station, and move its view once the row counts agree."""
     rewrite_clustered(read_table(warehouse.spark, data_dir, "trip_history"), warehouse)
 
 
-def trips_merged(data_dir: str, warehouse: Warehouse) -> None:
-    """Rebuild the current trips with all correction and addition files merged in."""
+def trips_merged(data_dir: str | LoadedTables, warehouse: Warehouse) -> None:
+    """Merge all correction and addition files into the current trips, rewriting the months that change."""
     staged = stage_files(*read_deliveries(warehouse.spark, data_dir), warehouse)
     upsert_rides(read_current_trips(warehouse.spark, data_dir), staged.accepted, warehouse)
 
 
-REFRESHES: dict[str, Callable[[str, Warehouse], None]] = {
-    job.__name__: job
-    for job in (trips_validated, trip_register, station_hours, ridership, trips_clean, trips_clustered, trips_merged)
+def trips_current(data_dir: str | LoadedTables, warehouse: Warehouse) -> None:
+    """Replace the months that have a newer load in the table of current trips."""
+    refresh_current_trips(read_table(warehouse.spark, data_dir, "trip_history"), warehouse)
+
+
+def station_daily_flows(data_dir: str | LoadedTables, warehouse: Warehouse) -> None:
+    """Rebuild the departures and arrivals per station and day from the current trips."""
+    warehouse.replace(FLOWS_TABLE, daily_flows(read_current_trips(warehouse.spark, data_dir)))
+
+
+def load_report(data_dir: str | LoadedTables, warehouse: Warehouse) -> None:
+    """Rebuild the comparison of the load log with the rows that each load left."""
+    warehouse.replace("load_report", loads.load_report(warehouse.spark, data_dir))
+
+
+_STREAMS = (trips_validated, trip_register, station_hours)
+_BATCHES = (ridership, trips_current, trips_clean, trips_clustered, trips_merged, station_daily_flows, load_report)
+REFRESHES: dict[str, Callable[[str | LoadedTables, Warehouse], None]] = {
+    job.__name__: job for job in _STREAMS + _BATCHES
 }

@@ -106,8 +106,27 @@ def _snapshot_table(name: str, fields: tuple[Field, ...]) -> TableSpec:
     return TableSpec(name, columns, ("gtfs_snapshot_date",))
 
 
-TRIPS = TableSpec("trips", {**column_types(TRIP_FIELDS), "yyyymm": "string", "source_id": "bigint"}, ("yyyymm",))
+# Trips as a delivery gives them, and as the warehouse keeps them: each with the load that brought it.
+TRIP_ROWS = TableSpec("trips", {**column_types(TRIP_FIELDS), "yyyymm": "string", "source_id": "bigint"}, ("yyyymm",))
+TRIPS = TRIP_ROWS.variant("trips", load_id="bigint", loaded_at="timestamp_ntz")
+CURRENT_TRIPS = TRIPS.variant("trips_current")
 STOPS = _snapshot_table("stops", STOP_FIELDS)
 ROUTES = _snapshot_table("routes", ROUTE_FIELDS)
 RUNS = _snapshot_table("runs", RUN_FIELDS)
 STOP_TIMES = _snapshot_table("stop_times", STOP_TIME_FIELDS)
+
+LOAD_LOG = TableSpec(
+    "load_log",
+    {
+        "load_id": "bigint",
+        "source_id": "bigint",
+        "feed_id": "bigint",
+        "started_at": "timestamp_ntz",
+        "uri": "string",
+        "dataset": "string",
+        "status": "string",
+        "table_name": "string",
+        "partition_value": "string",
+        "archive_id": "bigint",
+    },
+)

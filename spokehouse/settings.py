@@ -21,6 +21,9 @@ class Limit:
 # The largest measured lookup that is sent to every task instead of being shuffled.
 BROADCAST_BYTES = Limit("spark.spokehouse.join.broadcastBytes", 64 << 20)
 
+# The most archive ids that are sent to every task so that the archives' bytes need no shuffle.
+BROADCAST_ARCHIVE_IDS = Limit("spark.spokehouse.join.broadcastArchiveIds", 8_000_000)
+
 # The joined rows of one key beyond which that key is split over several tasks.
 JOIN_ROWS_PER_TASK = Limit("spark.spokehouse.join.rowsPerTask", 2_000_000)
 

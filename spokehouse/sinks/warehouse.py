@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import copy
 import logging
 import re
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.checkpoints import measure
+from spokehouse.operators.checkpoints import measure, stored
 from spokehouse.operators.joins import fits_broadcast, lookup_join
-from spokehouse.schemas import TableSpec
-from spokehouse.workspace import scratch_folder, unique_id
+from spokehouse.schemas import ROUTES, RUNS, STOP_TIMES, STOPS, TRIPS, TableSpec
+from spokehouse.workspace import exists, hadoop_path, literal_path, on_release, scratch_folder, unique_id
 
 DEFAULT_DATASET = "transport"
 
+_LOADED_TABLES = {spec.name: spec for spec in (TRIPS, STOPS, ROUTES, RUNS, STOP_TIMES)}
+
 logger = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """A dataset (catalog database) at a storage location. It is created on first use, before any load."""
+    """A dataset (catalog database) at a storage location. It is created on first use, before any load.
+
+    A dataset that the catalog already has at another location is refused, as its tables would not be written here.
+    """
 
     def __init__(self, spark: SparkSession, location: str, dataset: str = DEFAULT_DATASET) -> None:
         if not location or not str(location).strip():
@@ -31,12 +38,31 @@ class Warehouse:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.dataset = dataset if "." in dataset else f"{spark.catalog.currentCatalog()}.{dataset}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.dataset} LOCATION :folder", {"folder": self.folder(dataset)})
+        self.load_time: datetime | None = None
+        self._tables_folder = hadoop_path(spark, self.folder(dataset))[1].toString()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.dataset} LOCATION :folder", {"folder": self._tables_folder})
+        registered = hadoop_path(spark, spark.catalog.getDatabase(self.dataset).locationUri)[1]
+        if not registered.equals(hadoop_path(spark, self._tables_folder)[1]):
+            raise ValueError(f"the dataset {self.dataset} lies in {registered}, not in {self._tables_folder}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the session's shared folder, for runs that must not see each other's tables."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"{DEFAULT_DATASET}_{unique_id()}")
+    def scratch(cls, spark: SparkSession, dataset: str = DEFAULT_DATASET) -> Warehouse:
+        """An empty warehouse in the session's shared folder, for runs that must not see each other's tables.
+
+        Its dataset gets a unique suffix, and goes with the enclosing scratch scope.
+        """
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"{dataset}_{unique_id()}")
+        on_release(lambda: spark.sql(f"DROP DATABASE {warehouse.dataset} CASCADE"))
+        return warehouse
+
+    def at(self, load_time: datetime) -> Warehouse:
+        """The same warehouse, in which loads are stamped with the given time instead of the clock's."""
+        other = copy.copy(self)
+        other.load_time = load_time
+        return other
+
+    def table_folder(self, name: str) -> str:
+        return f"{self._tables_folder}/{name.lower()}"
 
     def folder(self, *parts: str) -> str:
         return "/".join([self.location, *parts])
@@ -48,11 +74,37 @@ class Warehouse:
             table.create()
         return table
 
+    def find(self, name: str) -> Table | None:
+        """The table with the columns that it has, or None. If the catalog has forgotten it, its files tell."""
+        table_name = f"{self.dataset}.{name}"
+        if self.spark.catalog.tableExists(table_name):
+            columns = dict(self.spark.table(table_name).dtypes)
+            # The description lists the partition columns a second time, after all the others.
+            described = [row.col_name for row in self.spark.sql(f"DESCRIBE {table_name}").collect()[len(columns) :]]
+            return Table(self.spark, table_name, TableSpec(name, columns, tuple(filter(columns.get, described))))
+        if not exists(self.spark, self.table_folder(name)):
+            return None
+        if name in _LOADED_TABLES:
+            return self.table(_LOADED_TABLES[name])
+        files = self.spark.read.parquet(literal_path(self.table_folder(name)))
+        if any("=" in file.split("/")[-2] for file in files.inputFiles()):
+            raise ValueError(f"the catalog lacks {table_name}, and its folders do not tell the partition types")
+        return self.table(TableSpec(name, dict(files.dtypes)))
+
+    def replace(self, name: str, rows: DataFrame) -> int:
+        """Make the rows and their columns all that the table holds, creating it if it is missing."""
+        spec, table = TableSpec(name, dict(rows.dtypes)), self.find(name)
+        if table and list(table.spec.columns.items()) != rows.dtypes:
+            # The old table goes only once all the new rows have been read.
+            rows = stored(rows)
+            self.spark.sql(f"DROP TABLE {table.name}")
+            table = None
+        return (table or self.table(spec)).replace_all(rows, clustered=True)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a derived result as the whole content of a table of its own shape, and read it back."""
-        table = self.table(TableSpec(name, dict(rows.dtypes)))
-        table.replace_all(rows, clustered=True)
-        return table.read()
+        self.replace(name, rows)
+        return self.spark.table(f"{self.dataset}.{name}")
 
 
 class Table:
@@ -95,6 +147,21 @@ class Table:
         stale = self._partitions_of(self.read()) if has_partitions else ()
         return self.replace_partitions(rows, stale, clustered=clustered)
 
+    def sync(self, rows: DataFrame) -> int:
+        """Like :meth:`replace_all`, but shuffling and rewriting only the partitions that gain or lose a row.
+
+        They are told apart by the sums of their row hashes, so ``rows`` is read twice unless the table is empty.
+        """
+        present = self.read()
+        if present.isEmpty():
+            return self.replace_partitions(rows)
+        row_hash = F.xxhash64(*self._data_columns, *map(F.isnull, self._data_columns)).cast("decimal(28, 0)")
+        signed = self._conform(rows).withColumn("sign", F.lit(1)).union(self._conform(present).select("*", F.lit(-1)))
+        balances = signed.groupBy(*self.spec.partition_by).agg(F.sum(row_hash * F.col("sign")).alias("balance"))
+        if not (touched := self._partitions_of(balances.where("balance <> 0"))):
+            return 0
+        return self.replace_partitions(self._in_partitions(rows, touched), touched)
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[tuple] = (), *, clustered: bool = False) -> int:
         """Replace the partitions that the rows fall into, and empty those of ``partitions`` that get no row."""
         count, written = self._insert(rows, overwrite=True, clustered=clustered)
@@ -124,8 +191,7 @@ class Table:
             touched = self._partitions_of(losing.unionByName(rows, allowMissingColumns=True))
         if not touched:
             return 0
-        for name, values in zip(self.spec.partition_by, zip(*touched)):
-            existing = existing.where(F.col(name).isin(*set(values)))
+        existing = self._in_partitions(existing, touched)
         kept = lookup_join(existing.withColumn("slice_key", slice_key), keys, ["slice_key"], "anti")
         merged = self._conform(kept).union(self._conform(rows))
         return self.replace_partitions(merged, touched, clustered=clustered and fits_broadcast(keys))
@@ -138,6 +204,12 @@ class Table:
         """Partitions are months or dates, so the calendar bounds their number."""
         return {tuple(row) for row in rows.select(*self.spec.partition_by).distinct().collect()}
 
+    def _in_partitions(self, rows: DataFrame, partitions: set[tuple]) -> DataFrame:
+        """Whole partitions that include the given ones, chosen by filters that reach the scan."""
+        for name, values in zip(self.spec.partition_by, zip(*partitions)):
+            rows = rows.where(F.col(name).isin(*set(values)) | (F.isnull(name) & F.lit(None in values)))
+        return rows
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"`{name}`" for name in [*self._data_columns, *self.spec.partition_by]))
 

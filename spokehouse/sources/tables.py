@@ -1,12 +1,14 @@
-"""The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
+"""The input tables: Parquet files or folders named ``<table>.parquet`` in a data folder, or a warehouse's tables."""
 
 from __future__ import annotations
 
-import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.schemas import ROUTES, STOPS, TRIPS
+from spokehouse.schemas import CURRENT_TRIPS, LOAD_LOG, ROUTES, STOPS, TRIPS, TableSpec
+from spokehouse.sinks.warehouse import Warehouse
+from spokehouse.workspace import literal_path
 
 # A stream works off a backlog in batches of this much input, which is also the most that a failure makes it redo.
 BYTES_PER_BATCH = 1 << 40
@@ -16,13 +18,15 @@ def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
 
 
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 _LANDED = "file_name string, landed_at timestamp_ntz"
 
 INPUT_SCHEMAS = {
     "trip_archives": f"archive_id bigint, source_id bigint, {_LANDED}, file_bytes binary",
+    "dialect_archives": f"archive_id bigint, source_id bigint, {_LANDED}, file_bytes binary",
     "trip_files": f"file_id bigint, source_id bigint, yyyymm string, {_LANDED}, header_line string",
     "trip_records": "file_id bigint, record_no bigint, record_text string",
-    "trip_history": f"{_ddl(TRIPS.columns)}, load_id bigint, loaded_at timestamp_ntz",
+    "trip_history": _ddl(TRIPS.columns),
     "feed_archives": f"archive_id bigint, feed_id bigint, {_LANDED}, file_bytes binary",
     "stop_history": _ddl(STOPS.columns),
     "route_history": _ddl(ROUTES.columns),
@@ -31,6 +35,10 @@ INPUT_SCHEMAS = {
         "feed_id bigint, trip_id string, stop_sequence string, stop_id string, "
         "arrival_time string, departure_time string"
     ),
+    "schedule_calendar": (
+        f"feed_id bigint, service_id string, {_ddl(dict.fromkeys([*WEEKDAYS, 'start_date', 'end_date'], 'string'))}"
+    ),
+    "schedule_calendar_dates": "feed_id bigint, service_id string, date string, exception_type string",
     "load_log": (
         "load_id bigint, source_id bigint, feed_id bigint, started_at timestamp_ntz, "
         "uri string, dataset string, status string"
@@ -38,14 +46,44 @@ INPUT_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class LoadedTables:
+    """Takes the place of a data folder in any query: the histories and the load log come from a warehouse.
+
+    All other tables come from ``data_dir``. With ``current_only`` the trips are those of the maintained table
+    ``trips_current``, so that queries need not look for superseded loads.
+    """
+
+    warehouse: Warehouse
+    data_dir: str | None = None
+    current_only: bool = False
+
+    def locate(self, name: str) -> TableSpec | str:
+        """The warehouse table that stands for an input table, or else the data folder."""
+        trips = CURRENT_TRIPS if self.current_only else TRIPS
+        loaded = {"trip_history": trips, "stop_history": STOPS, "route_history": ROUTES, "load_log": LOAD_LOG}
+        if name not in loaded and self.data_dir is None:
+            raise ValueError(f"no load writes the table {name}, so it needs a data folder")
+        return loaded.get(name, self.data_dir)
+
+
+def read_table(spark: SparkSession, data_dir: str | LoadedTables, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    place = data_dir.locate(name) if isinstance(data_dir, LoadedTables) else data_dir
+    if isinstance(place, TableSpec):
+        columns = (column.split()[0] for column in INPUT_SCHEMAS[name].split(", "))
+        return data_dir.warehouse.table(place).read().select(*columns)
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{place}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """An input table as a stream of the files that are added to it."""
-    # The file source insists on a folder unless it is given a pattern; this one also matches a single file.
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
+def stream_table(
+    spark: SparkSession, data_dir: str | LoadedTables, name: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """An input table as a stream of the files that are added to it. A rewritten file delivers its rows again."""
+    place = data_dir.locate(name) if isinstance(data_dir, LoadedTables) else data_dir
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(f"{literal_folder}/{{{name}}}.parquet")
+    if isinstance(place, TableSpec):
+        data_dir.warehouse.table(place)
+        return reader.parquet(literal_path(data_dir.warehouse.table_folder(place.name)))
+    # The file source insists on a folder unless it is given a pattern; this one also matches a single file.
+    return reader.parquet(f"{literal_path(place)}/{{{name}}}.parquet")

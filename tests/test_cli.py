@@ -14,7 +14,7 @@ from spokehouse.cli import DELIVERIES_SKIPPED, main
 from spokehouse.refresh import REFRESHES
 from spokehouse.workspace import unique_id
 from tests.support.deliveries import NOT_A_ZIP, feed_archive, listed, trip_archive
-from tests.support.tables import add_rows
+from tests.support.tables import add_rows, zipped
 
 
 class Site:
@@ -107,6 +107,39 @@ def test_staged_files_are_routed_to_tables_by_their_names(site):
     assert site.rows("trips", "yyyymm", "ride_id") == ["202401 a", "202402 b"]
     assert site.rows("stops", "gtfs_snapshot_date", "stop_id") == ["2025-01-06 s"]
     assert site.rows("routes", "route_id") == []
+    assert site.rows("misc", "*") == ["x"]
+
+
+def test_any_files_load_into_a_new_table_and_a_refusal_is_signalled(site):
+    def load(columns: dict, *mode: str) -> int:
+        folder = site.landing / unique_id()
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table(columns), folder / "part.parquet")
+        return main(["parquet", str(folder), "--table", "fares", *mode, *site.target])
+
+    assert (load({"fare": [2]}), load({"zone": ["z"]})) == (0, DELIVERIES_SKIPPED)
+    assert site.rows("fares", "*") == ["2"]
+    assert load({"zone": ["z"]}, "--mode", "truncate") == 0
+    assert site.rows("fares", "*") == ["z"]
+
+
+def test_refreshes_and_queries_read_what_the_loads_left(site, tmp_path):
+    member = "ride_id\tstart_station_id\tstarted_at\na\tA\t24.12.2024 8:05"
+    site.land(trip_archive(1, 7, "202412", zipped(("a.csv", member))))
+    for _ in range(2):
+        assert site.run("trips detect --start-month 202412 --run-date 2025-01-06") == 0
+    (tmp_path / "late" / "source_id=7").mkdir(parents=True)
+    (tmp_path / "late" / "source_id=7" / "202412.csv").write_text("ride_id\nb\n")
+    assert main(["csv", str(tmp_path / "late"), *site.target]) == 0
+
+    assert main(["refresh", "load_report", "station_daily_flows", "trip_register", "trips_current", *site.target]) == 0
+    assert site.rows("load_report", "row_count", "current_rows", "finding") == ["1 0 ok", "1 1 ok", "1 1 ok"]
+    assert site.rows("station_daily_flows", "station_id", "day", "departures") == ["A 2024-12-24 1"]
+    assert site.rows("trip_register", "ride_id", "deliveries") == ["a 2", "b 1"]
+    for name, flags in {"history": [], "current": ["--current"]}.items():
+        saved = str(tmp_path / name)
+        assert main(["query", "trips_quality_report", "--warehouse", *site.target[1:], *flags, "--save", saved]) == 0
+        assert listed(site.spark.read.parquet(saved), "source_id", "trips") == ["7 2"]
 
 
 @pytest.mark.parametrize("output", [[], ["--output", " "]])
@@ -129,6 +162,7 @@ def test_a_refresh_folds_new_input_into_lasting_tables_without_counting_the_old_
         time = datetime(2024, 3, number)
         trip = {"ride_id": f"trip{number}", "start_station_id": "A", "start_time": datetime(2024, 1, 1, 8)}
         add_rows(tmp_path, "trip_history", [origin | trip | {"loaded_at": time}])
+        add_rows(tmp_path, "load_log", [origin | {"started_at": time, "status": "SUCCEEDED"}])
         add_rows(tmp_path, "trip_files", [origin | {"landed_at": time, "header_line": "ride_id"}])
         add_rows(tmp_path, "trip_records", [origin | {"record_no": 1, "record_text": f"late{number}"}])
         assert main(["refresh", *REFRESHES, "--data", str(tmp_path), *site.target]) == 0

@@ -7,9 +7,16 @@ import io
 from datetime import datetime, timedelta
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from spokehouse.audits.dialects import csv_dialect_detection, detect_dialects
+from spokehouse.ingest.dialects import ingest_any_dialect
+from spokehouse.ingest.trip_archives import archive_trips
+from spokehouse.schemas import TRIP_COLUMNS, TRIPS
+from spokehouse.sinks.staging import LOAD_PROBLEMS
+from tests.support.deliveries import NOT_A_ZIP, listed, trip_archive
 from tests.support.plain_reader import trip_archives
-from tests.support.tables import zipped
+from tests.support.tables import frame, zipped
 
 DATE_FORMATS = {
     "yyyy-MM-dd HH:mm:ss": "{0:%Y-%m-%d %H:%M:%S}",
@@ -61,6 +68,58 @@ def test_awkward_members(spark):
     assert found.collect() == list(expected.values())
 
 
+def test_whole_records_vote_and_the_first_is_compared_column_by_column(spark):
+    expected = {
+        'id,note\n1,"a,b\nc,d,e\nf,g,h"\n2,"i,j\nk,l,m"\n': (",", "minimal", True, 2, 0),
+        "Trips in March\nid,name\n1,a\n2,b\n": (",", "none", True, 2, 1),
+        "42,3;-71,1\n42,4;-71,2\n": (";", "none", False, 2, 0),
+        "station,2023,2024\nElm,10,12\nQuay,7,9\n": (",", "none", True, 3, 0),
+        "station,2023,2024\nElm,1510,1712\nQuay,2407,1999\n": (",", "none", True, 3, 0),
+        "Mill,5,2024\nElm,10,1712\nQuay,7,1999\n": (",", "none", False, 3, 0),
+    }
+    found = detect(spark, list(expected)).select("separator", "quoting", "has_header", "column_count", "title_lines")
+    assert found.collect() == list(expected.values())
+
+
+def test_each_column_gets_a_date_pattern_that_parses_it(spark):
+    columns = {
+        "yyyyMMdd": ["20240301", "20240302"],
+        "M/d/yyyy H:mm": ["3/7/2024 8:05", "3/17/2024 18:05"],
+        "d/M/yyyy HH:mm[:ss]": ["03/07/2024 08:05", "17/03/2024 18:05:09"],
+        "yyyy-MM-dd'T'HH:mm:ssXXX": ["2024-03-07T08:05:00Z", "2024-03-07T08:05:00+01:00"],
+        "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS][XX]": ["2024-03-07 08:05:00.25-0500", "2024-03-07 08:05:00"],
+        "M/d/yyyy h:mm:ss a": ["3/7/2024 8:05:00 PM", "3/7/2024 12:05:00 AM"],
+    }
+    found = detect(spark, ["\n".join(map(",".join, zip(["12345678"] * 2, *columns.values())))]).first()
+    assert found.date_formats == list(enumerate(columns, 2))
+    parsed = (F.try_to_timestamp(F.lit(text), F.lit(pattern)) for pattern, texts in columns.items() for text in texts)
+    assert None not in list(spark.range(1).select(*parsed).first())
+
+
+def test_every_dialect_loads_to_the_trips_of_the_comma_version(spark, warehouse):
+    def lines(separator: str, time_format: str, point: str) -> list[str]:
+        times = (datetime(2024, 3, day, 8 + day, 5) for day in (1, 4, 13))
+        records = ([str(time.day), f"{time:{time_format}}", f'"Quay{separator}\nN"', f'"42{point}5"'] for time in times)
+        return [separator.join(cells) for cells in [["Trip ID", "Start Time", "note", "end_lat"], *records]]
+
+    plain = zipped(("a.csv", "\n".join(lines(",", "%Y-%m-%d %H:%M:%S", "."))))
+    tabs, pipes = lines("\t", "%m/%d/%Y %I:%M %p", "."), lines("|", "%d.%m.%Y %H:%M", ",")
+    contents = [
+        zipped(("a.csv", "\n".join(["Trips, in March", *tabs]))),
+        zipped(("b.csv", "\n".join(pipes[3:])), ("a.csv", "\n".join(pipes[:3]))),
+        zipped(("a.csv", "\n".join(pipes[1:]))),
+        zipped(("a.txt", "")),
+        NOT_A_ZIP,
+    ]
+    archives = [trip_archive(number, number, "202403", content) for number, content in enumerate(contents)]
+    assert ingest_any_dialect(frame(spark, "dialect_archives", archives), warehouse).rows_by_partition == {"202403": 6}
+    published = frame(spark, "trip_archives", [trip_archive(1, 1, "202403", plain)])
+    expected = listed(archive_trips(published), *TRIP_COLUMNS)
+    assert listed(warehouse.table(TRIPS).read(), *TRIP_COLUMNS) == sorted(expected * 2)
+    problems = listed(warehouse.table(LOAD_PROBLEMS).read(), "archive_id", "problem")
+    assert problems == ["2 no_header", "3 no_csv", "4 broken"]
+
+
 def test_detected_widths_agree_with_the_published_format(spark, sample_dir):
     detected = csv_dialect_detection(spark, sample_dir).where("landing = 'trip_archives' AND has_header")
     widths = {

@@ -14,12 +14,16 @@ from hypothesis import strategies as st
 from spokehouse.functions.casts import spreadsheet_time, strict_cast, timetable_seconds
 from spokehouse.functions.delimited import split_record
 from spokehouse.functions.literals import sql_strings
+from spokehouse.ingest.trip_archives import TripLoad
 from spokehouse.operators.harmonize import bind_fields, parse_headers
+from spokehouse.plans.archives import choose_trip_archives
 from spokehouse.schemas import TRIP_COLUMNS, TRIP_FIELDS
+from spokehouse.sources import unzip
 from spokehouse.sources.archives import explode_records, list_members, read_blocks
-from spokehouse.sources.unzip import TRIP_MEMBERS, record_blocks
+from spokehouse.sources.unzip import TRIP_MEMBERS, Overflow, record_blocks
+from tests.support.deliveries import listed, trip_archive
 from tests.support.plain_reader import read_csv
-from tests.support.tables import zipped
+from tests.support.tables import frame, zipped
 
 
 def evaluate(spark, texts, expression) -> dict:
@@ -51,6 +55,35 @@ def test_records_end_where_the_plain_reader_ends_them_whatever_the_block_size(bo
     assert [read_csv(record, separator) for record in records] == [[cells] for cells in read_csv(body, separator)]
 
 
+@settings(max_examples=1500, deadline=None)
+@given(st.text('a",\n\r', max_size=60), st.integers(1, 4))
+def test_only_malformed_records_come_in_pieces_and_no_byte_of_them_is_lost(body, block_bytes):
+    content, records = f"id,name\n{body}".encode(), []
+    whole = [record for _, block in record_blocks(io.BytesIO(content)) for record in block]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(unzip, "BLOCK_BYTES", 1)
+        for _, block in record_blocks(io.BytesIO(content), block_bytes):
+            if isinstance(block, Overflow):
+                records[-1].extend(block)
+            else:
+                records += [[record] for record in block]
+    assert [b"".join(pieces) for pieces in records] == whole
+    for pieces in (pieces for pieces in records if len(pieces) > 1):
+        assert read_csv(pieces[0].decode(), ",") == read_csv(b"".join(pieces).decode(), ",") == [None]
+
+
+def test_a_quote_that_never_closes_is_one_malformed_record_quarantined_in_pieces(spark, warehouse):
+    long_note, swallowed = '"' + "line\n" * 2_000_000 + '"', 'c,"oops\n' + "d,fine\n" * 5_000_000
+    member = f"ride_id,note\na,{long_note}\nb,short\n{swallowed}"
+    archives = frame(spark, "trip_archives", [trip_archive(1, 1, "202401", zipped(("a.csv", member)))])
+    staged = TripLoad.stage(archives, choose_trip_archives(archives), warehouse).staged
+    pieces = staged.rejected.orderBy("piece_no").select("outcome", "record_no", "record_text").collect()
+    assert listed(staged.accepted, "ride_id") == ["a", "b"]
+    assert [piece[:2] for piece in pieces] == [("malformed", 3)] + [("continued", 3)] * (len(pieces) - 1)
+    assert "".join(piece.record_text for piece in pieces) == swallowed
+    assert max(len(piece.record_text) for piece in pieces) < 10 << 20
+
+
 @pytest.mark.parametrize("block_bytes", range(1, 30))
 def test_a_header_that_spans_lines_still_decides_the_separator(block_bytes):
     blocks = list(record_blocks(io.BytesIO(b'"ride\nid";name\r\n1;"a\nb"\r\n2;c'), block_bytes))

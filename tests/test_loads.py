@@ -14,10 +14,10 @@ from spokehouse.ingest.trip_archives import ingest_archives, load_strictly
 from spokehouse.ingest.trip_files import MERGED_TRIPS, TRIPS_WITHOUT_ID, stage_files, upsert_rides
 from spokehouse.ingest.trip_months import backfill_months, reload_months
 from spokehouse.ingest.weekly import run_weekly
-from spokehouse.marts.maintenance import CLUSTERED_VIEW, rewrite_clustered, store_distinct_trips
+from spokehouse.marts.maintenance import CLUSTERED_VIEW, refresh_current_trips, rewrite_clustered, store_distinct_trips
 from spokehouse.marts.ridership import RIDERSHIP, refresh_ridership, since_unseen_loads
 from spokehouse.plans.months import RunSettings
-from spokehouse.schemas import ROUTES, STOPS, TRIPS
+from spokehouse.schemas import CURRENT_TRIPS, LOAD_LOG, ROUTES, STOPS, TRIPS
 from spokehouse.sinks.staging import LOAD_PROBLEMS
 from spokehouse.sinks.warehouse import Table
 from spokehouse.sources.tables import read_table
@@ -68,6 +68,13 @@ def test_the_weekly_run_stages_loads_and_reports_what_it_skipped(spark, warehous
         "trips 2 202412 no_csv",
     ]
     assert "skipped deliveries: 3 (broken, missing, no_csv)" in caplog.text
+    assert listed(warehouse.table(LOAD_LOG).read(), "table_name", "archive_id", "status") == [
+        "routes 2 FAILED",
+        "stops 2 SUCCEEDED",
+        "trips 2 SUCCEEDED",
+        "trips 3 FAILED",
+        "trips 4 FAILED",
+    ]
 
     assert "trips 202411 4" in listed(run_weekly(*landed, warehouse, RunSettings(RUN_DATE)), "*")
     assert listed(run_weekly(*landed, warehouse, RunSettings(RUN_DATE), replace=True), "*") == counts
@@ -131,6 +138,30 @@ def test_a_restart_repairs_the_unrecorded_month_and_skips_finished_ones(spark, w
     assert data_files(warehouse, "*") == everything
 
 
+def test_resuming_keeps_other_sources_and_picks_up_late_and_mended_archives(spark, warehouse):
+    def resume(*archives: dict) -> list[str]:
+        ResumableIngest(frame(spark, "trip_archives", list(archives)), warehouse).finish()
+        return trips_in(warehouse)
+
+    ingest_archives(frame(spark, "trip_archives", [trip_archive(1, 1, "202401", "a")]), warehouse)
+    landed = [trip_archive(2, 2, "202401", "b"), trip_archive(3, 3, "202401", NOT_A_ZIP)]
+    assert resume(*landed) == resume(*landed) == ["1 202401 a", "2 202401 b"]
+    assert problems_in(warehouse) == ["trips 3 202401 broken"]
+    late = [trip_archive(4, 3, "202401", "c"), trip_archive(5, 4, "202401", "d")]
+    assert resume(*landed, *late) == ["1 202401 a", "2 202401 b", "3 202401 c", "4 202401 d"]
+
+
+def test_the_table_of_current_trips_is_rewritten_only_where_a_load_is_new(spark, warehouse):
+    history = load(1, 1, "202401", "old") + load(2, 2, "202401", "other") + load(3, 1, "202402", "stays")
+    assert refresh_current_trips(frame(spark, "trip_history", history), warehouse) == 3
+    untouched = data_files(warehouse, "trips_current/yyyymm=202402")
+    for replaced in (1, 0):
+        reloaded = frame(spark, "trip_history", history + load(4, 1, "202401", "new"))
+        assert refresh_current_trips(reloaded, warehouse) == replaced
+        assert listed(warehouse.table(CURRENT_TRIPS).read(), "member_type") == ["new", "other", "stays"]
+    assert untouched and data_files(warehouse, "trips_current/yyyymm=202402") == untouched
+
+
 def test_reloading_snapshots_never_doubles_one(spark, warehouse):
     landed = [feed_archive(1, 1, "2025-01-06", "ab", "r"), feed_archive(2, 2, "2025-01-06", "c", "s")]
     reload_snapshots(frame(spark, "feed_archives", landed), warehouse)
@@ -163,11 +194,14 @@ def test_rejected_records_keep_their_reason_until_a_replay_recovers_them(spark,
 def test_merging_the_same_corrections_again_changes_no_trip(spark, warehouse):
     target = frame(spark, "trip_history", [{"source_id": 1, "yyyymm": "202401", "ride_id": ride} for ride in "aab"])
     incoming = stage_files(*unpacked(spark, "ride_id,usertype", "a,old", "a,new", "c,new", ",new"), warehouse).accepted
+    files_of_january = []
     for counts in ({"updated": 1, "inserted": 1}, {"updated": 2, "inserted": 0}):
         assert upsert_rides(target, incoming, warehouse) == counts
         target = warehouse.table(MERGED_TRIPS).read()
         assert listed(target, "ride_id", "yyyymm", "member_type") == ["a 202402 new", "b 202401 None", "c 202402 new"]
         assert listed(warehouse.table(TRIPS_WITHOUT_ID).read(), "record_no") == ["4"]
+        files_of_january.append(data_files(warehouse, "trips_merged/yyyymm=202401"))
+    assert files_of_january[0] and files_of_january[0] == files_of_january[1]
 
 
 def test_cleaning_reports_the_rows_removed_per_month(spark, warehouse):

@@ -44,4 +44,4 @@ def test_an_ingest_whose_unzipping_is_retried_loads_every_trip_once(spark, odd_d
     expected = plain_queries.trips_archive_ingest(odd_dir)
     result = ingest_archives(lost_once(read_table(spark, odd_dir, "trip_archives")), warehouse)
     assert result.rows == len(expected)
-    assert_same_rows(warehouse.table(TRIPS).read(), expected)
+    assert_same_rows(warehouse.table(TRIPS).read().drop("load_id", "loaded_at"), expected)

@@ -6,9 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from spokehouse.ingest.parquet_files import load_folder
+from spokehouse.operators.branches import in_parallel
+from spokehouse.operators.checkpoints import checkpointed, stored
 from spokehouse.schemas import TRIPS, TableSpec
 from spokehouse.sinks.warehouse import Warehouse
-from tests.support.deliveries import data_files, listed
+from spokehouse.workspace import scratch_scope
+from tests.support.deliveries import data_files, listed, scratch_entries
 
 NOTES = TableSpec("notes", {"month": "string", "owner": "string", "note": "string"}, ("month",))
 
@@ -35,6 +38,33 @@ def test_a_warehouse_needs_a_location_and_a_plain_name(spark, location, dataset)
         Warehouse(spark, location, dataset)
 
 
+def test_a_dataset_that_lies_elsewhere_is_refused(spark, warehouse, tmp_path):
+    name = warehouse.dataset.partition(".")[2]
+    assert Warehouse(spark, f"file://{warehouse.location}/", name).dataset == warehouse.dataset
+    with pytest.raises(ValueError, match="lies in"):
+        Warehouse(spark, str(tmp_path / "trial"), name)
+
+
+def test_a_scope_removes_the_scratch_data_made_in_it_and_nothing_else(spark):
+    lasting = stored(spark.range(3))
+    before = scratch_entries(spark)
+    with scratch_scope():
+        scratch = Warehouse.scratch(spark)
+        in_parallel(spark, lambda: scratch.publish("numbers", stored(lasting)), lambda: checkpointed(lasting))
+        assert len(scratch_entries(spark) - before) == 3
+    assert scratch_entries(spark) <= before and not spark.catalog.databaseExists(scratch.dataset)
+    assert lasting.count() == 3
+
+
+def test_a_sync_rewrites_only_the_partitions_that_differ(warehouse, table, notes):
+    untouched = data_files(warehouse, "notes/month=03")
+    wanted = notes(("01", "a", "old"), ("01", "old", None), ("03", "b", "old"), (None, "c", "new"))
+    assert table.sync(wanted) == 3
+    assert table.sync(wanted) == 0
+    assert content(table) == listed(wanted, "*")
+    assert untouched and data_files(warehouse, "notes/month=03") == untouched
+
+
 def test_appends_bind_by_name_to_a_qualified_table(table, notes):
     table.append(notes(("03", "c", "new")).select("note", "owner", "month"))
     assert table.name.startswith("spark_catalog.test_")
