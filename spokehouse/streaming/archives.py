@@ -23,12 +23,12 @@ from spokehouse.plans.archives import (
     name_feed_archives,
     name_trip_archives,
 )
-from spokehouse.schemas import SOURCE_MONTH, STOPS, TRIPS, TableSpec
+from spokehouse.schemas import FEED_SNAPSHOT, SOURCE_MONTH, STOPS, TRIP_ROWS, TableSpec
 from spokehouse.sinks.warehouse import Table, Warehouse
 from spokehouse.sources.tables import stream_table
 from spokehouse.streaming.runner import drain
 
-LIVE_TRIPS = TRIPS.variant("trips_live", archive_id="bigint")
+LIVE_TRIPS = TRIP_ROWS.variant("trips_live", archive_id="bigint")
 LIVE_STOPS = STOPS.variant("stops_live", archive_id="bigint")
 
 
@@ -79,16 +79,28 @@ def apply_trip_archives(archives: DataFrame, warehouse: Warehouse) -> None:
 
 
 def apply_feed_archives(archives: DataFrame, warehouse: Warehouse) -> None:
-    """Let a batch of landed feeds replace their stops in ``stops_live`` if they are newer and yield any."""
+    """Let a batch of landed feeds replace their stops in ``stops_live`` if they are newer and yield any.
+
+    Only each feed's newest is opened at first. Its others follow only if that one yields no stop.
+    """
     contest = _Contest(warehouse, LIVE_STOPS, ["feed_id"], FEED_PREFERENCE)
     listing = contest.mark_challengers(name_feed_archives(archives).where("gtfs_snapshot_date IS NOT NULL"))
-    blocks = unpack_members(archives, listing.where("is_challenger"), (STOPS_MEMBER,))
-    stops = stage_member(blocks, STOPS_MEMBER, warehouse).accepted
-    in_parallel(
-        warehouse.spark,
-        lambda: contest.settle(listing.join(stops.select("archive_id").distinct(), "archive_id", "semi"), stops),
-        lambda: report_members(blocks, (STOPS_MEMBER,), warehouse),
-    )
+    challengers = listing.where("is_challenger")
+
+    def stops_of(candidates: DataFrame) -> DataFrame:
+        blocks = unpack_members(archives, candidates.select("archive_id", *FEED_SNAPSHOT), (STOPS_MEMBER,))
+        return in_parallel(
+            warehouse.spark,
+            lambda: stage_member(blocks, STOPS_MEMBER, warehouse).accepted,
+            lambda: report_members(blocks, (STOPS_MEMBER,), warehouse),
+        )[0]
+
+    newest = best_archives(challengers, ["feed_id"], FEED_PREFERENCE)
+    stops = stops_of(newest)
+    unserved = challengers.join(stops.select("feed_id").distinct(), "feed_id", "anti")
+    if (older := measure(unserved.join(newest, "archive_id", "anti"))).count:
+        stops = stops.unionByName(stops_of(older.rows))
+    contest.settle(challengers.join(stops.select("archive_id").distinct(), "archive_id", "semi"), stops)
 
 
 def follow_trip_archives(archives: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A copy may arrive months after its original, so no watermark could ever expire a key, and a state store would
 grow into a second copy of the data. These streams hold no state. Their output tables are their memory: stored
-rows carry the id of the batch that wrote them, and a batch looks its keys up among those of earlier batches.
+rows carry the id of the batch that wrote them, and a batch only adds to what earlier ones left.
 """
 
 from __future__ import annotations
@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from spokehouse.functions.trips import hour_start
 from spokehouse.ingest.trip_files import RECORD_KEY, with_layouts
 from spokehouse.operators.branches import in_parallel
-from spokehouse.operators.checkpoints import measure, stored
+from spokehouse.operators.checkpoints import measure
 from spokehouse.operators.harmonize import classify_trips
 from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.multisets import distinct_except
-from spokehouse.schemas import SOURCE_MONTH, TRIPS, TableSpec
+from spokehouse.schemas import SOURCE_MONTH, TRIP_ROWS, TableSpec
 from spokehouse.sinks.warehouse import Table, Warehouse
 from spokehouse.sources.tables import read_table, stream_table
+from spokehouse.streaming.deltas import RunningTotals
 from spokehouse.streaming.runner import drain
 
 _RECORD_TYPES = {"file_id": "bigint", "record_no": "bigint", "batch_id": "bigint"}
-VALIDATED_TRIPS = TableSpec("trips_validated", {**TRIPS.columns, **_RECORD_TYPES}, ("yyyymm", "batch_id"))
+VALIDATED_TRIPS = TableSpec("trips_validated", {**TRIP_ROWS.columns, **_RECORD_TYPES}, ("yyyymm", "batch_id"))
 REJECTED_RECORDS = TableSpec(
     "records_rejected",
     {"source_id": "bigint", "yyyymm": "string", "outcome": "string", "record_text": "string", **_RECORD_TYPES},
@@ -35,29 +36,21 @@ REJECTED_RECORDS = TableSpec(
 # What identifies a trip that has no ride id, within its source.
 _FALLBACK_IDENTITY = ["start_time", "end_time", "start_station_id", "end_station_id"]
 _IDENTITY = ["source_id", "ride_id", *_FALLBACK_IDENTITY]
-TRIP_REGISTER = TableSpec(
-    "trip_register",
-    {
-        **{name: TRIPS.columns[name] for name in _IDENTITY},
-        "deliveries": "bigint",
-        "first_loaded_at": "timestamp_ntz",
-        "last_loaded_at": "timestamp_ntz",
-        "batch_id": "bigint",
-        "registered_month": "date",
-    },
-    ("registered_month",),
+_DELIVERY_TYPES = {"deliveries": "bigint", "first_loaded_at": "timestamp_ntz", "last_loaded_at": "timestamp_ntz"}
+TRIP_REGISTER = RunningTotals(
+    TableSpec("trip_register", {**{name: TRIP_ROWS.columns[name] for name in _IDENTITY}, **_DELIVERY_TYPES}),
+    {"deliveries": "sum", "first_loaded_at": "min", "last_loaded_at": "max"},
 )
 
 _DEPARTURE = ["source_id", "ride_id", "start_station_id", "start_time"]
 DEPARTURES = TableSpec(
     "departures",
-    {**{name: TRIPS.columns[name] for name in _DEPARTURE}, "month": "date", "batch_id": "bigint"},
+    {**{name: TRIP_ROWS.columns[name] for name in _DEPARTURE}, "month": "date", "batch_id": "bigint"},
     ("month", "batch_id"),
 )
-STATION_HOURS = TableSpec(
-    "station_hours",
-    {"start_station_id": "string", "hour_start": "timestamp_ntz", "departures": "bigint", "month": "date"},
-    ("month",),
+STATION_HOURS = RunningTotals(
+    TableSpec("station_hours", {"start_station_id": "string", "hour_start": "timestamp_ntz", "departures": "bigint"}),
+    {"departures": "sum"},
 )
 
 
@@ -65,7 +58,7 @@ def route_records(files: DataFrame, warehouse: Warehouse, records: DataFrame, ba
     """Write the records that no earlier batch had to partitions of this batch, which a repeat of it overwrites."""
     trips, rejects = warehouse.table(VALIDATED_TRIPS), warehouse.table(REJECTED_RECORDS)
     classified = classify_trips(with_layouts(files, records.distinct())).selectExpr(
-        *TRIPS.columns, *RECORD_KEY, "outcome", "IF(outcome = 'loaded', NULL, record_text) AS record_text"
+        *TRIP_ROWS.columns, *RECORD_KEY, "outcome", "IF(outcome = 'loaded', NULL, record_text) AS record_text"
     )
     arrived = measure(classified, as_parquet=True, months="collect_set(yyyymm)")
     could_be_original = F.col("yyyymm").isin(arrived.metrics["months"]) | F.isnull("yyyymm")
@@ -81,57 +74,31 @@ def route_records(files: DataFrame, warehouse: Warehouse, records: DataFrame, ba
 
 
 def register_deliveries(warehouse: Warehouse, trips: DataFrame, batch_id: int) -> None:
-    """Add a batch's deliveries to the register. Rows that already carry this batch's id are not added to again.
-
-    A trip stays in the partition of the month in which it was registered, so a month that is delivered again
-    rewrites that partition and no other.
-    """
-    register = warehouse.table(TRIP_REGISTER)
+    """Add a batch's deliveries to the register, at a cost that does not depend on the register's size."""
     fallback = (F.expr(f"IF(ride_id IS NULL, {name}, NULL) AS {name}") for name in _FALLBACK_IDENTITY)
-    arrived = (
-        trips.groupBy("source_id", "ride_id", *fallback)
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        .selectExpr("*", f"{batch_id} AS batch_id", "trunc(date(first_loaded_at), 'month') AS registered_month")
-    )
-    if batch_id == 0:
-        register.replace_all(arrived)
-        return
-
-    identity = F.struct(*_IDENTITY).alias("identity")
-    arrived = stored(arrived).select("*", identity)
-    known = register.read().select(identity, F.struct("*").alias("before")).join(arrived, "identity", "semi")
-    changed = stored(
-        arrived.join(known, "identity", "left")
-        .where("NOT before.batch_id <=> batch_id")
-        .selectExpr(
-            *_IDENTITY,
-            "deliveries + coalesce(before.deliveries, 0) AS deliveries",
-            "least(first_loaded_at, before.first_loaded_at) AS first_loaded_at",
-            "greatest(last_loaded_at, before.last_loaded_at) AS last_loaded_at",
-            "batch_id",
-            "coalesce(before.registered_month, registered_month) AS registered_month",
-        )
+    arrived = trips.groupBy("source_id", "ride_id", *fallback).agg(
+        F.count("*").alias("deliveries"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
-    register.replace_slices(changed, changed.select(*_IDENTITY, "registered_month"))
+    TRIP_REGISTER.add(warehouse, arrived, batch_id)
 
 
 def count_departures(warehouse: Warehouse, departures: DataFrame, batch_id: int) -> None:
-    """Store the departures that no earlier batch had, then count the hours of their months afresh."""
-    seen, hours = warehouse.table(DEPARTURES), warehouse.table(STATION_HOURS)
+    """Store the departures that no earlier batch had, and add only those to the counts of their hours.
+
+    Earlier departures are read only from the batch's months, and shuffled only from its sources' days.
+    """
+    seen = warehouse.table(DEPARTURES)
     arrived = departures.selectExpr(*_DEPARTURE, "trunc(date(start_time), 'month') AS month")
-    is_touched = F.col("month").isin(arrived.agg(F.collect_set("month")).first()[0])
-    new = distinct_except(arrived, _earlier(seen, batch_id, is_touched))
-    seen.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)))
-    hours.replace_partitions(
-        seen.read()
-        .where(is_touched)
-        .groupBy("start_station_id", hour_start("start_time").alias("hour_start"), "month")
-        .agg(F.count("*").alias("departures"))
-    )
+    source_days = arrived.selectExpr("source_id", "month", "date(start_time) AS day").distinct()
+    touched = measure(source_days, months="collect_set(month)")
+    earlier = _earlier(seen, batch_id, F.col("month").isin(touched.metrics["months"]))
+    rivals = lookup_join(earlier.withColumn("day", F.to_date("start_time")), touched, source_days.columns, "semi")
+    seen.replace_partitions(distinct_except(arrived, rivals).withColumn("batch_id", F.lit(batch_id)))
+    new = seen.read().where(F.col("batch_id") == batch_id)
+    hours = new.groupBy("start_station_id", hour_start("start_time").alias("hour_start"))
+    STATION_HOURS.add(warehouse, hours.agg(F.count("*").alias("departures")), batch_id)
 
 
 def _earlier(table: Table, batch_id: int, in_months: Column) -> DataFrame:
@@ -149,15 +116,15 @@ def validate_records(records: DataFrame, files: DataFrame, warehouse: Warehouse)
 def register_trips(appended: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep one row per trip identity of a stream of appended rows, with its deliveries; returns the register."""
     trips = appended.select(*_IDENTITY, "loaded_at")
-    drain(trips, warehouse, TRIP_REGISTER.name, partial(register_deliveries, warehouse))
-    return warehouse.table(TRIP_REGISTER).read().drop("batch_id", "registered_month")
+    drain(trips, warehouse, TRIP_REGISTER.spec.name, partial(register_deliveries, warehouse))
+    return TRIP_REGISTER.read(warehouse)
 
 
 def count_station_hours(appended: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep the distinct departures per station and hour of a stream of appended rows; returns the counts."""
     departures = appended.where("start_time IS NOT NULL AND start_station_id IS NOT NULL").select(*_DEPARTURE)
-    drain(departures, warehouse, STATION_HOURS.name, partial(count_departures, warehouse))
-    return warehouse.table(STATION_HOURS).read().drop("month")
+    drain(departures, warehouse, STATION_HOURS.spec.name, partial(count_departures, warehouse))
+    return STATION_HOURS.read(warehouse)
 
 
 def stream_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from spokehouse.sinks.warehouse import Warehouse
+from spokehouse.workspace import scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -15,7 +16,12 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandl
     """Pass everything available to ``handle``, resuming from the checkpoint that the warehouse keeps for ``name``.
 
     Spark hands a batch over again, under the same id, if a run died before confirming it. ``handle`` must
-    therefore be repeatable from any point at which it can be interrupted.
+    therefore be repeatable from any point at which it can be interrupted. Its scratch data goes when it returns.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", warehouse.folder("checkpoints", name))
-    writer.trigger(availableNow=True).start().awaitTermination()
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", warehouse.folder("checkpoints", name))
+    writer.foreachBatch(handle_and_release).trigger(availableNow=True).start().awaitTermination()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,20 +14,27 @@ from spokehouse.sinks.staging import LOAD_PROBLEMS
 from spokehouse.sinks.warehouse import Table
 from spokehouse.sources.tables import read_table, stream_table
 from spokehouse.statements import has_statement, statement
+from spokehouse.streaming import deltas
 from spokehouse.streaming.archives import follow_feed_archives, follow_trip_archives
-from spokehouse.streaming.rows import count_station_hours, register_trips, validate_records
+from spokehouse.streaming.rows import (
+    TRIP_REGISTER,
+    count_station_hours,
+    register_deliveries,
+    register_trips,
+    validate_records,
+)
 from tests.support import plain_queries
 from tests.support.compare import assert_same_rows
-from tests.support.deliveries import NOT_A_ZIP, listed, trip_archive
-from tests.support.tables import add_rows, run_sql, table_rows
+from tests.support.deliveries import NOT_A_ZIP, data_files, feed_archive, listed, scratch_entries, trip_archive
+from tests.support.tables import add_rows, frame, run_sql, table_rows
 
 # Per query: its input table, its job, and the tables that one batch writes.
 STREAMS = {
     "stream_archive_ingest": ("trip_archives", follow_trip_archives, ["trips_live", "trips_live_ledger"]),
     "stream_feed_current_stops": ("feed_archives", follow_feed_archives, ["stops_live", "stops_live_ledger"]),
     "stream_record_validation": ("trip_records", validate_records, ["trips_validated"]),
-    "stream_trip_dedup": ("trip_history", register_trips, ["trip_register"]),
-    "stream_station_hourly": ("trip_history", count_station_hours, ["departures", "station_hours"]),
+    "stream_trip_dedup": ("trip_history", register_trips, ["trip_register_deltas"]),
+    "stream_station_hourly": ("trip_history", count_station_hours, ["departures", "station_hours_deltas"]),
 }
 
 
@@ -78,3 +87,40 @@ def test_only_a_better_readable_archive_replaces_a_month(spark, warehouse, tmp_p
     assert land(worse, stray, trip_archive(5, 1, "202401", NOT_A_ZIP), trip_archive(6, 2, "202401", "")) == ["1 a"]
     problems = listed(warehouse.table(LOAD_PROBLEMS).read(), "archive_id", "problem")
     assert problems == ["3 superseded", "4 stray", "5 broken"]
+
+
+def departures(*ride_ids: object) -> list[dict]:
+    times = {"start_time": datetime(2024, 1, 1), "loaded_at": datetime(2024, 2, 1)}
+    return [times | {"source_id": 1, "start_station_id": "A", "ride_id": str(ride_id)} for ride_id in ride_ids]
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "total"), [(register_trips, "deliveries", 2002), (count_station_hours, "departures", 2001)]
+)
+def test_a_small_batch_rewrites_no_file_and_leaves_no_scratch_data(spark, warehouse, tmp_path, job, column, total):
+    add_rows(tmp_path, "trip_history", departures(*range(2000)))
+    job(stream_table(spark, str(tmp_path), "trip_history"), warehouse)
+    files, scratch = data_files(warehouse, "*"), scratch_entries(spark)
+
+    add_rows(tmp_path, "trip_history", departures(7, "late"))
+    assert job(stream_table(spark, str(tmp_path), "trip_history"), warehouse).groupBy().sum(column).first()[0] == total
+    added = data_files(warehouse, "*") - files
+    assert files <= data_files(warehouse, "*") and sum(pq.read_metadata(file).num_rows for file in added) == 2
+    assert scratch_entries(spark) <= scratch
+
+
+def test_deltas_are_merged_now_and_then_even_if_every_batch_is_repeated(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(deltas, "MERGE_EVERY", 2)
+    for batch_id in sorted([*range(5)] * 2):
+        register_deliveries(warehouse, frame(spark, "trip_history", departures("again", batch_id)), batch_id)
+        expected = [*(f"{earlier} 1" for earlier in range(batch_id + 1)), f"again {batch_id + 1}"]
+        assert listed(TRIP_REGISTER.read(warehouse), "ride_id", "deliveries") == expected
+    assert set(listed(warehouse.find("trip_register_deltas").read(), "batch_id")) == {"3", "4"}
+
+
+def test_older_feed_snapshots_are_opened_only_where_the_newest_has_no_stops(spark, warehouse, tmp_path):
+    snapshots = [(1, "2024-12-30", "a"), (1, "2025-01-06", "b"), (2, "2024-12-30", "c"), (2, "2025-01-06", NOT_A_ZIP)]
+    add_rows(tmp_path, "feed_archives", [feed_archive(number, *snapshot) for number, snapshot in enumerate(snapshots)])
+    stops = follow_feed_archives(stream_table(spark, str(tmp_path), "feed_archives"), warehouse)
+    staged = spark.read.parquet(*map(str, data_files(warehouse, "accepted=true/*")))
+    assert listed(stops, "stop_id") == listed(staged, "stop_id") == ["b", "c"]
