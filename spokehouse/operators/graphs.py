@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from spokehouse.operators.checkpoints import Measured, measure
 from spokehouse.operators.joins import fits_broadcast, lookup_join
 from spokehouse.operators.multisets import distinct_except
+from spokehouse.settings import JOIN_ROWS_PER_TASK
+from spokehouse.sinks.warehouse import Warehouse
 
 
 def follow_parents(links: DataFrame) -> DataFrame:
@@ -83,7 +85,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """Weighted PageRank over distinct edges of ``origin``, ``node`` (the destination) and a positive ``weight``.
 
     Returns ``node``, ``score``, ``weight_in`` and ``weight_out``. Nodes without an outgoing edge spread their
-    score over all nodes; that total is observed while the scores are stored, at no extra pass.
+    score over all nodes; that total is observed while the scores are stored, at no extra pass. Only the scores move
+    in an iteration: they are broadcast, or else sent to the buckets in which the edges were laid out once.
     """
     edges = measure(edges).rows
     nodes = measure(
@@ -94,15 +97,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     node_count = max(nodes.count, 1)
     every_node = nodes.rows.selectExpr("node", "0d AS received", "weight_out")
     scores = nodes.rows.selectExpr("node", f"1d / {node_count} AS score", "weight_out")
+    buckets = cache(lambda: _BucketedEdges(edges))
     for _ in range(iterations):
         senders = measure(
             scores.selectExpr("node AS origin", "score", "weight_out"),
             stranded="coalesce(sum(IF(weight_out = 0, score, 0)), 0)",
         )
         base = (1 - damping + damping * senders.metrics["stranded"]) / node_count
+        sent = lookup_join(edges, senders, ["origin"]) if fits_broadcast(senders) else buckets().join(senders.rows)
         scores = (
-            lookup_join(edges, senders, ["origin"])
-            .selectExpr("node", "score * weight / weight_out AS received", "0L AS weight_out")
+            sent.selectExpr("node", "score * weight / weight_out AS received", "0L AS weight_out")
             .union(every_node)
             .groupBy("node")
             .agg(F.expr(f"{base!r}d + {damping!r}d * sum(received) AS score"), F.max("weight_out").alias("weight_out"))
@@ -110,6 +114,28 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return scores.select("node", "score").join(nodes.rows, "node")
 
 
+class _BucketedEdges:
+    """Edges stored in buckets by ``origin`` and a salt, which splits the edges of a hub over several."""
+
+    def __init__(self, edges: DataFrame) -> None:
+        spark = edges.sparkSession
+        shards = F.ceil(F.count("*") / JOIN_ROWS_PER_TASK.value(spark)).alias("hub_shards")
+        self._hubs = measure(edges.groupBy("origin").agg(shards).where("hub_shards > 1"))
+        salted = lookup_join(edges, self._hubs, ["origin"], "left").selectExpr(
+            *edges.columns, "pmod(xxhash64(node), coalesce(hub_shards, 1)) AS salt"
+        )
+        count, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"{Warehouse.scratch(spark).dataset}.edges"
+        writer = salted.repartition(count, "origin", "salt").write.format("parquet")
+        writer.bucketBy(count, "origin", "salt").saveAsTable(table)
+        self._edges = spark.table(table)
+
+    def join(self, senders: DataFrame) -> DataFrame:
+        copies = lookup_join(senders, self._hubs, ["origin"], "left").selectExpr(
+            *senders.columns, "explode(sequence(0, coalesce(hub_shards, 1) - 1)) AS salt"
+        )
+        return self._edges.join(copies.hint("shuffle_hash"), ["origin", "salt"])
+
+
 def hops_from(origins: DataFrame, memberships: DataFrame) -> DataFrame:
     """Breadth-first search in which one hop leads from a ``node`` to every other node of a ``line`` it is on.
 

@@ -10,6 +10,7 @@ from spokehouse.catalogue import QUERIES
 from spokehouse.ingest.trip_archives import archive_trips, contents_in_lanes
 from spokehouse.marts.flows import daily_flows
 from spokehouse.marts.stations import locate_stations, name_stations
+from spokehouse.operators.graphs import page_rank
 from spokehouse.operators.history import read_current_trips
 from spokehouse.plans.archives import Workload, archives_of_months, choose_trip_archives
 from spokehouse.plans.months import RunSettings, plan_months
@@ -96,3 +97,21 @@ def test_a_load_scans_only_the_months_of_its_chosen_archives(spark, sample_dir,
     archives = read_table(spark, sample_dir, "trip_archives")
     plan = plan_of(contents_in_lanes(archives, choose_trip_archives(archives).where("yyyymm = '202411'")))
     assert "In(file_name, [202411-bikeshare-tripdata.zip,202411-legacy-tripdata.zip])" in plan
+
+
+def test_archive_bytes_are_not_shuffled_even_if_the_chosen_cannot_be_broadcast(cramped_spark, sample_dir, plan_of):
+    archives = read_table(cramped_spark, sample_dir, "trip_archives")
+    for chosen in (choose_trip_archives(archives), choose_trip_archives(archives).where("archive_id % 5 = 0")):
+        plan = plan_of(contents_in_lanes(archives, chosen))
+        assert "file_bytes" in plan and ") Exchange" not in plan
+
+
+def test_the_quality_report_joins_nothing(cramped_spark, sample_dir, plan_of):
+    assert "Join" not in plan_of(QUERIES["trips_quality_report"](cramped_spark, sample_dir))
+
+
+def test_a_rank_iteration_leaves_the_edges_in_their_buckets(cramped_spark, plan_of):
+    edges = cramped_spark.range(200).selectExpr("id % 3 AS origin", "id AS node", "1L AS weight")
+    steps = plan_of(page_rank(edges, iterations=2)).split("\n\n")
+    assert any("Bucketed: true" in step for step in steps)
+    assert not any(") Exchange" in step and "weight#" in step for step in steps)
