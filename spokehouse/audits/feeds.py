@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.casts import timetable_seconds
+from spokehouse.functions.casts import strict_cast, timetable_seconds
 from spokehouse.functions.geo import is_usable
 from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.ordering import with_previous
 from spokehouse.schemas import FEED_SNAPSHOT
 from spokehouse.sources.tables import read_table
-from spokehouse.transit.network import read_timetable
+from spokehouse.transit.network import RUN_KEY, read_timetable
 from spokehouse.transit.snapshots import latest_snapshots
 
 
@@ -60,13 +61,26 @@ def validate_timetables(runs: DataFrame, calls: DataFrame, stops: DataFrame, rou
         "garbled_arrival": F.isnotnull("arrival_time") & arrival.isNull(),
         "garbled_departure": F.isnotnull("departure_time") & departure.isNull(),
         "leaves_before_arriving": departure < arrival,
+        "goes_back_in_time": F.coalesce(arrival, departure) < F.col("left_previous"),
     }
     run_rules = {"unknown_route": F.isnull("route_id_is_known"), "trip_without_calls": F.isnull("trip_id_is_known")}
-    checked_calls = _mark_known(calls, trip_id=runs, stop_id=stops)
+    checked_calls = _mark_known(_mark_reversals(calls), trip_id=runs, stop_id=stops)
     checked_runs = _mark_known(runs, route_id=routes, trip_id=calls)
     return _count_per_feed(checked_calls, call_rules).union(_count_per_feed(checked_runs, run_rules))
 
 
+def _mark_reversals(calls: DataFrame) -> DataFrame:
+    """Add ``left_previous`` where a run reaches a call before it left the timed call with the next lower sequence."""
+    arrival, departure = timetable_seconds("arrival_time"), timetable_seconds("departure_time")
+    numbered = calls.withColumn("sequence", strict_cast("stop_sequence", "int"))
+    steps = numbered.groupBy(*RUN_KEY, "sequence").agg(
+        F.min(F.coalesce(arrival, departure)).alias("reached"), F.max(F.coalesce(departure, arrival)).alias("left")
+    )
+    reversals = with_previous(steps.dropna(), RUN_KEY, ["sequence", "left"]).where("reached < previous.left")
+    step = [*RUN_KEY, "sequence"]
+    return lookup_join(numbered, reversals.selectExpr(*step, "previous.left AS left_previous"), step, "left")
+
+
 def _mark_known(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     """Add ``<id>_is_known`` for each id column: true if the table given for it has the id in that feed, else null."""
     for id_column, table in tables.items():

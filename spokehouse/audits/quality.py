@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.trips import has_both_positions, rider_class
 from spokehouse.operators.checkpoints import checkpointed
-from spokehouse.operators.history import read_current_trips
+from spokehouse.operators.history import current_totals, read_current_trips
 from spokehouse.operators.joins import lookup_join
 from spokehouse.schemas import SOURCE_MONTH, TRIP_COLUMNS
+from spokehouse.sources.tables import read_table
 
 # A month may have this many times more, or fewer, trips than expected.
 VOLUME_TOLERANCE = 1.7
+# With fewer other sources than this, one of them could as well be the odd one.
+_TRUSTED_PEERS = 3
+# The months that tell what a source's own history expects: those around it, and the same one in the years beside.
+_KINDRED_MONTHS = (-12, -2, -1, 1, 2, 12)
+_MONTH_NO = r"""IF(yyyymm RLIKE r'\A(19|20)\d\d(0[1-9]|1[0-2])\z',
+                   try_cast(left(yyyymm, 4) AS int) * 12 + try_cast(right(yyyymm, 2) AS int) - 1, NULL)"""
 
 
-def count_trip_defects(trips: DataFrame) -> DataFrame:
-    """Per source and month, the trips with each kind of gap or implausible value."""
+def count_trip_defects(history: DataFrame) -> DataFrame:
+    """Per source and month, the current trips with each kind of gap or implausible value."""
     defects = {
         "no_ride_id": F.expr("ride_id IS NULL"),
         "no_time": F.expr("start_time IS NULL OR end_time IS NULL"),
@@ -27,26 +34,50 @@ def count_trip_defects(trips: DataFrame) -> DataFrame:
         "bad_position": ~has_both_positions(),
         "unknown_rider": rider_class() == "unknown",
     }
-    return trips.groupBy(*SOURCE_MONTH).agg(
-        F.count("*").alias("trips"), *(F.count_if(test).alias(name) for name, test in defects.items())
+    return current_totals(
+        history, F.count("*").alias("trips"), *(F.count_if(test).alias(name) for name, test in defects.items())
     )
 
 
-def check_volumes(trips: DataFrame, tolerance: float = VOLUME_TOLERANCE) -> DataFrame:
-    """Each source's month beside the trips ``expected``, with a ``finding`` of ``low``, ``high`` or ``usual``.
+def check_volumes(history: DataFrame, tolerance: float = VOLUME_TOLERANCE) -> DataFrame:
+    """Each source's month beside the trips ``expected``, found ``low``, ``high``, ``missing`` or ``usual``.
 
     A cut-off or doubled delivery passes every check on single rows and shows only here. The expectation is the
-    source's median month, scaled by how busy that month was for the average source.
+    source's median month, scaled by how busy that month was for the other sources. Without others it comes from the
+    source's own kindred months, and with only one or two those must point the same way. A month without trips
+    between a source's first and last is ``missing``.
     """
-    counted = trips.groupBy(*SOURCE_MONTH).agg(F.count("*").alias("trips"))
-    months = checkpointed(counted.withColumn("typical", F.median("trips").over(Window.partitionBy("source_id"))))
-    seasons = months.groupBy("yyyymm").agg(F.expr("avg(trips / typical) AS season"))
-    return lookup_join(months, seasons, ["yyyymm"]).selectExpr(
+    counted = current_totals(history, F.count("*").alias("trips")).withColumn("month_no", F.expr(_MONTH_NO))
+    sources = counted.groupBy("source_id").agg(
+        F.median("trips").alias("typical"),
+        F.collect_list(F.struct("yyyymm", "trips", "month_no")).alias("loaded"),
+        F.expr("map_from_entries(collect_list(nvl2(month_no, struct(month_no, trips), NULL))) AS by_month"),
+        F.expr("array_except(sequence(min(month_no), max(month_no)), collect_list(month_no)) AS gaps"),
+    )
+    missing = "transform(gaps, no -> (string(no div 12 * 100 + no % 12 + 1) AS yyyymm, 0L AS trips, no AS month_no))"
+    kindred = ", ".join(f"try_element_at(by_month, month_no + {step})" for step in _KINDRED_MONTHS)
+    months = checkpointed(
+        sources.selectExpr("*", f"inline(concat(loaded, coalesce({missing}, array())))")
+        .selectExpr("*", f"sort_array(array_compact(array({kindred}))) AS kindred")
+        .selectExpr(
+            *SOURCE_MONTH,
+            "trips",
+            "typical",
+            """coalesce((get(kindred, int((size(kindred) - 1) / 2)) + get(kindred, int(size(kindred) / 2))) / 2,
+                        typical) AS own""",
+        )
+    )
+    seasons = months.groupBy("yyyymm").agg(F.expr("sum(trips / typical) AS levels"), F.expr("count_if(trips > 0) AS n"))
+    compared = lookup_join(months, seasons, ["yyyymm"]).withColumn("peers", F.expr("n - int(trips > 0)"))
+    return compared.selectExpr(
         *SOURCE_MONTH,
         "trips",
-        "typical * season AS expected",
-        f"""CASE WHEN trips * {tolerance}d < expected THEN 'low'
-                 WHEN trips > expected * {tolerance}d THEN 'high'
+        "coalesce(try_divide(typical * levels - trips, peers), own) AS expected",
+        f"""CASE WHEN trips = 0 THEN 'missing'
+                 WHEN trips * {tolerance}d < expected
+                      AND (peers >= {_TRUSTED_PEERS} OR trips * sqrt({tolerance}d) < own) THEN 'low'
+                 WHEN trips > expected * {tolerance}d
+                      AND (peers >= {_TRUSTED_PEERS} OR trips > own * sqrt({tolerance}d)) THEN 'high'
                  ELSE 'usual' END AS finding""",
     )
 
@@ -78,12 +109,12 @@ def find_ride_conflicts(trips: DataFrame) -> DataFrame:
 
 def trips_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and implausible values among the current trips, per source and month."""
-    return count_trip_defects(read_current_trips(spark, data_dir))
+    return count_trip_defects(read_table(spark, data_dir, "trip_history"))
 
 
 def monthly_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months whose number of current trips is far from what their source and season suggest."""
-    return check_volumes(read_current_trips(spark, data_dir))
+    return check_volumes(read_table(spark, data_dir, "trip_history"))
 
 
 def ride_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
