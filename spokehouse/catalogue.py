@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.audits import archives as archive_audits
 from spokehouse.audits import columns, dialects, headers, loads, quality
 from spokehouse.audits import feeds as feed_audits
+from spokehouse.ingest import dialects as dialect_loads
 from spokehouse.ingest import feeds, quarantine, resumable, trip_archives, trip_files, trip_months, weekly
-from spokehouse.marts import flows, maintenance, ridership, sketches, stations
+from spokehouse.marts import flows, maintenance, ridership, sketches, stations, weekly_analytics
 from spokehouse.models import aliases, clusters, forecast, trip_models
 from spokehouse.plans import archives as archive_plans
 from spokehouse.plans import months, routing
 from spokehouse.plans import snapshots as snapshot_plans
 from spokehouse.streaming import archives as archive_streams
 from spokehouse.streaming import rows as row_streams
-from spokehouse.transit import access, journeys, network, snapshots
+from spokehouse.transit import access, calendars, journeys, network, snapshots
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -35,7 +36,9 @@ QUERIES_BY_TOPIC: dict[str, list[Query]] = {
     ],
     "Loading trips": [
         weekly.weekly_run,
+        weekly_analytics.weekly_warehouse_analytics,
         trip_archives.trips_archive_ingest,
+        dialect_loads.trips_dialect_ingest,
         trip_archives.trips_strict_load,
         trip_archives.trips_raw_union,
         trip_months.trips_weekly_append,
@@ -113,6 +116,8 @@ QUERIES_BY_TOPIC: dict[str, list[Query]] = {
         snapshots.stops_current,
         snapshots.stop_snapshot_diff,
         snapshots.route_versions,
+        calendars.service_calendar_days,
+        calendars.route_daily_service,
         network.stop_headways,
         network.stop_hierarchy_roots,
         network.stop_transfer_reach,

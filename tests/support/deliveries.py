@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.sinks.warehouse import Warehouse
+from spokehouse.workspace import shared_folder
 from tests.support.tables import zipped
 
 NOT_A_ZIP = b"<html>try again later</html>"
@@ -41,3 +42,8 @@ def listed(rows: DataFrame, *columns: str) -> list[str]:
 def data_files(warehouse: Warehouse, pattern: str) -> set[Path]:
     """The Parquet files in the warehouse's folders that match the pattern."""
     return set(Path(warehouse.location).glob(f"**/{pattern}/*.parquet"))
+
+
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """What lies in the session's shared folder."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).iterdir())

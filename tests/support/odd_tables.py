@@ -11,6 +11,7 @@ import zipfile
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+from spokehouse.sources.tables import WEEKDAYS
 from tests.support.tables import add_rows, zipped
 
 # Headers, and the kind of value in each of their columns: (i)d, (s)tring, (t)ime, (c)lock time, (n)umber,
@@ -103,6 +104,15 @@ _MIXED_COLUMNS = [
     ["", " "],
 ]
 
+# Columns of times as export tools write them, valid and not.
+_LOOSE_TIMES = [
+    ["3/7/2024 8:05", "12/11/2024 23:59:59", "01/02/2010 00:00", ""],
+    ["3/7/2024 8:05", "3/7/2024 12:05 AM", " 3/7/2024 12:05:09.25 PM ", "3/7/2024 13:05 PM", "3/7/2024 0:05 AM"],
+    ["3.7.2024 8:05", "31.01.2024 08:05:00", "30.2.2024 8:05", "3.7-2024 8:05", "3.7.2024 24:00", "3.7.0000 8:05"],
+    ["3-7-2024 8:05", "1-31-2024 8:05", "2-29-2024 8:05", "13-1-2024 8:05", "3-7-2024 8:05Z", "3-7-2024 8:05.5"],
+    ["2024-03-10T02:30:00Z", "2024-03-10 02:30:00.123456Z ", "2024-03-10 02:30Z", "3/7/2024 8:05", "noon PM", "Z"],
+]
+
 # A town, a place on the antimeridian and the north pole.
 _CENTRES = [(42.0, -71.0)] * 4 + [(-16.5, 180.0), (89.997, 0.0)]
 _BAD_POSITIONS = [(0.0, 0.0), (None, None), (42.0, None), (90.5, 10.0), (42.0, -180.5), (math.nan, 1.0)]
@@ -131,6 +141,8 @@ class OddTables:
             "schedule_stop_times": calls,
             "load_log": self.load_log(),
         }
+        tables["schedule_calendar"], tables["schedule_calendar_dates"] = self.calendars()
+        tables["dialect_archives"] = self.dialect_archives()
         for name, rows in tables.items():
             self.random.shuffle(rows)
             add_rows(data_dir, name, rows[::2])
@@ -263,6 +275,38 @@ class OddTables:
                         calls += [{**run, "stop_id": stop_id, **call}] * self._copies()
         return runs, calls
 
+    def calendars(self) -> tuple[list[dict], list[dict]]:
+        days = ["20240301", "20240310", " 20240311 ", "20240415", "20241028", "20241105"] * 3
+        days += ["20230229", "2024310", "2024-03-10", "\t20240310", None]
+        services = [(feed_id, name) for feed_id in (1, 2, 3, 5) for name in ("weekday", "weekend", "Weekday", None)]
+        periods, exceptions = [], []
+        for feed_id, service_id in services * 3:
+            service = {"feed_id": feed_id, "service_id": service_id}
+            flags = {day: self.pick(["1", "1", " 1 ", "0", "01", "Y", None]) for day in WEEKDAYS}
+            periods += [service | flags | {"start_date": self.pick(days), "end_date": self.pick(days)}] * self._copies()
+            for kind in self.random.choices(["1", "1", " 1", "2", "2 ", "3", None], k=3):
+                exceptions += [service | {"date": self.pick(days), "exception_type": kind}] * self._copies()
+        long_period = {"feed_id": 5, "service_id": "x", "sunday": "1", "start_date": "19991231", "end_date": "20250101"}
+        return [*periods, long_period], exceptions
+
+    def dialect_archives(self) -> list[dict]:
+        rows = []
+        for archive_id in range(1, 41):
+            entries = [(f"{number}.csv", self._export()) for number in range(self.pick([0, 1, 2, 4]))]
+            landed = self._landed(f"{self.pick([*MONTHS, '202413'])}-legacy-tripdata.zip", entries)
+            rows.append({"archive_id": archive_id, "source_id": self.pick([1, 2, 3, 4]), **landed})
+        return rows
+
+    def _export(self) -> bytes:
+        separator, times = self.pick(",;\t|"), self.random.choices(_LOOSE_TIMES, k=2)
+        places = ["Elm St", "a,b", "a;b|c", '"x,;\t|y"', '"two\nlines"', '5" wheel', ""]
+        pools = [IDS, *times, places, ["42.35", '"42,35"', "-,5e1", "1,2,3", ""]]
+        names = self.pick([['"Trip ID"', "Start-Time", "ENDED AT", "start_station", "end_lat"]] * 3 + [["ride_id"]])
+        titles = ["Trips, all docks; by start_time", 'ride_id,"trip_id', "ride_id;note", ""]
+        lines = [*self.random.sample(titles, self.pick([0, 0, 2])), separator.join(names)] * self._chance(0.8)
+        lines += [separator.join(map(self.pick, pools)) for _ in range(self.pick([0, 6, 40]))]
+        return (self.pick(["", "﻿"]) + self.pick(["\n", "\r\n"]).join(lines)).encode()
+
     def load_log(self) -> list[dict]:
         uris = [
             "gs://lake/trips/yyyymm=202401/trips_202401.parquet",

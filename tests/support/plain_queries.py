@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
-from itertools import pairwise
+from itertools import pairwise, product
 from operator import itemgetter
 
-from spokehouse.schemas import ROUTE_FIELDS, RUN_FIELDS, STOP_FIELDS, STOP_TIME_FIELDS, TRIP_COLUMNS, TRIP_FIELDS, TRIPS
+from spokehouse.schemas import (
+    ROUTE_FIELDS,
+    RUN_FIELDS,
+    STOP_FIELDS,
+    STOP_TIME_FIELDS,
+    TRIP_COLUMNS,
+    TRIP_FIELDS,
+    TRIP_ROWS,
+)
+from tests.support.plain_dialects import dialect_trips
 from tests.support.plain_reader import (
     Member,
+    TripArchive,
     best,
     chosen_feed_archives,
     chosen_trip_archives,
@@ -34,6 +44,34 @@ def trips_archive_ingest(data_dir: str) -> list[dict]:
     return [trip for archive in chosen_trip_archives(data_dir) for trip in archive.trips]
 
 
+def trips_dialect_ingest(data_dir: str) -> list[dict]:
+    named = (archive for row in table_rows(data_dir, "dialect_archives") if (archive := TripArchive(**row)).yyyymm)
+    return [trip for archive in best(named, lambda archive: archive.month) for trip in dialect_trips(archive)]
+
+
+def weekly_warehouse_analytics(data_dir: str) -> list[dict]:
+    """Without the load ids, whose values are open."""
+    rows, current = [], {}
+    for day, months in {date(2024, 12, 9): ["202410", "202411"], date(2025, 1, 6): PLANNED_MONTHS}.items():
+        landed = (archive for archive in trip_archives(data_dir) if archive.landed_at.date() <= day)
+        chosen = best((archive for archive in landed if archive.yyyymm in months), lambda archive: archive.month)
+        current |= {archive.month: (day, archive.trips) for archive in chosen if archive.trips}
+        sides = product((trip for _, trips in current.values() for trip in trips), ("start", "end"))
+        events = [(side, trip[f"{side}_station_id"], trip[f"{side}_time"]) for trip, side in sides]
+        events = [event for event in events if None not in event]
+        flows = {
+            "station_days": len({(station, time.date()) for _, station, time in events}),
+            "departures": sum(side == "start" for side, _, _ in events),
+        }
+        for archive in chosen:
+            load = {"run_date": day, **archive.month_columns, "archive_id": archive.archive_id, **flows}
+            finding = "failed_clean" if archive.problem else "ok" if archive.trips else "empty"
+            status = "FAILED" if archive.problem else "SUCCEEDED"
+            rows.append(load | {"status": status, "row_count": len(archive.trips), "finding": finding})
+    latest = {(day, month) for month, (day, _) in current.items()}
+    return [row | {"current_rows": row["row_count"] * ((row["run_date"], _month(row)) in latest)} for row in rows]
+
+
 def trips_weekly_append(data_dir: str) -> list[dict]:
     added = [trip for trip in trips_archive_ingest(data_dir) if trip["yyyymm"] in PLANNED_MONTHS]
     return [
@@ -64,7 +102,7 @@ def trips_backfill(data_dir: str) -> list[dict]:
 
 
 def trips_month_reload(data_dir: str) -> list[dict]:
-    stored = [{name: row[name] for name in TRIPS.columns} for row in table_rows(data_dir, "trip_history")]
+    stored = [{name: row[name] for name in TRIP_ROWS.columns} for row in table_rows(data_dir, "trip_history")]
     months = grouped(stored, _month) | grouped(trips_archive_ingest(data_dir), _month)
     return [row for rows in months.values() for row in rows]
 

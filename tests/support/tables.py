@@ -49,10 +49,8 @@ def table_rows(data_dir: str | Path, table: str) -> list[dict]:
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in the folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 

@@ -54,6 +54,9 @@ def test_query_matches_its_sql(results, name, setting):
 @pytest.mark.parametrize("name", IN_PYTHON)
 def test_query_matches_plain_python(results, name, setting):
     actual, data_dir = results[name, setting].result()
+    if name == "weekly_warehouse_analytics":
+        assert len(actual["load_id"].drop_null().unique()) == actual.num_rows
+        actual = actual.drop_columns("load_id")
     assert_same_rows(actual, getattr(plain_queries, name)(data_dir))
     assert actual.num_rows or setting == "empty"
 
