@@ -7,9 +7,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.llm.shipping import ship_library
+
 SLICE_SIZE = 2 << 20
 
 
@@ -45,4 +47,5 @@ def by_slices(kernel: Callable[[pa.Array], pa.Array], values: Column, returns: s
             for part in slices(batch, size):
                 yield kernel(batch[part])
 
+    ship_library(SparkSession.active())
     return F.arrow_udf(run, returns)(values)

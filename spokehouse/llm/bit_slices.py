@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import column
+from spokehouse.llm.shipping import ship_library
 from spokehouse.operators.checkpoints import measure, stored
 
 _BLOCK = "lane int, ids binary, floors array<bigint>, width int, slices binary"
@@ -50,6 +51,7 @@ class BitSlicedIndex:
     @classmethod
     def build(cls, rows: DataFrame, key: str, vector: str, block_values: int = 1 << 22) -> BitSlicedIndex:
         """Index whole-number vectors in blocks of about ``block_values`` components. Repeated rows are all kept."""
+        ship_library(rows.sparkSession)
         usable = measure(_usable(rows, key, vector), as_parquet=True, longest="coalesce(max(size(vector)), 0)")
         lanes = max(1, math.ceil(usable.count * max(usable.metrics["longest"], 1) / block_values))
         dealt = usable.rows.repartition(lanes).withColumn("lane", F.spark_partition_id())
@@ -64,6 +66,7 @@ class BitSlicedIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
+        ship_library(queries.sparkSession)
         asked = measure(_usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector")))
         cores = queries.sparkSession.sparkContext.defaultParallelism
         batches = max(math.ceil(asked.count / queries_per_task), math.ceil(cores / self.lanes))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.batches import by_slices, offsets_of, slices
 from spokehouse.llm.columns import column, packed, text_of, unpacked, with_fields
+from spokehouse.llm.shipping import ship_library
 
 UNDETERMINED = "und"
 
@@ -85,6 +86,7 @@ class LanguageModel:
                 used = np.flatnonzero(counts)
                 yield pa.record_batch({"cell": labels.index(name) * len(counts) + used, "seen": counts[used]})
 
+        ship_library(rows.sparkSession)
         cells = examples.mapInArrow(count, "cell bigint, seen bigint").groupBy("cell").sum("seen").toArrow()
         counts = np.zeros((len(labels), ngrams.buckets + 1), np.float32)
         counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()

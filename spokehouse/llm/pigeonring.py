@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.batches import slices
+from spokehouse.llm.shipping import ship_library
 from spokehouse.operators.checkpoints import measure
 from spokehouse.operators.joins import lookup_join
 
@@ -61,6 +62,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int = 10
     """
     if not 0 <= max_distance <= 7 or bucket_rows < 1 << max_distance + _KEY_SEGMENTS:
         raise ValueError("max_distance must be from 0 to 7, and bucket_rows at least 2^(max_distance + 3)")
+    ship_library(fingerprints.sparkSession)
     links, rings = [], {0: _ALL_BITS}
     members = fingerprints.selectExpr("fingerprint", "0 AS probe")
     while rings:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.batches import offsets_of, slices
 from spokehouse.llm.columns import column, packed, text_of, unpacked, with_fields
+from spokehouse.llm.shipping import ship_library
 from spokehouse.operators.checkpoints import measure
 from spokehouse.operators.joins import lookup_join
 
@@ -66,6 +67,7 @@ def remove_repeats(
     stays as it is, long ones count in full, and columns with the names of the results are replaced. Digests have
     64 bits, so among a trillion units about one in twenty million is taken for another.
     """
+    ship_library(rows.sparkSession)
     documents = packed(
         rows, rank=F.coalesce(column(rank).cast("bigint"), F.lit(_LAST_RANK)), text_hash=F.xxhash64(column(text))
     )
