@@ -6,6 +6,7 @@ Throughout, a plain space stands for the model's word marker U+2581.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from spokehouse.llm.batches import offsets_of
 MARKER = "▁"
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Tables addressed by the top bits of a hash have 2^20 slots.
-_SLOT_SHIFT = np.uint64(44)
+_SLOT_SHIFT = 44
 _NEVER = np.inf
 
 # Field numbers and values of the model file, which is a protocol buffer.
@@ -113,15 +114,22 @@ class Merges:
                 symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
         self._first_symbol, self._last_symbol, self._next_rank = map(np.array, zip(*states))
         self._join_keys, self._join_ranks = map(np.array, zip(*sorted({-1: _NEVER, **joins}.items())))
-        self._remembered: np.ndarray | None = None
+
+    @cached_property
+    def _remembered(self) -> np.ndarray:
+        """A slot holds the latest pair that came to it, with the answer in its lowest bit."""
+        return np.full(1 << 20, -1, np.int64)
+
+    def fits(self, left: int, right: int) -> bool:
+        """:meth:`fit` for a single pair."""
+        pair = self._pair(left, right)
+        answer = self._remembered.item(pair * int(HASH_FACTOR) % (1 << 64) >> _SLOT_SHIFT)
+        return answer & 1 if answer >> 1 == pair else self.fit(np.array([left]), np.array([right]))[0]
 
     def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair, whether the two pieces stay as they are when their texts are joined and encoded."""
-        if self._remembered is None:
-            self._remembered = np.full(1 << 20, -1, np.int64)
         pairs = self._pair(left.astype(np.int64), right)
         slots = (pairs.view(np.uint64) * HASH_FACTOR >> _SLOT_SHIFT).view(np.int64)
-        # A slot holds the latest pair that came to it, with the answer in its lowest bit.
         answers = self._remembered[slots]
         if len(new := np.flatnonzero(answers >> 1 != pairs)):
             answers[new] = self._remembered[slots[new]] = pairs[new] << 1 | self._replay(left[new], right[new])
@@ -143,7 +151,7 @@ class Merges:
             pending, one, other = pending[goes_on], one[goes_on], other[goes_on]
         return fits
 
-    def _pair(self, left, right):
+    def _pair[Ids: (int, np.ndarray)](self, left: Ids, right: Ids) -> Ids:
         return left * (self._count + 1) + right
 
 

@@ -6,6 +6,7 @@ all words of one length advancing together, and their pieces are copied to every
 
 from __future__ import annotations
 
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +15,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from spokehouse.llm.batches import by_slices, offsets_of, ranges
+from spokehouse.llm.batches import SLICE_SIZE, by_slices, offsets_of, ranges
 from spokehouse.llm.columns import column, text_of, with_fields
 from spokehouse.llm.piece_model import HASH_FACTOR, MARKER, PieceModel
 
+# Fewer long words of one length than this do not repay the fixed cost of advancing together.
+_LEAST_BATCH = 8
+_LETTERS_AT_ONCE = 1 << 16
+
 
 def encode_pieces(rows: DataFrame, model_path: str | Path, text: str = "text") -> DataFrame:
     """Add each whole text's piece ``ids``, their number ``n_tokens``, and whether they decode to it: ``round_trips``.
@@ -43,7 +48,8 @@ def decode_pieces(rows: DataFrame, model_path: str | Path, ids: str = "ids", tex
     as the unknown piece, and bytes that are not UTF-8 become U+FFFD.
     """
     model = _broadcast(rows, model_path)
-    return rows.withColumn(text, by_slices(lambda lists: decode_ids(model.value, lists), column(ids), "string", 1 << 19))
+    decoded = by_slices(lambda lists: decode_ids(model.value, lists), column(ids), "string", SLICE_SIZE // 4)
+    return rows.withColumn(text, decoded)
 
 
 def _broadcast(rows: DataFrame, model_path: str | Path) -> Broadcast[PieceModel]:
@@ -86,7 +92,11 @@ def _encode_words(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, np.nd
     ending = np.empty(len(letters), np.int32)
     for length in np.unique(lengths):
         places = first_letters[lengths == length] + np.arange(length)[:, None]
-        ending[places] = _viterbi(model, letters[places])
+        if length > model.longest and places.shape[1] < _LEAST_BATCH:
+            for own in places.T:
+                ending[own] = _viterbi_alone(model, letters[own])
+        else:
+            ending[places] = _viterbi(model, letters[places])
 
     of_letter = ending[letters_before[1:] - 1]
     ids = np.where(starts_letter, of_letter, -1)
@@ -130,6 +140,35 @@ def _viterbi(model: PieceModel, letters: np.ndarray) -> np.ndarray:
     return ending
 
 
+def _viterbi_alone(model: PieceModel, letters: np.ndarray) -> np.ndarray:
+    """The same for one long word. Its substrings are probed together, and only the maxima go letter by letter."""
+    fits = model.merges.fits if model.merges else lambda left, right: True
+    best, last_piece, backpointer = array("d", [0]), array("i", [model.unknown]), array("i", [0])
+    unknown_score = model.scores.item(model.unknown)
+    for first in range(0, len(letters), _LETTERS_AT_ONCE):
+        origin = max(0, first - model.longest)
+        window = letters[origin : first + _LETTERS_AT_ONCE]
+        hashes, options = np.ones(len(window), np.uint64), [[] for _ in window]
+        for shorter in range(min(model.longest, len(window))):
+            hashes = (hashes[: len(window) - shorter] + window[shorter:]) * HASH_FACTOR
+            starts, pieces = model.probe(hashes)
+            for start, piece, score in zip(starts.tolist(), pieces.tolist(), model.scores[pieces].tolist()):
+                options[start + shorter].append((origin + start, piece, score))
+        for ending_here in options[first - origin :]:
+            chosen = best[-1] + unknown_score, model.unknown, len(best) - 1
+            for start, piece, score in ending_here:
+                if best[start] + score >= chosen[0] and fits(last_piece[start], piece):
+                    chosen = best[start] + score, piece, start
+            best.append(chosen[0])
+            last_piece.append(chosen[1])
+            backpointer.append(chosen[2])
+
+    ending, end = np.full(len(letters), -1, np.int32), len(letters)
+    while end:
+        ending[end - 1], end = last_piece[end], backpointer[end]
+    return ending
+
+
 def decode_ids(model: PieceModel, lists: pa.Array) -> pa.Array:
     """The texts of lists of piece ids."""
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -57,13 +57,15 @@ def test_every_piece_and_joined_pieces_get_the_ids_of_the_library():
     pieces = [model.processor.id_to_piece(piece) for piece in range(len(model.scores))]
     joined = ["".join(draw.choices(pieces, k=4)) for _ in range(20_000)]
     runs = [mark * length + "x" for mark in " =-.*a" for length in range(70)]
-    assert_like_the_library(model, pieces + joined + runs)
+    long_words = ["".join(draw.choices("aeinrst", k=length)) for length in (17, 40, 1000, 140_000)]
+    assert_like_the_library(model, pieces + joined + runs + long_words)
 
 
 @pytest.mark.parametrize("with_bytes", [False, True])
 def test_a_unigram_model_gets_its_most_probable_pieces(with_bytes):
     draw = random.Random(2)
     texts = ["".join(draw.choices("aabbcc  é?", k=draw.randrange(25))) for _ in range(3000)]
+    texts += [draw.choice(["é", "a", "ca"]) + "bca" * length for length in range(3, 60)]
     assert_like_the_library(PieceModel(unigram_file(with_bytes)), texts)
 
 
@@ -73,7 +75,7 @@ def test_user_defined_pieces_are_refused():
 
 
 def test_odd_and_long_texts_come_back_exactly(spark):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(500_000, 1), "a" * 5000]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(500_000, 1), "a" * 200_000]
     encoded = encode_pieces(with_clashing_columns(documents(spark, texts), "ids", "N_Tokens"), tokenizer_path())
     rows = decode_pieces(encoded, tokenizer_path(), text="decoded").orderBy("doc_id").collect()
     assert [row.decoded for row in rows] == [text or "" for text in texts]
