@@ -19,10 +19,8 @@ from pyspark.sql import functions as F
 from spokehouse.llm.batches import by_slices
 from spokehouse.llm.columns import column, text_of
 from spokehouse.operators.checkpoints import measure, stored
-from spokehouse.operators.joins import lookup_join
-from spokehouse.workspace import exists
-
-_ENTRY = "digest binary, n_tokens bigint"
+from spokehouse.operators.joins import lookup_join, salted_join
+from spokehouse.workspace import exists, literal_path, unique_id
 
 
 @dataclass(frozen=True)
@@ -80,7 +78,8 @@ def count_tokens(
     training will do the same. It is what is hashed, measured and encoded. Every row gets a result, also if it is
     repeated or its key is null; other columns are left out. Runs may share a cache: a count stored twice does no harm.
 
-    Digests decide what is missing. Only one row for each missing content is then picked out of the texts.
+    Digests decide what is missing, in one scan of the cache. One row for each missing content is then picked out of
+    the texts, which are shuffled only if the misses are too many to broadcast.
     """
     spark = rows.sparkSession
     tokenizer = Tokenizer.read(tokenizer_path)
@@ -90,28 +89,29 @@ def count_tokens(
         "*", "unhex(sha2(content, 256)) AS digest", "xxhash64(key, content) AS row_hash"
     )
 
-    def cached() -> DataFrame:
-        return spark.read.schema(_ENTRY).parquet(folder)
-
-    if not exists(spark, folder):
-        contents.selectExpr("digest", "0L AS n_tokens").limit(0).write.parquet(folder, "append")
     digests = stored(contents.selectExpr("key", "bigint(octet_length(content)) AS n_bytes", "digest", "row_hash"))
-    distinct = digests.groupBy("digest").agg(F.min("row_hash").alias("row_hash"))
-    misses = measure(distinct.join(cached(), "digest", "anti").select("row_hash"), as_parquet=True)
+    misses = measure(digests.groupBy("digest").agg(F.min("row_hash").alias("row_hash")), as_parquet=True)
+    counts = digests.selectExpr("digest", "0L AS n_tokens").limit(0)
+    if exists(spark, folder):
+        cache = spark.read.schema(counts.schema).parquet(literal_path(folder), recursiveFileLookup=True)
+        hits = lookup_join(cache, misses, ["digest"], "semi")
+        counts = stored(hits.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
+        misses = measure(misses.rows.join(counts, "digest", "anti"), as_parquet=True)
     if misses.count:
-        shared = spark.sparkContext.broadcast(tokenizer)
-
-        def count_distinct(texts: pa.Array) -> pa.Array:
-            # Rows that are repeated with their key are picked together.
-            unique = texts.dictionary_encode()
-            return pa.array(shared.value.count(unique.dictionary.to_pylist()), pa.int64()).take(unique.indices)
-
-        picked = lookup_join(contents.drop("key", "digest"), misses, ["row_hash"], "semi")
-        entries = picked.select(
-            F.expr("unhex(sha2(content, 256)) AS digest"),
-            by_slices(count_distinct, F.col("content"), "bigint").alias("n_tokens"),
-        )
-        entries.distinct().write.parquet(folder, "append")
-    counts = cached().join(distinct, "digest", "semi").groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    counted = lookup_join(digests, measure(counts, as_parquet=True), ["digest"])
+        # Each run appends a folder of its own, so runs that share the cache never write into the same one.
+        addition = f"{folder}/run={unique_id()}"
+        _encode(lookup_join(contents, misses, ["row_hash"], "semi"), tokenizer).write.parquet(addition)
+        counts = counts.union(spark.read.schema(counts.schema).parquet(literal_path(addition)))
+    counted = salted_join(digests, counts, ["digest"])
     return TokenCounts(counted.select(F.col("key").alias(key), "n_bytes", "n_tokens"), misses.count)
+
+
+def _encode(picked: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The cache entries for the contents. Rows that are repeated with their key are picked together and merged here."""
+    shared = picked.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def count_distinct(texts: pa.Array) -> pa.Array:
+        unique = texts.dictionary_encode()
+        return pa.array(shared.value.count(unique.dictionary.to_pylist()), pa.int64()).take(unique.indices)
+
+    return picked.select("digest", by_slices(count_distinct, F.col("content"), "bigint").alias("n_tokens")).distinct()
