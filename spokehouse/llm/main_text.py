@@ -27,12 +27,12 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
-# Words in a class or id that mark furniture, and words that mark an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+# Words in a class or id that mark reader comments, other furniture, and an article.
+_COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply responses".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie
+    cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # Blocks that are a paragraph themselves, and those that only arrange paragraphs. Points go past both.
@@ -44,7 +44,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # The share of a paragraph's points that its container, and each container around that, receives.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 _ARTICLE_FACTOR = 2
-_SIBLING_SHARE = 0.2
+# A sibling needs this share of the best score, and more points than a notice of one sentence earns.
+_SIBLING_SHARE, _LEAST_SIBLING_SCORE = 0.2, 4
 _LINK_LIST_DENSITY = 0.5
 
 
@@ -108,44 +109,60 @@ def _subtree_totals(elements: list[Element], amounts: list[tuple[Element, int]])
 def _furniture(elements: list[Element], paragraphs: list[Paragraph]) -> list[bool]:
     """For each element, whether it is furniture or lies inside some.
 
-    A form, a header or a name such as ``has-sidebar`` may instead be a wrapper of the whole page. It is taken for
-    one if it holds the ``main`` element, or the title and most of the prose.
+    A form, a header or a name such as ``has-sidebar`` may instead be a wrapper of the whole page. It is taken for one
+    if it holds the ``main`` element, or most of the prose and either the title or the only sign of an article.
     """
     is_furniture, in_article, suspects = [False] * len(elements), [False] * len(elements), []
     for element in elements[1:]:
-        attributes, words = element.attributes, _name_words(element)
         in_article[element.number] = in_article[element.parent.number] or _is_article(element)
-        is_furniture[element.number] = (
-            is_furniture[element.parent.number]
-            or element.tag in _FURNITURE_TAGS
-            or attributes.get("role") in _FURNITURE_ROLES
-            or "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or bool(_INVISIBLE.search(attributes.get("style") or ""))
-        )
-        is_header = element.tag == "header" or "header" in words
-        heads_page = is_header and not in_article[element.number] and not words & _ARTICLE_WORDS - {"main"}
-        if heads_page or element.tag == "form" or words & _FURNITURE_WORDS:
+        is_furniture[element.number] = is_furniture[element.parent.number] or _is_never_text(element)
+        if _is_suspect(element, in_article[element.number]):
             suspects.append(element)
 
+    def within(tag: str) -> list[int]:
+        found = (element for element in elements if element.tag == tag and not is_furniture[element.number])
+        return _subtree_totals(elements, [(element, 1) for element in found])
+
     runs = (run for paragraph in paragraphs for run in paragraph.runs)
     prose = [(element, len(text)) for text, element, is_link in runs if not (is_link or is_furniture[element.number])]
-    chars = _subtree_totals(elements, prose)
-    titles = _subtree_totals(elements, [(element, 1) for element in elements if element.tag == "h1"])
-    mains = _subtree_totals(elements, [(element, 1) for element in elements if element.tag == "main"])
+    chars, mains, titles, articles = _subtree_totals(elements, prose), within("main"), within("h1"), within("article")
     for element in suspects:
-        at = element.number
-        if not (is_furniture[at] or mains[at] or titles[at] and 2 * chars[at] > chars[0] and element.tag != "header"):
+        at, words = element.number, _name_words(element)
+        holds_article = articles[at] == articles[0] and (articles[at] or words & _ARTICLE_WORDS and not titles[0])
+        holds_most = 2 * chars[at] > chars[0] and element.tag != "header"
+        is_wrapper = mains[at] or holds_most and (titles[at] or holds_article and not words & _COMMENT_WORDS)
+        if not (is_furniture[at] or is_wrapper):
             is_furniture[at : element.last + 1] = [True] * (element.last + 1 - at)
     return is_furniture
 
 
+def _is_never_text(element: Element) -> bool:
+    attributes = element.attributes
+    return (
+        element.tag in _FURNITURE_TAGS
+        or attributes.get("role") in _FURNITURE_ROLES
+        or "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or bool(_INVISIBLE.search(attributes.get("style") or ""))
+    )
+
+
+def _is_suspect(element: Element, in_article: bool) -> bool:
+    """Whether it is a form, is named like furniture, or is the header of the page and not of the article."""
+    words = _name_words(element)
+    is_header = element.tag == "header" or "header" in words
+    heads_page = is_header and not in_article and not words & _ARTICLE_WORDS - {"main"}
+    return heads_page or element.tag == "form" or bool(words & _FURNITURE_WORDS)
+
+
 @dataclass(frozen=True)
 class _ScoredTree:
     elements: list[Element]
     chars: list[int]
     link_chars: list[int]
     points: dict[Element, float]
+    # The points of the paragraphs that lie directly in each container.
+    own_points: list[float]
 
     @classmethod
     def of(cls, elements: list[Element], blocks: list[_Block]) -> _ScoredTree:
@@ -154,8 +171,10 @@ class _ScoredTree:
             passes_on = element.tag in _PARAGRAPH_TAGS or element.tag in _ARRANGING_TAGS
             containers.append(containers[element.parent.number] if passes_on else element)
         points: dict[Element, float] = defaultdict(float)
+        own_points = [0.0] * len(elements)
         for element, text, _ in blocks:
             earned = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, ",、，"))
+            own_points[containers[element.number].number] += earned
             for share in _SHARES:
                 container = containers[element.number]
                 points[container] += earned * share
@@ -163,7 +182,7 @@ class _ScoredTree:
                     break
         chars = _subtree_totals(elements, [(block.element, len(block.text)) for block in blocks])
         link_chars = _subtree_totals(elements, [(block.element, block.link_chars) for block in blocks])
-        return cls(elements, chars, link_chars, dict(points))
+        return cls(elements, chars, link_chars, dict(points), own_points)
 
     def link_density(self, element: Element) -> float:
         return self.link_chars[element.number] / max(self.chars[element.number], 1)
@@ -174,8 +193,8 @@ class _ScoredTree:
 
     def article(self) -> list[bool]:
         """For each element, whether it is in the best container or a fitting sibling, and in no list of links."""
-        top = max(self.points, key=lambda element: (self.score(element), -element.number))
-        best, passing_score = self._widened(top), _SIBLING_SHARE * self.score(top)
+        top = max(self._contenders(), key=lambda element: (self.score(element), -element.number))
+        best, passing_score = self._widened(top), max(_SIBLING_SHARE * self.score(top), _LEAST_SIBLING_SCORE)
         is_kept = []
         for element in self.elements:
             if element is best or element.parent is None:
@@ -186,6 +205,14 @@ class _ScoredTree:
                 is_kept.append(is_kept[element.parent.number] and not self._is_link_list(element))
         return is_kept
 
+    def _contenders(self) -> list[Element]:
+        """All containers with points, or only those inside an article or ``main`` element that holds the title."""
+        around = next((title for title in self.elements if title.tag == "h1" and self.chars[title.number]), None)
+        while around and not _is_article(around):
+            around = around.parent
+        scope = around or self.elements[0]
+        return [element for element in self.points if scope.number <= element.number <= scope.last] or [scope]
+
     def _widened(self, best: Element) -> Element:
         """The ``article`` element that the best container is a part of, or else its outermost mere wrapper."""
         around = best
@@ -198,11 +225,12 @@ class _ScoredTree:
         return best
 
     def _belongs_with(self, best: Element, sibling: Element, passing_score: float) -> bool:
-        if self.link_density(sibling) > _LINK_LIST_DENSITY:
+        if (density := self.link_density(sibling)) > _LINK_LIST_DENSITY:
             return False
-        scores_well = self.score(sibling) >= passing_score
+        # The best single container in it counts, so many short posts do not add up to a part of the article.
+        scores_well = max(self.own_points[sibling.number : sibling.last + 1]) * (1 - density) >= passing_score
         if _is_article(best):
-            return scores_well and sibling.tag == best.tag
+            return scores_well and sibling.tag == best.tag or sibling.tag == "h1" and _is_article(best.parent)
         is_twin = sibling.tag == best.tag and sibling.attributes.get("class", 0) == best.attributes.get("class", 1)
         return scores_well or is_twin or sibling.tag in _PARAGRAPH_TAGS | _ARRANGING_TAGS | {"section"}
 

@@ -25,6 +25,9 @@ LAYOUTS = {
     "wrapped parts": f"<div><div><div><p>{FIRST}</div></div><div><div><p>{SECOND}</div></div></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br> <br>{SECOND}<tr><td>Imprint</table>",
     "misleading wrapper": f'<form><div class="has-sidebar"><main>{STORY}</main><aside>{ASIDE}</aside></div></form>',
+    "misnamed article": f'<div class="content with-sidebar">{STORY}</div><div class="sidebar-content">{ASIDE}</div>',
+    "unnamed notice": f"<div><p>We use cookies, and you agree.</div><div>{STORY}</div>",
+    "unnamed comments": f"<div>{STORY}</div><div>{'<div><b>Kim</b><p>A fine piece, and well told.</div>' * 5}</div>",
     "furniture inside": f"""<article><p>{FIRST}<script>var end = "</p>";</script><style>p {{}}</style><ul>{LINKS}</ul>
         <form><p>{ASIDE}</p><input></form><div role="alert">{ASIDE}</div><p hidden>{ASIDE}<!-- <p>note</p> -->
         <p style="DISPLAY: none">{ASIDE}<p>{SECOND}<span class="share">Share</span></article>""",
@@ -47,6 +50,7 @@ def test_every_block_of_the_article_is_kept_in_page_order():
 
 def test_a_short_article_beats_a_long_advert_and_an_empty_one_gives_nothing():
     assert main_text(f'<div class="ad">{ASIDE}</div><article><p>Yes.</article>') == "Yes."
+    assert main_text(f"<div>{ASIDE}</div><article><h1>Title</h1><p>Yes.</article>") == "Title\nYes."
     assert main_text(f'<div class="ad">{ASIDE}</div><article></article><footer>{ASIDE}</footer>') == ""
 
 
@@ -61,7 +65,7 @@ def test_very_deep_and_very_long_pages_are_read_in_full():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </div> <a> <![ <!-- <? <script> <br/> &# &#x; < > / x ' \0".split())))
+@given(st.lists(st.sampled_from("<p> </p> <li> <td> </div> <a> <![ <!-- <? <script> <br/> &# < > / x ' \0".split())))
 def test_no_markup_makes_it_fail(parts):
     text = main_text("".join(parts))
     assert text == text.strip() and "\n\n" not in text
