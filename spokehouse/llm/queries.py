@@ -18,7 +18,7 @@ from spokehouse.llm.simhash import SimHash
 from spokehouse.llm.token_counts import count_tokens
 from spokehouse.llm.tokenizer_files import tokenizer_path
 from spokehouse.operators.checkpoints import stored
-from spokehouse.workspace import scratch_folder
+from spokehouse.workspace import hadoop_path, literal_path, scratch_folder
 
 CONTEXT_TOKENS = 4096
 
@@ -36,7 +36,11 @@ FROM scored QUALIFY rank <= 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of the data folder. One of under 64 MB in few files is dealt out, as it may be a single row group."""
+    location, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows, (file_system, path) = spark.read.parquet(literal_path(location)), hadoop_path(spark, location)
+    is_small = len(rows.inputFiles()) < cores and file_system.getContentSummary(path).getLength() < 64 << 20
+    return rows.repartition(cores) if is_small else rows
 
 
 def standard_mix(rows: DataFrame, size: Column) -> MixPlan:
