@@ -30,7 +30,7 @@ _KEY_SEGMENTS = 3
 
 
 class Probe(NamedTuple):
-    """One way in which a chain can stay within its budgets: the bits left ``free``, and each chain's bits and budget."""
+    """One way for a chain to stay within its budgets: the bits left ``free``, and each chain's bits and budget."""
 
     free: int
     chains: tuple[tuple[int, int], ...]
@@ -79,7 +79,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int = 10
 
 
 def _keyed(members: DataFrame, rings: dict[int, int], max_distance: int) -> tuple[list[Probe], DataFrame]:
-    """Each fingerprint under every probe of the ring that its present ``probe`` names, with the ``key`` it has there."""
+    """Each fingerprint under every probe of the ring that its present ``probe`` names, with its ``key`` there."""
     probes, choices = [], []
     for number, bits in rings.items():
         own = ring_probes(bits, max_distance)

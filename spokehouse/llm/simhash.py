@@ -52,7 +52,8 @@ class SimHash:
         """
         members = stored(rows.select(column(key).alias("key"), self.fingerprint(column(text)).alias("fingerprint")))
         labelled = lookup_join(members, self._groups(members), ["fingerprint"], "left")
-        return labelled.select(F.col("key").alias(key), "fingerprint", F.coalesce("leader", "key").alias("component_id"))
+        component = F.coalesce("leader", "key").alias("component_id")
+        return labelled.select(F.col("key").alias(key), "fingerprint", component)
 
     def deduplicate(self, rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Exactly one row of each component, with its columns as they were: that of the least key, null last.

@@ -37,7 +37,9 @@ def test_scores_are_those_of_naive_bayes_without_hashing(spark):
         padded = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} $"
         return [padded[at : at + length] for length in (1, 2) for at in range(len(padded) - 1)]
 
-    counts = {lang: Counter(gram for text, own in EXAMPLES if own == lang for gram in ngrams(text)) for lang in SYLLABLES}
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for text, lang in EXAMPLES:
+        counts[lang].update(ngrams(text))
     seen, priors = set().union(*counts.values()), Counter(lang for _, lang in EXAMPLES)
     fitted = fit(spark, EXAMPLES, ngrams=NGrams(longest=2, bucket_bits=20))
     for row in fitted.predict(documents(spark, ["ba", "Ko, BA!", "ri 7 ta", "xyz"])).collect():

@@ -30,8 +30,8 @@ def rows(spark):
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 60)), max_size=6), st.integers(0, 200))
 def test_seats_go_to_the_highest_quotients(parties, seats):
     weights, caps = [Fraction(weight) for weight, _ in parties], [cap for _, cap in parties]
-    bids = sorted((-weights[at] / (2 * won + 1), at) for at, cap in enumerate(caps) for won in range(cap) if weights[at])
-    awarded = Counter(party for _, party in bids[:seats])
+    bids = [(-weights[at] / (2 * won + 1), at) for at, cap in enumerate(caps) for won in range(cap) if weights[at]]
+    awarded = Counter(party for _, party in sorted(bids)[:seats])
     assert sainte_lague(weights, seats, caps) == [awarded[party] for party in range(len(parties))]
 
 

@@ -74,7 +74,8 @@ def test_odd_rows_have_defined_results(either_spark):
     texts, ids = [*ODD_TEXTS, line, line, line, f"{line}\nown"], [*range(len(ODD_TEXTS)), None, 50, 50, 60]
     table = with_clashing_columns(documents(either_spark, texts, ids), "removed", "kept_text")
     rows = remove_repeats(table).collect()
-    assert Counter((row.doc_id, row.kept_text) for row in rows) == Counter(zip(ids, [*ODD_TEXTS, "", line, line, "own"]))
+    expected = zip(ids, [*ODD_TEXTS, "", line, line, "own"])
+    assert Counter((row.doc_id, row.kept_text) for row in rows) == Counter(expected)
     assert all(map(extras_survive, rows))
 
 
