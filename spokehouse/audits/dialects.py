@@ -90,10 +90,14 @@ def _occurrences_sql(text: str) -> str:
 
 
 def _candidate_sql(mark: str) -> str:
-    """A separator, how often a record has it, and the cells that then type: quoted ones, numbers and dates."""
+    """A separator, how often a record has it, and the cells that then type: quoted ones, numbers and dates.
+
+    Those are counted only in records that have a rival separator too.
+    """
     typed_cell = rf"(?<![^{mark}])(?:\n|[-+]?\d[-\d .,:/T&&[^{mark}]]*+(?![^{mark}]))"
-    typed = f"IF(contains(bare, {sql_string(mark)}), regexp_count(bare, {sql_string(typed_cell)}), 0)"
-    return f"({sql_string(mark)}, {_occurrences_sql(mark)}, {typed})"
+    marks = f"marks[{SEPARATORS.index(mark)}]"
+    typed = f"IF({marks} BETWEEN 1 AND all_marks - 1, regexp_count(bare, {sql_string(typed_cell)}), 0)"
+    return f"({sql_string(mark)}, {marks}, {typed})"
 
 
 def _layouts(records: DataFrame, member: list[str]) -> DataFrame:
@@ -102,8 +106,10 @@ def _layouts(records: DataFrame, member: list[str]) -> DataFrame:
     quotes = {"double_quoted": '\n"', "single_quoted": "\n'"}
     widths = (
         records.withColumns({name: F.expr(_occurrences_sql(start)) for name, start in quotes.items()})
-        .selectExpr("*", f"inline(array({', '.join(candidates)})) AS (separator, marks, typed)")
-        .groupBy(*member, "separator", F.expr("int(marks) + 1 AS width"))
+        .selectExpr("*", f"array({', '.join(map(_occurrences_sql, SEPARATORS))}) AS marks")
+        .withColumn("all_marks", sum(F.col("marks")[at] for at in range(len(SEPARATORS))))
+        .selectExpr("*", f"inline(array({', '.join(candidates)})) AS (separator, occurrences, typed)")
+        .groupBy(*member, "separator", F.expr("int(occurrences) + 1 AS width"))
         .agg(
             F.count("*").alias("agreeing"),
             F.avg("typed").alias("typed"),
@@ -145,15 +151,17 @@ def _cell_shapes(records: DataFrame, member: list[str]) -> DataFrame:
         .withColumn("value", F.expr(r"trim(IF(startswith(cell, '\n'), substr(cell, 3), cell))"))
         .where("value <> ''")
     )
-    shape = r"""CASE WHEN value < ':' AND value RLIKE r'\A[-+.]?\d[-+\d .,:/TZAPM]{0,40}\z'
-                     THEN translate(value, '012345678', '999999999') ELSE '' END AS shape"""
-    above_12 = r"(?:1[3-9]|[23]\d)[-/.]"
-    counted = cells.groupBy(*member, "position", "is_first", F.expr(shape)).agg(
+    shape = r"""CASE WHEN value >= ':' THEN ''
+                     WHEN value RLIKE r'\A[-+]?\d*+[.,]\d++\z' THEN '9.9'
+                     WHEN value RLIKE r'\A[-+]?\d[-+\d .:/TZAPM]{0,40}+\z' THEN mask(value, NULL, NULL, '9')
+                     ELSE '' END"""
+    shaped = with_computed(cells, shape=F.expr(shape))
+    counted = shaped.groupBy(*member, "position", "is_first", "shape").agg(
         F.count("*").alias("cells"),
         F.expr("count_if(cell = first_cells[position]) AS echoes"),
-        F.expr(rf"count_if(value < ':' AND value RLIKE r'\A{above_12}') AS days_first"),
-        F.expr(rf"count_if(value < ':' AND value RLIKE r'\A\d\d?[-/.]{above_12}') AS days_second"),
-        F.expr(f"count_if(value < ':' AND value RLIKE r'{_COMPACT_DATE}') AS compact_dates"),
+        F.expr(r"count_if(substr(shape, 3, 1) <> '9' AND value RLIKE r'\A(?:1[3-9]|[23]\d)\D') AS days_first"),
+        F.expr(r"count_if(left(shape, 3) <> '999' AND value RLIKE r'\A\d\d?\D(?:1[3-9]|[23]\d)\D') AS days_second"),
+        F.expr(f"count_if(startswith(shape, '99999999') AND value RLIKE r'{_COMPACT_DATE}') AS compact_dates"),
         F.expr(r"max(IF(is_first AND value RLIKE r'\A(?:19|20)\d\d\z', try_cast(value AS int), NULL)) AS year"),
     )
     return counted.selectExpr(

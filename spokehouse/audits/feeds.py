@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.casts import strict_cast, timetable_seconds
 from spokehouse.functions.geo import is_usable
+from spokehouse.operators.branches import in_parallel
 from spokehouse.operators.joins import lookup_join
-from spokehouse.operators.ordering import with_previous
 from spokehouse.schemas import FEED_SNAPSHOT
 from spokehouse.sources.tables import read_table
 from spokehouse.transit.network import RUN_KEY, read_timetable
@@ -64,8 +64,11 @@ def validate_timetables(runs: DataFrame, calls: DataFrame, stops: DataFrame, rou
         "goes_back_in_time": F.coalesce(arrival, departure) < F.col("left_previous"),
     }
     run_rules = {"unknown_route": F.isnull("route_id_is_known"), "trip_without_calls": F.isnull("trip_id_is_known")}
-    checked_calls = _mark_known(_mark_reversals(calls), trip_id=runs, stop_id=stops)
-    checked_runs = _mark_known(runs, route_id=routes, trip_id=calls)
+    checked_calls, checked_runs = in_parallel(
+        runs.sparkSession,
+        lambda: _mark_known(_mark_reversals(calls), trip_id=runs, stop_id=stops),
+        lambda: _mark_known(runs, route_id=routes, trip_id=calls),
+    )
     return _count_per_feed(checked_calls, call_rules).union(_count_per_feed(checked_runs, run_rules))
 
 
@@ -76,9 +79,9 @@ def _mark_reversals(calls: DataFrame) -> DataFrame:
     steps = numbered.groupBy(*RUN_KEY, "sequence").agg(
         F.min(F.coalesce(arrival, departure)).alias("reached"), F.max(F.coalesce(departure, arrival)).alias("left")
     )
-    reversals = with_previous(steps.dropna(), RUN_KEY, ["sequence", "left"]).where("reached < previous.left")
-    step = [*RUN_KEY, "sequence"]
-    return lookup_join(numbered, reversals.selectExpr(*step, "previous.left AS left_previous"), step, "left")
+    left_previous = F.lag("left").over(Window.partitionBy(*RUN_KEY).orderBy("sequence"))
+    reversals = steps.dropna().withColumn("left_previous", left_previous).where("reached < left_previous")
+    return lookup_join(numbered, reversals.drop("reached", "left"), [*RUN_KEY, "sequence"], "left")
 
 
 def _mark_known(rows: DataFrame, **tables: DataFrame) -> DataFrame:
