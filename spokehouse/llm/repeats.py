@@ -18,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.batches import offsets_of, slices
+from spokehouse.llm.batches import by_slices, offsets_of, slices
 from spokehouse.llm.columns import column, packed, text_of, unpacked, with_fields
 from spokehouse.llm.shipping import ship_library
 from spokehouse.operators.checkpoints import measure
@@ -85,13 +85,14 @@ def remove_repeats(
         .withColumn("place", place)
         .where("is_beaten OR place > 1")
         .groupBy("rank", "text_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("units"))
-        .select("rank", "text_hash", _stretches(rules.min_words)("units").alias("stretches"))
+        .agg(F.sort_array(F.collect_set(F.expr("shiftleft(bigint(first_word), 32) | end_word"))).alias("units"))
     )
-    marked = lookup_join(documents, measure(repeats, as_parquet=True), ["rank", "text_hash"], "left")
+    stretches = with_fields(repeats, F.struct(_stretches(F.col("units"), rules.min_words).alias("stretches")))
+    cuts = measure(stretches.where("size(stretches) > 0").drop("units"), as_parquet=True)
+    marked = lookup_join(documents, cuts, ["rank", "text_hash"], "left")
     # Only the texts that lose something pass through Python again.
-    affected = F.when(F.size("stretches") > 0, F.make_valid_utf8(original))
-    result = with_fields(marked, _cut_out()(affected, "stretches"))
+    affected = F.when(F.isnotnull("stretches"), F.make_valid_utf8(original))
+    result = with_fields(marked, _cut_out(affected, F.col("stretches")))
     return unpacked(result.withColumn("kept_text", F.coalesce("kept_text", original)), "kept_text", "removed")
 
 
@@ -155,29 +156,26 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def _stretches(min_words: int):
-    """A function from a text's sorted repeated units to the first and end words of the stretches that go."""
+def _stretches(units: Column, min_words: int) -> Column:
+    """The first and end words of the stretches that go, from a text's sorted repeated units with both in one number."""
 
-    def merged(units: list[dict]) -> list[int]:
+    def merged(own: list[int]) -> list[int]:
         stretches = [[0, 0]]
-        for unit in units:
-            if unit["first_word"] > stretches[-1][1]:
-                stretches.append([unit["first_word"], unit["end_word"]])
-            stretches[-1][1] = max(stretches[-1][1], unit["end_word"])
+        for first, end in (divmod(unit, 1 << 32) for unit in own):
+            if first > stretches[-1][1]:
+                stretches.append([first, end])
+            stretches[-1][1] = max(stretches[-1][1], end)
         return [word for first, end in stretches if end - first >= max(min_words, 1) for word in (first, end)]
 
-    def merge_all(units: pa.Array) -> pa.Array:
-        return pa.array([merged(own.as_py()) for own in units], pa.list_(pa.int32()))
+    return by_slices(lambda lists: pa.array(map(merged, lists.to_pylist()), pa.list_(pa.int32())), units, "array<int>")
 
-    return F.arrow_udf(merge_all, "array<int>")
 
-
-def _cut_out():
-    def cut_all(texts: pa.Array, stretches: pa.Array) -> pa.Array:
-        results = (_cut(text.as_py(), own.as_py()) if text.is_valid else (None, []) for text, own in zip(texts, stretches))
+def _cut_out(text: Column, stretches: Column) -> Column:
+    def cut_all(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        results = (_cut(own.as_py(), words.as_py()) if own.is_valid else (None, []) for own, words in zip(texts, lists))
         return pa.array(results, pa.struct({"kept_text": pa.string(), "removed": pa.list_(_SPAN)}))
 
-    return F.arrow_udf(cut_all, "kept_text string, removed array<struct<start: bigint, end: bigint>>")
+    return F.arrow_udf(cut_all, "kept_text string, removed array<struct<start: bigint, end: bigint>>")(text, stretches)
 
 
 def _cut(text: str, stretches: list[int]) -> tuple[str, list[tuple[int, int]]]:
