@@ -67,6 +67,20 @@ def remove_repeats(
     stays as it is, long ones count in full, and columns with the names of the results are replaced. Digests have
     64 bits, so among a trillion units about one in twenty million is taken for another.
     """
+    return unpacked(_cut_rows(rows, rank, text, rules), "kept_text", "removed")
+
+
+def without_repeats(
+    rows: DataFrame, rank: str = "doc_id", text: str = "text", rules: RepeatRules = RepeatRules()
+) -> DataFrame:
+    """The same columns with each text replaced by what :func:`remove_repeats` keeps. Rows that lose every word go."""
+    cut = _cut_rows(rows, rank, text, rules).where(r"size(removed) = 0 OR kept_text RLIKE r'(?U)\S'")
+    columns = (F.col("kept_text") if name.lower() == text.lower() else F.col("row")[name] for name in rows.columns)
+    return cut.select(*columns).toDF(*rows.columns)
+
+
+def _cut_rows(rows: DataFrame, rank: str, text: str, rules: RepeatRules) -> DataFrame:
+    """The packed rows with ``kept_text`` and ``removed``. Texts meet only the cuts, and never each other."""
     ship_library(rows.sparkSession)
     documents = packed(
         rows, rank=F.coalesce(column(rank).cast("bigint"), F.lit(_LAST_RANK)), text_hash=F.xxhash64(column(text))
@@ -93,7 +107,7 @@ def remove_repeats(
     # Only the texts that lose something pass through Python again.
     affected = F.when(F.isnotnull("stretches"), F.make_valid_utf8(original))
     result = with_fields(marked, _cut_out(affected, F.col("stretches")))
-    return unpacked(result.withColumn("kept_text", F.coalesce("kept_text", original)), "kept_text", "removed")
+    return result.withColumn("kept_text", F.coalesce("kept_text", original))
 
 
 def _occurrences(batch: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
