@@ -6,18 +6,21 @@ the columns that they were given.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.columns import packed, unpacked, word_count
+from spokehouse.llm.columns import word_count
 from spokehouse.llm.language import LanguageModel
 from spokehouse.llm.mixing import mix_whole_documents
 from spokehouse.llm.pieces import encode_pieces
 from spokehouse.llm.queries import read_corpus_table, standard_mix
-from spokehouse.llm.repeats import remove_repeats
+from spokehouse.llm.repeats import without_repeats
 from spokehouse.llm.simhash import SimHash
 from spokehouse.llm.tokenizer_files import tokenizer_path
-from spokehouse.operators.checkpoints import stored
+from spokehouse.session import start_session
+from spokehouse.workspace import literal_path, scratch_folder, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out lines and passages that came earlier, correct ``n_chars``, and drop documents that lose every word.
 
-    Documents that lose nothing stay as they are, null and empty ones too.
+    Null and empty texts lose nothing and stay.
     """
-    keyed = packed(docs, doc_id=F.col("doc_id")).withColumnRenamed("row", "document")
-    keyed = keyed.withColumn("text", F.col("document.text"))
-    keyed = keyed.withColumn("document", F.col("document").withField("text", F.lit("")))
-    cut = remove_repeats(keyed).where(r"size(removed) = 0 OR kept_text RLIKE '\\S'")
-    n_chars = F.expr("IF(size(removed) = 0, document.n_chars, length(kept_text))")
-    row = F.col("document").withField("text", F.col("kept_text")).withField("n_chars", n_chars)
-    return unpacked(cut.select(row.alias("row")))
+    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +70,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, each one's result written as Parquet and read by the next."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(literal_path(folder))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tokenised corpus")
+    options = parser.parse_args(argv)
+    with scratch_scope():
+        run(start_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
