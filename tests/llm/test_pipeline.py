@@ -8,8 +8,10 @@ import pytest
 
 import corpus_pipeline
 from spokehouse.llm.pieces import decode_pieces
+from spokehouse.llm.shipping import ship_library
 from spokehouse.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, extras_survive, prose, with_clashing_columns
+from tests.support.deliveries import scratch_entries
 from tests.test_retries import lost_once
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -49,7 +51,11 @@ def test_each_stage_removes_what_it_is_there_for_even_if_tasks_are_retried(spark
 
 def test_the_run_ends_in_ids_that_decode_to_the_cleaned_texts(spark, corpus, tmp_path):
     corpus.write.parquet(str(tmp_path / "documents.parquet"))
-    rows = decode_pieces(corpus_pipeline.run(spark, str(tmp_path)), tokenizer_path()).collect()
+    ship_library(spark)
+    scratch = scratch_entries(spark)
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    assert scratch_entries(spark) <= scratch
+    rows = decode_pieces(spark.read.parquet(str(tmp_path / "out")), tokenizer_path()).collect()
     cleaned = CLEAN | {24: PLANTED[24], 25: prose(200, 25)}
     assert len(rows) == 14 and all(row.round_trips and row.text == cleaned[row.doc_id] for row in rows)
 
