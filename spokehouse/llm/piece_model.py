@@ -70,17 +70,24 @@ class PieceModel:
             keys = np.where(at < lengths, (keys + letters[:, at]) * HASH_FACTOR, keys)
         order = np.argsort(keys)
         self._keys, self._pieces = keys[order], np.array(list(pieces.values()), np.int32)[order]
-        self._has_key = np.zeros(1 << 20, bool)
-        self._has_key[keys >> _SLOT_SHIFT] = True
+
+    @cached_property
+    def _directory(self) -> tuple[np.ndarray, np.ndarray]:
+        """By the top bits of a hash: whether any key has them, and where the sorted keys with them begin."""
+        offsets = offsets_of(np.bincount((self._keys >> _SLOT_SHIFT).view(np.int64), minlength=1 << 20))
+        return np.diff(offsets) > 0, offsets.astype(np.int32)
 
     def probe(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the hashes that are the key of a piece, and those pieces.
 
         A key starts as 1 and takes in each code point ``c`` as ``(key + c) * HASH_FACTOR``.
         """
-        likely = np.flatnonzero(self._has_key[(hashes >> _SLOT_SHIFT).view(np.int64)])
-        at = np.searchsorted(self._keys[:-1], hashes[likely])
-        is_found = self._keys[at] == hashes[likely]
+        (has_key, first_key), slots = self._directory, (hashes >> _SLOT_SHIFT).view(np.int64)
+        likely = np.flatnonzero(has_key[slots])
+        sought, at = hashes[likely], first_key[slots[likely]]
+        further = np.flatnonzero(self._keys[at] < sought)
+        at[further] = np.searchsorted(self._keys[:-1], sought[further])
+        is_found = self._keys[at] == sought
         return likely[is_found], self._pieces[at[is_found]]
 
 
