@@ -16,15 +16,17 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import column
 from spokehouse.llm.shipping import ship_library
 from spokehouse.operators.checkpoints import measure, stored
+from spokehouse.workspace import literal_path, scratch_folder
 
 _BLOCK = "lane int, ids binary, floors array<bigint>, width int, slices binary"
 _MATCHES = "query_id bigint, match_id bigint, score bigint"
+_TASKS_PER_CORE = 4
 
 
 def quantise(vector: Column, scale: int = 256) -> Column:
@@ -62,15 +64,26 @@ class BitSlicedIndex:
 
         Returns ``query_id``, ``rank`` from 1, ``match_id`` and ``score``; ties go to the smaller id. Of queries that
         share an id only the least vector is searched. No queries or no candidates give no rows, and a result beyond
-        64 bits fails the job. A task meets one batch of queries with one lane and hands on ``k`` rows for a query.
+        64 bits fails the job.
+
+        A task meets one batch of queries with one lane and hands on ``k`` rows for a query. Each batch needs a copy
+        of the index, so batches run in waves that just keep the cluster busy, and each wave's results are stored.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        ship_library(queries.sparkSession)
-        asked = measure(_usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector")))
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        batches = max(math.ceil(asked.count / queries_per_task), math.ceil(cores / self.lanes))
+        spark = queries.sparkSession
+        ship_library(spark)
+        distinct = _usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
+        asked = measure(distinct, as_parquet=True)
+        filling = math.ceil(spark.sparkContext.defaultParallelism / self.lanes)
+        batches, per_wave = max(math.ceil(asked.count / queries_per_task), filling), _TASKS_PER_CORE * filling
+        batched = asked.rows.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches)).cast("int"))
+        folder = scratch_folder(spark, "matches")
+        for first in range(0, batches, per_wave):
+            self._search_wave(batched, range(first, min(first + per_wave, batches)), k).write.parquet(folder, "append")
+        return spark.read.parquet(literal_path(folder))
 
+    def _search_wave(self, queries: DataFrame, batches: range, k: int) -> DataFrame:
         def search_lane(batch: pa.Table, lane: pa.Table) -> pa.Table:
             found = [
                 (query_id, *match)
@@ -80,12 +93,12 @@ class BitSlicedIndex:
             ]
             return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "match_id", "score"])
 
-        def cells(rows: DataFrame, across: str, number: int):
-            copies = rows.withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(number - 1))))
-            return copies.repartition(batches * self.lanes, "lane", "batch").groupBy("lane", "batch")
+        def cells(rows: DataFrame, across: str, numbers: range) -> GroupedData:
+            copies = rows.withColumn(across, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
+            return copies.repartition(len(batches) * self.lanes, "lane", "batch").groupBy("lane", "batch")
 
-        batched = asked.rows.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches)).cast("int"))
-        matches = cells(batched, "lane", self.lanes).cogroup(cells(self.blocks, "batch", batches))
+        in_wave = queries.where(F.col("batch").between(batches[0], batches[-1]))
+        matches = cells(in_wave, "lane", range(self.lanes)).cogroup(cells(self.blocks, "batch", batches))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id"))
         ranked = matches.applyInArrow(search_lane, _MATCHES).select("query_id", rank.alias("rank"), "match_id", "score")
         return ranked.where(F.col("rank") <= k)

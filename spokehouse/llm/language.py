@@ -118,9 +118,9 @@ class LanguageModel:
         self, rows: DataFrame, text: str = "text", min_score: float = 0.8, min_familiarity: float = 0.5
     ) -> DataFrame:
         """The rows whose text is clearly in one of the learned languages, with their columns as they were."""
-        judged = self.predict(packed(rows, text=column(text)))
+        scored = self.predict(packed(rows, text=column(text)))
         is_clear = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
-        return unpacked(judged.where((F.col("lang_pred") != UNDETERMINED) & is_clear))
+        return unpacked(scored.where((F.col("lang_pred") != UNDETERMINED) & is_clear))
 
     def classify(self, texts: pa.Array) -> pa.Array:
         """The results of :meth:`predict` for texts that are not null."""

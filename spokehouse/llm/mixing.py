@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, count, pairwise
@@ -68,7 +68,7 @@ def sainte_lague(weights: Sequence[Fraction], seats: int, caps: Sequence[int]) -
     head_start = capped_shares(weights, Fraction(max(0, seats - len(weights))), caps)
     won = [math.floor(share + Fraction(1, 2)) for share in head_start]
 
-    def bids(parties) -> list[tuple[Fraction, int]]:
+    def bids(parties: Iterable[int]) -> list[tuple[Fraction, int]]:
         return [(-weights[at] / (2 * won[at] + 1), at) for at in parties if weights[at] and won[at] < caps[at]]
 
     quotients, seats_left = sorted(bids(range(len(weights)))), seats - sum(won)

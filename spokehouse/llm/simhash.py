@@ -62,17 +62,17 @@ class SimHash:
         """
         identity = F.struct(column(key).isNull().alias("last"), column(key).alias("key"), F.xxhash64(column(text)))
         members = stored(rows.select(identity.alias("key"), self.fingerprint(column(text)).alias("fingerprint")))
-        verdicts = (
+        decisions = (
             lookup_join(members, self._groups(members), ["fingerprint"])
             .groupBy("key", F.expr("key = leader AS leads"))
             .count()
             .where("NOT leads OR count > 1")
         )
-        verdicts = measure(verdicts.drop("count"), repeated_leaders="count_if(leads)")
-        judged = lookup_join(packed(rows, key=identity), verdicts, ["key"], "left")
-        kept = judged.where("leads IS NULL")
-        if verdicts.metrics["repeated_leaders"]:
-            kept = kept.union(judged.where("leads").dropDuplicates(["key"]))
+        decisions = measure(decisions.drop("count"), repeated_leaders="count_if(leads)")
+        decided = lookup_join(packed(rows, key=identity), decisions, ["key"], "left")
+        kept = decided.where("leads IS NULL")
+        if decisions.metrics["repeated_leaders"]:
+            kept = kept.union(decided.where("leads").dropDuplicates(["key"]))
         return unpacked(kept)
 
     def _groups(self, members: DataFrame) -> DataFrame:

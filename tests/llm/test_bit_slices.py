@@ -18,7 +18,7 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 def search(spark, rows: list[tuple], queries: list[tuple], k: int, block_values: int = 600) -> list[tuple]:
     table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "score", "batch")
     index = BitSlicedIndex.build(table, "vec_id", "vector", block_values)
-    return sorted(index.search(spark.createDataFrame(queries, SCHEMA), "vec_id", "vector", k, 20).collect())
+    return sorted(index.search(spark.createDataFrame(queries, SCHEMA), "vec_id", "vector", k, 4).collect())
 
 
 def every_pair(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
