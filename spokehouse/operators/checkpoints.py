@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from spokehouse.workspace import remove_on_release, scratch_folder, shared_folder
+from spokehouse.workspace import scratch_checkpoint, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -24,10 +24,7 @@ class Measured:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed once and cut off from their lineage."""
-    shared_folder(rows.sparkSession)
-    kept = rows.checkpoint()
-    remove_on_release(rows.sparkSession, kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
-    return kept
+    return scratch_checkpoint(rows)
 
 
 def stored(rows: DataFrame) -> DataFrame:

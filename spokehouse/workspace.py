@@ -9,10 +9,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Branches that start at the same time must settle on one folder.
 _CHOOSING = threading.Lock()
@@ -45,7 +46,7 @@ def unique_id() -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder that nothing else uses. The enclosing :func:`scratch_scope` removes it."""
     folder = f"{shared_folder(spark)}/{label}-{unique_id()}"
-    remove_on_release(spark, folder)
+    on_release(partial(_remove_own, spark, folder))
     return folder
 
 
@@ -71,14 +72,18 @@ def literal_path(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
 
 
-def remove_on_release(spark: SparkSession, own_folder: str) -> None:
-    """Have the enclosing :func:`scratch_scope` remove a folder that this run has just made for itself."""
+def scratch_checkpoint(rows: DataFrame) -> DataFrame:
+    """A new checkpoint of the rows in the shared folder. The enclosing :func:`scratch_scope` removes it."""
+    shared_folder(rows.sparkSession)
+    kept = rows.checkpoint()
+    on_release(partial(_remove_own, rows.sparkSession, kept._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    return kept
 
-    def remove() -> None:
-        file_system, path = hadoop_path(spark, own_folder)
-        file_system.delete(path, True)
 
-    on_release(remove)
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Only for folders that this module made under a new name."""
+    file_system, path = hadoop_path(spark, folder)
+    file_system.delete(path, True)
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -115,3 +116,13 @@ def test_a_rank_iteration_leaves_the_edges_in_their_buckets(cramped_spark, plan_
     steps = plan_of(page_rank(edges, iterations=2)).split("\n\n")
     assert any("Bucketed: true" in step for step in steps)
     assert not any(") Exchange" in step and "weight#" in step for step in steps)
+
+
+def test_alias_suggestions_shuffle_no_record_or_cell_text(spark, sample_dir, plan_of, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(QUERIES["header_alias_suggestions"](spark, sample_dir)))
+    exchanges = [step for plan in plans for step in plan.split("\n\n") if ") Exchange" in step]
+    # Hashes are whole numbers, whose names end in L.
+    assert exchanges and not any(re.search(r"\b(record_text|cells|value)#\d+\b", step) for step in exchanges)
