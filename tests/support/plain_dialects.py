@@ -13,7 +13,7 @@ _KNOWN_NAMES = {name for field in TRIP_FIELDS for name in field.header_names}
 _INVALID = object()
 
 
-def _split(member: Member) -> tuple[tuple[list[str], str] | None, str]:
+def split_header(member: Member) -> tuple[tuple[list[str], str] | None, str]:
     """The member's names and separator, if it has a header, and the text of its records."""
     lines = member.content.decode("utf-8", "surrogateescape").removeprefix("﻿").split("\n")
     for (at, line), separator in product(enumerate(lines), ",;\t|"):
@@ -56,7 +56,7 @@ def _column(texts: list[str | None], field: Field) -> list[object]:
 
 
 def dialect_trips(archive: TripArchive) -> list[dict]:
-    members = [_split(member) for member in archive.trip_members]
+    members = [split_header(member) for member in archive.trip_members]
     borrowed, trips = next((header for header, _ in members if header), None), []
     for header, body in members if borrowed else ():
         names, separator = header or borrowed

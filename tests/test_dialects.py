@@ -15,8 +15,9 @@ from spokehouse.ingest.trip_archives import archive_trips
 from spokehouse.schemas import TRIP_COLUMNS, TRIPS
 from spokehouse.sinks.staging import LOAD_PROBLEMS
 from tests.support.deliveries import NOT_A_ZIP, listed, trip_archive
-from tests.support.plain_reader import trip_archives
-from tests.support.tables import frame, zipped
+from tests.support.plain_dialects import split_header
+from tests.support.plain_reader import TripArchive, trip_archives
+from tests.support.tables import frame, table_rows, zipped
 
 DATE_FORMATS = {
     "yyyy-MM-dd HH:mm:ss": "{0:%Y-%m-%d %H:%M:%S}",
@@ -129,3 +130,16 @@ def test_detected_widths_agree_with_the_published_format(spark, sample_dir):
         if len(member.well_formed) > member.record_count / 2
     }
     assert widths and widths <= set(detected.select("archive_id", "member_no", "column_count").collect())
+
+
+def test_detected_layouts_agree_with_those_that_known_header_names_give(spark, sample_dir):
+    expected = set()
+    for archive in (TripArchive(**row) for row in table_rows(sample_dir, "dialect_archives")):
+        headers = {member.number: split_header(member)[0] for member in archive.trip_members if member.content}
+        borrowed = next(filter(None, headers.values()), None)
+        for number, header in headers.items() if borrowed else ():
+            names, separator = header or borrowed
+            expected.add((archive.archive_id, number, separator, header is not None, len(names)))
+    detected = csv_dialect_detection(spark, sample_dir).where("landing = 'dialect_archives'")
+    layouts = detected.select("archive_id", "member_no", "separator", "has_header", "column_count")
+    assert expected and expected <= set(layouts.collect())
