@@ -117,7 +117,12 @@ class LanguageModel:
     def keep_identified(
         self, rows: DataFrame, text: str = "text", min_score: float = 0.8, min_familiarity: float = 0.5
     ) -> DataFrame:
-        """The rows whose text is clearly in one of the learned languages, with their columns as they were."""
+        """The rows whose text is clearly in one of the learned languages, with their columns as they were.
+
+        A model that has learned nothing has no grounds to reject a text, unless it has no letter.
+        """
+        if not self.languages:
+            return rows.where(column(text).rlike(r"\pL"))
         scored = self.predict(packed(rows, text=column(text)))
         is_clear = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
         return unpacked(scored.where((F.col("lang_pred") != UNDETERMINED) & is_clear))

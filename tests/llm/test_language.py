@@ -73,8 +73,10 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert twins.predict(documents(spark, ["same"])).select("lang_pred", "score").first() == ("mm", 0.5)
 
 
-def test_without_examples_everything_is_undetermined(spark, model):
-    assert fit(spark, []).predict(documents(spark, ["text"])).first().lang_pred == "und"
+def test_without_examples_everything_is_undetermined_and_only_letterless_texts_are_rejected(spark, model):
+    ignorant = fit(spark, [])
+    assert ignorant.predict(documents(spark, ["text"])).first().lang_pred == "und"
+    assert ignorant.keep_identified(documents(spark, ["text", None, "42"])).collect() == [(0, "text")]
     assert model.predict(documents(spark, [])).collect() == []
 
 
