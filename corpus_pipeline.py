@@ -26,7 +26,7 @@ from spokehouse.workspace import literal_path, scratch_folder, scratch_scope
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop every text that is not clearly in one of them.
 
-    Null and empty texts go. So do all documents if none has a label.
+    Texts that are null or have no letter go. If no document has a label, all others stay.
     """
     return LanguageModel.fit(docs).keep_identified(docs)
 
