@@ -94,15 +94,14 @@ def count_tokens(
     counts = digests.selectExpr("digest", "0L AS n_tokens").limit(0)
     if exists(spark, folder):
         cache = spark.read.schema(counts.schema).parquet(literal_path(folder), recursiveFileLookup=True)
-        hits = lookup_join(cache, misses, ["digest"], "semi")
-        counts = stored(hits.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
+        counts = stored(lookup_join(cache, misses, ["digest"], "semi"))
         misses = measure(misses.rows.join(counts, "digest", "anti"), as_parquet=True)
     if misses.count:
         # Each run appends a folder of its own, so runs that share the cache never write into the same one.
         addition = f"{folder}/run={unique_id()}"
         _encode(lookup_join(contents, misses, ["row_hash"], "semi"), tokenizer).write.parquet(addition)
         counts = counts.union(spark.read.schema(counts.schema).parquet(literal_path(addition)))
-    counted = salted_join(digests, counts, ["digest"])
+    counted = salted_join(digests, counts.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), ["digest"])
     return TokenCounts(counted.select(F.col("key").alias(key), "n_bytes", "n_tokens"), misses.count)
 
 

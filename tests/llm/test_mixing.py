@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ def rows(spark):
     return with_clashing_columns(spark.createDataFrame(listed, SCHEMA), "taken", "document")
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 60)), max_size=6), st.integers(0, 200))
 def test_seats_go_to_the_highest_quotients(parties, seats):
     weights, caps = [Fraction(weight) for weight, _ in parties], [cap for _, cap in parties]

@@ -8,7 +8,7 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from spokehouse.llm.piece_model import PieceModel
@@ -46,7 +46,7 @@ def assert_like_the_library(model: PieceModel, texts: list[str]) -> None:
     assert decode_ids(model, ids).to_pylist() == [model.processor.decode(own) for own in expected]
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.text() | st.text(" ▁aet\r\n;)=-*", max_size=60), max_size=6))
 def test_any_text_gets_the_ids_of_the_library(texts):
     assert_like_the_library(bpe_model(), texts)

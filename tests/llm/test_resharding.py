@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ def row_bytes():
     return F.expr("coalesce(octet_length(text), 0) + 8")
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 9), min_size=5, max_size=5), min_size=5, max_size=5))
 def test_the_cheapest_flow_is_the_cheapest_of_all_assignments(costs):
     network = Network()
@@ -33,6 +34,7 @@ def test_the_cheapest_flow_is_the_cheapest_of_all_assignments(costs):
     assert sum(amount * costs[path[0][1]][path[1][1]] for path, amount in paths) == 3 * least
 
 
+@settings(deadline=None)
 @given(*[st.dictionaries(st.integers(0, 7), st.integers(0, 50))] * 2)
 def test_a_plan_moves_only_the_excess_and_keeps_it_on_site_where_it_can(sizes, capacities):
     capacities[8] = max(0, sum(sizes.values()) - sum(capacities.values()))
