@@ -133,7 +133,7 @@ def _load_parquet(options: Namespace, warehouse: Warehouse) -> bool:
             print(f"{file.object_key} {file.status} {warehouse.dataset}.{file.table} rows={file.rows_loaded}")
         return False
     if options.table in _LOADABLE_TABLES and options.mode == "append":
-        load_folder(options.folder, warehouse.table(_LOADABLE_TABLES[options.table]))
+        load_folder(options.folder, _LOADABLE_TABLES[options.table], warehouse)
         return False
     name = options.table if "." in options.table else f"{options.dataset}.{options.table}"
     load = ParquetLoader(partial(Warehouse, warehouse.spark, options.output)).load([options.folder], name, options.mode)

@@ -23,7 +23,7 @@ from spokehouse.plans.routing import DEFAULT_CATALOG, FALLBACK_TABLE, TABLE_BY_P
 from spokehouse.schemas import FEED_SNAPSHOT, SOURCE_MONTH, TRIPS, TableSpec
 from spokehouse.sinks.load_log import LoadRun
 from spokehouse.sinks.staging import LoadResult, load_rows, report_problems
-from spokehouse.sinks.warehouse import Table, Warehouse
+from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.workspace import hadoop_path, literal_path
 
 # Spark's names for the errors that a file causes by not being Parquet, being damaged or having other types.
@@ -50,9 +50,22 @@ class TableLoad(NamedTuple):
     refusal: str | None = None
 
 
-def load_folder(folder: str, table: Table) -> LoadResult:
-    """Append all files of a folder that is partitioned like the table, as they are. A month stays text."""
-    return load_rows(table.spark.read.schema(table.read().schema).parquet(folder), table)
+def load_folder(folder: str, spec: TableSpec, warehouse: Warehouse) -> LoadResult:
+    """Append all files of a folder that is partitioned like the table of trips, stops or routes. A month stays text."""
+    rows = warehouse.spark.read.schema(warehouse.table(spec).read().schema).parquet(literal_path(folder))
+    return _append_logged(rows, spec, folder, warehouse)
+
+
+def _append_logged(rows: DataFrame, spec: TableSpec, folder: str, warehouse: Warehouse) -> LoadResult:
+    run = LoadRun.start(warehouse)
+    if spec is TRIPS:
+        # Trips that came with a load id belong to that load, and not to one of this run.
+        loads, rows = rows.where("load_id IS NULL").select(*SOURCE_MONTH), run.stamp(rows)
+    else:
+        loads = rows.select(*FEED_SNAPSHOT)
+    result = load_rows(rows, warehouse.table(spec))
+    run.log(spec, loads.distinct().selectExpr("*", "NULL AS archive_id", "NULL AS problem"), folder)
+    return result
 
 
 def load_by_file_name(folder: str, warehouse: Warehouse) -> list[FileLoad]:
@@ -87,21 +100,13 @@ def _staged_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
 
 
 def _append_files(files: dict[str, list[str]], spec: TableSpec, folder: str, warehouse: Warehouse) -> list[FileLoad]:
-    table = warehouse.table(spec)
-    read = partial(_read_parts, warehouse.spark.read.schema(table.read().schema))
+    read = partial(_read_parts, warehouse.spark.read.schema(warehouse.table(spec).read().schema))
     counts = _readable_rows(files, read)
     if counts:
         rows, column = read([part for key in counts for part in files[key]]), spec.partition_by[0]
         in_path = F.expr(f"nullif(regexp_extract(_metadata.file_path, '.*/{column}=([^/]*)/'), '')")
         rows = rows.withColumn(column, F.coalesce(in_path.try_cast(spec.columns[column]), column))
-        run = LoadRun.start(warehouse)
-        if spec is TRIPS:
-            # Trips that came with a load id belong to that load, and not to one of this run.
-            loads, rows = rows.where("load_id IS NULL").select(*SOURCE_MONTH), run.stamp(rows)
-        else:
-            loads = rows.select(*FEED_SNAPSHOT)
-        table.append(rows, clustered=True)
-        run.log(spec, loads.distinct().selectExpr("*", "NULL AS archive_id", "NULL AS problem"), folder)
+        _append_logged(rows, spec, folder, warehouse)
     return _accounted(files, counts, spec.name, "append")
 
 

@@ -47,17 +47,16 @@ class LoadRun:
             self._load_id(spec).alias("load_id"),
             *((F.col(name) if name in spec.columns else F.lit(None)).alias(name) for name in ("source_id", "feed_id")),
             self._time.alias("started_at"),
-            F.lit(folder).alias("uri"),
+            # The staged folder is shared by the run, so a fragment tells its loads apart.
+            F.concat(F.lit(f"{folder}#"), self._load_id(spec).cast("string")).alias("uri"),
             F.lit(self.warehouse.dataset).alias("dataset"),
             F.expr("IF(problem IS NULL, 'SUCCEEDED', 'FAILED') AS status"),
             F.lit(spec.name).alias("table_name"),
             F.col(partition).cast("string").alias("partition_value"),
             "archive_id",
         )
-        # The staged folder is shared by the run, so the fragment tells its loads apart.
-        entries = entries.withColumn("uri", F.expr("concat(uri, '#', load_id)"))
         with _LOGGING:
-            self.warehouse.table(LOAD_LOG).append(entries)
+            self.warehouse.table(LOAD_LOG).append(entries, clustered=True)
 
     @property
     def _time(self) -> Column:

@@ -39,6 +39,7 @@ class Warehouse:
         self.location = str(location).rstrip("/")
         self.dataset = dataset if "." in dataset else f"{spark.catalog.currentCatalog()}.{dataset}"
         self.load_time: datetime | None = None
+        self._shapes: dict[str, TableSpec] = {}
         self._tables_folder = hadoop_path(spark, self.folder(dataset))[1].toString()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.dataset} LOCATION :folder", {"folder": self._tables_folder})
         registered = hadoop_path(spark, spark.catalog.getDatabase(self.dataset).locationUri)[1]
@@ -68,10 +69,13 @@ class Warehouse:
         return "/".join([self.location, *parts])
 
     def table(self, spec: TableSpec) -> Table:
-        """The table, created if it is missing."""
+        """The table, created if it is missing. One of another shape is refused, as writing to it could lose rows."""
         table = Table(self.spark, f"{self.dataset}.{spec.name}", spec)
         if not self.spark.catalog.tableExists(table.name):
             table.create()
+        elif self._shapes.get(spec.name) != spec and _normalised(self.find(spec.name).spec) != _normalised(spec):
+            raise ValueError(f"{table.name} has other columns or partitions than this job writes")
+        self._shapes[spec.name] = spec
         return table
 
     def find(self, name: str) -> Table | None:
@@ -93,6 +97,8 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Make the rows and their columns all that the table holds, creating it if it is missing."""
+        if name in _LOADED_TABLES and _LOADED_TABLES[name].columns == dict(rows.dtypes):
+            return self.table(_LOADED_TABLES[name]).replace_all(rows)
         spec, table = TableSpec(name, dict(rows.dtypes)), self.find(name)
         if table and list(table.spec.columns.items()) != rows.dtypes:
             # The old table goes only once all the new rows have been read.
@@ -107,6 +113,11 @@ class Warehouse:
         return self.spark.table(f"{self.dataset}.{name}")
 
 
+def _normalised(spec: TableSpec) -> TableSpec:
+    """With its types written without spaces, so that they can be compared."""
+    return TableSpec(spec.name, {name: kind.replace(" ", "") for name, kind in spec.columns.items()}, spec.partition_by)
+
+
 class Table:
     """One warehouse table. Writes bind columns by name, log the number of rows written and return it."""
 
@@ -182,11 +193,13 @@ class Table:
         If they are ``clustered`` and the slices are few, neither they nor the rows that stay are shuffled.
         """
         slice_key = F.struct(*slices.columns)
-        keys = measure(slices.distinct().select(slice_key.alias("slice_key")))
-        existing = self.read()
+        distinct, existing = slices.distinct().select(slice_key.alias("slice_key")), self.read()
         if set(self.spec.partition_by) <= set(slices.columns):
-            touched = self._partitions_of(keys.rows.select("slice_key.*"))
+            partition = ", ".join(f"slice_key.{name}" for name in self.spec.partition_by)
+            keys = measure(distinct, partitions=f"collect_set(struct({partition}))")
+            touched = set(map(tuple, keys.metrics["partitions"]))
         else:
+            keys = measure(distinct)
             losing = lookup_join(existing.withColumn("slice_key", slice_key), keys, ["slice_key"], "semi")
             touched = self._partitions_of(losing.unionByName(rows, allowMissingColumns=True))
         if not touched:

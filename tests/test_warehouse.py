@@ -45,6 +45,12 @@ def test_a_dataset_that_lies_elsewhere_is_refused(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path / "trial"), name)
 
 
+def test_a_job_refuses_a_table_that_was_given_another_shape(warehouse, table, notes):
+    warehouse.replace("notes", notes(("01", "a", "flat")))
+    with pytest.raises(ValueError, match="other columns or partitions"):
+        warehouse.table(NOTES)
+
+
 def test_a_scope_removes_the_scratch_data_made_in_it_and_nothing_else(spark):
     lasting = stored(spark.range(3))
     before = scratch_entries(spark)
@@ -104,7 +110,8 @@ def test_staged_files_with_differing_columns_load_by_name(spark, warehouse, tmp_
     spark.sql("SELECT 'casual' AS member_type, 'a' AS ride_id").write.parquet(f"{staged}/yyyymm=000112")
     spark.sql("SELECT 4.5d AS end_lat, 'dropped' AS note").write.parquet(f"{staged}/yyyymm=202401")
     table = warehouse.table(TRIPS)
-    result = load_folder(str(staged), table)
+    result = load_folder(str(staged), TRIPS, warehouse)
     assert (result.table, result.rows_by_partition, result.rows) == (table.name, {"000112": 1, "202401": 1}, 2)
     assert table.read().dtypes == list(TRIPS.columns.items())
     assert listed(table.read(), "yyyymm", "ride_id", "end_lat") == ["000112 a None", "202401 None 4.5"]
+    assert table.read().where("load_id IS NULL OR loaded_at IS NULL").isEmpty()
