@@ -16,7 +16,7 @@ from spokehouse.plans.archives import Workload, choose_feed_archives, with_conte
 from spokehouse.schemas import FEED_SNAPSHOT, Field, TableSpec
 from spokehouse.sinks.staging import Staged, report_problems, stage
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.archives import explode_records, read_blocks, read_headers, spread_blocks
+from spokehouse.sources.archives import explode_records, read_blocks, read_headers, spread_blocks, with_pieces
 from spokehouse.sources.unzip import top_level_members
 
 
@@ -99,6 +99,8 @@ def report_members(blocks: DataFrame, members: tuple[FeedMember, ...], warehouse
 def stage_member(blocks: DataFrame, member: FeedMember, warehouse: Warehouse) -> Staged:
     """Type one member's records into snapshot folders; malformed and invalid ones go to the rejected half."""
     usable = blocks.where(f"lower(member_name) = '{member.name}' AND array_contains(names, '{member.id_column}')")
-    records = cast_fields(split_records(explode_records(bind_fields(usable, member.fields))), member.fields)
+    exploded = explode_records(bind_fields(usable, member.fields), keep_empty=True)
+    records = cast_fields(split_records(exploded.where("record_no IS NOT NULL OR overflow IS NOT NULL")), member.fields)
     outcome = "CASE WHEN defect IS NOT NULL THEN 'malformed' WHEN has_invalid_value THEN 'invalid' ELSE 'loaded' END"
-    return stage(records.selectExpr("*", f"{outcome} AS outcome"), member.table, warehouse, ["archive_id", "record_no"])
+    classified = with_pieces(records.selectExpr("*", f"{outcome} AS outcome"))
+    return stage(classified, member.table, warehouse, ["archive_id", "record_no", "piece_no"])

@@ -17,7 +17,7 @@ from spokehouse.schemas import SOURCE_MONTH, TRIP_FIELDS, TRIP_ROWS, TRIPS, Tabl
 from spokehouse.sinks.load_log import LoadRun
 from spokehouse.sinks.staging import LoadResult, Staged, load_rows, report_problems, stage
 from spokehouse.sinks.warehouse import Table, Warehouse
-from spokehouse.sources.archives import explode_records, read_blocks, spread_blocks
+from spokehouse.sources.archives import explode_records, read_blocks, spread_blocks, with_pieces
 from spokehouse.sources.tables import read_table
 from spokehouse.sources.unzip import TRIP_MEMBERS
 
@@ -53,16 +53,8 @@ def classify_blocks(blocks: DataFrame, classify: Callable[[DataFrame], DataFrame
     """The same for blocks with bound headers. Further pieces of a huge malformed record are rows ``continued``."""
     records = explode_records(blocks, keep_empty=True)
     classified = classify(records.where("record_no IS NOT NULL OR member_no IS NULL OR overflow IS NOT NULL"))
-    outcome = """CASE WHEN NOT intact THEN 'broken' WHEN member_no IS NULL THEN 'no_csv'
-                      WHEN overflow IS NOT NULL THEN 'continued' ELSE outcome END"""
-    return classified.withColumns(
-        {
-            "outcome": F.expr(outcome),
-            "record_no": F.coalesce("record_no", "overflow.record_no"),
-            "piece_no": F.col("overflow.piece_no"),
-            "record_text": F.expr("coalesce(record_text, string(overflow.text))"),
-        }
-    )
+    outcome = "CASE WHEN NOT intact THEN 'broken' WHEN member_no IS NULL THEN 'no_csv' ELSE outcome END"
+    return with_pieces(classified.withColumn("outcome", F.expr(outcome)))
 
 
 def chosen_contents(archives: DataFrame, chosen: DataFrame) -> DataFrame:

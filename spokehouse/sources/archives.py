@@ -150,6 +150,18 @@ def explode_records(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
+def with_pieces(classified: DataFrame) -> DataFrame:
+    """Make the row of each ``overflow`` a piece of its record, with a ``piece_no`` and the outcome ``continued``."""
+    return classified.withColumns(
+        {
+            "outcome": F.expr("IF(overflow IS NULL, outcome, 'continued')"),
+            "record_no": F.coalesce("record_no", "overflow.record_no"),
+            "piece_no": F.col("overflow.piece_no"),
+            "record_text": F.expr("coalesce(record_text, string(overflow.text))"),
+        }
+    )
+
+
 def _archive_rows(content: bytes, choose: MemberChoice, cut: Callable[[IO[bytes]], Blocks]) -> Iterator[_Row]:
     archive = open_intact(content)
     chosen = sorted(choose(archive.namelist())) if archive else []
