@@ -124,7 +124,9 @@ def _value_similarity(counts: DataFrame) -> DataFrame:
 def _meet_fields(counts: DataFrame, on: str) -> DataFrame:
     """An unbound column's counts beside those of the at most 13 fields that have the same value or shape."""
     in_fields = counts.where("field IS NOT NULL").selectExpr(on, "field", "count AS field_count")
-    return lookup_join(in_fields, counts.where("field IS NULL").select(on, "normal_name", "count"), [on])
+    unbound = counts.where("field IS NULL").select(on, "normal_name", "count")
+    # Shapes are few. Of the values, only those that an unbound column has need to go anywhere.
+    return lookup_join(in_fields, unbound, [on]) if on == "value" else in_fields.join(unbound, on)
 
 
 def header_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
