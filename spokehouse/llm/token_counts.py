@@ -101,7 +101,9 @@ def count_tokens(
         addition = f"{folder}/run={unique_id()}"
         _encode(lookup_join(contents, misses, ["row_hash"], "semi"), tokenizer).write.parquet(addition)
         counts = counts.union(spark.read.schema(counts.schema).parquet(literal_path(addition)))
-    counted = salted_join(digests, counts.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), ["digest"])
+    # Stored first: straight after an aggregation on the same key, Spark could not split the partition of a hot digest.
+    counts = stored(counts.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
+    counted = salted_join(digests, counts, ["digest"])
     return TokenCounts(counted.select(F.col("key").alias(key), "n_bytes", "n_tokens"), misses.count)
 
 
