@@ -16,11 +16,12 @@ from fractions import Fraction
 from itertools import accumulate, count, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import column, count_at_most, packed, unpacked
 from spokehouse.llm.offsets import with_offsets
+from spokehouse.operators.checkpoints import measure, stored
 
 # The plan is broadcast, so its sources times shards are limited.
 _MOST_SOURCES, _MOST_QUOTAS = 100_000, 8_000_000
@@ -117,15 +118,8 @@ def mix(
     or its key is null; a null or negative size is 0. Columns with the names of the results are replaced. The plan
     must come from the sizes of the same rows.
     """
-    spark = rows.sparkSession
-    stretch_bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    # Inside a struct a null source equals itself, so that the window and the join share one shuffle.
-    lane = F.struct(column(source).cast("string").alias("source"))
-    lined_up = packed(rows, lane=lane, size=_tokens(size), draw=F.xxhash64(F.lit(seed), column(key)))
-    lined_up = lined_up.withColumn("stretch", F.shiftright("draw", 64 - stretch_bits))
-    placed = with_offsets(lined_up, "lane", "stretch", ["draw", "size"], "size")
-    shares = spark.createDataFrame(_share_table(plan, seed)).withColumn("lane", F.struct("source"))
-    mixed = placed.join(F.broadcast(shares), "lane").withColumn("spans", _spans(plan))
+    placed = _placed(_lined_up(rows, size, source, key, seed), "size")
+    mixed = placed.join(F.broadcast(_shares(rows.sparkSession, plan, seed)), "lane").withColumn("spans", _spans(plan))
     mixed = mixed.withColumn("taken", F.expr("aggregate(spans, 0L, (total, span) -> total + span.tokens)"))
     return unpacked(mixed, "size", "source_size", "target", "taken", "spans")
 
@@ -133,19 +127,64 @@ def mix(
 def mix_whole_documents(
     rows: DataFrame, plan: MixPlan, size: Column, source: str = "source", key: str = "doc_id", seed: int = 0
 ) -> DataFrame:
-    """The mix without cutting documents: each row once for every time that :func:`mix` takes its middle token."""
-    keyed = packed(rows, source=column(source), key=column(key), size=size).withColumnRenamed("row", "document")
-    mixed = mix(keyed, plan, F.col("size"), "source", "key", seed)
-    middles = "filter(spans, span -> size div 2 - span.first_token BETWEEN 0 AND span.tokens - 1)"
-    return mixed.selectExpr("document", f"explode({middles})").select("document.*")
+    """The mix without cutting documents: each row once for every time that :func:`mix` takes its middle token.
+
+    A source gives some full epochs, and then its rows up to one place in their order. Only keys and sizes are shuffled
+    to find that place. Among rows equal in key and size the other columns decide, and rows without a token go.
+    """
+    tokens = f"blocks * {plan.block_tokens}"
+    shares = _shares(rows.sparkSession, plan, seed).where("source_size > 0")
+    wanted = shares.selectExpr("lane", f"{tokens} div source_size AS epochs", f"{tokens} % source_size AS rest")
+    tie_breaks = [F.xxhash64(F.lit(seed), F.col("row").cast("string")), F.xxhash64(F.monotonically_increasing_id())]
+    return unpacked(_whole_rows(_lined_up(rows, size, source, key, seed), wanted, tie_breaks))
+
+
+def _whole_rows(lined_up: DataFrame, wanted: DataFrame, tie_breaks: list[Column]) -> DataFrame:
+    """Each ``row`` for every one of its lane's ``epochs``, and once more if its middle is in the first ``rest`` tokens.
+
+    Rows equal in draw and size are placed as one run, however many they are. Only where ``rest`` ends inside a run are
+    its rows lined up again, by the next of the ``tie_breaks``.
+    """
+    runs = stored(lined_up.groupBy("lane", "draw", "size").agg(F.sum("size").alias("tokens")))
+    ends = (
+        _placed(runs, "tokens")
+        .join(F.broadcast(wanted), "lane")
+        .where("rest - offset BETWEEN 0 AND tokens - 1")
+        .selectExpr("lane", "epochs", "rest - offset AS rest", "struct(draw, size) AS last", "tokens")
+        .withColumn("takes_last", F.expr("tokens - last.size + last.size div 2 < rest"))
+        .withColumn("splits_last", F.expr("NOT takes_last AND last.size div 2 < rest"))
+    )
+    ends = measure(ends, splits="count_if(splits_last)")
+    marked = lined_up.withColumn("place", F.struct("draw", "size")).join(F.broadcast(ends.rows), "lane")
+    copies = "IF(size > 0, int(epochs) + int(place < last OR place = last AND takes_last), 0)"
+    taken = marked.selectExpr("row", f"explode(array_repeat(0, {copies}))").select("row")
+    if not ends.metrics["splits"]:
+        return taken
+    tied = marked.where("splits_last AND place = last").select("row", "lane", "size", tie_breaks[0].alias("draw"))
+    return taken.union(_whole_rows(stored(tied), ends.rows.selectExpr("lane", "0 AS epochs", "rest"), tie_breaks[1:]))
+
+
+def _lined_up(rows: DataFrame, size: Column, source: str, key: str, seed: int) -> DataFrame:
+    """The packed rows with their ``lane``, ``size`` and seeded ``draw``. Rows without a key draw by their size."""
+    # Inside a struct a null source equals itself, so that the window and the join share one shuffle.
+    lane = F.struct(column(source).cast("string").alias("source"))
+    keyed = packed(rows, lane=lane, size=_tokens(size), key=column(key))
+    return keyed.withColumn("draw", F.xxhash64(F.lit(seed), "key", F.expr("nvl2(key, NULL, size)"))).drop("key")
+
+
+def _placed(lined_up: DataFrame, tokens: str) -> DataFrame:
+    """Add ``offset``: the ``tokens`` that come earlier in the lane."""
+    stretch_bits = (4 * int(lined_up.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    stretches = lined_up.withColumn("stretch", F.shiftright("draw", 64 - stretch_bits))
+    return with_offsets(stretches, "lane", "stretch", ["draw", "size"], tokens)
 
 
 def _tokens(size: Column) -> Column:
     return F.greatest(size.cast("bigint"), F.lit(0))
 
 
-def _share_table(plan: MixPlan, seed: int) -> pa.Table:
-    """The plan by source, with a seeded permutation of its blocks: ``(block * stride + shift) % blocks``."""
+def _shares(spark: SparkSession, plan: MixPlan, seed: int) -> DataFrame:
+    """The plan by ``lane``, with a seeded permutation of its blocks: ``(block * stride + shift) % blocks``."""
     entries = []
     for source, share in plan.shares.items():
         blocks, chance = sum(share.quotas), random.Random(repr((seed, source)))
@@ -154,7 +193,8 @@ def _share_table(plan: MixPlan, seed: int) -> pa.Table:
         entries.append((source, share.size, share.target, *shuffle, list(accumulate(share.quotas))))
     fields = {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "blocks": pa.int64()}
     fields |= {"stride": pa.int64(), "shift": pa.int64(), "quota_ends": pa.list_(pa.int64())}
-    return pa.Table.from_struct_array(pa.array(entries, pa.struct(fields)))
+    table = pa.Table.from_struct_array(pa.array(entries, pa.struct(fields)))
+    return spark.createDataFrame(table).withColumn("lane", F.struct("source"))
 
 
 def _spans(plan: MixPlan) -> Column:

@@ -88,11 +88,40 @@ def test_whole_documents_come_within_half_a_document_of_the_targets(rows):
     assert all(totals.get(source, 0) == pytest.approx(share.target, abs=33) for source, share in plan.shares.items())
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_whole_document_is_taken_as_often_as_its_middle_token(rows, seed):
+    plan = plan_mix(source_sizes(rows, F.col("words")), WEIGHTS)
+    expected = Counter()
+    for row in mix(rows, plan, F.col("words"), seed=seed).collect():
+        expected[row.doc_id, row.words] += sum(0 <= row.size // 2 - first < tokens for *_, first, tokens in row.spans)
+    mixed = mix_whole_documents(rows, plan, F.col("words"), seed=seed)
+    assert Counter(map(tuple, mixed.select("doc_id", "words").collect())) == expected
+
+
+def test_whole_documents_are_not_shuffled(rows, capsys):
+    mix_whole_documents(rows, plan_mix(source_sizes(rows, F.col("words")), WEIGHTS), F.col("words")).explain()
+    assert "partitioning(" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("key", [7, None])
+def test_an_epoch_can_end_among_rows_that_share_key_and_size(spark, key):
+    rows = spark.createDataFrame([(key, "hot", 10, number % 3) for number in range(300)], f"{SCHEMA}, variant int")
+    plan = plan_mix({"hot": 3000}, WEIGHTS, total_tokens=4500, block_tokens=10)
+
+    def taken(table) -> Counter:
+        return Counter(row.variant for row in mix_whole_documents(table, plan, F.col("words")).collect())
+
+    assert sorted((once := taken(rows)).values()) == [100, 150, 200]
+    assert taken(rows.repartition(5)) == once
+
+
 @pytest.mark.parametrize("listed", [[], [(1, None, None)]])
 def test_nothing_is_taken_from_nothing(spark, listed):
     rows = spark.createDataFrame(listed, SCHEMA)
-    mixed = mix(rows, plan_mix(source_sizes(rows, F.col("words")), WEIGHTS), F.col("words"))
+    plan = plan_mix(source_sizes(rows, F.col("words")), WEIGHTS)
+    mixed = mix(rows, plan, F.col("words"))
     assert mixed.select("size", "target", "taken", "spans").collect() == [(0, 0.0, 0, [])] * len(listed)
+    assert mix_whole_documents(rows, plan, F.col("words")).collect() == []
 
 
 def test_negative_weights_are_refused():
