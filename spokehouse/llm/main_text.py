@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,6 +42,9 @@ _PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pr
 _ARRANGING_TAGS = frozenset("blockquote dl figure header hgroup ol tbody tfoot thead tr ul".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes that give an element's topics or say what it has, and not what it is.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)-\S+|comments-(?:closed|open)\b)")
+_COMMENTS_HEADING = re.compile(r"(?:\d+ )?(?:reader |user )?comments?(?: ?\(\d+\))?:?|leave a (?:comment|reply)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The share of a paragraph's points that its container, and each container around that, receives.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
@@ -90,7 +95,7 @@ def _name_words(element: Element) -> set[str]:
         return set()
     # The id of a heading repeats its text and says nothing about its purpose.
     names = (element.attributes.get(name) or "" for name in (["class"] if element.tag in HEADINGS else ["class", "id"]))
-    return {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", " ".join(names)))}
 
 
 def _is_article(element: Element) -> bool:
@@ -109,33 +114,54 @@ def _subtree_totals(elements: list[Element], amounts: list[tuple[Element, int]])
 def _furniture(elements: list[Element], paragraphs: list[Paragraph]) -> list[bool]:
     """For each element, whether it is furniture or lies inside some.
 
-    A form, a header or a name such as ``has-sidebar`` may instead be a wrapper of the whole page. It is taken for one
-    if it holds the ``main`` element, or most of the prose and either the title or the only sign of an article.
+    A form, a header or a name such as ``layout-sidebar`` may instead be a wrapper of the whole page. It is taken for
+    one if it holds the ``main`` element, or most of the prose and either the title or the only sign of an article.
+    Reader comments do not count as prose there, since they are often longer than the article.
     """
     is_furniture, in_article, suspects = [False] * len(elements), [False] * len(elements), []
+    threads = set(_headed_as_comments(paragraphs))
     for element in elements[1:]:
         in_article[element.number] = in_article[element.parent.number] or _is_article(element)
         is_furniture[element.number] = is_furniture[element.parent.number] or _is_never_text(element)
-        if _is_suspect(element, in_article[element.number]):
+        if element in threads or _is_suspect(element, in_article[element.number]):
             suspects.append(element)
+    threads.update(element for element in suspects if _name_words(element) & _COMMENT_WORDS)
+
+    def take_out(element: Element) -> None:
+        is_furniture[element.number : element.last + 1] = [True] * (element.last + 1 - element.number)
 
     def within(tag: str) -> list[int]:
         found = (element for element in elements if element.tag == tag and not is_furniture[element.number])
         return _subtree_totals(elements, [(element, 1) for element in found])
 
+    mains, titles = within("main"), within("h1")
+    for element in suspects:
+        if element in threads and not (is_furniture[at := element.number] or mains[at] or titles[at]):
+            take_out(element)
+
     runs = (run for paragraph in paragraphs for run in paragraph.runs)
     prose = [(element, len(text)) for text, element, is_link in runs if not (is_link or is_furniture[element.number])]
-    chars, mains, titles, articles = _subtree_totals(elements, prose), within("main"), within("h1"), within("article")
+    chars, articles = _subtree_totals(elements, prose), within("article")
     for element in suspects:
         at, words = element.number, _name_words(element)
         holds_article = articles[at] == articles[0] and (articles[at] or words & _ARTICLE_WORDS and not titles[0])
         holds_most = 2 * chars[at] > chars[0] and element.tag != "header"
-        is_wrapper = mains[at] or holds_most and (titles[at] or holds_article and not words & _COMMENT_WORDS)
+        is_wrapper = mains[at] or holds_most and (titles[at] or holds_article)
         if not (is_furniture[at] or is_wrapper):
-            is_furniture[at : element.last + 1] = [True] * (element.last + 1 - at)
+            take_out(element)
     return is_furniture
 
 
+def _headed_as_comments(paragraphs: list[Paragraph]) -> Iterator[Element]:
+    """The elements, other than articles, that follow some text and open with a subheading such as "12 comments"."""
+    for before, paragraph in pairwise(paragraphs):
+        heading = paragraph.block
+        opens_parent = heading.tag in HEADINGS and heading.parent.number > before.block.number
+        if opens_parent and heading.tag != "h1" and not _is_article(heading.parent):
+            if _COMMENTS_HEADING.fullmatch(" ".join("".join(run[0] for run in paragraph.runs).lower().split())):
+                yield heading.parent
+
+
 def _is_never_text(element: Element) -> bool:
     attributes = element.attributes
     return (

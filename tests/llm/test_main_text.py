@@ -54,6 +54,39 @@ def test_a_short_article_beats_a_long_advert_and_an_empty_one_gives_nothing():
     assert main_text(f'<div class="ad">{ASIDE}</div><article></article><footer>{ASIDE}</footer>') == ""
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<article class="post tag-social category-advertising">{}</article>',
+        '<div class="entry tag-cookies comments-open">{}</div>',
+        '<div class="layout-sidebar"><article>{}</article></div>',
+        '<form id="page"><article>{}</article></form>',
+    ],
+)
+def test_an_article_named_like_furniture_stays_even_beside_longer_comments(around):
+    page = around.format(f"<h1>Title</h1>{STORY}") + f'<div id="comments">{f"<p>{ASIDE}" * 9}</div>'
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_a_titled_teaser_in_a_sidebar_is_still_furniture():
+    teaser = f'<div class="sidebar"><article><h1>Elsewhere</h1><p>{ASIDE}</article></div>'
+    assert main_text(f"{teaser}<article><h1>Title</h1>{STORY}</article>") == f"Title\n{FIRST}\n{SECOND}"
+    assert main_text(f"{teaser}<div>{STORY}</div>") == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("heading", ["Comments", "12 comments", "Reader Comments (3)", "Leave a <b>reply</b>"])
+def test_comments_are_known_by_their_heading_alone(heading):
+    thread = f"<section><h2>{heading}</h2>{f'<p>{ASIDE}' * 5}</section>"
+    assert main_text(f"<article>{STORY}{thread}</article>") == f"{FIRST}\n{SECOND}"
+    assert main_text(f"<div>{STORY}</div>{thread}") == f"{FIRST}\n{SECOND}"
+
+
+def test_a_heading_that_only_mentions_comments_belongs_to_the_article():
+    page = f"<article><h1>Comments</h1><p>{FIRST}<section><h2>Comments on the plan</h2><p>{SECOND}</section></article>"
+    assert main_text(page).split("\n") == ["Comments", FIRST, "Comments on the plan", SECOND]
+    assert main_text(f"<nav>{LINKS}</nav><article><h2>Comment</h2><p>{FIRST}</article>") == f"Comment\n{FIRST}"
+
+
 def test_of_equal_containers_the_first_wins():
     assert main_text("<div><article><p>first</article></div><div><article><p>other</article></div>") == "first"
 
