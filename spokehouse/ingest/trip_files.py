@@ -16,6 +16,7 @@ from spokehouse.schemas import SOURCE_MONTH, TRIP_COLUMNS, TRIP_FIELDS, TRIP_ROW
 from spokehouse.sinks.load_log import LoadRun
 from spokehouse.sinks.staging import LoadResult, Staged, load_rows, stage
 from spokehouse.sinks.warehouse import Warehouse
+from spokehouse.sources.archives import with_pieces
 from spokehouse.sources.tables import read_table
 
 RECORD_KEY = ["file_id", "record_no"]
@@ -40,13 +41,19 @@ def file_layouts(files: DataFrame) -> DataFrame:
 
 def with_layouts(files: DataFrame, records: DataFrame) -> DataFrame:
     """The records, empty lines left out, with their file's layout; it is null if the file is unknown."""
-    return lookup_join(records.where("record_text <> ''"), file_layouts(files), ["file_id"], "left")
+    is_piece = F.isnotnull("overflow") if "overflow" in records.columns else F.lit(False)
+    return lookup_join(records.where((F.col("record_text") != "") | is_piece), file_layouts(files), ["file_id"], "left")
 
 
 def stage_files(files: DataFrame, records: DataFrame, warehouse: Warehouse) -> Staged:
-    """Harmonise the files into month folders of trips and of rejected records. A row delivered twice counts once."""
-    classified = classify_trips(with_layouts(files, records.distinct()))
-    return stage(classified, TRIP_ROWS, warehouse, [*RECORD_KEY, "landed_at"], clustered=False)
+    """Harmonise the files into month folders of trips and of rejected records. A row delivered twice counts once.
+
+    Where the records have an ``overflow``, the further pieces of a huge malformed one are rejected as ``continued``.
+    """
+    classified, provenance = classify_trips(with_layouts(files, records.distinct())), [*RECORD_KEY, "landed_at"]
+    if "overflow" in records.columns:
+        classified, provenance = with_pieces(classified), [*provenance, "piece_no"]
+    return stage(classified, TRIP_ROWS, warehouse, provenance, clustered=False)
 
 
 def append_files(files: DataFrame, records: DataFrame, warehouse: Warehouse) -> LoadResult:

@@ -27,13 +27,17 @@ def stream_landing(
 
 
 def read_unpacked(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The landed trip files named ``YYYYMM*.csv``, in the shape of the tables ``trip_files`` and ``trip_records``."""
+    """The landed trip files named ``YYYYMM*.csv``, in the shape of the tables ``trip_files`` and ``trip_records``.
+
+    Further pieces of a huge malformed record are rows of their own, with only an ``overflow``.
+    """
     landed = read_landing(spark, folder, "source_id").where(r"file_name RLIKE r'(?is)\A\d{6}.*\.csv\z'")
     blocks = stored(spread_blocks(read_plain_blocks(landed))).withColumnRenamed("archive_id", "file_id")
     files = blocks.where("block_no = 0").selectExpr(
         "file_id", "source_id", "left(file_name, 6) AS yyyymm", "file_name", "landed_at", "header_line"
     )
-    return files, explode_records(blocks).select("file_id", "record_no", "record_text")
+    records = explode_records(blocks, keep_empty=True).where("record_no IS NOT NULL OR overflow IS NOT NULL")
+    return files, records.select("file_id", "record_no", "record_text", "overflow")
 
 
 def _listing_schema(publisher: str) -> str:

@@ -15,11 +15,13 @@ from spokehouse.functions.casts import spreadsheet_time, strict_cast, timetable_
 from spokehouse.functions.delimited import split_record
 from spokehouse.functions.literals import sql_strings
 from spokehouse.ingest.trip_archives import TripLoad
+from spokehouse.ingest.trip_files import stage_files
 from spokehouse.operators.harmonize import bind_fields, parse_headers
 from spokehouse.plans.archives import choose_trip_archives
 from spokehouse.schemas import TRIP_COLUMNS, TRIP_FIELDS
 from spokehouse.sources import unzip
 from spokehouse.sources.archives import explode_records, list_members, read_blocks
+from spokehouse.sources.landing import read_unpacked
 from spokehouse.sources.unzip import TRIP_MEMBERS, Overflow, record_blocks
 from tests.support.deliveries import listed, trip_archive
 from tests.support.plain_reader import read_csv
@@ -84,6 +86,19 @@ def test_a_quote_that_never_closes_is_one_malformed_record_quarantined_in_pieces
     assert max(len(piece.record_text) for piece in pieces) < 10 << 20
 
 
+def test_an_unpacked_file_also_has_all_pieces_of_such_a_record_quarantined(spark, warehouse, tmp_path):
+    # The unclosed quote is made up for the test.
+    swallowed, folder = 'c,"oops\n' + "d,fine\n" * 3_000_000, tmp_path / "files" / "source_id=1"
+    folder.mkdir(parents=True)
+    (folder / "202401.csv").write_text(f"ride_id,note\na,short\n{swallowed}")
+    staged = stage_files(*read_unpacked(spark, str(folder.parent)), warehouse)
+    pieces = staged.rejected.orderBy("piece_no").select("outcome", "record_no", "yyyymm", "record_text").collect()
+    assert listed(staged.accepted, "ride_id") == ["a"]
+    assert pieces[0][:3] == ("malformed", 2, "202401")
+    assert {piece[:3] for piece in pieces[1:]} == {("continued", 2, "202401")}
+    assert "".join(piece.record_text for piece in pieces) == swallowed
+
+
 @pytest.mark.parametrize("block_bytes", range(1, 30))
 def test_a_header_that_spans_lines_still_decides_the_separator(block_bytes):
     blocks = list(record_blocks(io.BytesIO(b'"ride\nid";name\r\n1;"a\nb"\r\n2;c'), block_bytes))
