@@ -83,17 +83,17 @@ def with_content(archives: DataFrame, chosen: DataFrame | Measured) -> DataFrame
 
     The bytes are not shuffled even if ``chosen`` is too large to broadcast, provided that its columns come from the
     archives' own rows and names. They are then worked out again, and only ids are sent: those of the chosen archives
-    or, as is usual in a large load, of the few others.
+    or, as is usual in a large load, of the few others. With other columns, only the chosen bytes are shuffled.
     """
     chosen = chosen if isinstance(chosen, Measured) else measure(chosen)
-    if not fits_broadcast(chosen) and "file_name" in archives.columns:
-        named = name_feed_archives(name_trip_archives(archives))
-        if set(chosen.rows.columns) <= set(named.columns):
-            losers = measure(archives.select("archive_id").join(chosen.rows.select("archive_id"), "archive_id", "anti"))
-            listed, how = (losers, "anti") if losers.count < chosen.count else (chosen, "semi")
-            if listed.count <= BROADCAST_ARCHIVE_IDS.value(archives.sparkSession):
-                kept = named.join(F.broadcast(listed.rows.select("archive_id")), "archive_id", how)
-                return kept.select(*chosen.rows.columns, "file_bytes")
+    if not fits_broadcast(chosen):
+        losers = measure(archives.select("archive_id").join(chosen.rows.select("archive_id"), "archive_id", "anti"))
+        listed, how = (losers, "anti") if losers.count < chosen.count else (chosen, "semi")
+        if listed.count <= BROADCAST_ARCHIVE_IDS.value(archives.sparkSession):
+            archives = archives.join(F.broadcast(listed.rows.select("archive_id")), "archive_id", how)
+            named = name_feed_archives(name_trip_archives(archives)) if "file_name" in archives.columns else archives
+            if set(chosen.rows.columns) <= set(named.columns):
+                return named.select(*chosen.rows.columns, "file_bytes")
     return lookup_join(archives.select("archive_id", "file_bytes"), chosen, ["archive_id"])
 
 

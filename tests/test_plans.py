@@ -13,7 +13,7 @@ from spokehouse.marts.flows import daily_flows
 from spokehouse.marts.stations import locate_stations, name_stations
 from spokehouse.operators.graphs import page_rank
 from spokehouse.operators.history import read_current_trips
-from spokehouse.plans.archives import Workload, archives_of_months, choose_trip_archives
+from spokehouse.plans.archives import Workload, archives_of_months, choose_trip_archives, with_content
 from spokehouse.plans.months import RunSettings, plan_months
 from spokehouse.sources.tables import read_table
 from spokehouse.transit.snapshots import present_stops
@@ -107,6 +107,15 @@ def test_archive_bytes_are_not_shuffled_even_if_the_chosen_cannot_be_broadcast(c
         assert "file_bytes" in plan and ") Exchange" not in plan
 
 
+def test_only_chosen_bytes_are_shuffled_to_meet_columns_that_the_archives_lack(cramped_spark, sample_dir, plan_of):
+    archives = read_table(cramped_spark, sample_dir, "trip_archives")
+    chosen = archives.where("archive_id % 5 = 0").selectExpr("archive_id", "crc32(file_bytes) AS checksum")
+    contents = with_content(archives, chosen)
+    plan = plan_of(contents)
+    assert plan.index(") BroadcastHashJoin") < plan.index(") Exchange")
+    assert contents.where("checksum <=> crc32(file_bytes)").count() == contents.count() == chosen.count() > 0
+
+
 def test_the_quality_report_joins_nothing(cramped_spark, sample_dir, plan_of):
     assert "Join" not in plan_of(QUERIES["trips_quality_report"](cramped_spark, sample_dir))
 
