@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.literals import sql_string, sql_strings
-from spokehouse.operators.checkpoints import checkpointed, measure, stored
+from spokehouse.operators.checkpoints import measure, stored
 from spokehouse.operators.harmonize import with_computed
 from spokehouse.operators.joins import lookup_join
 from spokehouse.sources.archives import read_unknown_blocks, spread_blocks
@@ -45,7 +45,7 @@ def detect_dialects(archives: DataFrame) -> DataFrame:
     position, from 1, and the Spark pattern of each column of dates; ``date_format`` is that of the fullest one.
     """
     member = [*(column for column in archives.columns if column != "file_bytes"), "member_no", "member_name"]
-    records = checkpointed(_records(archives, member))
+    records = stored(_records(archives, member))
     layouts = measure(_layouts(records, member))
     shapes = stored(_cell_shapes(lookup_join(records, layouts, member), member))
     described = layouts.rows.join(_header_votes(shapes, member), member)
