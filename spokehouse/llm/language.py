@@ -75,7 +75,8 @@ class LanguageModel:
 
         Each task adds up its own counts, so a language sends one row for a bucket from a task however common it is.
         """
-        examples = rows.select(column(label).cast("string").alias("label"), text_of(text).alias("text")).dropna()
+        labelled = rows.where(column(label).isNotNull())
+        examples = labelled.select(column(label).cast("string").alias("label"), text_of(text).alias("text"))
         most = _MOST_WEIGHTS // ngrams.buckets
         labels = sorted(row.label for row in examples.select("label").distinct().limit(most + 1).collect())
         if len(labels) > most:
