@@ -37,15 +37,15 @@ _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 class RepeatRules:
     """What counts as a repeat. Units are compared as their lower-cased words, whatever the white space.
 
-    ``separator`` ends a unit: a line break for lines, two for paragraphs. Neighbouring repeated units go only if they
-    have ``min_words`` together, as headings and short phrases recur by chance; 1 removes every repeated line.
+    ``separator`` ends a unit: a line break for lines, two for paragraphs. Every repeated unit goes, however short.
+    With a greater ``min_words``, neighbouring repeated units go only if they have that many words together.
 
     A repeated passage of ``passage_words`` is found wherever it lies, through windows of ``window_words``. If it
     starts or ends inside a line, up to the difference of the two may stay at that end. None looks at lines only.
     """
 
     separator: str = "\n"
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
     window_words: int = 40
 

@@ -13,6 +13,7 @@ import sentencepiece
 
 from spokehouse.llm import queries
 from spokehouse.llm.tokenizer_files import tokenizer_path
+from tests.llm.test_repeats import removed_words, repeated_words
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 from tests.support.compare import assert_same_rows
 from tests.support.tables import table_rows
@@ -65,7 +66,10 @@ def test_no_passage_of_fifty_words_stays_in_two_documents(spark, sample_dir, tex
     rows = queries.documents_without_repeats(spark, sample_dir).collect()
     assert shared_passages(texts.values()) > 0 == shared_passages(row.text for row in rows)
     assert all(len(row.text) + row.removed_chars == len(texts[row.doc_id]) for row in rows)
-    assert sum(row.removed_chars == 0 for row in rows) > len(texts) / 2
+    rows, originals = sorted(rows), [text for _, text in sorted(texts.items())]
+    for row, must_go, may_go in zip(rows, repeated_words(originals), repeated_words(originals, 40), strict=True):
+        assert must_go <= removed_words(texts[row.doc_id], row.removed) <= may_go
+        assert may_go or row.text == texts[row.doc_id]
 
 
 def test_each_source_comes_near_its_target(spark, sample_dir, texts):

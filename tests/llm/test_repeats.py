@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from spokehouse.llm.repeats import RepeatRules, _occurrences, remove_repeats
+from spokehouse.llm.repeats import RepeatRules, _occurrences, remove_repeats, without_repeats
 from tests.llm.corpus import ODD_TEXTS, broken_utf8, documents, extras_survive, prose, with_clashing_columns
 
 EVERY_LINE = RepeatRules(min_words=1, passage_words=None)
@@ -25,6 +26,29 @@ def kept_texts(spark, texts: list[str | None], rules: RepeatRules = RepeatRules(
     return [row.kept_text for row in rows]
 
 
+def repeated_words(texts: list[str], passage_words: int | None = None) -> list[set[int]]:
+    """For each text, the numbers of its words that lie in a line, or a passage of that length, that came earlier."""
+    seen, repeated = set(), []
+    for text in texts:
+        words, units = [], set()
+        for line in map(str.split, text.lower().split("\n")):
+            units.add((len(words), len(words) + len(line)))
+            words += line
+        if passage_words:
+            units |= {(end - passage_words, end) for end in range(passage_words, len(words) + 1)}
+        repeated.append(set())
+        for first, end in sorted(units):
+            if (unit := " ".join(words[first:end])) in seen:
+                repeated[-1].update(range(first, end))
+            seen.add(unit)
+    return repeated
+
+
+def removed_words(text: str, removed: list[tuple[int, int]]) -> set[int]:
+    words = enumerate(re.finditer(r"\S+", text))
+    return {number for number, word in words if any(start <= word.start() < end for start, end in removed)}
+
+
 def test_only_the_earliest_occurrence_of_a_line_stays(either_spark):
     draw = random.Random(1)
     lines = [prose(draw.randint(1, 4), seed, "é \U0001f6b2 ko") for seed in range(150)] + ["", " "]
@@ -54,7 +78,14 @@ def test_paragraphs_can_be_the_units(spark):
 def test_short_lines_go_only_in_a_long_enough_run(spark):
     greeting, verse = prose(19, 1), "\n".join(prose(5, seed) for seed in range(2, 6))
     texts = [f"{greeting}\nfirst\n{verse}", f"{greeting}\nsecond\n{verse}"]
-    assert kept_texts(spark, texts) == [texts[0], f"{greeting}\nsecond"]
+    assert kept_texts(spark, texts, RepeatRules(min_words=20)) == [texts[0], f"{greeting}\nsecond"]
+
+
+def test_short_boilerplate_between_original_lines_goes_by_default(spark):
+    texts = [f"opening {number}\nShare this page\nending {number}\nTop" for number in range(3)]
+    expected = [texts[0], "opening 1\nending 1", "opening 2\nending 2"]
+    assert kept_texts(spark, texts) == expected
+    assert [row.text for row in sorted(without_repeats(documents(spark, texts)).collect())] == expected
 
 
 def test_a_passage_inside_a_line_is_always_found_and_nothing_else_goes(spark):
