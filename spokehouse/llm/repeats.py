@@ -5,6 +5,7 @@ earliest occurrence stays and the others are removed.
 
 Lines alone would miss a passage that was pasted into the middle of a line or wrapped anew. So some windows of words
 are units too. They are chosen by their own hashes (winnowing), which makes every copy of a passage choose the same.
+Where such a window lies near the end of a cut, a second pass grows it word by word to the true end of the repeat.
 """
 
 from __future__ import annotations
@@ -21,15 +22,19 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.batches import by_slices, offsets_of, slices
+from spokehouse.llm.batches import offsets_of, slices
 from spokehouse.llm.columns import column, packed, text_of, unpacked, with_fields
 from spokehouse.llm.shipping import ship_library
-from spokehouse.operators.checkpoints import measure
+from spokehouse.operators.checkpoints import Measured, measure, stored
 from spokehouse.operators.joins import lookup_join
 
 _FACTOR = 0x9E3779B97F4A7C15
 _LAST_RANK = (1 << 63) - 1
-_OCCURRENCES = "digest bigint, rank bigint, text_hash bigint, first_word int, end_word int, is_beaten boolean"
+_DOCUMENT = ["rank", "text_hash"]
+_OCCURRENCES = (
+    "digest bigint, rank bigint, text_hash bigint, first_word int, end_word int, "
+    "is_beaten boolean, recurs boolean, has_new_context boolean"
+)
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 
 
@@ -40,8 +45,8 @@ class RepeatRules:
     ``separator`` ends a unit: a line break for lines, two for paragraphs. Every repeated unit goes, however short.
     With a greater ``min_words``, neighbouring repeated units go only if they have that many words together.
 
-    A repeated passage of ``passage_words`` is found wherever it lies, through windows of ``window_words``. If it
-    starts or ends inside a line, up to the difference of the two may stay at that end. None looks at lines only.
+    A repeated passage of ``passage_words`` is found wherever it lies, through windows of ``window_words``, and goes
+    from its first word to its last. So does a shorter one whose copies share a window. None looks at lines only.
     """
 
     separator: str = "\n"
@@ -55,6 +60,11 @@ class RepeatRules:
         if self.passage_words is not None and not 1 <= self.min_words <= self.window_words <= self.passage_words:
             raise ValueError("min_words, window_words and passage_words must be positive and ascend")
 
+    @property
+    def reach(self) -> int:
+        """The most words by which a repeat can go on past its outermost chosen window."""
+        return 0 if self.passage_words is None else self.passage_words - self.window_words
+
 
 def remove_repeats(
     rows: DataFrame, rank: str = "doc_id", text: str = "text", rules: RepeatRules = RepeatRules()
@@ -87,38 +97,84 @@ def _cut_rows(rows: DataFrame, rank: str, text: str, rules: RepeatRules) -> Data
     )
     original = F.col("row")[text]
     texts = documents.select("rank", "text_hash", original.alias("text")).withColumn("text", text_of("text"))
+    shared = _shared_units(texts, rules)
+    if rules.reach:
+        repeats = _grown_repeats(texts, stored(shared), rules)
+    else:
+        repeats = shared.where("is_repeat")
+    stretches = (
+        _with_stretches(repeats)
+        .where(F.col("stretch_end") - F.col("stretch_first") >= rules.min_words)
+        .groupBy(*_DOCUMENT)
+        .agg(F.flatten(F.sort_array(F.collect_set(F.array("stretch_first", "stretch_end")))).alias("stretches"))
+    )
+    marked = lookup_join(documents, measure(stretches, as_parquet=True), _DOCUMENT, "left")
+    # Only the texts that lose something pass through Python again.
+    affected = F.when(F.isnotnull("stretches"), F.make_valid_utf8(original))
+    result = with_fields(marked, _cut_out(affected, F.col("stretches")))
+    return result.withColumn("kept_text", F.coalesce("kept_text", original))
+
+
+def _shared_units(texts: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Every occurrence of the units that occur more than once, with ``is_repeat`` true for all but the earliest."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], 16 << 20):
                 yield _occurrences(batch[part], rules)
 
-    place = F.rank().over(Window.partitionBy("digest").orderBy("rank", "text_hash", "first_word"))
-    repeats = (
+    in_group = Window.partitionBy("digest").orderBy(*_DOCUMENT, "first_word")
+    unscrambled = "IF(is_beaten, digest ^ text_hash ^ shiftleft(rank, 32) ^ first_word, digest) AS digest"
+    return (
         texts.mapInArrow(find, _OCCURRENCES)
-        .withColumn("place", place)
-        .where("is_beaten OR place > 1")
-        .groupBy("rank", "text_hash")
-        .agg(F.sort_array(F.collect_set(F.expr("shiftleft(bigint(first_word), 32) | end_word"))).alias("units"))
+        .withColumns({"place": F.rank().over(in_group), "follower": F.lead("rank").over(in_group)})
+        .withColumn("is_repeat", F.expr("is_beaten OR place > 1"))
+        .where("is_repeat OR recurs OR follower IS NOT NULL")
+        .selectExpr(unscrambled, *_DOCUMENT, "first_word", "end_word", "is_repeat", "has_new_context")
     )
-    stretches = with_fields(repeats, F.struct(_stretches(F.col("units"), rules.min_words).alias("stretches")))
-    cuts = measure(stretches.where("size(stretches) > 0").drop("units"), as_parquet=True)
-    marked = lookup_join(documents, cuts, ["rank", "text_hash"], "left")
-    # Only the texts that lose something pass through Python again.
-    affected = F.when(F.isnotnull("stretches"), F.make_valid_utf8(original))
-    result = with_fields(marked, _cut_out(affected, F.col("stretches")))
-    return result.withColumn("kept_text", F.coalesce("kept_text", original))
+
+
+def _with_stretches(units: DataFrame) -> DataFrame:
+    """Add ``stretch_first`` and ``stretch_end``: the run of touching or overlapping units that each one lies in."""
+    in_text = Window.partitionBy(*_DOCUMENT).orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        units.withColumn("reached", reached)
+        .withColumn("stretch_first", F.max(F.expr("IF(first_word <= reached, NULL, first_word)")).over(in_text))
+        .withColumn("stretch_end", F.max("end_word").over(Window.partitionBy(*_DOCUMENT, "stretch_first")))
+    )
+
+
+def _grown_repeats(texts: DataFrame, shared: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The stretches of repeated units, and the repeats that windows near their ends grow into.
+
+    Such a window grows in each of its contexts, as the copy that agrees longest with it need not be the earliest.
+    """
+    repeats = stored(_with_stretches(shared.where("is_repeat")))
+    is_window = f"end_word - first_word = {rules.window_words}"
+    margins = "stack(2, true, first_word - nullif(stretch_first, 0), false, stretch_end - end_word) AS (back, margin)"
+    outer = repeats.where(is_window).selectExpr("*", margins).where(F.col("margin") < rules.reach)
+    sides = outer.select("digest", "back").distinct()
+    copies = lookup_join(shared.where(is_window).where("has_new_context"), sides, ["digest"])
+    windows = outer.unionByName(copies, allowMissingColumns=True).groupBy(*_DOCUMENT).agg(
+        F.expr("collect_set(first_word) FILTER (WHERE back) AS backward"),
+        F.expr("collect_set(first_word) FILTER (WHERE NOT back) AS forward"),
+    )
+    grown = _shared_units(lookup_join(texts, measure(windows, as_parquet=True), _DOCUMENT), rules).where("is_repeat")
+    found = repeats.selectExpr(*_DOCUMENT, "stretch_first AS first_word", "stretch_end AS end_word").distinct()
+    return found.union(grown.select(*found.columns))
 
 
 def _occurrences(batch: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
     """The units of a batch, with those that an earlier one in the same batch has already beaten marked as such.
 
     A beaten unit needs no group, so its digest is scrambled. However common a line is, its group therefore gets only
-    one row from a batch, and its other occurrences spread evenly over the cluster.
+    one row from a batch, and its other occurrences spread evenly over the cluster. A unit ``recurs`` if a later one in
+    the batch equals it, and ``has_new_context`` unless an earlier one also has the same words within reach.
     """
-    parts = [(part.start, _units(batch["text"][part].to_pylist(), rules)) for part in slices(batch["text"], 1 << 20)]
+    parts = [(part.start, _units(batch[part], rules)) for part in slices(batch["text"], 1 << 20)]
     rows = np.concatenate([start + units[0] for start, units in parts])
-    digests, firsts, ends = (np.concatenate([units[field] for _, units in parts]) for field in (1, 2, 3))
+    digests, firsts, ends, contexts = (np.concatenate([units[field] for _, units in parts]) for field in (1, 2, 3, 4))
     ranks, text_hashes = batch["rank"].to_numpy(), batch["text_hash"].to_numpy()
 
     # One row stands for all that are equal in rank and text, and ``standing`` orders them.
@@ -126,16 +182,21 @@ def _occurrences(batch: pa.RecordBatch, rules: RepeatRules) -> pa.RecordBatch:
     order = np.flatnonzero(distinct[standing[rows]] == rows)
     order = order[np.lexsort(((standing[rows] << 32 | firsts)[order], digests[order]))]
     rows, digests, firsts, ends = rows[order], digests[order], firsts[order], ends[order]
-    is_beaten = np.zeros(len(order), bool)
+    is_beaten, has_new_context = np.zeros((2, len(order)), bool)
     is_beaten[1:] = digests[1:] == digests[:-1]
-    scrambled = digests ^ (text_hashes[rows] + (ranks[rows] << 32) + firsts)
+    has_new_context[np.unique(contexts[order], return_index=True)[1]] = True
+    scrambled = digests ^ text_hashes[rows] ^ (ranks[rows] << 32) ^ firsts
     columns = [np.where(is_beaten, scrambled, digests), ranks[rows], text_hashes[rows]]
-    columns += [firsts.astype(np.int32), ends.astype(np.int32), is_beaten]
+    columns += [firsts.astype(np.int32), ends.astype(np.int32), is_beaten, np.roll(is_beaten, -1), has_new_context]
     return pa.record_batch(columns, [field.split()[0] for field in _OCCURRENCES.split(", ")])
 
 
-def _units(texts: list[str], rules: RepeatRules) -> tuple[np.ndarray, ...]:
-    """The lines and chosen windows of the texts: each one's text, digest, first word and end word."""
+def _units(batch: pa.RecordBatch, rules: RepeatRules) -> tuple[np.ndarray, ...]:
+    """The lines and chosen windows of the texts: each one's text, digest, first word, end word and context digest.
+
+    If the batch names windows to grow ``backward`` and ``forward``, the units are instead what those can grow into.
+    """
+    texts = batch["text"].to_pylist()
     lines = [[line.split() for line in text.lower().split(rules.separator)] for text in texts]
     line_offsets = offsets_of([len(words) for words in chain.from_iterable(lines)])
     text_offsets = line_offsets[offsets_of([len(own) for own in lines])]
@@ -152,7 +213,9 @@ def _units(texts: list[str], rules: RepeatRules) -> tuple[np.ndarray, ...]:
 
     boundaries = line_offsets[np.append(True, np.diff(line_offsets) > 0)]
     firsts, ends = boundaries[:-1], boundaries[1:]
-    if rules.passage_words is not None and len(hashes) >= rules.passage_words:
+    if "forward" in batch.column_names:
+        firsts, ends = _grown(batch, text_offsets, rules)
+    elif rules.passage_words is not None and len(hashes) >= rules.passage_words:
         starts = np.arange(len(hashes) - rules.window_words + 1)
         in_passage = rules.passage_words - rules.window_words + 1
         least = sliding_window_view(digest(starts, starts + rules.window_words), in_passage).argmin(axis=1)
@@ -163,25 +226,24 @@ def _units(texts: list[str], rules: RepeatRules) -> tuple[np.ndarray, ...]:
         chosen = np.flatnonzero(is_chosen)
         firsts, ends = np.concatenate([firsts, chosen]), np.concatenate([ends, chosen + rules.window_words])
     owners = text_of_word[firsts]
-    return owners, digest(firsts, ends), firsts - text_offsets[owners], ends - text_offsets[owners]
+    before = digest(np.maximum(firsts - rules.reach, text_offsets[owners]), ends)
+    after = digest(firsts, np.minimum(ends + rules.reach, text_offsets[owners + 1]))
+    return owners, digest(firsts, ends), firsts - text_offsets[owners], ends - text_offsets[owners], before + 2 * after
 
 
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def _stretches(units: Column, min_words: int) -> Column:
-    """The first and end words of the stretches that go, from a text's sorted repeated units with both in one number."""
-
-    def merged(own: list[int]) -> list[int]:
-        stretches = [[0, 0]]
-        for first, end in (divmod(unit, 1 << 32) for unit in own):
-            if first > stretches[-1][1]:
-                stretches.append([first, end])
-            stretches[-1][1] = max(stretches[-1][1], end)
-        return [word for first, end in stretches if end - first >= max(min_words, 1) for word in (first, end)]
-
-    return by_slices(lambda lists: pa.array(map(merged, lists.to_pylist()), pa.list_(pa.int32())), units, "array<int>")
+def _grown(batch: pa.RecordBatch, text_offsets: np.ndarray, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray]:
+    """The first and end words of the distinct ranges that extend the named windows by one word, two words and so on."""
+    steps, grown = np.arange(1, rules.reach + 1), []
+    for windows, sooner, later in ((batch["backward"], steps, 0), (batch["forward"], 0, steps)):
+        owners = windows.value_parent_indices().to_numpy()[:, None]
+        starts = text_offsets[owners] + windows.flatten().to_numpy()[:, None]
+        firsts, ends = starts - sooner, starts + rules.window_words + later
+        grown.append((firsts << 32 | ends)[(firsts >= text_offsets[owners]) & (ends <= text_offsets[owners + 1])])
+    return np.divmod(np.unique(np.concatenate(grown)), 1 << 32)
 
 
 def _cut_out(text: Column, stretches: Column) -> Column:

@@ -67,7 +67,7 @@ def test_no_passage_of_fifty_words_stays_in_two_documents(spark, sample_dir, tex
     assert shared_passages(texts.values()) > 0 == shared_passages(row.text for row in rows)
     assert all(len(row.text) + row.removed_chars == len(texts[row.doc_id]) for row in rows)
     rows, originals = sorted(rows), [text for _, text in sorted(texts.items())]
-    for row, must_go, may_go in zip(rows, repeated_words(originals), repeated_words(originals, 40), strict=True):
+    for row, must_go, may_go in zip(rows, repeated_words(originals, 50), repeated_words(originals, 40), strict=True):
         assert must_go <= removed_words(texts[row.doc_id], row.removed) <= may_go
         assert may_go or row.text == texts[row.doc_id]
 

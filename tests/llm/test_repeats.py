@@ -94,10 +94,28 @@ def test_a_passage_inside_a_line_is_always_found_and_nothing_else_goes(spark):
     texts += [prose(300, 1000 + seed) for seed in range(20)]
     kept = kept_texts(spark, texts)
     assert kept[:40] == texts[:40] and kept[200:] == texts[200:]
-    for before, after in zip(texts[40:200], kept[40:200]):
-        own = [word for word in before.split() if "-" not in word]
-        assert [word for word in after.split() if "-" not in word] == own
-        assert len(after.split()) <= min(len(own) + 20, len(before.split()) - 40)
+    # A neighbouring word that an earlier copy happens to have too is part of the repeat.
+    for before, after, repeated in zip(texts[40:200], kept[40:200], repeated_words(texts, 50)[40:200]):
+        assert after.split() == [word for at, word in enumerate(before.split()) if at not in repeated]
+        assert "-" not in after
+
+
+def test_a_passage_inside_a_line_goes_from_its_first_word_to_its_last(either_spark):
+    passages = [prose(50 + number, number) for number in range(20)]
+    texts = [f"before{number} {passages[number % 20]} after{number}" for number in range(80)]
+    assert kept_texts(either_spark, texts) == texts[:20] + [f"before{number} after{number}" for number in range(20, 80)]
+
+
+def test_overlapping_excerpts_lose_all_that_any_earlier_one_had(spark):
+    draw, source = random.Random(2), prose(900, 1).split()
+
+    def excerpt() -> str:
+        return " ".join([*source[draw.randrange(800) :][: draw.randint(30, 110)], f"own{draw.random()}"])
+
+    texts = [f"{excerpt()} {excerpt()}" for _ in range(60)]
+    rows = sorted(remove_repeats(documents(spark, texts)).collect())
+    for row, must_go, may_go in zip(rows, repeated_words(texts, 50), repeated_words(texts, 40), strict=True):
+        assert must_go <= removed_words(row.text, row.removed) <= may_go
 
 
 def test_odd_rows_have_defined_results(either_spark):
