@@ -30,11 +30,12 @@ _BLOCK_TOKENS, _BLOCKS_PER_SOURCE = 2048, 1024
 
 @dataclass(frozen=True)
 class Share:
-    """A source's tokens, the tokens that it should give, and the blocks that it gives to each shard."""
+    """A source's tokens, the tokens that it should give, its blocks in each shard, and the tokens in those blocks."""
 
     size: int
     target: float
     quotas: list[int]
+    given: int
 
 
 @dataclass(frozen=True)
@@ -92,19 +93,31 @@ def plan_mix(
     """Whole quotas of blocks for each source and shard, for a mix of ``total_tokens``, by default the corpus's size.
 
     No source is asked for more than ``max_epochs`` times its size, and one without a weight gives nothing. Blocks
-    have 2048 tokens by default, or fewer if the average source would otherwise get under 1024 of them.
+    have 2048 tokens by default, or fewer if the average source would otherwise get under 1024 of them. A source whose
+    target is all its epochs gives exactly that, however small it is: where the epochs end, its last block is shorter.
     """
     if min(weights.values(), default=0) < 0 or not 1 <= shards <= _MOST_QUOTAS // max(len(sizes), 1):
         raise ValueError(f"weights must not be negative, and sources times shards must be from 1 to {_MOST_QUOTAS}")
     total = sum(sizes.values()) if total_tokens is None else total_tokens
     block = block_tokens or min(_BLOCK_TOKENS, max(1, total // (_BLOCKS_PER_SOURCE * max(len(sizes), 1))))
     exact = [Fraction(weights.get(source, 0)) for source in sizes]
-    targets = capped_shares(exact, Fraction(total), [max_epochs * size for size in sizes.values()])
-    seats, caps = round(sum(targets) / block), [max_epochs * size // block for size in sizes.values()]
+    limits = [max_epochs * size for size in sizes.values()]
+    targets = capped_shares(exact, Fraction(total), limits)
+    blocks = _awarded_blocks(exact, targets, limits, block)
     # More seats never cost a source one, so the differences between growing houses are the quotas of the shards.
-    houses = [sainte_lague(exact, seats * shard // shards, caps) for shard in range(shards + 1)]
+    houses = [sainte_lague(exact, sum(blocks) * shard // shards, blocks) for shard in range(shards + 1)]
     quotas = ([after - before for before, after in pairwise(won)] for won in zip(*houses))
-    return MixPlan(block, dict(zip(sizes, map(Share, sizes.values(), map(float, targets), quotas))))
+    given = (min(won * block, limit) for won, limit in zip(blocks, limits))
+    return MixPlan(block, dict(zip(sizes, map(Share, sizes.values(), map(float, targets), quotas, given))))
+
+
+def _awarded_blocks(weights: list[Fraction], targets: list[Fraction], limits: list[int], block: int) -> list[int]:
+    """A source whose target is its limit gets every block that it has a token for. The others compete for theirs."""
+    caps = [-(-limit // block) for limit in limits]
+    competing = [weight * (target < limit) for weight, target, limit in zip(weights, targets, limits)]
+    seats = round(sum(target for target, limit in zip(targets, limits) if target < limit) / block)
+    won = sainte_lague(competing, seats, caps)
+    return [own if target < limit else cap for own, cap, target, limit in zip(won, caps, targets, limits)]
 
 
 def mix(
@@ -132,9 +145,8 @@ def mix_whole_documents(
     A source gives some full epochs, and then its rows up to one place in their order. Only keys and sizes are shuffled
     to find that place. Among rows equal in key and size the other columns decide, and rows without a token go.
     """
-    tokens = f"blocks * {plan.block_tokens}"
     shares = _shares(rows.sparkSession, plan, seed).where("source_size > 0")
-    wanted = shares.selectExpr("lane", f"{tokens} div source_size AS epochs", f"{tokens} % source_size AS rest")
+    wanted = shares.selectExpr("lane", "given div source_size AS epochs", "given % source_size AS rest")
     tie_breaks = [F.xxhash64(F.lit(seed), F.col("row").cast("string")), F.xxhash64(F.monotonically_increasing_id())]
     return unpacked(_whole_rows(_lined_up(rows, size, source, key, seed), wanted, tie_breaks))
 
@@ -190,9 +202,9 @@ def _shares(spark: SparkSession, plan: MixPlan, seed: int) -> DataFrame:
         blocks, chance = sum(share.quotas), random.Random(repr((seed, source)))
         stride = next(step for step in count(chance.randrange(1 << 19, 1 << 20)) if math.gcd(step, blocks or 1) == 1)
         shuffle = (blocks, stride, chance.randrange(blocks or 1))
-        entries.append((source, share.size, share.target, *shuffle, list(accumulate(share.quotas))))
+        entries.append((source, share.size, share.target, *shuffle, list(accumulate(share.quotas)), share.given))
     fields = {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "blocks": pa.int64()}
-    fields |= {"stride": pa.int64(), "shift": pa.int64(), "quota_ends": pa.list_(pa.int64())}
+    fields |= {"stride": pa.int64(), "shift": pa.int64(), "quota_ends": pa.list_(pa.int64()), "given": pa.int64()}
     table = pa.Table.from_struct_array(pa.array(entries, pa.struct(fields)))
     return spark.createDataFrame(table).withColumn("lane", F.struct("source"))
 
@@ -203,7 +215,7 @@ def _spans(plan: MixPlan) -> Column:
     shards = max((len(share.quotas) for share in plan.shares.values()), default=0)
 
     def in_epoch(start: Column) -> Column:
-        end = F.least(start + F.col("size"), F.col("blocks") * block_tokens)
+        end = F.least(start + F.col("size"), F.col("given"))
 
         def in_block(block: Column) -> Column:
             first = F.greatest(start, block * block_tokens)
@@ -218,7 +230,7 @@ def _spans(plan: MixPlan) -> Column:
         first_block, last_block = (F.call_function("div", token, block_tokens) for token in (start, end - 1))
         return F.transform(F.sequence(first_block, last_block), in_block)
 
-    last_token = F.col("blocks") * block_tokens - 1
+    last_token = F.col("given") - 1
     is_taken = (F.col("size") > 0) & (F.col("offset") <= last_token)
     starts = F.when(is_taken, F.sequence("offset", last_token, "source_size")).otherwise(F.array())
     return F.flatten(F.transform(starts, in_epoch))

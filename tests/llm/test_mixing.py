@@ -62,7 +62,10 @@ def test_blocks_are_full_and_fill_the_quota_of_each_source_in_each_shard(rows):
             uses.update(range(first, first + tokens))
         assert row.taken == uses.total() <= 3 * row.size and set(uses) <= set(range(row.size))
         epochs[row.source] |= {uses[token] for token in range(row.size)}
-    assert set(blocks.values()) == {32}
+    capped = {source: 3 * sizes[source] for source in ("mid", "tiny")}
+    assert all(plan.shares[source].target == limit for source, limit in capped.items())
+    short = {(source, block): tokens for (source, _, block), tokens in blocks.items() if tokens != 32}
+    assert short == {(source, limit // 32): limit % 32 for source, limit in capped.items()}
     assert all(max(own) - min(own) <= 1 for own in epochs.values() if own)
     filled = Counter((source, shard) for source, shard, _ in blocks)
     for source, share in plan.shares.items():
@@ -70,6 +73,18 @@ def test_blocks_are_full_and_fill_the_quota_of_each_source_in_each_shard(rows):
         assert 32 * sum(share.quotas) == pytest.approx(share.target, abs=32)
 
 
+def test_tiny_sources_beside_a_huge_one_reach_their_targets(spark):
+    small = {"word": 1, "page": 600, "leaflet": 1300}
+    listed = [(number, *row) for number, row in enumerate([("huge", 50_000)] * 1000 + list(small.items()))]
+    rows, words = spark.createDataFrame(listed, SCHEMA), F.col("words")
+    plan = plan_mix(source_sizes(rows, words), dict.fromkeys([*small, "huge"], 1))
+    taken = dict(mix(rows, plan, words).groupBy("source").sum("taken").collect())
+    assert plan.block_tokens == 2048 and taken.pop("huge") == pytest.approx(plan.shares["huge"].target, abs=1024)
+    assert taken == {source: 3 * size for source, size in small.items()}
+    whole = mix_whole_documents(rows, plan, words).where("source <> 'huge'")
+    assert Counter(row.source for row in whole.collect()) == dict.fromkeys(small, 3)
+
+
 def test_the_seed_decides_the_mix_and_the_partitioning_does_not(rows):
     plan = plan_mix(source_sizes(rows, F.col("words")), WEIGHTS)
 
