@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import word_count
-from spokehouse.llm.language import LanguageModel
+from spokehouse.llm.language import keep_identified_by_others
 from spokehouse.llm.mixing import mix_whole_documents
 from spokehouse.llm.pieces import encode_pieces
 from spokehouse.llm.queries import read_corpus_table, standard_mix
@@ -26,9 +26,10 @@ from spokehouse.workspace import literal_path, scratch_folder, scratch_scope
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop every text that is not clearly in one of them.
 
-    Texts that are null or have no letter go. If no document has a label, all others stay.
+    No text is judged by what it or its exact copies taught. Texts that are null or have no letter go. If no document
+    has a label, all others stay.
     """
-    return LanguageModel.fit(docs).keep_identified(docs)
+    return keep_identified_by_others(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

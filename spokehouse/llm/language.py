@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.batches import by_slices, offsets_of, slices
 from spokehouse.llm.columns import column, packed, text_of, unpacked, with_fields
 from spokehouse.llm.shipping import ship_library
+from spokehouse.operators.joins import lookup_join
 
 UNDETERMINED = "und"
 
@@ -58,6 +59,16 @@ class NGrams:
                 buckets[gaps] = self.buckets
                 yield rows, np.maximum(offsets[rows] - start, 0), buckets
 
+    def counted(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets that the n-grams of the texts fall into, and how many fall into each."""
+        parts = (buckets for _, _, buckets in self.sparse_rows(texts))
+        if texts.nbytes * self.longest < self.buckets:
+            used, counts = np.unique(np.concatenate(list(parts), dtype=np.int32), return_counts=True)
+        else:
+            dense = sum(np.bincount(buckets, minlength=self.buckets + 1) for buckets in parts)
+            used, counts = np.flatnonzero(dense), dense[dense > 0]
+        return used[used < self.buckets], counts[used < self.buckets]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -75,24 +86,8 @@ class LanguageModel:
 
         Each task adds up its own counts, so a language sends one row for a bucket from a task however common it is.
         """
-        labelled = rows.where(column(label).isNotNull())
-        examples = labelled.select(column(label).cast("string").alias("label"), text_of(text).alias("text"))
-        most = _MOST_WEIGHTS // ngrams.buckets
-        labels = sorted(row.label for row in examples.select("label").distinct().limit(most + 1).collect())
-        if len(labels) > most:
-            raise ValueError(f"more than {most} languages need fewer than {ngrams.bucket_bits} bucket bits")
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for name, counts in _count_ngrams(batches, ngrams).items():
-                used = np.flatnonzero(counts)
-                yield pa.record_batch({"cell": labels.index(name) * len(counts) + used, "seen": counts[used]})
-
-        ship_library(rows.sparkSession)
-        cells = examples.mapInArrow(count, "cell bigint, seen bigint").groupBy("cell").sum("seen").toArrow()
-        counts = np.zeros((len(labels), ngrams.buckets + 1), np.float32)
-        counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
-        is_learned = counts[:, -1] > 0
-        return cls._from_counts([name for name, kept in zip(labels, is_learned) if kept], ngrams, counts[is_learned])
+        languages, counts = _learned_counts(rows, text, label, ngrams)
+        return cls._from_counts(languages, ngrams, counts.astype(np.float32))
 
     @classmethod
     def _from_counts(cls, languages: list[str], ngrams: NGrams, counts: np.ndarray) -> LanguageModel:
@@ -149,6 +144,85 @@ class LanguageModel:
         return pa.StructArray.from_arrays(results, ["lang_pred", "score", "familiarity"])
 
 
+def keep_identified_by_others(
+    rows: DataFrame, text: str = "text", label: str = "lang", min_score: float = 0.8, min_familiarity: float = 0.5
+) -> DataFrame:
+    """The rows that :meth:`LanguageModel.keep_identified` keeps if each is judged by a model of all the other texts.
+
+    A model knows every n-gram of its own examples, so it would find even labelled gibberish familiar. Here the counts
+    of a text and of its exact copies are taken out before it is judged. If nothing is left, a text with a letter stays.
+    """
+    ngrams = NGrams()
+    languages, counts = _learned_counts(rows, text, label, ngrams)
+    judge = rows.sparkSession.sparkContext.broadcast(_LeaveOneOut(languages, ngrams, counts))
+
+    documents = packed(rows, label=column(label).cast("string"), text_hash=F.xxhash64(text_of(text)))
+    copies = (
+        documents.groupBy("text_hash", "label")
+        .count()
+        .groupBy("text_hash")
+        .agg(F.collect_list(F.struct("label", "count")).alias("copies"))
+        .where("size(copies) > 1 OR copies[0].count > 1")
+    )
+    judged = F.arrow_udf(lambda texts, own: judge.value.classify(texts, own), "score double, familiarity double")
+    marked = lookup_join(documents, copies, ["text_hash"], "left").withColumn("text", F.col("row")[text])
+    scored = with_fields(marked, judged(text_of("text"), F.expr("coalesce(copies, array(struct(label, 1L AS count)))")))
+    return unpacked(scored.where((F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)))
+
+
+class _LeaveOneOut:
+    """The counts of a model, from which those of one text at a time are taken out again."""
+
+    def __init__(self, languages: list[str], ngrams: NGrams, counts: np.ndarray) -> None:
+        self._languages, self._ngrams, self._counts = languages, ngrams, counts
+        self._totals, self._seen_buckets = counts[:, :-1].sum(axis=1), counts[:, :-1].any(axis=0).sum()
+
+    def classify(self, texts: pa.Array, copies: pa.Array) -> pa.Array:
+        """The figures of texts, given the ``count`` of each one's copies by ``label``. Null without a letter."""
+        figures = [
+            self._figures(texts[at : at + 1], {copy["label"]: copy["count"] for copy in own}) if has_letter else None
+            for at, (own, has_letter) in enumerate(zip(copies.to_pylist(), _has_letter(texts).to_pylist()))
+        ]
+        return pa.array(figures, pa.struct({"score": pa.float64(), "familiarity": pa.float64()}))
+
+    def _figures(self, text: pa.Array, copies: dict[str | None, int]) -> tuple[float, float]:
+        taught = np.array([copies.get(language, 0) for language in self._languages], np.int64)
+        examples = self._counts[:, -1] - taught
+        if not (is_left := examples > 0).any():
+            return 1.0, 1.0
+        buckets, own = self._ngrams.counted(text)
+        counts = self._counts.take(buckets, axis=1)
+        others = (counts - np.outer(taught, own))[is_left]
+        is_seen = others.any(axis=0)
+        seen_buckets = self._seen_buckets - counts.any(axis=0).sum() + is_seen.sum()
+        totals = (self._totals - taught * own.sum())[is_left] + 0.5 * seen_buckets
+        known = own * is_seen
+        evidence = np.log(examples[is_left]) + (np.log(others + 0.5) * known).sum(axis=1) - known.sum() * np.log(totals)
+        return 1 / np.exp((evidence - evidence.max()) / self._ngrams.longest).sum(), known.sum() / own.sum()
+
+
+def _learned_counts(rows: DataFrame, text: str, label: str, ngrams: NGrams) -> tuple[list[str], np.ndarray]:
+    """The labels that have a text with a letter, and for each its n-grams by bucket and then its number of texts."""
+    labelled = rows.where(column(label).isNotNull())
+    examples = labelled.select(column(label).cast("string").alias("label"), text_of(text).alias("text"))
+    most = _MOST_WEIGHTS // ngrams.buckets
+    labels = sorted(row.label for row in examples.select("label").distinct().limit(most + 1).collect())
+    if len(labels) > most:
+        raise ValueError(f"more than {most} languages need fewer than {ngrams.bucket_bits} bucket bits")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, counts in _count_ngrams(batches, ngrams).items():
+            used = np.flatnonzero(counts)
+            yield pa.record_batch({"cell": labels.index(name) * len(counts) + used, "seen": counts[used]})
+
+    ship_library(rows.sparkSession)
+    cells = examples.mapInArrow(count, "cell bigint, seen bigint").groupBy("cell").sum("seen").toArrow()
+    counts = np.zeros((len(labels), ngrams.buckets + 1), np.int64)
+    counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    is_learned = counts[:, -1] > 0
+    return [name for name, kept in zip(labels, is_learned) if kept], counts[is_learned]
+
+
 def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL")
 

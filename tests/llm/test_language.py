@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from spokehouse.llm.language import LanguageModel, NGrams
+from spokehouse.llm.language import LanguageModel, NGrams, keep_identified_by_others
 from tests.llm.corpus import ODD_TEXTS, broken_utf8, documents, extras_survive, prose, with_clashing_columns
 
 SYLLABLES = {"aa": "ba ko ri ta", "bb": "ba ko sch ü", "cc": "ri ta ño que"}
@@ -87,6 +87,18 @@ def test_unclear_and_foreign_texts_are_rejected(spark, model):
     assert kept.columns == table.columns and [row.doc_id for row in kept.collect()] == [0]
 
 
+@pytest.mark.parametrize("text", ["ba xy ko", prose(20_000, 1)], ids=["short", "long"])
+def test_an_example_is_judged_as_by_a_model_fitted_without_it_and_its_copies(spark, model, text):
+    expected = model.predict(documents(spark, [text])).first()
+    rows = spark.createDataFrame([*EXAMPLES, (text, "bb"), (text, "bb"), (text, "dd")], "text string, lang string")
+
+    def kept(score_gap: float, familiarity_gap: float) -> int:
+        least = {"min_score": expected.score + score_gap, "min_familiarity": expected.familiarity + familiarity_gap}
+        return sum(row.text == text for row in keep_identified_by_others(rows, **least).collect())
+
+    assert (kept(-1e-5, 0), kept(1e-5, 0), kept(-1e-5, 1e-9)) == (3, 0, 0)
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="languages"):
         fit(spark, EXAMPLES, ngrams=NGrams(bucket_bits=24))

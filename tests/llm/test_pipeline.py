@@ -49,6 +49,15 @@ def test_each_stage_removes_what_it_is_there_for_even_if_tasks_are_retried(spark
     assert Counter(row.source for row in results["source_mix"]) == {"a": 5, "b": 9}
 
 
+@pytest.mark.parametrize("labels", [["aa"], ["aa", "aa", None], ["zz"]])
+def test_a_label_does_not_make_a_foreign_text_familiar(spark, labels):
+    # The foreign text and the gibberish are made up for the test.
+    strays = [(99, text, label) for text in ("совсем другой язык " * 20, "xqzw jjfh wqxc " * 20) for label in labels]
+    rows = [(key, text, "aa") for key, text in CLEAN.items()] + strays
+    kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, ["doc_id", "text", "lang"]), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(CLEAN)
+
+
 def test_the_run_ends_in_ids_that_decode_to_the_cleaned_texts(spark, corpus, tmp_path):
     corpus.write.parquet(str(tmp_path / "documents.parquet"))
     ship_library(spark)
