@@ -32,6 +32,3 @@ MEDIAN_SORT_ROWS = Limit("spark.spokehouse.median.sortRows", 200_000)
 
 # The most positions in one tile that a distance search measures one by one.
 CROWD_POSITIONS = Limit("spark.spokehouse.search.crowdPositions", 64)
-
-# The most calls of one feed that a task holds to search journeys. Larger feeds are searched by joins.
-JOURNEY_CALLS_PER_TASK = Limit("spark.spokehouse.journeys.callsPerTask", 2_000_000)
